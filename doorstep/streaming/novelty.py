@@ -1,0 +1,18 @@
+"""Tell which groups of a streaming aggregation were first seen in the current batch.
+
+This does the work of ``dropDuplicates`` with an aggregation, which unlike it combines rows before
+the shuffle and can choose which of the duplicates counts.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def with_batch_time(rows: DataFrame) -> DataFrame:
+    """Stamp rows with their micro-batch's start, which Spark keeps the same on a replay."""
+    return rows.withColumn("batch_time", F.current_timestamp())
+
+
+def is_new_group() -> Column:
+    """Aggregate for update mode: all of the group's rows so far came in one batch, this one."""
+    return F.min("batch_time") == F.max("batch_time")
