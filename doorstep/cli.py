@@ -1,0 +1,250 @@
+"""The command line: one subcommand per job. Every path may be on any file system Spark can reach."""
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from doorstep.catalog import QUERIES
+from doorstep.events import jobs as event_jobs
+from doorstep.lake import jobs as lake_jobs
+from doorstep.ml import eta, scoring
+from doorstep.plans.daily import DailyRun
+from doorstep.reports import dashboard
+from doorstep.session import build_session
+from doorstep.sources.layers import LakePaths
+from doorstep.sources.topic import FolderTopic, KafkaTopic, Topic
+from doorstep.streaming import stitch
+from doorstep.streaming.boards import StatusBoard, VerdictBoard
+from doorstep.streaming.bounded_stitch import FinalOrders
+from doorstep.streaming.deadlines import LateDeliveryAlerts, OrphanOrders
+from doorstep.streaming.driver_sessions import DriverSessions
+from doorstep.streaming.heavy_hitters import BusiestRestaurants
+from doorstep.streaming.hygiene import DistinctEvents, ValidatedMessages
+from doorstep.streaming.order_lake import StreamedOrders
+from doorstep.streaming.subscription import Subscription, await_all
+from doorstep.streaming.warehouse_feed import to_warehouse
+from doorstep.streaming.windows import StatusCounts
+from doorstep.warehouse import jobs as warehouse_jobs
+from doorstep.warehouse.marts import Marts
+from doorstep.warehouse.star import Warehouse
+
+Arguments = argparse.Namespace
+Command = Callable[[SparkSession, Arguments], int | None]
+
+_MONITORS = {
+    "validation": ValidatedMessages,
+    "deduplication": DistinctEvents,
+    "status-board": StatusBoard,
+    "conformance": VerdictBoard,
+    "orphans": OrphanOrders,
+    "late-alerts": LateDeliveryAlerts,
+    "status-counts": StatusCounts,
+    "driver-sessions": DriverSessions,
+    "busiest-restaurants": BusiestRestaurants,
+    "final-orders": FinalOrders,
+}
+
+_OPTIONS = {
+    "--export": {"required": True, "help": "the source system's CSV files"},
+    "--dispatch-log": {"required": True, "help": "Parquet with each order's city, times and price"},
+    "--strict": {"action": "store_true", "help": "fail on a file that lacks columns; don't skip it"},
+    "--lake": {"required": True, "help": "the lake's root folder"},
+    "--csv-drop": {"help": "read raw orders from these CSV files instead of the raw layer"},
+    "--repair-signs": {"action": "store_true", "help": "repair flipped restaurant coordinates"},
+    "--quarantine": {"action": "store_true", "help": "also store the rejected rows"},
+    "--warehouse": {"required": True, "help": "the warehouse's root folder"},
+    "--rebuild": {"action": "store_true", "help": "drop and recreate the star first"},
+    "--run-id": {"help": "give a failed run's id to resume it (default: today's UTC date)"},
+    "--topic": {"required": True, "help": "kafka://HOST:PORT/NAME, or a folder of messages"},
+    "--checkpoint": {"required": True, "help": "shared folder for the stream's progress and state"},
+    "--starting-position": {"choices": ["latest", "earliest"], "default": "latest"},
+    "--catch-up": {"action": "store_true", "help": "process the waiting messages and end"},
+    "--to-lake": {"metavar": "LAKE", "help": "also add completed orders to this lake"},
+    "--to-warehouse": {"metavar": "WAREHOUSE", "help": "also upsert them into this warehouse"},
+    "--model": {"required": True, "help": "the saved model's folder"},
+    "--data": {"required": True, "help": "a folder with the input tables as NAME.parquet"},
+    "--output": {"required": True, "help": "the folder to write to"},
+    "--save-to": {"help": "write the result as Parquet to this new folder instead of showing it"},
+    "monitor": {"choices": list(_MONITORS)},
+    "query": {"choices": list(QUERIES), "metavar": "NAME", "help": ", ".join(QUERIES)},
+}
+_STREAM_OPTIONS = ("--topic", "--checkpoint", "--starting-position", "--catch-up")
+
+_COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    parser = argparse.ArgumentParser(prog="doorstep", description=__doc__)
+    subcommands = parser.add_subparsers(dest="command", required=True)
+    for name, (command, options) in _COMMANDS.items():
+        subcommand = subcommands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        for option in options:
+            subcommand.add_argument(option, **_OPTIONS[option])
+    args = parser.parse_args(argv)
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("doorstep").setLevel(logging.INFO)
+    command, _options = _COMMANDS[args.command]
+    return command(build_session(f"doorstep {args.command}"), args) or 0
+
+
+def _command(name: str, *options: str) -> Callable[[Command], Command]:
+    def register(command: Command) -> Command:
+        _COMMANDS[name] = command, options
+        return command
+
+    return register
+
+
+@_command("daily", "--export", "--dispatch-log", "--lake", "--warehouse", "--run-id")
+def _daily(spark: SparkSession, args: Arguments) -> None:
+    """Run ingest, lake job, star rebuild, marts and data tests in order."""
+    run_id = args.run_id or datetime.now(UTC).date().isoformat()
+    export = lake_jobs.Export(args.export, args.dispatch_log)
+    DailyRun(run_id, export, LakePaths(args.lake), Warehouse(spark, args.warehouse)).run()
+
+
+@_command("ingest", "--export", "--dispatch-log", "--lake", "--strict")
+def _ingest(spark: SparkSession, args: Arguments) -> None:
+    """Check and parse the source CSV files and write the raw layer."""
+    export = lake_jobs.Export(args.export, args.dispatch_log)
+    lake_jobs.run_ingest(spark, export, LakePaths(args.lake), args.strict)
+
+
+@_command("lake", "--lake", "--csv-drop", "--repair-signs", "--quarantine")
+def _lake(spark: SparkSession, args: Arguments) -> None:
+    """Write the cleansed and curated layers."""
+    lake = LakePaths(args.lake)
+    path, file_format = (args.csv_drop, "csv") if args.csv_drop else (lake.raw, "parquet")
+    lake_jobs.run_lake(spark, path, lake, file_format, repair_signs=args.repair_signs)
+    if args.quarantine:
+        lake_jobs.run_quarantine(lake_jobs.read_raw(spark, path, file_format), lake)
+
+
+@_command("load", "--lake", "--warehouse", "--rebuild")
+def _load(spark: SparkSession, args: Arguments) -> None:
+    """Load the curated layer into the star."""
+    load = warehouse_jobs.rebuild if args.rebuild else warehouse_jobs.load
+    load(Warehouse(spark, args.warehouse), lake_jobs.read_curated(spark, LakePaths(args.lake)))
+
+
+@_command("marts", "--warehouse")
+def _marts(spark: SparkSession, args: Arguments) -> int:
+    """Publish the marts and run the data tests. Exits with 1 if a test fails."""
+    warehouse = Warehouse(spark, args.warehouse)
+    marts = Marts(warehouse)
+    marts.build()
+    tests = marts.test()
+    _show(tests.results)
+    if tests.failed:
+        warehouse_jobs.audit_failing_facts(warehouse)
+    return 1 if tests.failed else 0
+
+
+@_command("dashboard", "--warehouse")
+def _dashboard(spark: SparkSession, args: Arguments) -> None:
+    """Show the three dashboard reports."""
+    star = Warehouse(spark, args.warehouse).snapshot()
+    _show(dashboard.orders_by_hour_and_city(star))
+    _show(dashboard.delivery_time_by_day_and_city(star))
+    _show(dashboard.most_late_restaurants(star))
+
+
+@_command("stitch", *_STREAM_OPTIONS, "--to-lake", "--to-warehouse")
+def _stitch(spark: SparkSession, args: Arguments) -> None:
+    """Stitch lifecycle messages into completed orders and print them as they come."""
+    outputs = [stitch.to_console]
+    if args.to_lake:
+        outputs.append(StreamedOrders(spark, LakePaths(args.to_lake).streamed).add_revisions)
+    if args.to_warehouse:
+        outputs.append(to_warehouse(Warehouse(spark, args.to_warehouse)))
+    await_all(stitch.start_stitching(_subscription(spark, args), *outputs))
+
+
+@_command("monitor", "monitor", *_STREAM_OPTIONS, "--output")
+def _monitor(spark: SparkSession, args: Arguments) -> None:
+    """Keep one of the live tables up to date from the topic."""
+    await_all(_MONITORS[args.monitor](spark, args.output).start(_subscription(spark, args)))
+
+
+@_command("compact-stream", "--lake")
+def _compact_stream(spark: SparkSession, args: Arguments) -> None:
+    """Compact the lake's folder of streamed orders. Pause the stream first."""
+    _show(StreamedOrders(spark, LakePaths(args.lake).streamed).compact())
+
+
+@_command("compact-facts", "--warehouse")
+def _compact_facts(spark: SparkSession, args: Arguments) -> None:
+    """Fold the upserts of past loads into the fact table, which makes reports plain scans again."""
+    Warehouse(spark, args.warehouse).facts.compact()
+
+
+@_command("check-topic", "--topic", "--output")
+def _check_topic(spark: SparkSession, args: Arguments) -> None:
+    """Report on all retained messages, and write the malformed ones to a folder."""
+    _show(event_jobs.check_topic(_topic(args.topic).read(spark), args.output))
+
+
+@_command("backfill", "--topic", "--output")
+def _backfill(spark: SparkSession, args: Arguments) -> None:
+    """Stitch all retained messages in one batch."""
+    event_jobs.backfill_orders(_topic(args.topic).read(spark), args.output)
+
+
+@_command("republish", "--lake", "--output")
+def _republish(spark: SparkSession, args: Arguments) -> None:
+    """Write the curated orders as lifecycle messages, one JSON object per line."""
+    event_jobs.republish_orders(lake_jobs.read_curated(spark, LakePaths(args.lake)), args.output)
+
+
+@_command("train", "--warehouse", "--model")
+def _train(spark: SparkSession, args: Arguments) -> None:
+    """Fit, evaluate and save the delivery-time model."""
+    star = Warehouse(spark, args.warehouse).snapshot()
+    training = eta.run_training(star, eta.ModelFolder(args.model))
+    _show(training.metrics)
+    _show(eta.feature_importance(spark, training.model))
+
+
+@_command("score", "--model", "--lake", "--output")
+def _score(spark: SparkSession, args: Arguments) -> None:
+    """Predict the delivery time of every curated order."""
+    curated = lake_jobs.read_curated(spark, LakePaths(args.lake))
+    scoring.run_batch_scoring(eta.ModelFolder(args.model), curated, args.output)
+
+
+@_command("score-live", "--model", "--warehouse", *_STREAM_OPTIONS, "--output")
+def _score_live(spark: SparkSession, args: Arguments) -> None:
+    """Predict the delivery time at each pick-up on the topic."""
+    drivers = Warehouse(spark, args.warehouse).snapshot().dim_driver
+    model = eta.ModelFolder(args.model)
+    await_all(scoring.start_live_scoring(_subscription(spark, args), model, drivers, args.output))
+
+
+@_command("query", "query", "--data", "--save-to")
+def _query(spark: SparkSession, args: Arguments) -> None:
+    """Run a named query on a data folder."""
+    result = QUERIES[args.query](spark, args.data)
+    if args.save_to:
+        result.write.parquet(args.save_to)
+    else:
+        _show(result)
+
+
+def _topic(address: str) -> Topic:
+    if address.startswith("kafka://"):
+        servers, _, name = address.removeprefix("kafka://").partition("/")
+        return KafkaTopic(servers, name)
+    return FolderTopic(address)
+
+
+def _subscription(spark: SparkSession, args: Arguments) -> Subscription:
+    interval = None if args.catch_up else timedelta(seconds=10)
+    return Subscription(spark, _topic(args.topic), args.checkpoint, args.starting_position, interval)
+
+
+def _show(rows: DataFrame) -> None:
+    rows.show(200, truncate=False)

@@ -42,9 +42,11 @@ class ModelFolder:
 
     path: str
 
-    def save(self, model: PipelineModel, metrics: DataFrame) -> DataFrame:
-        """Replace the folder's model and metrics, log the metrics and return them as stored."""
+    def save(self, model: PipelineModel) -> None:
         model.write().overwrite().save(f"{self.path}/model")
+
+    def save_metrics(self, metrics: DataFrame) -> DataFrame:
+        """Store and log a few rows of metrics, and return them as stored."""
         write_parquet(metrics, f"{self.path}/metrics", "overwrite")
         stored = read_parquet(metrics.sparkSession, metrics.schema, f"{self.path}/metrics")
         for row in stored.collect():
@@ -74,8 +76,9 @@ def run_training(star: Star, folder: ModelFolder) -> Training:
     """Fit the forest on the star's examples, evaluate it against the mean, and save it."""
     report_funnel(star)
     model, examples = fit_forest(star)
+    folder.save(model)
     predictions = predict(model, held_out(examples))
-    return Training(model, predictions, folder.save(model, metrics_by_distance(predictions)))
+    return Training(model, predictions, folder.save_metrics(metrics_by_distance(predictions)))
 
 
 def predict(model: PipelineModel, rows: DataFrame, name: str = PREDICTION) -> DataFrame:

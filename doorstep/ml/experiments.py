@@ -37,7 +37,8 @@ def compare_with_order_type(curated: DataFrame, folder: ModelFolder) -> DataFram
         predictions.select("order_id", "order_type", LABEL, BASELINE, *models), "predictions"
     )
     quality = [predictions.agg(F.lit(name).alias("model"), *metrics.quality(name)) for name in models]
-    folder.save(models["predicted_five_min"], union_all(quality))
+    folder.save(models["predicted_five_min"])
+    folder.save_metrics(union_all(quality))
     return predictions
 
 
@@ -103,7 +104,8 @@ def select_model(star: Star, folder: ModelFolder) -> DataFrame:
         chosen.alias("chosen"),
         F.when(chosen, test_mae.cast("double")).alias("test_mae"),
     )
-    return folder.save(model, comparison)
+    folder.save(model)
+    return folder.save_metrics(comparison)
 
 
 def cross_validated_errors(examples: DataFrame) -> DataFrame:

@@ -21,7 +21,9 @@ def run_late_risk_training(star: Star, folder: ModelFolder) -> Training:
     """Fit a logistic regression, measure its ranking and calibration on test rows, and save it."""
     labelled = star_examples(star).dropna(subset="is_late")
     examples = materialize(labelled.withColumn(_LABEL, F.col("is_late").cast("double")), "examples")
-    model = fit_model(LogisticRegression(labelCol=_LABEL, regParam=1e-3, tol=1e-4), examples)
+    folder.save(fit_model(LogisticRegression(labelCol=_LABEL, regParam=1e-3, tol=1e-4), examples))
+    # A fresh fit's training summary holds the session, which Spark 4.1 can't always ship to tasks.
+    model = folder.load()
 
     base_rate = of_training_rows(examples, F.avg(_LABEL))
     predictions = with_late_risk(model, examples.where(is_test()).withColumn("base_rate", base_rate))
@@ -32,7 +34,7 @@ def run_late_risk_training(star: Star, folder: ModelFolder) -> Training:
         _brier_score("late_probability").alias("brier_score"),
         _brier_score("base_rate").alias("base_rate_brier_score"),
     )
-    return Training(model, predictions, folder.save(model, quality))
+    return Training(model, predictions, folder.save_metrics(quality))
 
 
 def with_late_risk(model: PipelineModel, rows: DataFrame) -> DataFrame:

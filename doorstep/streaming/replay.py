@@ -8,7 +8,6 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from doorstep import schemas
 from doorstep.functions.times import microseconds
@@ -16,9 +15,9 @@ from doorstep.sources.files import Folder
 from doorstep.sources.parquet import write_parquet
 from doorstep.sources.scratch import scratch_folder
 from doorstep.sources.topic import FolderTopic, StartingPosition, offset_ranges
-from doorstep.streaming.subscription import Subscription
+from doorstep.streaming.subscription import RunningJob, Subscription, running
 
-StartJob = Callable[[Subscription], StreamingQuery | Sequence[StreamingQuery]]
+StartJob = Callable[[Subscription], RunningJob]
 
 MIN_BATCHES = 3
 _MESSAGES_PER_CORE_AND_BATCH = 2_000_000
@@ -69,17 +68,13 @@ class TopicReplay:
 
         waiting = self._folder.new_name("waiting")
         write_parquet(batched, self._folder.path_of(waiting), partition_by=["batch"])
-        started = start_job(replace(self.subscription, clock_skew=_clock_skew(clock)))
-        queries = [started] if isinstance(started, StreamingQuery) else started
-        try:
+        subscription = replace(self.subscription, clock_skew=_clock_skew(clock))
+        with running(start_job(subscription)) as queries:
             for batch in range(batch_count + 1):
                 if self._folder.exists(f"{waiting}/batch={batch}"):
                     self._folder.move(f"{waiting}/batch={batch}", f"topic/{waiting}-{batch}")
                 for query in queries:
                     query.processAllAvailable()
-        finally:
-            for query in queries:
-                query.stop()
 
 
 def _clock_readings(batched: DataFrame) -> list[Row]:

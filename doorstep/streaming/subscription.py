@@ -1,6 +1,7 @@
 """How a streaming job is attached to the topic: where it starts, checkpoints and triggers."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 from typing import get_args
@@ -18,6 +19,7 @@ from doorstep.sources.topic import StartingPosition, Topic
 
 # Gets a micro-batch's rows, and a name that is the same if the batch is replayed.
 BatchHandler = Callable[[DataFrame, str], object]
+RunningJob = StreamingQuery | Sequence[StreamingQuery]
 
 _STREAM_SETTINGS = {
     # State grows with the orders in flight, so it is kept off the heap and saved as changes.
@@ -97,3 +99,21 @@ class Subscription:
         idle = {"spark.sql.streaming.noDataMicroBatches.enabled": str(self.idle_batches).lower()}
         with session_settings(self.spark, _STREAM_SETTINGS | idle):
             return writer.option("checkpointLocation", self.checkpoint_of(job)).start()
+
+
+@contextmanager
+def running(started: RunningJob) -> Iterator[Sequence[StreamingQuery]]:
+    """Hold a job's queries for a ``with`` block and stop them all at its end."""
+    queries = [started] if isinstance(started, StreamingQuery) else started
+    try:
+        yield queries
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def await_all(started: RunningJob) -> None:
+    """Wait until a job's queries have ended. If any one fails, stop the others and raise."""
+    with running(started) as queries:
+        while not all([query.awaitTermination(1) for query in queries]):
+            pass
