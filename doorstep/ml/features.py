@@ -47,26 +47,20 @@ def common_categories(train: DataFrame, column: str, min_rows: int) -> list[str]
 
 def fit_encoder(train: DataFrame, categories: Mapping[str, Sequence[str]]) -> PipelineModel:
     """The stages that build the feature vector. They are saved as part of each model."""
-    columns = [column for column, values in categories.items() if values]
-    indexed = [f"{column}_index" for column in columns]
-    one_hot = [f"{column}_one_hot" for column in columns]
-    stages = []
-    if columns:
-        indexer = StringIndexerModel.from_arrays_of_labels(
-            [list(categories[column]) for column in columns], columns, indexed, "keep"
-        )
-        # The indexer numbers unknown values last, and the encoder drops the last category.
-        encoder = OneHotEncoder(inputCols=indexed, outputCols=one_hot, dropLast=True)
-        stages = [indexer, encoder.fit(indexer.transform(train))]
+    stages, one_hot = [], []
+    for column, values in categories.items():
+        if values:
+            # The indexer numbers unknown values last, and the encoder drops the last category.
+            indexer = StringIndexerModel.from_labels(list(values), column, f"{column}_index", "keep")
+            encoder = OneHotEncoder(inputCol=f"{column}_index", outputCol=f"{column}_one_hot")
+            stages += [indexer, encoder.fit(indexer.transform(train))]
+            one_hot.append(encoder.getOutputCol())
     assembler = VectorAssembler(inputCols=[*one_hot, *NUMERIC_FEATURES], outputCol=FEATURES)
     return PipelineModel([*stages, assembler])
 
 
 def feature_of_each_slot(model: PipelineModel) -> list[str]:
     """The input column behind each entry of the model's feature vector."""
-    slots = []
-    for stage in model.stages:
-        if isinstance(stage, StringIndexerModel):
-            for column, labels in zip(stage.getInputCols(), stage.labelsArray, strict=True):
-                slots += [column] * len(labels)
-    return [*slots, *NUMERIC_FEATURES]
+    indexers = [stage for stage in model.stages if isinstance(stage, StringIndexerModel)]
+    one_hot = [indexer.getInputCol() for indexer in indexers for _label in indexer.labels]
+    return [*one_hot, *NUMERIC_FEATURES]

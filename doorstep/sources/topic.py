@@ -56,17 +56,21 @@ class FolderTopic:
     def stream(self, spark: SparkSession, position: StartingPosition, checkpoint: str) -> DataFrame:
         reader = spark.readStream.schema(schemas.MESSAGE).option("recursiveFileLookup", "true")
         messages = reader.parquet(self.path)
-        backlog_end = self._backlog_end(spark, position, Folder(spark, checkpoint))
-        return messages if backlog_end is None else messages.where(F.col("msg_offset") > backlog_end)
-
-    def _backlog_end(self, spark: SparkSession, position: str, checkpoint: Folder) -> int | None:
-        """The last offset to skip. It is settled at the first start and kept in the checkpoint."""
+        last_offset, last_arrival = self._backlog_end(spark, position, Folder(spark, checkpoint))
+        if last_offset is None:
+            return messages
+        arrived_later = F.col("received_at") > F.timestamp_micros(F.lit(last_arrival))
+        return messages.where((F.col("msg_offset") > last_offset) | arrived_later)
+
+    def _backlog_end(self, spark: SparkSession, position: str, checkpoint: Folder) -> list:
+        """The last offset and arrival to skip: settled at the first start, then checkpointed."""
         record = "backlog_end.json"
         if not checkpoint.exists(record):
-            skipped = None
+            end = None, None
             if position == "latest":
-                skipped = self.read(spark).agg(F.max("msg_offset")).first()[0]
-            checkpoint.create_json(record, skipped)
+                last = [F.max("msg_offset"), F.max(F.unix_micros("received_at"))]
+                end = self.read(spark).agg(*last).first()
+            checkpoint.create_json(record, end)
         return checkpoint.read_json(record)
 
 
