@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from doorstep import schemas
+from doorstep.functions.structs import as_rows, evaluated_once
 from doorstep.functions.text import parse_iso_seconds
 from doorstep.functions.times import iso_seconds, microseconds
 from doorstep.rules import LIFECYCLE, TIMELY_WITHIN
@@ -40,8 +41,7 @@ def decode(messages: DataFrame) -> DataFrame:
     Works on batches and streams, and no input makes it fail.
     """
     enveloped = F.concat(F.lit(_ENVELOPE_START), "value", F.lit(_ENVELOPE_END))
-    # Going through a generator keeps the optimizer from parsing again inside later filters.
-    parsed = messages.select("*", F.inline(F.array(F.from_json(enveloped, _ENVELOPE, _STRICT_JSON))))
+    parsed = messages.select("*", evaluated_once(F.from_json(enveloped, _ENVELOPE, _STRICT_JSON)))
 
     # The parser reports mistyped fields and bad syntax alike; only then is a second look needed.
     sound_syntax = F.isnull("faulty_envelope") | F.try_parse_json("value").isNotNull()
@@ -99,13 +99,21 @@ def encode_lifecycles(orders: DataFrame) -> DataFrame:
         F.struct(F.lit(status).alias("status"), F.timestamp_seconds(second).alias("event_time"))
         for status, second in zip(LIFECYCLE, seconds, strict=True)
     ]
-    events = orders.select("*", F.inline(F.array(steps)))
+    events = orders.select("*", as_rows(steps))
     value = F.to_json(F.struct(*REQUIRED_KEYS), {"ignoreNullFields": "false"})
     return events.withColumn("timestamp", iso_seconds("event_time")).select(
         "order_id", "status", "event_time", value.alias("value")
     )
 
 
+def identify(lines: DataFrame) -> DataFrame:
+    """Each line's order, status and time. Cheaper than :func:`decode`, but only for sound JSON."""
+    keys = ["order_id", "status", "timestamp"]
+    event_time = parse_iso_seconds(F.col("timestamp")).alias("event_time")
+    fields = lines.select(F.json_tuple("value", *keys).alias(*keys), "value")
+    return fields.select("order_id", "status", event_time, "value")
+
+
 def _missing_keys(payload: Column) -> Column:
     """Only a message with a null field is read again, to tell absent keys from null values."""
     all_filled = reduce(operator.and_, (payload[key].isNotNull() for key in REQUIRED_KEYS))

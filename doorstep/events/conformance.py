@@ -41,7 +41,9 @@ def order_verdicts(messages: DataFrame) -> DataFrame:
         *[F.min(for_status(status, offset)).alias(status) for status in LIFECYCLE],
     )
     no_repeats = F.col("message_count") == sum(F.isnotnull(name).cast("int") for name in LIFECYCLE)
-    in_order = [F.isnull(then) | (F.col(first) < F.col(then)) for first, then in pairwise(LIFECYCLE)]
+    in_order = [
+        F.isnull(then) | (F.col(first) < F.col(then)) for first, then in pairwise(LIFECYCLE)
+    ]
     return orders.select(
         "order_id",
         _verdict(reduce(operator.and_, in_order, no_repeats)),
@@ -103,12 +105,9 @@ def advance_verdicts(verdicts: DataFrame, messages: DataFrame) -> DataFrame:
     """Continue orders' ``verdicts`` with their next ``messages``, noting the first wrong one."""
     # Of any five messages one is wrong, so an order's further messages need only be counted.
     decisive = top_per_group(messages, ["order_id"], ["msg_offset"], len(LIFECYCLE) + 1, "place")
-    parts = [
-        verdicts,
-        decisive.select("order_id", F.struct("msg_offset", "status").alias("message")),
-        messages.groupBy("order_id").count(),
-    ]
-    orders = union_all(parts).groupBy("order_id").agg(
+    arrivals = decisive.select("order_id", F.struct("msg_offset", "status").alias("message"))
+    known = union_all([verdicts, arrivals, messages.groupBy("order_id").count()])
+    orders = known.groupBy("order_id").agg(
         total("message_count").alias("seen"),
         (total("message_count") + total("count")).alias("message_count"),
         F.max("first_wrong_offset").alias("first_wrong_offset"),

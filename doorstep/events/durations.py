@@ -2,11 +2,12 @@
 
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.events.stitching import for_status
 from doorstep.functions.numbers import total
+from doorstep.functions.structs import as_rows
 from doorstep.rules import LIFECYCLE
 
 _STAGE = ["city", "stage"]
@@ -27,10 +28,11 @@ def stage_durations(events: DataFrame) -> DataFrame:
         {"up_to": F.sum(orders).over(stage.orderBy(seconds)), "half": F.sum(orders).over(stage) / 2}
     )
     holds_middle = F.col("half").between(F.col("up_to") - orders, F.col("up_to"))
+    mean_seconds = F.try_divide(F.sum(seconds.cast("double") * orders), F.sum(orders))
     return ranked.groupBy(_STAGE).agg(
         total("count").alias("entered"),
         total(orders).alias("finished"),
-        (F.try_divide(F.sum(seconds.cast("double") * orders), F.sum(orders)) / 60).alias("mean_min"),
+        (mean_seconds / 60).alias("mean_min"),
         (F.avg(F.when(holds_middle, seconds)) / 60).alias("median_min"),
         (F.max(seconds) / 60).alias("max_min"),
     )
@@ -52,4 +54,4 @@ def _stage_seconds(events: DataFrame) -> DataFrame:
         )
         for first, then in pairwise(LIFECYCLE)
     ]
-    return orders.dropna(subset="placed").select("city", F.inline(F.array(stages)))
+    return orders.dropna(subset="placed").select("city", as_rows(stages))

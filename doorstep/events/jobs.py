@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep import schemas
-from doorstep.events.codec import decode, encode_lifecycles, is_well_formed, usable_events
+from doorstep.events.codec import decode, encode_lifecycles, identify, is_well_formed, usable_events
 from doorstep.events.conformance import conformance_report
 from doorstep.events.stitching import stitch_orders
 from doorstep.functions.times import utc_date
@@ -18,9 +18,9 @@ log = logging.getLogger(__name__)
 
 def check_topic(messages: DataFrame, malformed_path: str) -> DataFrame:
     """Store each malformed message with its missing fields, and return the conformance report."""
-    well_formed = is_well_formed()
-    fault = F.when(~well_formed, F.struct("missing_fields", "value")).alias("fault")
-    checked = materialize(decode(messages).select("msg_offset", "order_id", "status", fault), "topic")
+    fault = F.when(~is_well_formed(), F.struct("missing_fields", "value"))
+    judged = decode(messages).select("msg_offset", "order_id", "status", fault.alias("fault"))
+    checked = materialize(judged, "topic")
     malformed = checked.where("fault IS NOT NULL").select("msg_offset", "status", "fault.*")
     format_errors = write_layer(malformed, malformed_path)
     log.info("listed %d malformed messages in %s", format_errors, malformed_path)
@@ -32,13 +32,14 @@ def backfill_orders(messages: DataFrame, path: str) -> DataFrame:
 
     To repair the stream's own folder, pass the result to ``StreamedOrders.add``.
     """
-    orders = stitch_orders(usable_events(messages)).withColumn("order_date", utc_date("time_ordered"))
-    row_count = overwrite_partitions(orders, path)
+    orders = stitch_orders(usable_events(messages))
+    dated = orders.withColumn("order_date", utc_date("time_ordered"))
+    row_count = overwrite_partitions(dated, path)
     log.info("backfilled %d orders into %s", row_count, path)
     return read_partitions(messages.sparkSession, schemas.STREAMED_ORDER, path)
 
 
 def republish_orders(curated: DataFrame, path: str) -> DataFrame:
-    """Replace ``path`` with the orders' messages, one JSON object per line, and return the lines."""
+    """Replace ``path`` with the orders' messages, one JSON object per line, and read them back."""
     encode_lifecycles(curated).select("value").write.mode("overwrite").text(path)
-    return curated.sparkSession.read.text(path)
+    return identify(curated.sparkSession.read.text(path))

@@ -34,14 +34,13 @@ def event_conformance_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stitch_orders_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The completed orders of the whole topic, stitched in one batch and stored by date and city."""
+    """All completed orders of the topic, stitched in one batch and stored by date and city."""
     return jobs.backfill_orders(read_messages(spark, data_dir), scratch_folder(spark, "backfill"))
 
 
 def orders_to_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated orders republished as four lifecycle messages each, as read back."""
-    lines = jobs.republish_orders(curated_orders(spark, data_dir), scratch_folder(spark, "messages"))
-    return decode(lines).select("order_id", "status", "event_time", "value")
+    return jobs.republish_orders(curated_orders(spark, data_dir), scratch_folder(spark, "messages"))
 
 
 def stream_batch_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 -- Every message with its typed fields and the required keys that it lacks.
 WITH parsed AS (
-    SELECT *, CASE WHEN regexp_matches(value, '^\s*\{') AND json_valid(value) THEN value::JSON END AS body
+    SELECT *, CASE WHEN regexp_matches(value, '^\s*\{') AND json_valid(value)
+        THEN value::JSON END AS body
     FROM order_messages
 ),
 extracted AS (

@@ -5,5 +5,6 @@ SELECT
     count(*) FILTER (verdict = 'complete') AS complete_orders,
     count(*) FILTER (verdict <> 'complete') AS incomplete_orders,
     count(*) FILTER (verdict = 'wrong') AS wrong_orders,
-    coalesce(list(order_id ORDER BY first_offset) FILTER (verdict = 'wrong'), [])[:5] AS first_wrong_ids
+    coalesce(list(order_id ORDER BY first_offset) FILTER (verdict = 'wrong'), [])[:5]
+        AS first_wrong_ids
 FROM {{event_sequences}}

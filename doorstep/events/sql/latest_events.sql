@@ -2,4 +2,6 @@
 SELECT *, 0 AS stretch
 FROM {{decoded_messages}}
 WHERE usable
-QUALIFY row_number() OVER (PARTITION BY order_id, status ORDER BY event_time DESC, msg_offset DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY order_id, status ORDER BY event_time DESC, msg_offset DESC
+) = 1

@@ -3,12 +3,16 @@ WITH compared AS (
         streamed.order_id AS stream_id, batched.order_id AS batch_id,
         concat_ws(
             ',',
-            if(streamed.restaurant_id IS DISTINCT FROM batched.restaurant_id, 'restaurant_id', NULL),
+            if(streamed.restaurant_id IS DISTINCT FROM batched.restaurant_id,
+                'restaurant_id', NULL),
             if(streamed.driver_id IS DISTINCT FROM batched.driver_id, 'driver_id', NULL),
             if(nullif(streamed.city, '') IS DISTINCT FROM batched.city, 'city', NULL),
-            if(streamed.time_ordered <> date_trunc('second', batched.time_ordered), 'time_ordered', NULL),
-            if(streamed.time_picked <> date_trunc('second', batched.time_picked), 'time_picked', NULL),
-            if(streamed.time_delivered <> date_trunc('second', batched.time_delivered), 'time_delivered', NULL)
+            if(streamed.time_ordered <> date_trunc('second', batched.time_ordered),
+                'time_ordered', NULL),
+            if(streamed.time_picked <> date_trunc('second', batched.time_picked),
+                'time_picked', NULL),
+            if(streamed.time_delivered <> date_trunc('second', batched.time_delivered),
+                'time_delivered', NULL)
         ) AS differences,
         streamed.delivery_time_min AS stream_delivery_min,
         batched.delivery_time_min AS batch_delivery_min

@@ -15,12 +15,12 @@ def for_status(status: str, value: Column) -> Column:
 
 def latest_milestones() -> list[Column]:
     """Aggregates that pick each milestone's latest event, so that corrections win."""
-    return [F.max(_event(status, "event_time", "msg_offset")).alias(status) for status in MILESTONES]
+    return [F.max(_event(name, "event_time", "msg_offset")).alias(name) for name in MILESTONES]
 
 
 def first_milestones() -> list[Column]:
     """Aggregates that pick each milestone's first message, so that results never change."""
-    return [F.min(_event(status, "msg_offset", "event_time")).alias(status) for status in MILESTONES]
+    return [F.min(_event(name, "msg_offset", "event_time")).alias(name) for name in MILESTONES]
 
 
 def completed_orders(milestones: DataFrame, *extra_columns: str) -> DataFrame:
@@ -31,7 +31,8 @@ def completed_orders(milestones: DataFrame, *extra_columns: str) -> DataFrame:
     ]
     details = [f"placed.{name}" for name in schemas.ORDER_DETAILS.names]
     complete = milestones.dropna(subset=list(MILESTONES))
-    return complete.select("order_id", *extra_columns, *details, *times).withColumns(trip_measures())
+    orders = complete.select("order_id", *extra_columns, *details, *times)
+    return orders.withColumns(trip_measures())
 
 
 def stitch_orders(events: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def duplicate_orders(raw: DataFrame) -> DataFrame:
 
 
 def geo_key_usage(raw: DataFrame) -> DataFrame:
-    """Per id derived from coordinates: its rows, its distinct kitchens, and rows with another id."""
+    """Per id derived from coordinates: its rows, its kitchens, and its rows with another id."""
     lat, lon = F.col("restaurant_lat"), F.col("restaurant_lon")
     located = raw.where(on_globe(lat, lon)).withColumn("geo_id", restaurant_id_at(lat, lon))
     points = located.groupBy("geo_id", lat, lon).agg(
@@ -58,10 +58,11 @@ def overwrite_hazards(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     new_partition = ["new_order_date", "new_city"]
     old = stored.select("order_id", *PARTITION_COLUMNS).toDF("order_id", *old_partition)
     new = incoming.select("order_id", *PARTITION_COLUMNS).toDF("order_id", *new_partition)
-    replaced = new.select(new_partition).distinct().toDF(*old_partition)
+    touched = new.select(new_partition).distinct().toDF(*old_partition)
+    replaced = touched.withColumn("replaced", F.lit(True))
 
     moves = old.join(new.withColumn("comes_again", F.lit(True)), "order_id", "left")
-    moves = join_null_safe(moves, replaced.withColumn("replaced", F.lit(True)), old_partition, "left")
+    moves = join_null_safe(moves, replaced, old_partition, "left")
     issue = F.when(F.col("replaced"), "lost").otherwise("stale_copy")
     return moves.where(F.col("replaced").isNull() != F.col("comes_again").isNull()).select(
         "order_id", issue.alias("issue"), *old_partition, *new_partition

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructField
 
 from doorstep import schemas
 from doorstep.functions import text
+from doorstep.functions.structs import evaluated_once
 
 # The columns that a CSV drop may leave out.
 OPTIONAL_COLUMNS = ("driver_age", "driver_rating", "order_amount")
@@ -21,11 +22,12 @@ _PARSERS = {
 
 def cast_orders(cells: DataFrame) -> DataFrame:
     """Typed raw orders from text columns of the same names. A cell that doesn't parse is null."""
-    return cells.select([_typed(field).alias(field.name) for field in schemas.RAW_ORDER])
+    order = F.struct([_typed(field).alias(field.name) for field in schemas.RAW_ORDER])
+    return cells.select(evaluated_once(order))
 
 
 def cast_failures(cells: DataFrame) -> DataFrame:
-    """Per typed column, how many cells are missing, cast, or would be lost by :func:`cast_orders`."""
+    """Per typed column, how many cells are missing, cast, or lost by :func:`cast_orders`."""
 
     def counts(field: StructField) -> Column:
         filled = F.count(text.empty_to_null(F.col(field.name)))

@@ -65,15 +65,16 @@ def parse_export(lines: DataFrame, headers: DataFrame) -> DataFrame:
         .where(F.col("line_no") != F.col("header_line_no"))
         .withColumn("cells", csv_cells(F.col("line_text")))
     )
+    fields = [schemas.EXPORTED_ORDER[name] for name in EXPORT_COLUMNS.values()]
     columns = [
         _PARSERS[field.dataType](F.get("cells", F.col("positions")[index])).alias(field.name)
-        for index, field in enumerate(schemas.EXPORTED_ORDER[name] for name in EXPORT_COLUMNS.values())
+        for index, field in enumerate(fields)
     ]
     return records.select("file_name", "line_no", *columns)
 
 
 def to_raw_orders(exported: DataFrame, dispatch_log: DataFrame) -> DataFrame:
-    """Give exported orders their restaurant id and, if dispatch logged them, city, times and price."""
+    """Add each order's restaurant id and, if dispatch logged it, its city, times and price."""
     dispatched = one_per_order(dispatch_log.where(F.col("order_id").isNotNull()))
     restaurant_id = restaurant_id_at(F.col("restaurant_lat"), F.col("restaurant_lon"))
     orders = lookup(exported, dispatched, ["order_id"]).withColumn("restaurant_id", restaurant_id)

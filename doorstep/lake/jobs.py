@@ -28,7 +28,7 @@ REPAIRED_ORDER = schemas.schema(
 
 @dataclass(frozen=True)
 class Export:
-    """The source system's files: CSV files, or their lines archived as Parquet, and the dispatch log."""
+    """The source system's CSV files, or their lines archived as Parquet, and its dispatch log."""
 
     path: str
     dispatch_log_path: str

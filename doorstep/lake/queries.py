@@ -1,4 +1,4 @@
-"""Lake queries over a data folder. Those that write use a scratch lake and return it as read back."""
+"""Lake queries over a data folder. Those that write use a scratch lake and read it back."""
 
 from datetime import date
 
@@ -9,10 +9,10 @@ from doorstep import schemas
 from doorstep.lake import audits, jobs
 from doorstep.lake.casting import cast_failures
 from doorstep.lake.export import inspect_headers
-from doorstep.lake.sandbox import archived_export, curated_orders, filled_lake, scratch_lake
+from doorstep.lake.sandbox import archived_export, curated_lake, curated_orders, scratch_lake
 from doorstep.operators.joins import join_null_safe
 from doorstep.sources.datasets import read_table, table_path
-from doorstep.sources.layers import PARTITION_COLUMNS, read_partitions
+from doorstep.sources.layers import PARTITION_COLUMNS, LakePaths, read_partitions
 from doorstep.sources.parquet import read_parquet
 from doorstep.warehouse.intake import for_loading
 
@@ -42,7 +42,7 @@ def cast_failure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated layer: one valid row per order, with distance, durations and lateness."""
-    return jobs.read_curated(spark, filled_lake(spark, data_dir))
+    return jobs.read_curated(spark, _lake_after_job(spark, data_dir))
 
 
 def cleanse_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def curated_overwrite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curated_partition_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated layer after the next raw drop, with the load (1 or 2) that wrote each row."""
-    lake = filled_lake(spark, data_dir)
+    lake = _lake_after_job(spark, data_dir)
     jobs.run_lake(spark, table_path(data_dir, "raw_orders_next"), lake)
     replaced = jobs.read_cleansed(spark, lake).select(*PARTITION_COLUMNS).distinct()
     orders = join_null_safe(
@@ -95,7 +95,7 @@ def curated_week_scan(
     week: tuple[date, date] = (date(2025, 3, 9), date(2025, 3, 15)),
 ) -> DataFrame:
     """One city's week of the curated layer, ready to load. Other partitions aren't opened."""
-    orders = for_loading(jobs.read_curated(spark, filled_lake(spark, data_dir), city, week))
+    orders = for_loading(jobs.read_curated(spark, curated_lake(spark, data_dir), city, week))
     return orders.select(
         "order_id",
         *PARTITION_COLUMNS,
@@ -109,7 +109,7 @@ def curated_week_scan(
 
 def coordinate_sign_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The implausibly long trips of a curated layer written with sign repair, before and after."""
-    lake = filled_lake(spark, data_dir, repair_signs=True)
+    lake = _lake_after_job(spark, data_dir, repair_signs=True)
     suspects = read_partitions(spark, jobs.REPAIRED_ORDER, lake.curated).where("repair IS NOT NULL")
     return suspects.select(
         "order_id",
@@ -120,3 +120,9 @@ def coordinate_sign_repair(spark: SparkSession, data_dir: str) -> DataFrame:
         "old_distance_km",
         "distance_km",
     )
+
+
+def _lake_after_job(spark: SparkSession, data_dir: str, repair_signs: bool = False) -> LakePaths:
+    lake = scratch_lake(spark)
+    jobs.run_lake(spark, table_path(data_dir, "raw_orders"), lake, repair_signs=repair_signs)
+    return lake

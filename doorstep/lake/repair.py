@@ -39,8 +39,9 @@ def repair_flipped_signs(curated: DataFrame) -> DataFrame:
 def _candidate(preference: int, name: str) -> Column:
     lat_factor, lon_factor = _FLIPS[name]
     lat, lon = F.col("restaurant_lat") * lat_factor, F.col("restaurant_lon") * lon_factor
+    distance = great_circle_km(lat, lon, F.col("delivery_lat"), F.col("delivery_lon"))
     return F.struct(
-        great_circle_km(lat, lon, F.col("delivery_lat"), F.col("delivery_lon")).alias("distance_km"),
+        distance.alias("distance_km"),
         F.lit(preference).alias("preference"),
         F.lit(name).alias("repair"),
         lat.alias("lat"),

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.lake.cleansing import curate
-from doorstep.lake.jobs import Export, run_lake
+from doorstep.lake.jobs import Export
 from doorstep.sources.datasets import read_table, table_path
-from doorstep.sources.layers import LakePaths
+from doorstep.sources.layers import LakePaths, overwrite_partitions
 from doorstep.sources.scratch import scratch_folder
 
 
@@ -18,10 +18,10 @@ def scratch_lake(spark: SparkSession) -> LakePaths:
     return LakePaths(scratch_folder(spark, "lake"))
 
 
-def filled_lake(spark: SparkSession, data_dir: str, repair_signs: bool = False) -> LakePaths:
-    """A scratch lake after the lake job has run on the folder's raw orders."""
+def curated_lake(spark: SparkSession, data_dir: str) -> LakePaths:
+    """A scratch lake that holds only the partitioned curated layer of the folder's raw orders."""
     lake = scratch_lake(spark)
-    run_lake(spark, table_path(data_dir, "raw_orders"), lake, repair_signs=repair_signs)
+    overwrite_partitions(curated_orders(spark, data_dir), lake.curated)
     return lake
 
 

@@ -6,7 +6,8 @@ best AS (
         *, restaurant_lat * lat_sign AS lat, restaurant_lon * lon_sign AS lon,
         2 * 6371.0 * asin(sqrt(least(1,
             sin(radians(delivery_lat - lat) / 2) ** 2
-            + cos(radians(lat)) * cos(radians(delivery_lat)) * sin(radians(delivery_lon - lon) / 2) ** 2
+            + cos(radians(lat)) * cos(radians(delivery_lat))
+            * sin(radians(delivery_lon - lon) / 2) ** 2
         ))) AS km
     FROM {{lake_batch_job}}, flips
     WHERE distance_km > 500

@@ -2,7 +2,8 @@ WITH lines AS {{export_cells}},
 picked AS (
     SELECT
         file_name, line.line_no,
-        [nullif(line.cells[list_position(header.cells, name)], '') FOR name IN header.required] AS texts
+        [nullif(line.cells[list_position(header.cells, name)], '') FOR name IN header.required]
+            AS texts
     FROM lines AS line
     JOIN lines AS header USING (file_name)
     WHERE header.is_header AND list_has_all(header.cells, header.required)

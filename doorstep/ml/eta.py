@@ -4,15 +4,24 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorstep.ml.examples import LABEL, NUMERIC_FEATURES, SEED, report_funnel, star_examples
-from doorstep.ml.features import feature_of_each_slot
+from doorstep import schemas
+from doorstep.ml.examples import (
+    CATEGORICAL_FEATURES,
+    LABEL,
+    NUMERIC_FEATURES,
+    SEED,
+    stored_examples,
+)
+from doorstep.ml.features import learned_categories, rounded_features
 from doorstep.ml.metrics import PREDICTION, held_out, metrics_by_distance
-from doorstep.ml.training import MIN_LEAF_ROWS, fit_model
+from doorstep.ml.training import condense
+from doorstep.session import run_concurrently
 from doorstep.sources.parquet import read_parquet, write_parquet
 from doorstep.sources.scratch import materialize
 from doorstep.warehouse.star import Star
@@ -21,6 +30,10 @@ log = logging.getLogger(__name__)
 
 TREES = 200
 
+_IMPORTANCE = schemas.schema(
+    feature=schemas.TEXT, importance=schemas.DOUBLE, importance_rank=schemas.INT
+)
+
 
 def forest(trees: int = TREES) -> RandomForestRegressor:
     """Every split may use every feature; with so few, hiding distance would only add noise."""
@@ -32,7 +45,6 @@ def forest(trees: int = TREES) -> RandomForestRegressor:
         featureSubsetStrategy="all",
         maxDepth=6,
         maxBins=48,
-        minInstancesPerNode=MIN_LEAF_ROWS,
     )
 
 
@@ -66,41 +78,57 @@ class Training:
     metrics: DataFrame
 
 
-def fit_forest(star: Star) -> tuple[PipelineModel, DataFrame]:
-    """The forest fitted on the star's training examples, and all of the examples."""
-    examples = materialize(star_examples(star), "examples")
-    return fit_model(forest(), examples), examples
+def fit_forest(
+    examples: DataFrame, categorical: Sequence[str] = CATEGORICAL_FEATURES
+) -> PipelineModel:
+    """The forest, fitted on the training side of ``examples``."""
+    return condense(examples, categorical).fit(forest())
 
 
 def run_training(star: Star, folder: ModelFolder) -> Training:
     """Fit the forest on the star's examples, evaluate it against the mean, and save it."""
-    report_funnel(star)
-    model, examples = fit_forest(star)
-    folder.save(model)
-    predictions = predict(model, held_out(examples))
-    return Training(model, predictions, folder.save_metrics(metrics_by_distance(predictions)))
+    examples = stored_examples(star)
+    model = fit_forest(examples)
 
+    def evaluate() -> Training:
+        predictions = predict(model, held_out(examples))
+        return Training(model, predictions, folder.save_metrics(metrics_by_distance(predictions)))
 
-def predict(model: PipelineModel, rows: DataFrame, name: str = PREDICTION) -> DataFrame:
-    """Add the prediction, and none of the model's working columns, to rows with all features."""
-    return model.transform(rows).select(*rows.columns, F.col(PREDICTION).alias(name))
+    steps = {"save": lambda: folder.save(model), "evaluate": evaluate}
+    return run_concurrently(examples.sparkSession, steps)["evaluate"]
 
 
-def feature_importance(
-    spark: SparkSession, model: PipelineModel, categorical: Sequence[str] = ("vehicle_type",)
+def predict(
+    model: PipelineModel, rows: DataFrame, name: str = PREDICTION, where: Column | bool = True
 ) -> DataFrame:
+    """Add the prediction to stored ``rows``. It is null unless ``where`` holds.
+
+    Walking hundreds of trees costs far more than a join, so the model is asked once per cell of
+    equal features and its answers are joined back.
+    """
+    features = F.struct(*learned_categories(model), *rounded_features())
+    keyed = rows.withColumn("cell", F.when(F.lit(where), features))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    cells = keyed.select("cell").dropna().distinct().repartition(cores).select("cell", "cell.*")
+    answers = model.transform(cells).select("cell", F.col(PREDICTION).alias(name))
+    return keyed.join(materialize(answers, "predictions"), "cell", "left").drop("cell")
+
+
+def feature_importance(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """Each feature's share of the error that the forest's splits remove, ranked.
 
     All categories of a feature count together. A forest without splits favours no feature.
     """
-    shares = dict.fromkeys([*categorical, *NUMERIC_FEATURES], 0.0)
+    categories = learned_categories(model)
+    one_hot = [column for column, values in categories.items() for _value in values]
     importances = model.stages[-1].featureImportances.toArray().tolist()
-    for feature, importance in zip(feature_of_each_slot(model), importances, strict=True):
+
+    shares = dict.fromkeys([*CATEGORICAL_FEATURES, *categories, *NUMERIC_FEATURES], 0.0)
+    for feature, importance in zip([*one_hot, *NUMERIC_FEATURES], importances, strict=True):
         shares[feature] += importance
     if not any(shares.values()):
         shares = dict.fromkeys(shares, 1 / len(shares))
+
     ranked = sorted(shares, key=lambda feature: (-shares[feature], feature))
-    return spark.createDataFrame(
-        [(feature, shares[feature], rank) for rank, feature in enumerate(ranked, start=1)],
-        "feature string, importance double, importance_rank int",
-    )
+    columns = [ranked, [shares[feature] for feature in ranked], range(1, len(ranked) + 1)]
+    return spark.createDataFrame(pa.table(columns, names=_IMPORTANCE.names), _IMPORTANCE)

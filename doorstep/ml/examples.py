@@ -4,17 +4,19 @@ import logging
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from doorstep.functions.numbers import is_number
 from doorstep.rules import MAX_MODEL_DISTANCE_KM, ORDER_TYPES
+from doorstep.sources.scratch import materialize
 from doorstep.warehouse.star import Star
 
 log = logging.getLogger(__name__)
 
 SEED = 42
 NUMERIC_FEATURES = ("distance_km", "driver_age", "driver_rating")
+CATEGORICAL_FEATURES = ("vehicle_type",)
 LABEL = "delivery_time_min"
 
 # One order in this many is held out.
@@ -23,7 +25,8 @@ _HOLD_OUT_EVERY = 5
 
 def has_features() -> Column:
     """Whether none of the four features is null or NaN."""
-    return reduce(operator.and_, map(is_number, NUMERIC_FEATURES), F.isnotnull("vehicle_type"))
+    present = [*map(is_number, NUMERIC_FEATURES), *map(F.isnotnull, CATEGORICAL_FEATURES)]
+    return reduce(operator.and_, present)
 
 
 def is_within_reach() -> Column:
@@ -42,28 +45,27 @@ def with_split(examples: DataFrame) -> DataFrame:
     """
     digest = F.md5(F.concat(F.lit(f"{SEED}:"), F.coalesce("order_id", F.lit(""))))
     draw = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
-    return examples.withColumn("split", F.when(draw % _HOLD_OUT_EVERY == 0, "test").otherwise("train"))
+    side = F.when(draw % _HOLD_OUT_EVERY == 0, "test").otherwise("train")
+    return examples.withColumn("split", side)
 
 
-def star_examples(star: Star, cut_outliers: bool = True) -> DataFrame:
-    """Facts with their driver's attributes, where features and label are complete."""
-    examples = _facts_with_drivers(star).where(_is_complete())
-    return with_split(examples.where(is_within_reach()) if cut_outliers else examples)
+def star_examples(star: Star) -> DataFrame:
+    """Facts with their driver's attributes, complete in features and label, up to the cut."""
+    return _examples_among(_facts_with_drivers(star))
 
 
-def example_funnel(star: Star) -> DataFrame:
-    """One row: the facts that have a driver, are also complete, and also survive the distance cut."""
-    return _facts_with_drivers(star).agg(
-        F.count("*").alias("rows_read"),
-        F.count_if(_is_complete()).alias("complete_rows"),
-        F.count_if(_is_complete() & is_within_reach()).alias("rows_within_cut"),
-    )
+def stored_examples(star: Star, cut_outliers: bool = True) -> DataFrame:
+    """The examples, written once for repeated use. Logs how many rows each step has left."""
+    funnel = Observation()
+    candidates = _facts_with_drivers(star).observe(funnel, *_funnel_counts())
+    examples = materialize(_examples_among(candidates, cut_outliers), "examples")
+    log.info("examples: %s", funnel.get)
+    return examples
 
 
-def report_funnel(star: Star) -> dict[str, int]:
-    funnel = example_funnel(star).first().asDict()
-    log.info("examples: %s", funnel)
-    return funnel
+def example_funnel(star: Star) -> DataFrame:
+    """One row: the facts that have a driver, are also complete, and also pass the distance cut."""
+    return _facts_with_drivers(star).agg(*_funnel_counts())
 
 
 def curated_examples(curated: DataFrame) -> DataFrame:
@@ -86,5 +88,18 @@ def _facts_with_drivers(star: Star) -> DataFrame:
     )
 
 
+def _examples_among(candidates: DataFrame, cut_outliers: bool = True) -> DataFrame:
+    complete = candidates.where(_is_complete())
+    return with_split(complete.where(is_within_reach()) if cut_outliers else complete)
+
+
+def _funnel_counts() -> list[Column]:
+    return [
+        F.count("*").alias("rows_read"),
+        F.count_if(_is_complete()).alias("complete_rows"),
+        F.count_if(_is_complete() & is_within_reach()).alias("rows_within_cut"),
+    ]
+
+
 def _is_complete() -> Column:
     return has_features() & is_number(LABEL)

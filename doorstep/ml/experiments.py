@@ -8,10 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.ml import metrics
-from doorstep.ml.eta import ModelFolder, forest, predict
-from doorstep.ml.examples import LABEL, SEED, curated_examples, is_test, is_within_reach, star_examples
+from doorstep.ml.eta import ModelFolder, fit_forest, forest, predict
+from doorstep.ml.examples import (
+    LABEL,
+    SEED,
+    curated_examples,
+    is_test,
+    is_within_reach,
+    stored_examples,
+)
 from doorstep.ml.metrics import BASELINE, PREDICTION, held_out, of_training_rows
-from doorstep.ml.training import MIN_LEAF_ROWS, fit_model
+from doorstep.ml.training import condense
 from doorstep.operators.joins import union_all
 from doorstep.session import run_concurrently
 from doorstep.sources.scratch import materialize
@@ -23,12 +30,12 @@ FOLDS = 3
 def compare_with_order_type(curated: DataFrame, folder: ModelFolder) -> DataFrame:
     """Test predictions of the forest without and with order type. The latter model is saved."""
     examples = materialize(curated_examples(curated), "examples")
-    feature_sets = {
-        "predicted_four_min": ["vehicle_type"],
-        "predicted_five_min": ["vehicle_type", "order_kind"],
+    fits = {
+        "predicted_four_min": partial(fit_forest, examples),
+        "predicted_five_min": partial(fit_forest, examples, ("vehicle_type", "order_kind")),
     }
-    fits = {name: partial(fit_model, forest(), examples, used) for name, used in feature_sets.items()}
     models = run_concurrently(curated.sparkSession, fits)
+    folder.save(models["predicted_five_min"])
 
     predictions = held_out(examples)
     for name, model in models.items():
@@ -36,19 +43,22 @@ def compare_with_order_type(curated: DataFrame, folder: ModelFolder) -> DataFram
     predictions = materialize(
         predictions.select("order_id", "order_type", LABEL, BASELINE, *models), "predictions"
     )
-    quality = [predictions.agg(F.lit(name).alias("model"), *metrics.quality(name)) for name in models]
-    folder.save(models["predicted_five_min"])
-    folder.save_metrics(union_all(quality))
+    folder.save_metrics(
+        union_all(
+            predictions.agg(F.lit(name).alias("model"), *metrics.quality(name)) for name in models
+        )
+    )
     return predictions
 
 
 def outlier_cut_effect(star: Star) -> DataFrame:
     """The forest's errors when it is trained and tested with, and without, the distance cut."""
-    uncut = materialize(star_examples(star, cut_outliers=False), "examples")
 
     def evaluate(variant: str, examples: DataFrame) -> DataFrame:
-        errors = predict(fit_model(forest(), examples), held_out(examples)).agg(
-            F.count("*").alias("test_rows"), *metrics.baseline_errors(), *metrics.quality(PREDICTION)
+        errors = predict(fit_forest(examples), held_out(examples)).agg(
+            F.count("*").alias("test_rows"),
+            *metrics.baseline_errors(),
+            *metrics.quality(PREDICTION),
         )
         return errors.select(
             F.lit(variant).alias("variant"),
@@ -61,6 +71,7 @@ def outlier_cut_effect(star: Star) -> DataFrame:
             "rmse",
         )
 
+    uncut = stored_examples(star, cut_outliers=False)
     variants = {"cut": uncut.where(is_within_reach()), "uncut": uncut}
     evaluations = {name: partial(evaluate, name, examples) for name, examples in variants.items()}
     return union_all(run_concurrently(uncut.sparkSession, evaluations).values())
@@ -72,25 +83,19 @@ def candidates() -> dict[str, Estimator]:
         "linear": LinearRegression(regParam=1e-6, solver="normal", **columns),
         "random_forest": forest(trees=50),
         "boosted_trees": GBTRegressor(
-            maxIter=12,
-            stepSize=0.25,
-            maxDepth=4,
-            maxBins=48,
-            minInstancesPerNode=MIN_LEAF_ROWS,
-            seed=SEED,
-            **columns,
+            maxIter=12, stepSize=0.25, maxDepth=4, maxBins=48, seed=SEED, **columns
         ),
     }
 
 
 def select_model(star: Star, folder: ModelFolder) -> DataFrame:
     """Choose a learner by cross-validation on the training rows; test and save only the winner."""
-    examples = materialize(star_examples(star), "examples")
+    examples = stored_examples(star)
     errors = materialize(cross_validated_errors(examples), "errors")
     winner = errors.orderBy("cv_mae", "candidate").first()["candidate"]
 
-    model = fit_model(candidates()[winner], examples)
-    tested = predict(model, held_out(examples)).agg(
+    model = condense(examples).fit(candidates()[winner])
+    tested = model.transform(held_out(examples)).agg(
         F.count("*"), metrics.mae(BASELINE), metrics.mae(PREDICTION)
     )
     test_rows, baseline_mae, test_mae = map(F.lit, tested.first())
@@ -110,20 +115,20 @@ def select_model(star: Star, folder: ModelFolder) -> DataFrame:
 
 def cross_validated_errors(examples: DataFrame) -> DataFrame:
     """Each candidate's error over all training rows, each predicted without its own fold."""
-    train = examples.where(~is_test())
+    spark, train = examples.sparkSession, examples.where(~is_test())
     fold_of_order = F.pmod(F.xxhash64("order_id"), FOLDS)
 
-    def validate(candidate: str, fold: int) -> DataFrame:
-        model = fit_model(candidates()[candidate], train.where(fold_of_order != fold))
-        predictions = predict(model, train.where(fold_of_order == fold))
-        return predictions.select(F.lit(candidate).alias("candidate"), LABEL, PREDICTION)
+    def validate(fold: int) -> DataFrame:
+        cells = condense(train.where(fold_of_order != fold))
+        fits = {name: partial(cells.fit, learner) for name, learner in candidates().items()}
+        left_out = train.where(fold_of_order == fold)
+        return union_all(
+            model.transform(left_out).select(F.lit(name).alias("candidate"), LABEL, PREDICTION)
+            for name, model in run_concurrently(spark, fits).items()
+        )
 
-    validations = {
-        f"{candidate} {fold}": partial(validate, candidate, fold)
-        for candidate in candidates()
-        for fold in range(FOLDS)
-    }
-    predictions = union_all(run_concurrently(examples.sparkSession, validations).values())
+    validations = {f"fold {fold}": partial(validate, fold) for fold in range(FOLDS)}
+    predictions = union_all(run_concurrently(spark, validations).values())
     return predictions.groupBy("candidate").agg(
         F.count("*").alias("train_rows"), metrics.mae(PREDICTION).alias("cv_mae")
     )

@@ -7,7 +7,7 @@ can be scored without retraining.
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +15,13 @@ from doorstep.ml.examples import NUMERIC_FEATURES
 
 FEATURES = "features"
 
-# Free text leaks into category columns, and its distinct values grow with the data. Models give
-# an entry only to the most common values; the rest share the all-zero encoding.
-MAX_MODEL_CATEGORIES = 64
+# Models see each numeric feature rounded to this step. A tree learner would bin the values about
+# as coarsely anyway. Rows that agree in all rounded features and categories form a *cell*.
+RESOLUTION = {"distance_km": 0.5, "driver_age": 1, "driver_rating": 0.1}
+
+
+def rounded_features() -> list[Column]:
+    return [F.expr(_rounded(name)).alias(name) for name in NUMERIC_FEATURES]
 
 
 def all_categories(train: DataFrame, column: str) -> Column:
@@ -38,29 +42,28 @@ def encode_orders(orders: DataFrame, train: DataFrame) -> DataFrame:
     )
 
 
-def common_categories(train: DataFrame, column: str, min_rows: int) -> list[str]:
-    """The most common non-empty values with at least ``min_rows`` rows, in code point order."""
-    counts = train.where(F.col(column) != "").groupBy(column).count()
-    common = counts.where(F.col("count") >= min_rows).orderBy(F.desc("count"), column)
-    return sorted(row[column] for row in common.take(MAX_MODEL_CATEGORIES))
-
-
 def fit_encoder(train: DataFrame, categories: Mapping[str, Sequence[str]]) -> PipelineModel:
     """The stages that build the feature vector. They are saved as part of each model."""
-    stages, one_hot = [], []
+    numeric = {f"{name}_rounded": _rounded(name) for name in NUMERIC_FEATURES}
+    rounding = ", ".join(f"{expression} AS {name}" for name, expression in numeric.items())
+    stages, one_hot = [SQLTransformer(statement=f"SELECT *, {rounding} FROM __THIS__")], []
     for column, values in categories.items():
         if values:
             # The indexer numbers unknown values last, and the encoder drops the last category.
-            indexer = StringIndexerModel.from_labels(list(values), column, f"{column}_index", "keep")
-            encoder = OneHotEncoder(inputCol=f"{column}_index", outputCol=f"{column}_one_hot")
+            index = f"{column}_index"
+            indexer = StringIndexerModel.from_labels(list(values), column, index, "keep")
+            encoder = OneHotEncoder(inputCol=index, outputCol=f"{column}_one_hot")
             stages += [indexer, encoder.fit(indexer.transform(train))]
             one_hot.append(encoder.getOutputCol())
-    assembler = VectorAssembler(inputCols=[*one_hot, *NUMERIC_FEATURES], outputCol=FEATURES)
+    assembler = VectorAssembler(inputCols=[*one_hot, *numeric], outputCol=FEATURES)
     return PipelineModel([*stages, assembler])
 
 
-def feature_of_each_slot(model: PipelineModel) -> list[str]:
-    """The input column behind each entry of the model's feature vector."""
+def learned_categories(model: PipelineModel) -> dict[str, list[str]]:
+    """The model's categorical columns with their values, in the order of the feature vector."""
     indexers = [stage for stage in model.stages if isinstance(stage, StringIndexerModel)]
-    one_hot = [indexer.getInputCol() for indexer in indexers for _label in indexer.labels]
-    return [*one_hot, *NUMERIC_FEATURES]
+    return {indexer.getInputCol(): list(indexer.labels) for indexer in indexers}
+
+
+def _rounded(name: str) -> str:
+    return f"rint({name} / {RESOLUTION[name]}D) * {RESOLUTION[name]}D"

@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.ml.eta import ModelFolder, Training
-from doorstep.ml.examples import is_test, star_examples
+from doorstep.ml.examples import is_test, stored_examples
 from doorstep.ml.metrics import of_training_rows
-from doorstep.ml.training import fit_model
-from doorstep.sources.scratch import materialize
+from doorstep.ml.training import condense
 from doorstep.warehouse.star import Star
 
 _LABEL = "late"
@@ -19,14 +18,16 @@ _LABEL = "late"
 
 def run_late_risk_training(star: Star, folder: ModelFolder) -> Training:
     """Fit a logistic regression, measure its ranking and calibration on test rows, and save it."""
-    labelled = star_examples(star).dropna(subset="is_late")
-    examples = materialize(labelled.withColumn(_LABEL, F.col("is_late").cast("double")), "examples")
-    folder.save(fit_model(LogisticRegression(labelCol=_LABEL, regParam=1e-3, tol=1e-4), examples))
+    labelled = stored_examples(star).dropna(subset="is_late")
+    examples = labelled.withColumn(_LABEL, F.col("is_late").cast("double"))
+    learner = LogisticRegression(labelCol=_LABEL, regParam=1e-3, tol=1e-4)
+    folder.save(condense(examples, class_label=_LABEL).fit(learner))
     # A fresh fit's training summary holds the session, which Spark 4.1 can't always ship to tasks.
     model = folder.load()
 
-    base_rate = of_training_rows(examples, F.avg(_LABEL))
-    predictions = with_late_risk(model, examples.where(is_test()).withColumn("base_rate", base_rate))
+    predictions = with_late_risk(model, examples.where(is_test())).withColumn(
+        "base_rate", of_training_rows(examples, F.avg(_LABEL))
+    )
     ranking = BinaryClassificationEvaluator(labelCol=_LABEL, rawPredictionCol="late_probability")
     quality = predictions.agg(
         F.count("*").alias("test_rows"),

@@ -57,8 +57,8 @@ def baseline_metrics(examples: DataFrame) -> DataFrame:
         "speed_rule": rule_of_thumb_minutes(F.col("distance_km")),
     }
     results = [
-        F.struct(F.lit(name).alias("baseline"), F.count("*").alias("test_rows"), *quality(prediction))
-        for name, prediction in baselines.items()
+        F.struct(F.lit(name).alias("baseline"), F.count("*").alias("test_rows"), *quality(minutes))
+        for name, minutes in baselines.items()
     ]
     figures = held_out(examples).agg(F.array(results).alias("results")).select(F.inline("results"))
     train_rows = of_training_rows(examples, F.count("*")).alias("train_rows")

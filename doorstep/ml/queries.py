@@ -2,6 +2,7 @@
 
 from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.lake.sandbox import curated_orders
@@ -10,18 +11,16 @@ from doorstep.ml.features import FEATURES, encode_orders
 from doorstep.ml.late_risk import run_late_risk_training
 from doorstep.ml.metrics import BASELINE, PREDICTION, baseline_metrics
 from doorstep.ml.zones import learn_zones
-from doorstep.sources.datasets import read_messages, read_table
+from doorstep.sources.datasets import read_table, retained_topic
 from doorstep.sources.parquet import read_parquet
-from doorstep.sources.scratch import scratch_folder
-from doorstep.streaming.replay import TopicReplay
+from doorstep.sources.scratch import materialize, scratch_folder
+from doorstep.streaming.replay import catch_up
 from doorstep.warehouse.star import read_star
 
 
 def eta_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery-time model's examples, with an 80/20 split that is the same in every run."""
-    star = read_star(spark, data_dir)
-    examples.report_funnel(star)
-    return examples.star_examples(star)
+    return examples.stored_examples(read_star(spark, data_dir))
 
 
 def eta_example_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +32,8 @@ def eta_feature_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated orders as feature arrays, with the vehicle categories seen in training."""
     train = examples.star_examples(read_star(spark, data_dir)).where(~examples.is_test())
     orders = curated_orders(spark, data_dir).where(examples.has_features())
-    return encode_orders(orders, train).select("order_id", "vehicle_type", "known_vehicle", FEATURES)
+    encoded = encode_orders(orders, train)
+    return encoded.select("order_id", "vehicle_type", "known_vehicle", FEATURES)
 
 
 def eta_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +43,8 @@ def eta_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eta_train_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's prediction for each held-out order, beside the truth and the mean baseline."""
-    training = eta.run_training(read_star(spark, data_dir), _model_folder(spark))
-    return training.predictions.select("order_id", "distance_km", examples.LABEL, BASELINE, PREDICTION)
+    predictions = eta.run_training(read_star(spark, data_dir), _model_folder(spark)).predictions
+    return predictions.select("order_id", "distance_km", examples.LABEL, BASELINE, PREDICTION)
 
 
 def eta_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,18 +54,18 @@ def eta_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eta_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each of the four features contributes to the forest."""
-    model, _examples = eta.fit_forest(read_star(spark, data_dir))
-    return eta.feature_importance(spark, model)
+    return eta.feature_importance(spark, _fitted_forest(spark, data_dir))
 
 
 def eta_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every curated order with the prediction of the model as loaded from storage."""
-    folder, orders = _saved_model(spark, data_dir), curated_orders(spark, data_dir)
+    folder = _saved_model(spark, data_dir)
+    orders = materialize(curated_orders(spark, data_dir), "curated")
     return scoring.run_batch_scoring(folder, orders, scratch_folder(spark, "scores"))
 
 
 def stream_eta_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivery time predicted live for each pick-up message of the replayed topic."""
+    """The delivery time predicted live for each pick-up message on the topic."""
     path = scratch_folder(spark, "scores")
     job = partial(
         scoring.start_live_scoring,
@@ -73,13 +73,14 @@ def stream_eta_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
         drivers=read_table(spark, data_dir, "dim_driver"),
         path=path,
     )
-    TopicReplay(spark).run(read_messages(spark, data_dir), job)
+    catch_up(spark, retained_topic(spark, data_dir), job)
     return read_parquet(spark, scoring.LIVE_PREDICTION, path)
 
 
 def eta_with_order_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out predictions of two forests trained on the lake: without and with order type."""
-    return experiments.compare_with_order_type(curated_orders(spark, data_dir), _model_folder(spark))
+    orders = curated_orders(spark, data_dir)
+    return experiments.compare_with_order_type(orders, _model_folder(spark))
 
 
 def eta_outlier_cut_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +89,7 @@ def eta_outlier_cut_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def eta_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-validated errors of a linear model, a forest and boosted trees, and the winner's test."""
+    """Cross-validated errors of a linear model, a forest and boosted trees; the winner's test."""
     return experiments.select_model(read_star(spark, data_dir), _model_folder(spark))
 
 
@@ -109,7 +110,11 @@ def _model_folder(spark: SparkSession) -> eta.ModelFolder:
     return eta.ModelFolder(scratch_folder(spark, "model"))
 
 
+def _fitted_forest(spark: SparkSession, data_dir: str) -> PipelineModel:
+    return eta.fit_forest(examples.star_examples(read_star(spark, data_dir)))
+
+
 def _saved_model(spark: SparkSession, data_dir: str) -> eta.ModelFolder:
     folder = _model_folder(spark)
-    eta.run_training(read_star(spark, data_dir), folder)
+    folder.save(_fitted_forest(spark, data_dir))
     return folder

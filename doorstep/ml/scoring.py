@@ -3,14 +3,14 @@
 import logging
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from doorstep import schemas
 from doorstep.events.codec import usable_events
 from doorstep.functions.trips import trip_distance_km
-from doorstep.ml.eta import ModelFolder
+from doorstep.ml.eta import ModelFolder, predict
 from doorstep.ml.examples import LABEL, NUMERIC_FEATURES, has_features, is_within_reach
 from doorstep.ml.metrics import PREDICTION
 from doorstep.operators.ranking import first_per_group
@@ -31,13 +31,17 @@ LIVE_PREDICTION = schemas.schema(
 )
 
 
+def is_scorable() -> Column:
+    """A trip that lacks a feature, or is longer than any the model has seen, gets no prediction."""
+    return has_features() & is_within_reach()
+
+
 def score(model: PipelineModel, trips: DataFrame) -> DataFrame:
-    """Add ``scorable`` and ``predicted_min`` to every row of a batch or a stream.
+    """Add ``scorable`` and ``predicted_min`` row by row, in one pass, as a stream needs it.
 
-    A trip that lacks a feature, or is longer than any the model has seen, gets no prediction.
-    It passes through the model with stand-in values, so that the input is read only once.
+    Trips that can't be scored pass through the model with stand-in values.
     """
-    scorable = has_features() & is_within_reach()
+    scorable = is_scorable()
     inputs = trips.select(
         F.struct("*").alias("trip"),
         scorable.alias("scorable"),
@@ -50,8 +54,8 @@ def score(model: PipelineModel, trips: DataFrame) -> DataFrame:
 
 def run_batch_scoring(folder: ModelFolder, curated: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with the orders' actual and predicted minutes; return it."""
-    scored = score(folder.load(), curated).select(
-        "order_id", "distance_km", LABEL, "scorable", PREDICTION
+    scored = predict(folder.load(), curated, where=is_scorable()).select(
+        "order_id", "distance_km", LABEL, is_scorable().alias("scorable"), PREDICTION
     )
     row_count = write_parquet(scored, path, "overwrite")
     log.info("scored %d orders into %s", row_count, path)

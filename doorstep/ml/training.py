@@ -1,19 +1,33 @@
-"""Fit any Spark ML estimator, together with its feature encoding, on all training rows."""
+"""Fit any Spark ML estimator, together with its feature encoding, on all training rows.
+
+Learners pass over their input many times, a forest once per level and tree. So the rows are
+first condensed, in one aggregation, to cells of equal features with their number of rows and mean
+label. For squared error these are all that a learner needs, and their number stops growing long
+before the data does. A forest then draws its bootstrap samples from cells instead of rows.
+"""
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.numbers import is_finite
-from doorstep.ml.examples import NUMERIC_FEATURES, is_test
-from doorstep.ml.features import common_categories, fit_encoder
+from doorstep.ml.examples import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES, is_test
+from doorstep.ml.features import FEATURES, fit_encoder, rounded_features
+from doorstep.sources.scratch import materialize_counted
+
+WEIGHT = "rows"
 
-# The fewest rows in a tree's leaf, and so the fewest from which a category can be learned.
-MIN_LEAF_ROWS = 5
+# Free text leaks into category columns, and its distinct values grow with the data. A value gets
+# its own entry if it is among the most common and has enough rows to learn from. The rows of all
+# other values are learned from too, under the all-zero encoding that unseen values get.
+MAX_CATEGORIES = 64
+MIN_CATEGORY_ROWS = 5
 
+_MIN_TASKS = 8
 _MIN_ROWS_PER_TASK = 2_000
 _MAX_ROWS_PER_TASK = 250_000
 
@@ -22,32 +36,62 @@ class NoTrainingRows(ValueError):
     """There is nothing to learn from."""
 
 
-def fit_model(
-    estimator: Estimator, examples: DataFrame, categorical: Sequence[str] = ("vehicle_type",)
-) -> PipelineModel:
-    """Fit on the ``train`` side of ``examples``. The test side never reaches the estimator."""
-    label = estimator.getLabelCol()
-    train = examples.where(~is_test()).select(*categorical, *NUMERIC_FEATURES, label)
-    for name in (*NUMERIC_FEATURES, label):
-        train = train.where(is_finite(F.col(name)))
-    row_count = train.count()
-    if row_count == 0:
+@dataclass(frozen=True)
+class TrainingCells:
+    """Condensed training rows and the encoding learned from them."""
+
+    cells: DataFrame
+    encoder: PipelineModel
+
+    def fit(self, estimator: Estimator) -> PipelineModel:
+        columns = [FEATURES, estimator.getLabelCol(), WEIGHT]
+        encoded = self.encoder.transform(self.cells).select(columns).persist()
+        try:
+            fitted = estimator.fit(encoded, {estimator.weightCol: WEIGHT})
+            return PipelineModel([*self.encoder.stages, fitted])
+        finally:
+            encoded.unpersist()
+
+
+def condense(
+    examples: DataFrame,
+    categorical: Sequence[str] = CATEGORICAL_FEATURES,
+    class_label: str | None = None,
+) -> TrainingCells:
+    """The cells of the ``train`` side of ``examples``. The test side never reaches a learner.
+
+    For a classifier, the rows of each class in ``class_label`` are kept in cells of their own.
+    """
+    train = examples.where(~is_test())
+    for name in (*NUMERIC_FEATURES, class_label or LABEL):
+        train = train.where(is_finite(name))
+    classes = [class_label] if class_label else []
+    grouped = train.groupBy(*categorical, *rounded_features(), *classes)
+    cells, cell_count = materialize_counted(
+        grouped.agg(F.count("*").alias(WEIGHT), F.avg(LABEL).alias(LABEL)), "cells"
+    )
+    if cell_count == 0:
         raise NoTrainingRows("the examples have no training rows")
 
-    categories = {name: common_categories(train, name, MIN_LEAF_ROWS) for name in categorical}
-    encoder = fit_encoder(train, categories)
-    encoded = encoder.transform(_spread_evenly(train, row_count)).select("features", label).persist()
-    try:
-        return PipelineModel([*encoder.stages, estimator.fit(encoded)])
-    finally:
-        encoded.unpersist()
+    encoder = fit_encoder(cells, {name: _common_values(cells, name) for name in categorical})
+    identity = [*categorical, *NUMERIC_FEATURES, *classes]
+    return TrainingCells(repeatable_layout(cells, cell_count, identity), encoder)
+
 
+def repeatable_layout(rows: DataFrame, row_count: int, identity: Sequence[str]) -> DataFrame:
+    """Even shares of distinct rows, in an order that depends on nothing but the rows.
 
-def _spread_evenly(train: DataFrame, row_count: int) -> DataFrame:
-    """Equal shares for all cores, in a fixed order, because bootstrap draws follow row order."""
-    cores = train.sparkSession.sparkContext.defaultParallelism
+    Learners draw their random numbers task by task and row by row, so this makes a seed give the
+    same model on any cluster.
+    """
     tasks = max(
-        min(cores, math.ceil(row_count / _MIN_ROWS_PER_TASK)),
+        min(_MIN_TASKS, math.ceil(row_count / _MIN_ROWS_PER_TASK)),
         math.ceil(row_count / _MAX_ROWS_PER_TASK),
     )
-    return train.repartition(tasks).sortWithinPartitions(train.columns)
+    return rows.repartition(tasks, *identity).sortWithinPartitions(*identity)
+
+
+def _common_values(cells: DataFrame, column: str) -> list[str]:
+    counts = cells.where(F.col(column) != "").groupBy(column).agg(F.sum(WEIGHT).alias(WEIGHT))
+    common = counts.where(F.col(WEIGHT) >= MIN_CATEGORY_ROWS).orderBy(F.desc(WEIGHT), column)
+    return sorted(row[column] for row in common.take(MAX_CATEGORIES))

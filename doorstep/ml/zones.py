@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.ml.examples import SEED, is_within_reach
+from doorstep.ml.training import repeatable_layout
 from doorstep.sources.parquet import write_parquet
 from doorstep.sources.scratch import materialize, materialize_counted
 
@@ -16,7 +17,6 @@ Centre = tuple[float, float]
 ZONES = 24
 
 _POINT = ["delivery_lat", "delivery_lon"]
-_POINTS_PER_TASK = 250_000
 # Centres are final once moving them to their zones' means would gain less than this share.
 _SETTLED_GAIN = 0.005
 _MAX_REFINEMENTS = 100
@@ -24,7 +24,8 @@ _MAX_REFINEMENTS = 100
 
 def learn_zones(curated: DataFrame, centres_path: str, zones: int = ZONES) -> DataFrame:
     """Save the zone centres, and return each plausible order with its nearest one."""
-    drop_offs = materialize(curated.where(is_within_reach()).select("order_id", *_POINT), "drop-offs")
+    plausible = curated.where(is_within_reach())
+    drop_offs = materialize(plausible.select("order_id", *_POINT), "drop-offs")
     centres = find_centres(drop_offs, zones)
     table = curated.sparkSession.range(1).select(F.inline(_zone_table(centres)))
     write_parquet(table, centres_path, "overwrite")
@@ -33,7 +34,7 @@ def learn_zones(curated: DataFrame, centres_path: str, zones: int = ZONES) -> Da
 
 def assign_zones(points: DataFrame, centres: list[Centre]) -> DataFrame:
     """Add ``zone_no``, counted from 1, ``centre_lat`` and ``centre_lon`` of the nearest centre."""
-    gaps = F.array([_squared_gap(F.lit(lat), F.lit(lon)) for lat, lon in centres]).cast("array<double>")
+    gaps = F.array([_squared_gap(*map(F.lit, centre)) for centre in centres]).cast("array<double>")
     nearest = F.get(_zone_table(centres), F.array_position(gaps, F.array_min(gaps)).cast("int") - 1)
     return points.withColumn("zone", nearest).select(*points.columns, "zone.*")
 
@@ -47,9 +48,7 @@ def find_centres(drop_offs: DataFrame, zones: int) -> list[Centre]:
     if point_count <= zones:
         return sorted(map(tuple, points.select(_POINT).collect()))
 
-    # The seeding draws follow row order, so the layout is made to depend on the points alone.
-    tasks = math.ceil(point_count / _POINTS_PER_TASK)
-    laid_out = points.repartition(tasks, *_POINT).sortWithinPartitions(_POINT)
+    laid_out = repeatable_layout(points, point_count, _POINT)
     vectors = VectorAssembler(inputCols=_POINT, outputCol="features").transform(laid_out)
     model = KMeans(k=zones, weightCol="count", initSteps=5, seed=SEED).fit(vectors)
     centres = [_rounded(*centre.tolist()) for centre in model.clusterCenters()]

@@ -1,20 +1,33 @@
-"""Gap-free row numbers in a global order, without a single-task window."""
+"""Gap-free row numbers in a global order, without sorting a large table in one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.sources.scratch import materialize
+from doorstep.sources.scratch import materialize, materialize_counted
 
+ROWS_PER_RANGE = 100_000
 
-def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, after: int = 0) -> DataFrame:
+
+def number_rows(
+    rows: DataFrame,
+    order_by: Sequence[str],
+    name: str,
+    after: int = 0,
+    rows_per_range: int = ROWS_PER_RANGE,
+) -> DataFrame:
     """Add the column ``name``, counting up from ``after + 1`` in the order of ``order_by``.
 
     Each sorted range of rows is numbered by its own task and then shifted by the size of the
     ranges before it. The ranges are stored first, because their sampled bounds could differ
     if they were computed again. Only one count per range is collected.
     """
+    rows, row_count = materialize_counted(rows, "numbering")
+    if row_count <= rows_per_range:
+        only_range = rows.coalesce(1).sortWithinPartitions(*order_by)
+        return only_range.withColumn(name, F.monotonically_increasing_id() + after + 1)
+
     ranges = materialize(
         rows.repartitionByRange(*order_by)
         .sortWithinPartitions(*order_by)
@@ -23,11 +36,11 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, after: int
     )
     sizes = ranges.groupBy("_range").agg(F.min("_id"), F.count("*")).collect()
 
-    shifts = [0] * (max((size["_range"] for size in sizes), default=0) + 1)
+    shifts = [0] * (max(size["_range"] for size in sizes) + 1)
     next_number = after + 1
-    for index, first_id, row_count in sorted(sizes):
+    for index, first_id, range_rows in sorted(sizes):
         shifts[index] = next_number - first_id
-        next_number += row_count
+        next_number += range_rows
 
     shift = F.lit(shifts).cast("array<bigint>")[F.col("_range")]
     return ranges.withColumn(name, F.col("_id") + shift).drop("_range", "_id")

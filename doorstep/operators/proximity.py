@@ -1,4 +1,4 @@
-"""Group points on the globe that are linked by chains of near neighbours, without forming all pairs.
+"""Group points on the globe that chains of near neighbours link, without forming all pairs.
 
 Points are placed in a three-dimensional grid, which has no seams at the poles or the date line.
 A cell is so small that all its points are neighbours, so it is one node however crowded it is.
@@ -82,10 +82,8 @@ def _linked_cells(points: DataFrame, radius_km: float, direct_pairs: int) -> Dat
 
         located = points.select(_patch_id(level), F.struct("lat", "lon"))
         compared = _join_both(pairs.where(~witnessed & is_small), located)
-        found = union_all(
-            part.select(_CELL_PAIR)
-            for part in (pairs.where(witnessed), compared.where(are_neighbours(F.col("a"), F.col("b"))))
-        )
+        confirmed = compared.where(are_neighbours(F.col("a"), F.col("b")))
+        found = union_all(part.select(_CELL_PAIR) for part in (pairs.where(witnessed), confirmed))
         links.append(materialize(found.distinct(), "links"))
 
         crowded = pairs.where(~is_small).join(links[-1], _CELL_PAIR, "left_anti")
@@ -105,13 +103,15 @@ def _patch_id(level: int) -> Column:
 
 def _patches(points: DataFrame, level: int) -> DataFrame:
     """``(parent, patch)``: each occupied patch with its box, its size and one of its points."""
-    patches = points.groupBy("cell", _patch_id(level - 1).alias("parent"), _patch_id(level).alias("id")).agg(
+    ids = [_patch_id(level - 1).alias("parent"), _patch_id(level).alias("id")]
+    patches = points.groupBy("cell", *ids).agg(
         F.count("*").alias("points"),
         F.min(F.struct("lat", "lon")).alias("witness"),
         F.array(*map(F.min, _AXES)).alias("low"),
         F.array(*map(F.max, _AXES)).alias("high"),
     )
-    return patches.select("parent", F.struct("cell", "id", "points", "witness", "low", "high").alias("patch"))
+    patch = F.struct("cell", "id", "points", "witness", "low", "high")
+    return patches.select("parent", patch.alias("patch"))
 
 
 def _nearby_cells(cells: DataFrame) -> DataFrame:

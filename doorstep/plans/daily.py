@@ -77,12 +77,15 @@ class DailyRun:
             "ingest": lambda: lake_jobs.run_ingest(spark, self.export, lake),
             "lake": lambda: lake_jobs.run_lake(spark, lake.raw, lake),
             "recreate_star": warehouse.recreate,
-            "load_star": lambda: warehouse_jobs.load(warehouse, lake_jobs.read_curated(spark, lake)),
+            "load_star": self._load_star,
             "build_marts": Marts(warehouse).build,
             "test_marts": self._test_marts,
             READY_SIGNAL: lambda: log.info("reports can be read from %s", warehouse.root),
         }
 
+    def _load_star(self) -> None:
+        warehouse_jobs.load(self.warehouse, lake_jobs.read_curated(self.warehouse.spark, self.lake))
+
     def _test_marts(self) -> None:
         if failed := Marts(self.warehouse).test().failed:
             raise DataTestsFailed(", ".join(failed))

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.numbers import is_finite
 from doorstep.functions.trips import rule_of_thumb_minutes
-from doorstep.operators.joins import union_all
+from doorstep.operators.joins import lookup, union_all
 from doorstep.rules import MAX_MODEL_DISTANCE_KM
 from doorstep.sources.scratch import materialize
 from doorstep.warehouse.star import DRIVER, RESTAURANT, Dimension, Star
 
+# The effects are stored after this many sweeps, which keeps plans short and recovery cheap.
+_SWEEPS_PER_PLAN = 3
+
 
 def delay_effects(star: Star, sweeps: int = 10, shrinkage: float = 10) -> DataFrame:
     """Each restaurant's and driver's effect in minutes.
@@ -22,11 +25,17 @@ def delay_effects(star: Star, sweeps: int = 10, shrinkage: float = 10) -> DataFr
     rarely seen members towards zero.
     """
     pairings = _pairings(star)
-    restaurants = _refit(RESTAURANT, pairings.withColumn("effect", F.lit(0.0)), shrinkage)
-    for sweep in range(1, sweeps + 1):
-        drivers = _refit(DRIVER, _with_effects(pairings, restaurants, RESTAURANT), shrinkage)
-        if sweep < sweeps:
-            restaurants = _refit(RESTAURANT, _with_effects(pairings, drivers, DRIVER), shrinkage)
+
+    def refit(dimension: Dimension, other: Dimension, other_effects: DataFrame) -> DataFrame:
+        known = other_effects.select(other.key, "effect")
+        return _best_effects(dimension, lookup(pairings, known, [other.key]), shrinkage)
+
+    restaurants = _best_effects(RESTAURANT, pairings.withColumn("effect", F.lit(0.0)), shrinkage)
+    for sweeps_left in reversed(range(sweeps - 1)):
+        restaurants = refit(RESTAURANT, DRIVER, refit(DRIVER, RESTAURANT, restaurants))
+        if sweeps_left % _SWEEPS_PER_PLAN == 0:
+            restaurants = materialize(restaurants, "effects")
+    drivers = refit(DRIVER, RESTAURANT, restaurants)
 
     return union_all(
         effects.join(star.members(dimension), dimension.key).select(
@@ -45,10 +54,11 @@ def _pairings(star: Star) -> DataFrame:
     That is all the fit needs, so the facts are read only once.
     """
     km, minutes = F.col("distance_km"), F.col("delivery_time_min")
+    excess = minutes - rule_of_thumb_minutes(km)
     pairings = materialize(
         star.fact_order.where(km.between(0, MAX_MODEL_DISTANCE_KM) & is_finite(minutes))
         .groupBy(RESTAURANT.key, DRIVER.key)
-        .agg(F.count("*").alias("orders"), F.sum(minutes - rule_of_thumb_minutes(km)).alias("excess"))
+        .agg(F.count("*").alias("orders"), F.sum(excess).alias("excess"))
         .join(star.dim_restaurant, RESTAURANT.key, "left_semi")
         .join(star.dim_driver, DRIVER.key, "left_semi"),
         "pairings",
@@ -57,15 +67,10 @@ def _pairings(star: Star) -> DataFrame:
     return pairings.withColumn("excess", F.col("excess") - F.col("orders") * mean_excess)
 
 
-def _with_effects(pairings: DataFrame, effects: DataFrame, dimension: Dimension) -> DataFrame:
-    return pairings.join(effects.select(dimension.key, "effect"), dimension.key)
-
-
-def _refit(dimension: Dimension, pairings: DataFrame, shrinkage: float) -> DataFrame:
+def _best_effects(dimension: Dimension, pairings: DataFrame, shrinkage: float) -> DataFrame:
     """The best effects for one side, given the other side's in the column ``effect``."""
     unexplained = F.sum(F.col("excess") - F.col("orders") * F.col("effect"))
-    effects = pairings.groupBy(dimension.key).agg(
+    return pairings.groupBy(dimension.key).agg(
         F.sum("orders").alias("order_count"),
         (unexplained / (F.sum("orders") + shrinkage)).alias("effect"),
     )
-    return materialize(effects, "effects")

@@ -20,7 +20,9 @@ def orders_by_hour_and_city(star: Star) -> DataFrame:
 def delivery_time_by_day_and_city(star: Star) -> DataFrame:
     minutes = nan_to_null("delivery_time_min")
     per_key = star.fact_order.groupBy("zone_key", "date_key").agg(
-        F.sum(minutes).alias("minutes"), F.count(minutes).alias("timed"), F.count("*").alias("orders")
+        F.sum(minutes).alias("minutes"),
+        F.count(minutes).alias("timed"),
+        F.count("*").alias("orders"),
     )
     mean_minutes = F.try_divide(F.sum("minutes"), F.sum("timed"))
     return (

@@ -1,4 +1,4 @@
-"""Trip distances: how polluted they are, where they stop being plausible, and how they drive time."""
+"""Trip distances: how polluted they are, where they stop being plausible, how they drive time."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,14 +7,15 @@ from doorstep.functions.numbers import is_finite, is_number, nan_to_null
 from doorstep.operators.joins import union_all
 from doorstep.operators.ranking import top_per_group
 from doorstep.rules import IMPLAUSIBLE_DISTANCE_KM, MAX_MODEL_DISTANCE_KM
-from doorstep.sources.scratch import materialize, materialize_counted
+from doorstep.sources.scratch import materialize
 from doorstep.warehouse.star import Star
 
 
 def outlier_profile(facts: DataFrame) -> DataFrame:
-    """One row: how many trips are implausibly long, and how many the models' distance cut removes."""
+    """One row: how many trips are implausibly long, and how many the models' cut removes."""
     distance = nan_to_null("distance_km")
     implausible, beyond_cut = distance > IMPLAUSIBLE_DISTANCE_KM, distance > MAX_MODEL_DISTANCE_KM
+    affected_restaurant = F.when(implausible, F.col("restaurant_key"))
 
     def percent(condition: Column) -> Column:
         return F.try_divide(100 * F.count_if(condition), F.count(distance))
@@ -25,7 +26,7 @@ def outlier_profile(facts: DataFrame) -> DataFrame:
         F.max(distance).alias("max_distance_km"),
         F.count_if(implausible).alias("over_500_rows"),
         percent(implausible).alias("over_500_pct"),
-        F.count_distinct(F.when(implausible, F.col("restaurant_key"))).alias("over_500_restaurants"),
+        F.count_distinct(affected_restaurant).alias("over_500_restaurants"),
         F.count_if(beyond_cut).alias("over_20_rows"),
         percent(beyond_cut).alias("over_20_pct"),
     )
@@ -39,7 +40,8 @@ def trimmed_distances(star: Star, deviations: float = 3, max_passes: int = 30) -
     the next pass would remove anything, and cities drop out as they settle.
     """
     distance, mean = F.col("distance_km"), F.col("mean_km")
-    distances = star.fact_order.where(is_finite(distance)).select("zone_key", distance)
+    measured = star.fact_order.where(is_finite(distance))
+    distances = measured.join(star.dim_zone, "zone_key").select("city", distance)
 
     def statistics(rows: DataFrame, passes: int) -> DataFrame:
         return rows.groupBy("city").agg(
@@ -55,16 +57,17 @@ def trimmed_distances(star: Star, deviations: float = 3, max_passes: int = 30) -
         return F.abs(value - mean) <= deviations * F.col("stddev_km")
 
     low, high = F.col("min_km"), F.col("max_km")
-    history = [materialize(statistics(distances.join(star.dim_zone, "zone_key"), 0), "trimming")]
+    history = [materialize(statistics(distances, 0), "trimming")]
     for passes in range(1, max_passes + 1):
         unsettled = history[-1].where((low < high) & ~(is_near(low) & is_near(high)))
-        zones, zone_count = materialize_counted(unsettled.join(star.dim_zone, "city"), "trimming")
-        if zone_count == 0:
+        if unsettled.isEmpty():
             break
-        kept = distances.join(zones, "zone_key").where(distance.between(low, high) & is_near(distance))
+        remaining = distances.join(unsettled, "city").where(distance.between(low, high))
+        kept = remaining.where(is_near(distance))
         history.append(materialize(statistics(kept, passes), "trimming"))
 
-    return union_all(history).groupBy("city").agg(
+    all_passes = union_all(history)
+    return all_passes.groupBy("city").agg(
         F.max("rounds").alias("rounds"),
         F.min("kept_rows").alias("kept_rows"),
         (F.max("kept_rows") - F.min("kept_rows")).alias("removed_rows"),
@@ -96,7 +99,8 @@ def scatter_sample(star: Star, per_stratum: int = 100) -> DataFrame:
     Points are chosen by the digest of their order id, so every run draws the same sample.
     """
     stratum, point = ["city", "is_late"], ["order_id", "distance_km", "delivery_time_min"]
-    points = star.fact_order.join(star.dim_zone, "zone_key").select(*stratum, *point).dropna().distinct()
+    facts = star.fact_order.join(star.dim_zone, "zone_key")
+    points = facts.select(*stratum, *point).dropna().distinct()
     drawn = top_per_group(points, stratum, [F.md5("order_id"), *point], per_stratum, "draw")
     weight = F.count("*") / F.least(F.count("*"), F.lit(per_stratum))
     weights = points.groupBy(stratum).agg(weight.alias("weight"))

@@ -13,17 +13,20 @@ _PEERS = ["vehicle_type", "total_orders"]
 
 
 def scorecard(star: Star) -> DataFrame:
-    """Every driver's volume, lateness, order value and speed, and rank among the same vehicles."""
+    """Every driver's volume, lateness, order value and speed, ranked per vehicle type."""
     km, minutes = F.col("distance_km"), nan_to_null("delivery_time_min")
     is_real_trip = (km <= MAX_MODEL_DISTANCE_KM) & (minutes > 0)
+    speed = 60 * F.sum(F.when(is_real_trip, km)) / F.sum(F.when(is_real_trip, minutes))
     per_key = star.fact_order.groupBy("driver_key").agg(
         F.count("*").alias("total_orders"),
         F.count_if("is_late").alias("late_orders"),
         (F.count_if("is_late") / F.count("*")).alias("late_rate"),
         F.sum(nan_to_null("order_amount")).alias("total_amount"),
-        (60 * F.sum(F.when(is_real_trip, km)) / F.sum(F.when(is_real_trip, minutes))).alias("speed_kmh"),
+        speed.alias("speed_kmh"),
     )
-    zero_if_idle = {name: F.coalesce(name, F.lit(0)) for name in ("total_orders", "late_orders", "total_amount")}
+    zero_if_idle = {
+        name: F.coalesce(name, F.lit(0)) for name in ("total_orders", "late_orders", "total_amount")
+    }
     drivers = materialize(
         star.dim_driver.select("driver_key", "driver_id", "vehicle_type")
         .join(per_key, "driver_key", "left")

@@ -44,7 +44,8 @@ def lateness_drill_down(star: Star) -> DataFrame:
         F.sum(nan_to_null("order_amount")).alias("amount"),
     )
     grain = F.lit(["hour", "weekday", "city", "total"])[F.bit_count(F.grouping_id())]
-    rolled_up = star.with_zone_and_date(per_key).rollup("city", "day_of_week", "hour").agg(
+    placed = star.with_zone_and_date(per_key)
+    rolled_up = placed.rollup("city", "day_of_week", "hour").agg(
         F.sum("orders").alias("order_count"),
         F.sum("late").alias("late_orders"),
         F.try_divide(F.sum("late"), F.sum("orders")).alias("late_rate"),
@@ -59,8 +60,10 @@ def lateness_drill_down(star: Star) -> DataFrame:
 def rolling_late_rate(star: Star) -> DataFrame:
     """Per city and day, the late rate of the last seven calendar days and of the seven before."""
     per_key = star.fact_order.groupBy("zone_key", "date_key").agg(*_order_counts())
-    days = star.with_zone_and_date(per_key).groupBy("city", "order_date").agg(
-        F.sum("orders").alias("order_count"), F.sum("late").alias("late_orders")
+    days = (
+        star.with_zone_and_date(per_key)
+        .groupBy("city", "order_date")
+        .agg(F.sum("orders").alias("order_count"), F.sum("late").alias("late_orders"))
     )
     calendar = Window.partitionBy("city").orderBy(F.unix_date("order_date"))
     this_week = calendar.rangeBetween(1 - _WEEK, 0)

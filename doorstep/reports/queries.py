@@ -72,7 +72,7 @@ def delay_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restaurant_city_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restaurants whose stored city isn't that of all their orders, which makes reports disagree."""
+    """Restaurants whose stored city isn't that of all their orders, so that reports disagree."""
     return restaurants.city_mismatches(read_star(spark, data_dir))
 
 
@@ -93,5 +93,5 @@ def approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_active_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated active drivers and restaurants per city, by day and by month."""
-    days = sketches.store_daily_activity(read_star(spark, data_dir), scratch_folder(spark, "activity"))
-    return sketches.activity_by_period(days)
+    star, path = read_star(spark, data_dir), scratch_folder(spark, "activity")
+    return sketches.activity_by_period(sketches.store_daily_activity(star, path))

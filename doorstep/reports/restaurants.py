@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.functions.numbers import total
+from doorstep.functions.structs import as_rows
 from doorstep.functions.times import time_slot
 from doorstep.operators.joins import join_null_safe
 from doorstep.operators.proximity import proximity_groups
@@ -43,13 +44,13 @@ def kitchen_peaks(orders: DataFrame, slot: timedelta = timedelta(minutes=10)) ->
     This is a running sum over openings and closings. It runs within time slots first and then
     over the slots' totals, so a busy kitchen's orders are spread over many tasks.
     """
-    cooked = orders.dropna(subset="restaurant_id").where(F.col("time_picked") > F.col("time_ordered"))
+    cooked = orders.where("restaurant_id IS NOT NULL AND time_picked > time_ordered")
     steps = [
         F.struct(F.col(time).alias("instant"), F.lit(step).alias("step"))
         for time, step in (("time_ordered", 1), ("time_picked", -1))
     ]
     instants = (
-        cooked.select("restaurant_id", F.inline(F.array(steps)))
+        cooked.select("restaurant_id", as_rows(steps))
         .groupBy("restaurant_id", "instant")
         .agg(F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("opened"))
         .withColumn("slot", time_slot("instant", slot))
@@ -88,8 +89,9 @@ def districts(star: Star, radius_km: float = WALKING_DISTANCE_KM) -> DataFrame:
     is a district by itself.
     """
     grouped = proximity_groups(star.dim_restaurant, "restaurant_lat", "restaurant_lon", radius_km)
+    orders = star.fact_order.groupBy("restaurant_key").count()
     members = materialize(
-        grouped.join(star.fact_order.groupBy("restaurant_key").count(), "restaurant_key", "left").select(
+        grouped.join(orders, "restaurant_key", "left").select(
             "restaurant_id",
             "count",
             "group",

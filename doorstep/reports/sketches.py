@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.numbers import is_number
+from doorstep.functions.structs import as_rows
 from doorstep.sources.parquet import read_parquet, write_parquet
 from doorstep.warehouse.star import Star
 
@@ -27,7 +28,8 @@ def delivery_percentiles(star: Star) -> DataFrame:
 
 def store_daily_activity(star: Star, path: str) -> DataFrame:
     """Store, per city and day, HyperLogLog sketches of its drivers and restaurants; return them."""
-    days = star.with_zone_and_date(star.fact_order).groupBy("city", "order_date").agg(
+    facts = star.with_zone_and_date(star.fact_order)
+    days = facts.groupBy("city", "order_date").agg(
         F.count("*").alias("orders"),
         F.hll_sketch_agg("driver_key", _SKETCH_PRECISION).alias("drivers"),
         F.hll_sketch_agg("restaurant_key", _SKETCH_PRECISION).alias("restaurants"),
@@ -44,7 +46,7 @@ def activity_by_period(daily_activity: DataFrame) -> DataFrame:
         for grain, start in starts.items()
     ]
     return (
-        daily_activity.select("*", F.inline(F.array(periods)))
+        daily_activity.select("*", as_rows(periods))
         .groupBy("city", "grain", "period_start")
         .agg(
             F.sum("orders").alias("order_count"),

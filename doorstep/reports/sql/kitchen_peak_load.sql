@@ -3,7 +3,8 @@ WITH cooked AS (
 ),
 -- The load can only peak at an instant when an order is placed.
 loads AS (
-    SELECT restaurant_id, placed.order_id, placed.time_ordered AS instant, count(*) AS in_preparation
+    SELECT
+        restaurant_id, placed.order_id, placed.time_ordered AS instant, count(*) AS in_preparation
     FROM cooked AS placed
     JOIN cooked AS other USING (restaurant_id)
     WHERE other.time_ordered <= placed.time_ordered AND placed.time_ordered < other.time_picked

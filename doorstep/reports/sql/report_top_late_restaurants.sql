@@ -1,5 +1,6 @@
 WITH tallies AS (
-    SELECT restaurant_id, city, count(nullif(is_late, false)) AS late_orders, count(*) AS total_orders
+    SELECT
+        restaurant_id, city, count(nullif(is_late, false)) AS late_orders, count(*) AS total_orders
     FROM fact_order
     JOIN dim_restaurant USING (restaurant_key)
     GROUP BY ALL

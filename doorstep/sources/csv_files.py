@@ -30,10 +30,11 @@ class MissingColumnsError(ValueError):
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of text files as ``(file_name, line_no, line_text)``, numbered from 1 per file.
 
-    Large files stay split into blocks. A first pass counts the lines of each block, which tells
-    every block the number of its first line.
+    Large files stay split into blocks, and counting the lines of each tells every block the number
+    of its first line. The blocks are stored first, because Spark may cut the files differently
+    in a second scan once executors have come or gone.
     """
-    lines = _lines_in_blocks(spark, path)
+    lines = materialize(_lines_in_blocks(spark, path), "lines")
     blocks = lines.groupBy(_BLOCK).agg(F.min("id").alias("first_id"), F.count("*").alias("lines"))
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block_start"))
     shift = lines_so_far - F.col("lines") - F.col("first_id") + 1
@@ -66,8 +67,8 @@ def read_columns(
             escape='"',
             multiLine=multi_line,
         )
-        present = [name for name in names if name in header]
-        parts.append(cells.select([f"cell_{header.index(name)}" for name in present]).toDF(*present))
+        present = {name: f"cell_{header.index(name)}" for name in names if name in header}
+        parts.append(cells.select(*present.values()).toDF(*present))
     return union_all(parts)
 
 

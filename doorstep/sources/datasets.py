@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from doorstep import schemas
 from doorstep.sources.files import Folder
 from doorstep.sources.parquet import read_parquet
+from doorstep.sources.topic import FolderTopic
 
 TABLES = {
     "source_csv_lines": schemas.EXPORT_LINE,
@@ -34,13 +35,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, TABLES[name], table_path(data_dir, name))
 
 
-def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The retained topic, laid out so that all cores share the costly parsing.
+def retained_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
+    """The folder's lifecycle messages, laid out so that all cores share the costly parsing.
 
     A topic of a few small files is spread by offset. Any other is read without a shuffle.
     """
-    messages = read_table(spark, data_dir, "order_messages")
-    cores = spark.sparkContext.defaultParallelism
-    files, size = Folder(spark, table_path(data_dir, "order_messages")).size()
-    starves_cores = files * 2 <= cores and _WORTH_SPREADING_BYTES <= size <= files * _ROW_GROUP_BYTES
-    return messages.repartition(cores, "msg_offset") if starves_cores else messages
+    path, cores = table_path(data_dir, "order_messages"), spark.sparkContext.defaultParallelism
+    files, size = Folder(spark, path).size()
+    if files * 2 <= cores and _WORTH_SPREADING_BYTES <= size <= files * _ROW_GROUP_BYTES:
+        return FolderTopic(path, parsing_tasks=cores)
+    return FolderTopic(path)
+
+
+def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retained_topic(spark, data_dir).read(spark)

@@ -4,6 +4,7 @@ This is the only module that talks to the JVM directly; PySpark has no wrapper f
 ``FileSystem``.
 """
 
+import fnmatch
 import json
 from typing import Any
 from uuid import uuid4
@@ -29,9 +30,10 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._entry(""))
 
-    def names(self) -> list[str]:
-        """The names of the folder's direct entries, sorted."""
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._entry("")))
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names of the folder's direct entries that match a shell pattern."""
+        entries = self._fs.listStatus(self._entry("")) if self.exists() else ()
+        return sorted(fnmatch.filter((entry.getPath().getName() for entry in entries), pattern))
 
     def size(self) -> tuple[int, int]:
         """The number of files below the path and their total bytes."""

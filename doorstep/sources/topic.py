@@ -25,18 +25,27 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """Needs Spark's Kafka connector. Producers must key messages by order id to keep their order."""
+    """Needs Spark's Kafka connector. Messages must be keyed by order id to keep their order."""
 
     bootstrap_servers: str
     name: str
+    max_batch_messages: int = 50_000_000
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_records(spark.read.load(format="kafka", **self._options("earliest")))
+        options = self.source_options("earliest")
+        return from_kafka_records(spark.read.load(format="kafka", **options))
 
     def stream(self, spark: SparkSession, position: StartingPosition, checkpoint: str) -> DataFrame:
-        return from_kafka_records(spark.readStream.load(format="kafka", **self._options(position)))
+        reader = spark.readStream.option("maxOffsetsPerTrigger", self.max_batch_messages)
+        return from_kafka_records(reader.load(format="kafka", **self.source_options(position)))
 
-    def _options(self, position: StartingPosition) -> dict[str, str]:
+    def send(self, messages: DataFrame) -> None:
+        """Produce each row's ``value``, keyed by its ``order_id``."""
+        records = messages.select(F.col("order_id").alias("key"), "value")
+        writer = records.write.option("kafka.bootstrap.servers", self.bootstrap_servers)
+        writer.save(format="kafka", topic=self.name)
+
+    def source_options(self, position: StartingPosition) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "subscribe": self.name,
@@ -49,18 +58,30 @@ class FolderTopic:
     """Parquet files of messages, to which a producer keeps adding files with larger offsets."""
 
     path: str
+    # If set, a micro-batch takes the oldest waiting files up to this size, and at least one.
+    max_batch_bytes: int | None = None
+    # If set, messages are shuffled into this many tasks, for a topic of too few files.
+    parsing_tasks: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return read_parquet(spark, schemas.MESSAGE, self.path, recursiveFileLookup="true")
+        messages = read_parquet(spark, schemas.MESSAGE, self.path, recursiveFileLookup="true")
+        return self._spread(messages)
 
     def stream(self, spark: SparkSession, position: StartingPosition, checkpoint: str) -> DataFrame:
-        reader = spark.readStream.schema(schemas.MESSAGE).option("recursiveFileLookup", "true")
-        messages = reader.parquet(self.path)
+        reader = spark.readStream.schema(schemas.MESSAGE)
+        if self.max_batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", self.max_batch_bytes)
+        messages = reader.parquet(self.path, recursiveFileLookup=True)
         last_offset, last_arrival = self._backlog_end(spark, position, Folder(spark, checkpoint))
-        if last_offset is None:
+        if last_offset is not None:
+            arrived_later = F.col("received_at") > F.timestamp_micros(F.lit(last_arrival))
+            messages = messages.where((F.col("msg_offset") > last_offset) | arrived_later)
+        return self._spread(messages)
+
+    def _spread(self, messages: DataFrame) -> DataFrame:
+        if self.parsing_tasks is None:
             return messages
-        arrived_later = F.col("received_at") > F.timestamp_micros(F.lit(last_arrival))
-        return messages.where((F.col("msg_offset") > last_offset) | arrived_later)
+        return messages.repartition(self.parsing_tasks, "msg_offset")
 
     def _backlog_end(self, spark: SparkSession, position: str, checkpoint: Folder) -> list:
         """The last offset and arrival to skip: settled at the first start, then checkpointed."""

@@ -1,9 +1,9 @@
 """Parquet tables that jobs can update safely.
 
-Plain Parquet has no ``MERGE`` and no transactions. Here every write goes to a new folder and
-then takes effect at once, through a small file that lists the table's folders. So readers never
-see half a write, a failed write changes nothing, and an upsert costs what it changes, not what
-the table holds. A table has one writer at a time.
+Plain Parquet has no ``MERGE``, and overwriting a folder in place exposes readers to half a write.
+So every write goes to a new folder and then takes effect at once, through a small file that
+lists the table's current folders. A failed write changes nothing, and an upsert costs what it
+changes, not what the table holds. A table has one writer at a time.
 """
 
 from collections.abc import Sequence
@@ -15,16 +15,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from doorstep import schemas
-from doorstep.operators.joins import join_null_safe
+from doorstep.operators.joins import join_null_safe, union_all
 from doorstep.operators.ranking import first_per_group
 from doorstep.sources.files import Folder
 from doorstep.sources.parquet import read_parquet, rebalanced, write_parquet
 
-# Small writes are merged once this many have piled up.
-MAX_SMALL_WRITES = 64
+# A stream writes often. Its folders are merged into one whenever this many have piled up.
+MAX_UNMERGED_WRITES = 64
 # Replaced folders stay for this many further versions, for readers that still use them.
 RETAINED_VERSIONS = 256
 
+# Folders are named like partitions, so that Spark can scan several partitioned writes as one.
+_SINGLE_WRITE = "write=single"
+_MERGED_WRITES = "write=merged"
+
 _FILE_METADATA = schemas.schema(file_path=schemas.TEXT, file_size=schemas.LONG)
 
 
@@ -43,11 +47,19 @@ class Version:
     notes: dict[str, Any] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class Upserts:
+    """The net effect of some upserts: the rows they put in, and the earlier rows they took out."""
+
+    added: DataFrame
+    replaced: DataFrame
+
+
 class VersionedTable:
     """A table of ``schema`` under ``path``. ``key`` is needed for upserts; null equals null.
 
-    Writes from a stream pass the name of their ``batch``. If the stream replays that batch after
-    a failure, the write is skipped.
+    Each write returns the number of rows written. Writes from a stream pass the name of their
+    ``batch``; if the stream replays that batch after a failure, the write is skipped.
     """
 
     def __init__(
@@ -62,21 +74,22 @@ class VersionedTable:
         self.schema = schema
         self.key = list(key)
         self._partition_by = partition_by
+        self._file_schema = schemas.schema(schema, _version=schemas.LONG, _deleted=schemas.BOOLEAN)
         self._folder = Folder(spark, path)
+        self._versions = Folder(spark, self._folder.path_of("_versions"))
         self._version = Version()
         self._own_folder_last_used: dict[str, int] = {}
 
     @property
     def version(self) -> Version:
-        """The newest version, found in a logarithmic number of probes."""
-        number, stride = self._version.number, 1
-        while stride:
-            if self._folder.exists(_version_file(number + stride)):
-                number, stride = number + stride, stride * 2
-            else:
-                stride //= 2
+        """The newest version. Versions are listed once; after that, only newer ones are sought."""
+        number = self._version.number or max(
+            (int(name.removesuffix(".json")) for name in self._versions.names("*.json")), default=0
+        )
+        while self._versions.exists(f"{number + 1}.json"):
+            number += 1
         if number != self._version.number:
-            self._version = Version(**self._folder.read_json(_version_file(number)))
+            self._version = self._load_version(number)
         return self._version
 
     def has_applied(self, batch: str | None) -> bool:
@@ -84,43 +97,45 @@ class VersionedTable:
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The rows as of now, unaffected by later writes; with ``keys``, only those rows."""
-        version = self.version
-        rows = self._scan(version.base, self.schema)
-        if version.origin:
-            rows = read_parquet(self.spark, self.schema, version.origin).unionByName(rows)
-        rows = self._matching(rows, keys)
-        if not version.changes:
-            return rows
-        changed = self._matching(self._scan(version.changes, self.schema), keys)
-        kept = join_null_safe(rows, changed, self.key, "left_anti")
-        return kept.unionByName(self._upserted(version, keys))
-
-    def read_upserted(self) -> DataFrame:
-        """The current rows that came from upserts since the table was last written in full."""
-        return self._upserted(self.version, None)
+        return self._rows_at(self.version, keys).select(self.schema.names)
+
+    def read_marked(self, mark: str, since: int) -> DataFrame:
+        """All rows, and in the column ``mark`` whether each was written after version ``since``."""
+        is_newer = F.coalesce("_version", F.lit(0)) > since
+        return self._rows_at(self.version).select(*self.schema.names, is_newer.alias(mark))
+
+    def upserts_since(self, number: int) -> Upserts | None:
+        """What has changed since a version, or None if the table was since rewritten in full."""
+        earlier, current = self._load_version(number), self.version
+        same_base = (earlier.origin, list(earlier.base)) == (current.origin, list(current.base))
+        if not same_base or not set(earlier.changes) <= set(current.changes):
+            return None
+        newer = [name for name in current.changes if name not in earlier.changes]
+        added = self._rows_at(Version(changes=newer))
+        replaced = self._rows_at(earlier, keys=self._scan(newer))
+        return Upserts(added.select(self.schema.names), replaced.select(self.schema.names))
 
     def files(self) -> DataFrame:
-        """The table's own data files: partition values, ``file_path``, ``file_size`` and ``rows``."""
+        """The table's own data files: partition values, ``file_path``, ``file_size``, ``rows``."""
         version = self.version
-        described = [*self._partition_by, "_metadata.file_path", "_metadata.file_size"]
-        stored = self._scan([*version.base, *version.changes], self.schema)
+        stored = self._scan([*version.base, *version.changes])
         if not version.base and not version.changes:
             stored = stored.withColumn("_metadata", F.lit(None).cast(_FILE_METADATA))
-        located = stored.select(described)
+        located = stored.select(*self._partition_by, "_metadata.file_path", "_metadata.file_size")
         return located.groupBy(located.columns).agg(F.count("*").alias("rows"))
 
     def start_from(self, parquet_path: str) -> None:
-        """Become a copy of an existing Parquet table, without copying or ever changing its files."""
+        """Become a copy of an existing Parquet table, without copying or changing its files."""
         self._commit(origin=parquet_path, base=(), changes=())
 
     def truncate(self) -> None:
         self._commit(origin=None, base=(), changes=(), batch=None, notes={})
 
     def overwrite(self, rows: DataFrame, batch: str | None = None, **notes: Any) -> int:
-        """Replace all rows. Like the other writes, this returns the number of rows written."""
+        """Replace all rows."""
         if self.has_applied(batch):
             return 0
-        written, row_count = self._write(rows.select(self.schema.names))
+        written, row_count = self._write(self._stamped(rows))
         self._commit_write(batch, notes, origin=None, base=written, changes=())
         return row_count
 
@@ -128,34 +143,25 @@ class VersionedTable:
         """Add rows to a table that takes no upserts."""
         if self.has_applied(batch):
             return 0
-        written, row_count = self._write(rows.select(self.schema.names))
-        base = [*self.version.base, *written]
-        if len(base) > MAX_SMALL_WRITES:
-            base[1:] = self._merge(self._scan(base[1:], self.schema))
-        self._commit_write(batch, notes, base=base)
+        written, row_count = self._write(self._stamped(rows))
+        self._commit_write(batch, notes, base=self._tidied([*self.version.base, *written]))
         return row_count
 
     def upsert(
         self,
         rows: DataFrame,
         batch: str | None = None,
-        delete_where: Column | None = None,
+        delete_where: Column | bool = False,
         **notes: Any,
     ) -> int:
         """Let each row replace all stored rows with its key, or delete them. Keys are unique."""
+        version = self.version
+        if not (version.origin or version.base or version.changes):
+            return self.overwrite(rows.where(~F.lit(delete_where)), batch, **notes)
         if self.has_applied(batch):
             return 0
-        written, row_count = self._write(
-            rows.select(
-                *self.schema.names,
-                F.lit(self.version.number + 1).cast("bigint").alias("_version"),
-                (F.lit(False) if delete_where is None else delete_where).alias("_deleted"),
-            )
-        )
-        changes = [*self.version.changes, *written]
-        if len(changes) > MAX_SMALL_WRITES:
-            changes = self._merge(self._newest(self._scan(changes, self._change_schema)))
-        self._commit_write(batch, notes, changes=changes)
+        written, row_count = self._write(self._stamped(rows, delete_where))
+        self._commit_write(batch, notes, changes=self._tidied([*version.changes, *written]))
         return row_count
 
     def accumulate(self, rows: DataFrame, batch: str, **aggregates: Column) -> int:
@@ -170,7 +176,7 @@ class VersionedTable:
 
     def discard_replaced(self, retained_versions: int = 0) -> None:
         """Remove replaced folders that this object wrote. Those of other runs are never touched."""
-        oldest_needed = self.version.number - retained_versions
+        oldest_needed = self._version.number - retained_versions
         for name, last_used in list(self._own_folder_last_used.items()):
             if last_used < oldest_needed:
                 self._folder.remove_own(name)
@@ -178,53 +184,65 @@ class VersionedTable:
 
     def unused_folders(self) -> list[str]:
         """Folders that the newest version doesn't need, for the storage's retention policy."""
-        needed = {"_versions", *self.version.base, *self.version.changes}
-        return [self._folder.path_of(name) for name in self._folder.names() if name not in needed]
+        version = self.version
+        unused = set(self._folder.names("write=*")) - {*version.base, *version.changes}
+        return [self._folder.path_of(name) for name in sorted(unused)]
 
-    @property
-    def _change_schema(self) -> StructType:
-        return schemas.schema(self.schema, _version=schemas.LONG, _deleted=schemas.BOOLEAN)
+    def _load_version(self, number: int) -> Version:
+        return Version(**self._versions.read_json(f"{number}.json"))
+
+    def _rows_at(self, version: Version, keys: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(version.base)
+        if version.origin:
+            rows = union_all([rows, read_parquet(self.spark, self.schema, version.origin)])
+        rows = self._matching(rows, keys)
+        if not version.changes:
+            return rows
+        changes = self._matching(self._scan(version.changes), keys)
+        kept = join_null_safe(rows, changes, self.key, "left_anti")
+        if len(version.changes) > 1 or version.changes[0].startswith(_MERGED_WRITES):
+            changes = first_per_group(changes, self.key, [F.desc("_version")])
+        return kept.unionByName(changes.where(~F.col("_deleted")))
 
     def _matching(self, rows: DataFrame, keys: DataFrame | None) -> DataFrame:
         if keys is None:
             return rows
         return join_null_safe(rows, keys.select(self.key).distinct(), self.key, "left_semi")
 
-    def _upserted(self, version: Version, keys: DataFrame | None) -> DataFrame:
-        changes = self._matching(self._scan(version.changes, self._change_schema), keys)
-        newest = self._newest(changes) if len(version.changes) > 1 else changes
-        return newest.where(~F.col("_deleted")).select(self.schema.names)
-
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        return first_per_group(changes, self.key, [F.desc("_version")])
-
-    def _scan(self, names: Sequence[str], schema: StructType) -> DataFrame:
+    def _scan(self, names: Sequence[str]) -> DataFrame:
         paths = map(self._folder.path_of, names)
-        return read_parquet(self.spark, schema, *paths, basePath=self._folder.path)
+        return read_parquet(self.spark, self._file_schema, *paths, basePath=self._folder.path)
 
-    def _merge(self, rows: DataFrame) -> list[str]:
-        return self._write(rebalanced(rows, self._partition_by))[0]
+    def _stamped(self, rows: DataFrame, deleted: Column | bool = False) -> DataFrame:
+        return rows.select(
+            *self.schema.names,
+            F.lit(self.version.number + 1).cast("bigint").alias("_version"),
+            F.lit(deleted).alias("_deleted"),
+        )
 
-    def _write(self, rows: DataFrame) -> tuple[list[str], int]:
-        # Named like a partition, so that Spark can scan several partitioned writes as one.
-        name = self._folder.new_name(f"write=v{self.version.number + 1}")
-        self._own_folder_last_used[name] = self.version.number
+    def _tidied(self, names: list[str]) -> list[str]:
+        unmerged = [name for name in names if name.startswith(_SINGLE_WRITE)]
+        if len(unmerged) <= MAX_UNMERGED_WRITES:
+            return names
+        rows = rebalanced(self._scan(unmerged), self._partition_by)
+        merged, _row_count = self._write(rows, _MERGED_WRITES)
+        return [name for name in names if name not in unmerged] + merged
+
+    def _write(self, rows: DataFrame, label: str = _SINGLE_WRITE) -> tuple[list[str], int]:
+        name = self._folder.new_name(label)
+        self._own_folder_last_used[name] = self._version.number
         row_count = write_parquet(rows, self._folder.path_of(name), partition_by=self._partition_by)
         return [name] if row_count else [], row_count
 
     def _commit_write(self, batch: str | None, notes: dict[str, Any], **folders: Any) -> None:
-        current = self.version
+        current = self._version
         self._commit(batch=batch or current.batch, notes=current.notes | notes, **folders)
 
     def _commit(self, **updates: Any) -> None:
         current = self.version
         version = replace(current, number=current.number + 1, **updates)
-        self._folder.create_json(_version_file(version.number), asdict(version))
+        self._versions.create_json(f"{version.number}.json", asdict(version))
         self._version = version
         for name in {*version.base, *version.changes} & self._own_folder_last_used.keys():
             self._own_folder_last_used[name] = version.number
         self.discard_replaced(RETAINED_VERSIONS)
-
-
-def _version_file(number: int) -> str:
-    return f"_versions/{number}.json"

@@ -22,8 +22,9 @@ from doorstep.streaming.subscription import Subscription
 # The longest preparation, and the longest ride, that still count as one order.
 MAX_STAGE = timedelta(hours=2)
 
+_ORDER_ID = schemas.schema(order_id=schemas.TEXT)
 STRETCH_ORDER = schemas.schema(
-    schemas.schema(order_id=schemas.TEXT, stretch_start=schemas.TIMESTAMP),
+    schemas.schema(_ORDER_ID, stretch_start=schemas.TIMESTAMP),
     schemas.ORDER_PARTIES,
     schemas.ORDER_TIMES,
     schemas.TRIP_MEASURES,
@@ -33,7 +34,7 @@ STRETCH_ORDER = schemas.schema(
 def start_idle_timeout_stitching(
     subscription: Subscription, path: str, idle_timeout: timedelta = IDLE_TIMEOUT
 ) -> StreamingQuery:
-    """Append one order per stretch of its messages with no silence longer than ``idle_timeout``."""
+    """Append one order per stretch of its messages without a silence beyond ``idle_timeout``."""
     stretches = _sessions(_clocked_events(subscription), idle_timeout).agg(*latest_milestones())
     started = stretches.withColumn("stretch_start", F.col("session_window.start"))
     orders = completed_orders(started, "stretch_start").select(STRETCH_ORDER.names)
@@ -49,13 +50,14 @@ class FinalOrders:
 
     def __init__(self, spark: SparkSession, path: str):
         self._orders = VersionedTable(spark, f"{path}/orders", schemas.STITCHED_ORDER)
-        self._closed = VersionedTable(spark, f"{path}/closed", schemas.schema(order_id=schemas.TEXT))
+        self._closed = VersionedTable(spark, f"{path}/closed", _ORDER_ID, _ORDER_ID.names)
 
     def read(self) -> DataFrame:
         return self._orders.read()
 
     def start(self, subscription: Subscription) -> StreamingQuery:
-        events = _clocked_events(subscription).where(is_timely() & F.col("status").isin(*MILESTONES))
+        counts = is_timely() & F.col("status").isin(*MILESTONES)
+        events = _clocked_events(subscription).where(counts)
         # The longest wait between two messages that can still belong to one valid order.
         longest_wait = MAX_STAGE + 2 * TIMELY_WITHIN + subscription.clock_skew
         sessions = _sessions(events, longest_wait).agg(*first_milestones())
@@ -63,9 +65,10 @@ class FinalOrders:
 
     def _close(self, sessions: DataFrame, batch: str) -> None:
         first = first_per_group(sessions, ["order_id"], ["session_window.start"])
-        unseen = first.join(self._closed.read(), "order_id", "left_anti")
+        unseen = first.join(self._closed.read(keys=sessions), "order_id", "left_anti")
+        prep, ride = F.col("prep_time_min"), F.col("delivery_time_min")
         limit = MAX_STAGE / timedelta(minutes=1)
-        plausible = F.col("prep_time_min").between(0, limit) & F.col("delivery_time_min").between(0, limit)
+        plausible = prep.between(0, limit) & ride.between(0, limit)
         self._orders.append(completed_orders(unseen).where(plausible), batch)
         self._closed.append(sessions, batch)
 

@@ -22,7 +22,7 @@ from doorstep.streaming.subscription import Subscription
 
 
 class _Watchlist:
-    """A table of orders with a ``due_at`` time, which are ``raised`` once the clock has passed it."""
+    """A table of orders with a ``due_at`` time, each ``raised`` once the clock has passed it."""
 
     def __init__(self, spark: SparkSession, path: str, reported: StructType):
         self._reported = reported.names
@@ -85,7 +85,8 @@ class LateDeliveryAlerts(_Watchlist):
         super().__init__(spark, path, reported)
 
     def start(self, subscription: Subscription) -> StreamingQuery:
-        pick_up = F.struct("msg_offset", F.col("event_time").alias("time_picked"), "driver_id", "city")
+        time_picked = F.col("event_time").alias("time_picked")
+        pick_up = F.struct("msg_offset", time_picked, "driver_id", "city")
         orders = _order_summaries(
             subscription,
             F.min(for_status("picked", pick_up)).alias("pick_up"),
@@ -93,8 +94,10 @@ class LateDeliveryAlerts(_Watchlist):
         )
         deadline = shifted("time_picked", timedelta(minutes=LATE_AFTER_MINUTES))
         overdue = F.isnull("resolved_at") | (F.col("resolved_at") > deadline)
-        updates = orders.select("*", "pick_up.*").drop("pick_up").withColumns(
-            {"deadline": deadline, "due_at": F.when(overdue, deadline)}
+        updates = (
+            orders.select("*", "pick_up.*")
+            .drop("pick_up")
+            .withColumns({"deadline": deadline, "due_at": F.when(overdue, deadline)})
         )
         return subscription.for_each_batch("late_alerts", updates, "update", self._apply)
 
@@ -103,4 +106,5 @@ def _order_summaries(subscription: Subscription, *aggregates: Column) -> DataFra
     """Running aggregates per order. Unusable messages only move the clock, under a null id."""
     order_id = F.when(F.col("usable"), F.col("order_id"))
     events = decode(subscription.messages()).withColumn("order_id", order_id)
-    return events.groupBy("order_id").agg(F.max("received_at").alias("last_received_at"), *aggregates)
+    last_received_at = F.max("received_at").alias("last_received_at")
+    return events.groupBy("order_id").agg(last_received_at, *aggregates)

@@ -40,7 +40,7 @@ class DriverSessions:
         return self._sessions.read()
 
     def start(self, subscription: Subscription) -> StreamingQuery:
-        """Each event extends two windows: its driver's, and its stop's, which never closes later."""
+        """Each event extends two windows: its driver's, and its stop's, which closes no later."""
         on_the_road = F.col("status").isin("picked", "delivered") & F.isnotnull("driver_id")
         stop_or_driver = F.explode(F.array(F.struct("order_id", "status"), F.lit(None)))
         # Spark joins events that are exactly one gap apart.

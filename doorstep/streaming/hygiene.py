@@ -24,6 +24,7 @@ _QUARANTINED = schemas.schema(
     msg_offset=schemas.LONG, reason=schemas.TEXT, missing_fields=schemas.TEXT, value=schemas.TEXT
 )
 _VALIDATED = schemas.schema(_ACCEPTED, _QUARANTINED, outcome=schemas.TEXT)
+_FIRST_MESSAGE = schemas.schema(schemas.schema(msg_offset=schemas.LONG), schemas.ORDER_PARTIES)
 
 
 class ValidatedMessages:
@@ -67,9 +68,7 @@ class DistinctEvents:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        first_message = schemas.schema(schemas.schema(msg_offset=schemas.LONG), schemas.ORDER_PARTIES)
-        self._first_message = first_message.names
-        self._table = VersionedTable(spark, path, schemas.schema(_EVENT_IDENTITY, first_message))
+        self._table = VersionedTable(spark, path, schemas.schema(_EVENT_IDENTITY, _FIRST_MESSAGE))
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -77,7 +76,7 @@ class DistinctEvents:
     def start(self, subscription: Subscription) -> StreamingQuery:
         events = with_batch_time(usable_events(subscription.messages()))
         groups = events.groupBy(_EVENT_IDENTITY.names).agg(
-            F.min(F.struct(self._first_message)).alias("first"), is_new_group().alias("is_new")
+            F.min(F.struct(_FIRST_MESSAGE.names)).alias("first"), is_new_group().alias("is_new")
         )
         novel = groups.where("is_new").select(*_EVENT_IDENTITY.names, "first.*")
         return subscription.for_each_batch("deduplication", novel, "update", self._table.append)

@@ -57,8 +57,8 @@ class StreamedOrders:
         return self._compaction_report(plan)
 
     def _compaction_report(self, plan: DataFrame) -> DataFrame:
-        orders = self.table.read().select(*PARTITION_COLUMNS, "full_city", "is_late", "delivery_time_min")
-        partitions = union_all([orders, self.table.files(), plan]).groupBy(*PARTITION_COLUMNS).agg(
+        figures = union_all([self.table.read(), self.table.files(), plan])
+        partitions = figures.groupBy(*PARTITION_COLUMNS).agg(
             F.any_value("full_city", True).alias("full_city"),
             F.sum("rows").alias("order_count"),
             F.count_if("is_late").alias("late_orders"),

@@ -16,7 +16,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Times are epoch seconds. ``details`` is the placed event's description, opaque to this module.
 _VERSION = "details string, placed long, picked long, delivered long"
-STATE_SCHEMA = f"orders array<struct<order_id string, seen_ms long, placed_offset long, {_VERSION}>>"
+_ORDER = f"order_id string, seen_ms long, placed_offset long, {_VERSION}"
+STATE_SCHEMA = f"orders array<struct<{_ORDER}>>"
 REVISION_SCHEMA = f"order_id string, weight int, {_VERSION}"
 _REVISION_COLUMNS = ["order_id", "weight", "details", "placed", "picked", "delivered"]
 
@@ -59,7 +60,8 @@ def advance_block(
     """Apply new events to one block of orders and emit the versions that this adds or withdraws."""
     now_ms = state.getCurrentProcessingTimeMs()
     stored = map(Order._make, state.get[0]) if state.exists else ()
-    before = {order.order_id: order for order in stored if order.seen_ms + idle_timeout_ms >= now_ms}
+    oldest_ms = now_ms - idle_timeout_ms
+    before = {order.order_id: order for order in stored if order.seen_ms >= oldest_ms}
 
     touched: dict[str, Order] = {}
     for events in chunks:

@@ -1,7 +1,7 @@
 """Streaming queries over a data folder.
 
-Each replays the folder's retained messages through a streaming job, in several batches by
-offset, and returns what the job has stored after the last one.
+Each runs a streaming job over the folder's retained messages and returns what the job has stored
+after the last one. Where the order of messages matters, they are replayed by offset.
 """
 
 from dataclasses import replace
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from doorstep import schemas
 from doorstep.lake.sandbox import scratch_lake
-from doorstep.sources.datasets import read_messages
+from doorstep.sources.datasets import read_messages, retained_topic
 from doorstep.sources.parquet import read_parquet
 from doorstep.sources.scratch import scratch_folder
 from doorstep.sources.versioned import VersionedTable
@@ -24,8 +24,8 @@ from doorstep.streaming.driver_sessions import DriverSessions
 from doorstep.streaming.heavy_hitters import BusiestRestaurants
 from doorstep.streaming.hygiene import DistinctEvents, ValidatedMessages
 from doorstep.streaming.order_lake import StreamedOrders
-from doorstep.streaming.replay import StartJob, TopicReplay
-from doorstep.streaming.subscription import BatchHandler
+from doorstep.streaming.replay import StartJob, TopicReplay, catch_up
+from doorstep.streaming.subscription import BatchHandler, Subscription
 from doorstep.streaming.warehouse_feed import to_warehouse
 from doorstep.streaming.windows import SlidingLateRate, StatusCounts
 from doorstep.warehouse.facts import NATURAL_KEYS, resolved_facts
@@ -35,12 +35,12 @@ from doorstep.warehouse.sandbox import copied_warehouse
 def stream_stitch_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order that the stream completed, in its last version, with distance and durations."""
     orders = _order_table(spark)
-    _replay(spark, data_dir, _stitching(stitch.to_table(orders)))
+    _catch_up(spark, data_dir, _stitching(stitch.to_table(orders)))
     return orders.read()
 
 
 def stream_stitch_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lake folder that the stitching stream fills, beside a monitoring feed of the same orders."""
+    """The lake folder that the stitching stream fills, beside a monitoring feed of its orders."""
     return _streamed_lake(spark, data_dir).read()
 
 
@@ -61,9 +61,9 @@ def stream_stitch_restart(
     before, after = _split_by_arrival(read_messages(spark, data_dir), stop_at)
     orders, replay = _order_table(spark), TopicReplay(spark)
     job = _stitching(stitch.to_table(orders))
-    replay.run(before, job)
+    replay.run(before, job, min_batches=1)
     first_run = orders.read().select("order_id", F.lit(1).alias("completed_in_run"))
-    replay.run(after, job)
+    replay.run(after, job, min_batches=1)
     return orders.read().join(first_run, "order_id", "left").fillna({"completed_in_run": 2})
 
 
@@ -86,9 +86,8 @@ def stream_wall_clock_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     Every message restarts its order's two-hour clock. The rows come from the job's checkpoint,
     from which a restarted job takes the same clocks.
     """
-    replay = TopicReplay(spark)
-    replay.run(read_messages(spark, data_dir), _stitching(stitch.to_table(_order_table(spark))))
-    return stitch.remembered_orders(replay.subscription)
+    job = _stitching(stitch.to_table(_order_table(spark)))
+    return stitch.remembered_orders(_catch_up(spark, data_dir, job))
 
 
 def stream_stitch_time_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +108,7 @@ def stream_stitch_idle_timeout(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders that never completed and have been silent for over two hours."""
     orphans = OrphanOrders(spark, _output(spark))
-    _replay(spark, data_dir, orphans.start)
+    _catch_up(spark, data_dir, orphans.start)
     return orphans.read()
 
 
@@ -130,21 +129,21 @@ def stream_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_order_status_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order's current status, which late or repeated messages never move backwards."""
     board = StatusBoard(spark, _output(spark))
-    _replay(spark, data_dir, board.start)
+    _catch_up(spark, data_dir, board.start)
     return board.read()
 
 
 def events_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that validation rejects, with a reason and their original text."""
     validated = ValidatedMessages(spark, _output(spark))
-    _replay(spark, data_dir, validated.start)
+    _catch_up(spark, data_dir, validated.start)
     return validated.quarantined()
 
 
 def events_valid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed events that validation passes on."""
     validated = ValidatedMessages(spark, _output(spark))
-    _replay(spark, data_dir, validated.start)
+    _catch_up(spark, data_dir, validated.start)
     return validated.accepted()
 
 
@@ -165,7 +164,7 @@ def stream_orders_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sliding_late_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late rate and mean delivery time per city over the last hour, every quarter hour."""
     late_rate = SlidingLateRate(spark, _output(spark))
-    _replay(spark, data_dir, _stitching(late_rate.add_revisions))
+    _catch_up(spark, data_dir, _stitching(late_rate.add_revisions))
     return late_rate.read()
 
 
@@ -179,16 +178,22 @@ def stream_driver_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_busiest_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The restaurants with a thousandth or more of all events, counted in fixed memory."""
     busiest = BusiestRestaurants(spark, _output(spark))
-    _replay(spark, data_dir, busiest.start)
+    _catch_up(spark, data_dir, busiest.start)
     return busiest.read()
 
 
 def stream_warehouse_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that the stream upserts into the stored star, read back through its dimensions."""
     warehouse = copied_warehouse(spark, data_dir)
-    _replay(spark, data_dir, _stitching(to_warehouse(warehouse)))
-    streamed = replace(warehouse.snapshot(), fact_order=warehouse.facts.read_upserted())
-    return resolved_facts(streamed).select("order_id", *NATURAL_KEYS, *schemas.FACT_MEASURES.names)
+    version_before = warehouse.facts.version.number
+    _catch_up(spark, data_dir, _stitching(to_warehouse(warehouse)))
+    streamed = warehouse.facts.read_marked("streamed", since=version_before).where("streamed")
+    resolved = resolved_facts(replace(warehouse.snapshot(), fact_order=streamed))
+    return resolved.select("order_id", *NATURAL_KEYS, *schemas.FACT_MEASURES.names)
+
+
+def _catch_up(spark: SparkSession, data_dir: str, job: StartJob) -> Subscription:
+    return catch_up(spark, retained_topic(spark, data_dir), job)
 
 
 def _replay(spark: SparkSession, data_dir: str, job: StartJob, close_windows: bool = False) -> None:
@@ -209,7 +214,8 @@ def _order_table(spark: SparkSession) -> VersionedTable:
 
 def _streamed_lake(spark: SparkSession, data_dir: str) -> StreamedOrders:
     lake = StreamedOrders(spark, scratch_lake(spark).streamed)
-    _replay(spark, data_dir, _stitching(lake.add_revisions, stitch.to_monitoring_feed(_output(spark))))
+    job = _stitching(lake.add_revisions, stitch.to_monitoring_feed(_output(spark)))
+    TopicReplay(spark).run(read_messages(spark, data_dir), job, min_batches=3)
     return lake
 
 

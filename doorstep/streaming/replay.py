@@ -1,4 +1,8 @@
-"""Replay retained messages through a streaming job, to backfill it or to try it on past traffic."""
+"""Run a streaming job over retained messages, to backfill it or to try it on past traffic.
+
+A job whose result doesn't depend on the order of its messages can :func:`catch_up` on the files
+where they lie. For any other, :class:`TopicReplay` lays the messages out anew by offset.
+"""
 
 import math
 from collections.abc import Callable, Sequence
@@ -11,31 +15,51 @@ from pyspark.sql import functions as F
 
 from doorstep import schemas
 from doorstep.functions.times import microseconds
+from doorstep.operators.joins import union_all
 from doorstep.sources.files import Folder
 from doorstep.sources.parquet import write_parquet
 from doorstep.sources.scratch import scratch_folder
 from doorstep.sources.topic import FolderTopic, StartingPosition, offset_ranges
-from doorstep.streaming.subscription import RunningJob, Subscription, running
+from doorstep.streaming.subscription import RunningJob, Subscription, await_all, running
 
 StartJob = Callable[[Subscription], RunningJob]
 
-MIN_BATCHES = 3
+# A backlog is worked off in at least this many batches, and in more if these would be too large.
+MIN_BATCHES = 2
+_BYTES_PER_CORE_AND_BATCH = 128 * 2**20
 _MESSAGES_PER_CORE_AND_BATCH = 2_000_000
 
 # Longer than any window or session stays open.
 _CLOSING_SILENCE = timedelta(days=2)
 
 
+def catch_up(spark: SparkSession, topic: FolderTopic, start_job: StartJob) -> Subscription:
+    """Run a job over all of a topic's files, a few at a time; return its ended subscription."""
+    _files, size = Folder(spark, topic.path).size()
+    batch_bytes = min(
+        spark.sparkContext.defaultParallelism * _BYTES_PER_CORE_AND_BATCH, size // MIN_BATCHES + 1
+    )
+    subscription = Subscription(
+        spark,
+        replace(topic, max_batch_bytes=batch_bytes),
+        scratch_folder(spark, "checkpoint"),
+        "earliest",
+        trigger_interval=None,
+    )
+    await_all(start_job(subscription))
+    return subscription
+
+
 class TopicReplay:
     """A private topic and checkpoint in scratch space."""
 
     def __init__(self, spark: SparkSession, starting_position: StartingPosition = "earliest"):
         self._folder = Folder(spark, scratch_folder(spark, "replay"))
-        topic = FolderTopic(self._folder.path_of("topic"))
-        Folder(spark, topic.path).create()
+        self._topic = FolderTopic(self._folder.path_of("topic"))
+        Folder(spark, self._topic.path).create()
         self.subscription = Subscription(
             spark,
-            topic,
+            self._topic,
             self._folder.path_of("checkpoint"),
             starting_position,
             trigger_interval=timedelta(0),
@@ -44,14 +68,14 @@ class TopicReplay:
 
     def publish(self, messages: DataFrame) -> None:
         """Put messages into the topic while no job is running."""
-        write_parquet(messages.select(schemas.MESSAGE.names), self.subscription.topic.path, "append")
+        write_parquet(messages.select(schemas.MESSAGE.names), self._topic.path, "append")
 
     def run(
         self,
         messages: DataFrame,
         start_job: StartJob,
         close_windows: bool = False,
-        min_batches: int = MIN_BATCHES,
+        min_batches: int | None = None,
     ) -> None:
         """Start the job, feed it ``messages`` in batches by offset, and stop it after the last.
 
@@ -60,11 +84,11 @@ class TopicReplay:
         """
         spark = self.subscription.spark
         per_batch = spark.sparkContext.defaultParallelism * _MESSAGES_PER_CORE_AND_BATCH
-        batch_count = max(min_batches, math.ceil(messages.count() / per_batch))
+        batch_count = max(min_batches or MIN_BATCHES, math.ceil(messages.count() / per_batch))
         batched = messages.withColumn("batch", offset_ranges(messages, batch_count))
         clock = _clock_readings(batched)
         if close_windows and clock:
-            batched = batched.unionByName(_closing_heartbeats(spark, clock), allowMissingColumns=True)
+            batched = union_all([batched, _closing_heartbeats(spark, clock)])
 
         waiting = self._folder.new_name("waiting")
         write_parquet(batched, self._folder.path_of(waiting), partition_by=["batch"])
@@ -80,12 +104,12 @@ class TopicReplay:
 def _clock_readings(batched: DataFrame) -> list[Row]:
     """The first and last arrival of each batch in microseconds, in batch order."""
     arrival = F.unix_micros("received_at")
-    readings = batched.groupBy("batch").agg(F.min(arrival).alias("first"), F.max(arrival).alias("last"))
-    return sorted(readings.collect())
+    span = [F.min(arrival).alias("first"), F.max(arrival).alias("last")]
+    return sorted(batched.groupBy("batch").agg(*span).collect())
 
 
 def _clock_skew(clock: Sequence[Row]) -> timedelta:
-    """How far the broker's clock steps back between batches, so that watermarks can allow for it."""
+    """How far the broker's clock steps back between batches, which watermarks must allow for."""
     reached = accumulate((batch.last for batch in clock), max)
     steps_back = [before - batch.first for before, batch in zip(reached, clock[1:], strict=False)]
     return timedelta(seconds=1, microseconds=max([0, *steps_back]))

@@ -1,5 +1,6 @@
 WITH gaps AS (
-    SELECT *, event_time - lag(event_time) OVER (PARTITION BY driver_id ORDER BY event_time) AS pause
+    SELECT
+        *, event_time - lag(event_time) OVER (PARTITION BY driver_id ORDER BY event_time) AS pause
     FROM {{decoded_messages}}
     WHERE timely AND status IN ('picked', 'delivered') AND driver_id IS NOT NULL
 ),

@@ -16,6 +16,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from doorstep import schemas
 from doorstep.events.codec import usable_events
 from doorstep.events.stitching import for_status
+from doorstep.functions.structs import evaluated_once
 from doorstep.functions.times import shifted
 from doorstep.functions.trips import trip_measures
 from doorstep.rules import IDLE_TIMEOUT, MILESTONES
@@ -68,7 +69,7 @@ def order_revisions(messages: DataFrame, idle_timeout: timedelta = IDLE_TIMEOUT)
     )
     times = dict(zip(schemas.ORDER_TIMES.names, map(F.timestamp_seconds, MILESTONES), strict=True))
     return (
-        revisions.select("*", F.inline(F.array(F.from_json("details", schemas.ORDER_DETAILS))))
+        revisions.select("*", evaluated_once(F.from_json("details", schemas.ORDER_DETAILS)))
         .withColumns(times)
         .withColumns(trip_measures())
         .select(*schemas.STITCHED_ORDER.names, "weight")
@@ -92,10 +93,16 @@ def to_console(revisions: DataFrame, _batch: str) -> None:
 
 def to_monitoring_feed(path: str) -> BatchHandler:
     """An output that writes each batch as JSON lines to its own subfolder, for monitoring tools."""
-    return lambda revisions, batch: new_versions(revisions).write.json(f"{path}/{batch}", "overwrite")
 
+    def write_batch(revisions: DataFrame, batch: str) -> None:
+        new_versions(revisions).write.json(f"{path}/{batch}", "overwrite")
 
-def remembered_orders(subscription: Subscription, idle_timeout: timedelta = IDLE_TIMEOUT) -> DataFrame:
+    return write_batch
+
+
+def remembered_orders(
+    subscription: Subscription, idle_timeout: timedelta = IDLE_TIMEOUT
+) -> DataFrame:
     """The orders in the job's checkpoint: what is known of each, and when it will be forgotten."""
     spark, checkpoint = subscription.spark, subscription.checkpoint_of(_JOB)
     if Folder(spark, checkpoint).exists("state"):

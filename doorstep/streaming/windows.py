@@ -71,12 +71,14 @@ class SlidingLateRate:
         self._table = VersionedTable(spark, path, schema, _CITY_WINDOW.names)
 
     def read(self) -> DataFrame:
-        return self._table.read().where(F.col("delivered_orders") > 0).select(
+        orders = F.col("delivered_orders")
+        windows = self._table.read().where(orders > 0)
+        return windows.select(
             *_CITY_WINDOW.names,
-            "delivered_orders",
+            orders,
             "late_orders",
-            F.try_divide("late_orders", "delivered_orders").alias("late_rate"),
-            (F.try_divide("delivery_seconds", "delivered_orders") / 60).alias("avg_delivery_time_min"),
+            F.try_divide("late_orders", orders).alias("late_rate"),
+            (F.try_divide("delivery_seconds", orders) / 60).alias("avg_delivery_time_min"),
         )
 
     def add_revisions(self, revisions: DataFrame, batch: str) -> None:

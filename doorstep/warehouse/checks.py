@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.numbers import total
+from doorstep.functions.structs import as_rows
 from doorstep.lake.cleansing import repeated_orders
 from doorstep.operators.joins import union_all
 from doorstep.rules import MAX_TEXT_LENGTH, MAX_WEEKDAY_LENGTH
@@ -60,9 +61,9 @@ def failing_rows(staging: DataFrame, star: Star) -> DataFrame:
                 _dangles(dimension), failure("relationships", key, F.col(key))
             )
         )
-    bad_keys = checked.select("order_id", F.inline(F.array(failures))).dropna(subset="test_name")
+    bad_keys = checked.select("order_id", as_rows(failures)).dropna(subset="test_name")
     repeats = repeated_orders(staging.select("order_id"))
-    return bad_keys.union(repeats.select("order_id", F.inline(F.array(failure("unique", "order_id")))))
+    return bad_keys.union(repeats.select("order_id", as_rows([failure("unique", "order_id")])))
 
 
 def constraint_failures(curated: DataFrame, star: Star) -> DataFrame:
@@ -84,10 +85,11 @@ def _table_constraints(table: DataFrame, unique: Sequence[str], text: str, width
     repeated = F.col("count") > 1
     for name in unique:
         repeated &= F.isnotnull(name)
-    return _failure_counts(
-        values,
-        {("unique", ",".join(unique)): F.count_if(repeated), ("max_length", text): total("too_long")},
-    )
+    checks = {
+        ("unique", ",".join(unique)): F.count_if(repeated),
+        ("max_length", text): total("too_long"),
+    }
+    return _failure_counts(values, checks)
 
 
 def _key_tests(staging: DataFrame, star: Star, dimension: Dimension) -> DataFrame:
@@ -101,8 +103,8 @@ def _key_tests(staging: DataFrame, star: Star, dimension: Dimension) -> DataFram
 
 
 def _mark_known_keys(rows: DataFrame, star: Star, dimension: Dimension) -> DataFrame:
-    known = star.members(dimension).select(dimension.key, F.lit(True).alias(f"in_{dimension.table}"))
-    return rows.join(known, dimension.key, "left")
+    is_known = F.lit(True).alias(f"in_{dimension.table}")
+    return rows.join(star.members(dimension).select(dimension.key, is_known), dimension.key, "left")
 
 
 def _dangles(dimension: Dimension) -> Column:

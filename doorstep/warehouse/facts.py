@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep import schemas
-from doorstep.operators.joins import lookup
+from doorstep.operators.joins import lookup, union_all
 from doorstep.warehouse.intake import without_nan
 from doorstep.warehouse.star import DIMENSIONS, RESTAURANT, Dimension, Star
 
@@ -48,19 +48,27 @@ def resolved_facts(star: Star) -> DataFrame:
     return facts
 
 
-def load_actions(before: DataFrame, loaded: DataFrame, detect_unchanged: bool = False) -> DataFrame:
-    """``(order_id, action)`` for each of the ``loaded`` facts: ``inserted`` or ``updated``.
+def with_load_action(
+    after: DataFrame, before: DataFrame, detect_unchanged: bool = False
+) -> DataFrame:
+    """Add ``action`` to the facts ``after`` a load, which has marked its own as ``loaded``.
 
-    With ``detect_unchanged``, a fact that replaced exactly one equal row is ``unchanged``.
+    A fact was ``kept``, ``inserted`` or ``updated``. With ``detect_unchanged``, one that
+    replaced exactly one equal row is ``unchanged``.
     """
-    earlier = before.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+    earlier = before.groupBy("order_id").agg(
         F.count("*").alias("copies"), F.first(_whole_fact()).alias("earlier")
     )
-    action = F.when(F.col("copies").isNull(), "inserted")
+    action = F.when(F.isnull("copies"), "inserted")
     if detect_unchanged:
-        action = action.when((F.col("copies") == 1) & (F.col("earlier") == _whole_fact()), "unchanged")
-    compared = loaded.join(earlier, "order_id", "left")
-    return compared.select("order_id", action.otherwise("updated").alias("action"))
+        is_same = (F.col("copies") == 1) & (F.col("earlier") == _whole_fact())
+        action = action.when(is_same, "unchanged")
+    loaded = after.where("loaded").join(earlier, "order_id", "left")
+    parts = [
+        loaded.withColumn("action", action.otherwise("updated")),
+        after.where("NOT loaded").withColumn("action", F.lit("kept")),
+    ]
+    return union_all(parts).select(*schemas.FACT_ORDER.names, "action")
 
 
 def _whole_fact() -> Column:

@@ -10,15 +10,21 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doorstep.functions.times import time_slot
+from doorstep.functions.structs import as_rows
+from doorstep.operators.skew import with_slots_for_busy_keys
+from doorstep.sources.scratch import materialize
 from doorstep.warehouse.star import DRIVER
 
 _SLOT = ["driver_id", "slot"]
 
 
-def driver_versions(orders: DataFrame, slot: timedelta = timedelta(hours=1)) -> DataFrame:
+def driver_versions(orders: DataFrame, slot: timedelta = timedelta(minutes=10)) -> DataFrame:
     """One dated version per run of a driver's orders that agree in age, rating and vehicle."""
-    runs = _runs_within_slots(orders.dropna(subset=DRIVER.attributes), slot)
+    described = orders.dropna(subset=DRIVER.attributes).select(
+        "driver_id", "time_ordered", "order_id", *DRIVER.attributes
+    )
+    slotted = with_slots_for_busy_keys(described, "driver_id", "time_ordered", slot)
+    runs = materialize(_runs_within_slots(slotted), "runs")
     numbered = runs.join(_versions_before_slots(runs), _SLOT).withColumn(
         "version_no", (F.col("versions_before") + F.col("run")).cast("int")
     )
@@ -27,7 +33,7 @@ def driver_versions(orders: DataFrame, slot: timedelta = timedelta(hours=1)) ->
     no_time = F.lit(None).cast("timestamp")
     own = _contribution(F.col("version_no"), F.col("start"), no_time, F.col("orders"))
     previous = _contribution(F.col("version_no") - 1, no_time, F.col("start"), F.lit(0))
-    contributions = numbered.select("driver_id", *DRIVER.attributes, F.inline(F.array(own, previous)))
+    contributions = numbered.select("driver_id", *DRIVER.attributes, as_rows([own, previous]))
 
     is_own = F.col("orders") > 0
     return (
@@ -43,13 +49,12 @@ def driver_versions(orders: DataFrame, slot: timedelta = timedelta(hours=1)) ->
     )
 
 
-def _runs_within_slots(orders: DataFrame, slot: timedelta) -> DataFrame:
+def _runs_within_slots(orders: DataFrame) -> DataFrame:
     in_sequence = Window.partitionBy(_SLOT).orderBy("time_ordered", "order_id")
     profile = F.struct(*DRIVER.attributes)
     starts_run = ~profile.eqNullSafe(F.lag(profile).over(in_sequence))
     return (
-        orders.withColumn("slot", time_slot("time_ordered", slot))
-        .withColumn("starts_run", starts_run.cast("int"))
+        orders.withColumn("starts_run", starts_run.cast("int"))
         .withColumn("run", F.sum("starts_run").over(in_sequence))
         .groupBy(*_SLOT, "run", *DRIVER.attributes)
         .agg(F.min("time_ordered").alias("start"), F.count("*").alias("orders"))

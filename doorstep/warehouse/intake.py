@@ -18,7 +18,7 @@ _LIMITED_IN_LENGTH = ("order_id", "restaurant_id", "driver_id", "city", "vehicle
 
 
 def violations() -> dict[tuple[str, str], Column]:
-    """The star's constraints on an order, by check and column, with never-null tests of a breach."""
+    """The star's constraints on an order, by check and column. Each tests for a breach."""
     too_long = {
         ("max_length", name): (F.length(name) > MAX_TEXT_LENGTH).eqNullSafe(True)
         for name in _LIMITED_IN_LENGTH
@@ -60,10 +60,12 @@ def stage_counts(raw: DataFrame) -> DataFrame:
     received = raw.groupBy("order_date").agg(
         F.count("*").alias("raw"), F.count_if(is_valid()).alias("valid")
     )
-    kept = cleanse(raw).groupBy("order_date").agg(
+    cleansed = cleanse(raw)
+    kept = cleansed.groupBy("order_date").agg(
         F.count("*").alias("curated"), F.count_if(is_loadable()).alias("facts")
     )
-    return union_all([received, kept]).groupBy("order_date").agg(
+    both = union_all([received, kept])
+    return both.groupBy("order_date").agg(
         total("raw").alias("raw_rows"),
         (total("raw") - total("valid")).alias("invalid_rows"),
         (total("valid") - total("curated")).alias("duplicate_rows"),

@@ -6,7 +6,6 @@ step. A load that stops halfway therefore leaves a readable star and can simply
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,11 +16,12 @@ from doorstep.operators.joins import union_all
 from doorstep.operators.ranking import all_but_first_per_group, first_per_group
 from doorstep.session import run_concurrently
 from doorstep.sources.parquet import read_parquet, write_parquet
+from doorstep.sources.scratch import materialize
 from doorstep.warehouse.checks import failing_rows
 from doorstep.warehouse.dimensions import insert_absent
 from doorstep.warehouse.facts import SURROGATE_KEYS, to_facts
 from doorstep.warehouse.intake import for_loading, is_loadable, unloadable_orders
-from doorstep.warehouse.star import DIMENSIONS, Warehouse
+from doorstep.warehouse.star import DIMENSIONS, FACT_TABLE, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -29,45 +29,42 @@ SET_ASIDE = "orders_set_aside"
 FAILING_FACTS = "failing_facts"
 
 
-@dataclass(frozen=True)
-class Load:
-    """The outcome of a load: the facts it wrote, and the size of each table afterwards."""
+def rebuild(warehouse: Warehouse, curated: DataFrame) -> dict[str, int]:
+    """Drop and recreate the star, load it from ``curated`` and return each table's row count."""
+    warehouse.recreate()
+    return load(warehouse, curated)
 
-    facts: DataFrame
-    table_rows: dict[str, int]
 
+def load(warehouse: Warehouse, curated: DataFrame) -> dict[str, int]:
+    """Insert absent dimension rows and upsert one fact per loadable order of ``curated``.
 
-def rebuild(warehouse: Warehouse, curated: DataFrame) -> Load:
-    """Drop and recreate the star, then load it from ``curated``."""
-    warehouse.recreate()
-    return load(warehouse, curated)
+    All other rows replace the table of orders set aside. Returns the rows written per table.
+    """
+    admitted, refused = admit(curated)
 
+    def load_star() -> dict[str, int]:
+        return upsert_orders(warehouse, admitted, keys_used_by_facts(warehouse))
 
-def load(warehouse: Warehouse, curated: DataFrame) -> Load:
-    """Insert absent dimension rows and upsert one fact per loadable order of ``curated``."""
-    facts = upsert_orders(warehouse, admit(warehouse, curated), keys_used_by_facts(warehouse))
-    counts = {name: table.read().count for name, table in warehouse.tables.items()}
-    table_rows = run_concurrently(warehouse.spark, counts)
-    log.info("rows in %s: %s", warehouse.root, table_rows)
-    return Load(facts, table_rows)
+    set_aside = partial(write_parquet, refused, warehouse.path_of(SET_ASIDE), "overwrite")
+    written = run_concurrently(warehouse.spark, {"star": load_star, "set_aside": set_aside})
+    log.info("set %d orders aside in %s", written["set_aside"], warehouse.path_of(SET_ASIDE))
+    return written["star"] | {SET_ASIDE: written["set_aside"]}
 
 
-def admit(warehouse: Warehouse, curated: DataFrame) -> DataFrame:
-    """The loadable orders, one per id. All other rows are stored with their reasons.
+def admit(curated: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The loadable orders, one per id, and all other rows with their ``reasons``.
 
     An order that a later drop re-dated can lie in two curated partitions. Its latest row is
-    loaded and the stale copy is set aside. The ids are checked first, because that is far
+    loaded and the other is a ``stale_copy``. The ids are checked first, because that is far
     cheaper than shuffling whole orders and usually finds nothing.
     """
-    orders, set_aside = curated.where(is_loadable()), [unloadable_orders(curated)]
+    orders, refused = curated.where(is_loadable()), [unloadable_orders(curated)]
     if not orders.groupBy("order_id").count().where(F.col("count") > 1).isEmpty():
         latest_first = [F.desc("order_date"), F.desc("time_ordered"), *orders.columns]
         stale = all_but_first_per_group(repeated_orders(orders), ["order_id"], latest_first)
-        set_aside.append(stale.withColumn("reasons", F.lit("stale_copy")))
-        orders = first_per_group(orders, ["order_id"], latest_first)
-    row_count = write_parquet(union_all(set_aside), warehouse.path_of(SET_ASIDE), "overwrite")
-    log.info("set %d orders aside in %s", row_count, warehouse.path_of(SET_ASIDE))
-    return for_loading(orders)
+        refused.append(stale.withColumn("reasons", F.lit("stale_copy")))
+        orders = materialize(first_per_group(orders, ["order_id"], latest_first), "admitted")
+    return for_loading(orders), union_all(refused)
 
 
 def keys_used_by_facts(warehouse: Warehouse) -> dict[str, int | None]:
@@ -85,8 +82,8 @@ def upsert_orders(
     orders: DataFrame,
     reserved_keys: Mapping[str, int | None],
     batch: str | None = None,
-) -> DataFrame:
-    """Write the dimension rows and then the facts of ``orders``, and return those facts."""
+) -> dict[str, int]:
+    """Write the dimension rows and then the facts of ``orders``; return the rows per table."""
     inserts = {
         dimension.table: partial(
             insert_absent,
@@ -97,11 +94,10 @@ def upsert_orders(
         )
         for dimension in DIMENSIONS
     }
-    inserted = run_concurrently(warehouse.spark, inserts)
-    facts = to_facts(orders, warehouse.snapshot())
-    upserted = warehouse.facts.upsert(facts, batch)
-    log.info("upserted %d facts after inserting %s", upserted, inserted)
-    return facts
+    written = run_concurrently(warehouse.spark, inserts)
+    written[FACT_TABLE] = warehouse.facts.upsert(to_facts(orders, warehouse.snapshot()), batch)
+    log.info("rows written to %s: %s", warehouse.root, written)
+    return written
 
 
 def audit_failing_facts(warehouse: Warehouse) -> DataFrame:

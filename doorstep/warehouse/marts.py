@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from doorstep import schemas
 from doorstep.functions.numbers import nan_to_null, total
-from doorstep.operators.joins import join_null_safe, lookup
+from doorstep.operators.joins import join_null_safe, union_all
 from doorstep.session import run_concurrently
 from doorstep.sources.scratch import materialize
-from doorstep.sources.versioned import VersionedTable
+from doorstep.sources.versioned import Upserts, VersionedTable
 from doorstep.warehouse.checks import data_tests
 from doorstep.warehouse.star import Star, Warehouse
 
@@ -57,7 +57,7 @@ def delivery_summary(staging: DataFrame, star: Star) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class TestRun:
+class DataTestRun:
     """The results of the data tests, and the names of those that failed."""
 
     results: DataFrame
@@ -100,50 +100,46 @@ class Marts:
         self.distance_vs_time().createOrReplaceTempView("mart_distance_vs_time")
         log.info("published marts: %s", row_counts)
 
-    def test(self) -> TestRun:
+    def test(self) -> DataTestRun:
         """Run all data tests and store their results, marked with whether the run passed."""
         star = self._warehouse.snapshot()
         results = materialize(data_tests(staged_orders(star), star), "tests")
-        failed = sorted(
-            f"{test.test_name}({test.column_name})" for test in results.where("NOT passed").collect()
-        )
+        failures = results.where("NOT passed").collect()
+        failed = sorted(f"{test.test_name}({test.column_name})" for test in failures)
         self._test_results.overwrite(results, status="failed" if failed else "passed")
         if failed:
             log.warning("data tests failed: %s", ", ".join(failed))
-        return TestRun(self._test_results.read(), failed)
+        return DataTestRun(self._test_results.read(), failed)
 
-    def refresh_summary(self, before: DataFrame, loaded: DataFrame) -> None:
-        """Update the stored summary after the facts ``loaded`` were upserted into those ``before``.
+    def refresh_summary(self) -> None:
+        """Bring the stored summary up to date from the facts upserted since it was written.
 
-        Replaced facts are subtracted and loaded ones added. A group is only summed afresh if it
-        loses a value so large that subtracting it would leave rounding error behind. A mart
-        that has missed a load is rebuilt, and one that is up to date is left alone.
+        Replaced facts are subtracted and new ones added. A summary that is up to date is left
+        alone. It is built in full the first time, and after the facts were rewritten in full.
         """
-        fact_version = self._warehouse.facts.version.number
+        facts = self._warehouse.facts
+        fact_version = facts.version.number
         summarized_version = self._summary.version.notes.get("fact_version")
         if summarized_version == fact_version:
             return
         star = self._warehouse.snapshot()
-        if summarized_version != fact_version - 1:
-            self._summary.overwrite(_totals(star.fact_order, star), fact_version=fact_version)
-            return
-
-        changes = materialize(_net_changes(before, loaded), "changed-facts")
-        totals = _add_up(self._summary.read().unionByName(_totals(changes, star, "copies")))
-        imprecise = changes.where((F.col("copies") < 0) & _too_large_to_subtract())
+        upserts = facts.upserts_since(summarized_version) if summarized_version else None
+        totals = self._updated_totals(star, upserts) if upserts else _totals(star.fact_order, star)
+        self._summary.overwrite(totals, fact_version=fact_version)
+
+    def _updated_totals(self, star: Star, upserts: Upserts) -> DataFrame:
+        """A group is summed afresh only if it loses a value too large to subtract precisely."""
+        replaced = materialize(upserts.replaced, "replaced-facts")
+        taken_out = _totals(replaced, star).withColumns(
+            {name: -F.col(name) for name in _TOTALS.names}
+        )
+        totals = _add_up(union_all([self._summary.read(), taken_out, _totals(upserts.added, star)]))
+        imprecise = replaced.where(_too_large_to_subtract())
         if not imprecise.isEmpty():
             groups = star.with_zone_and_date(imprecise).select(_GROUP).distinct()
             afresh = join_null_safe(_totals(star.fact_order, star), groups, _GROUP, "left_semi")
             totals = join_null_safe(totals, groups, _GROUP, "left_anti").unionByName(afresh)
-        self._summary.overwrite(totals.where(F.col("fact_rows") > 0), fact_version=fact_version)
-
-
-def _net_changes(before: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Each fact with the ``copies`` of it that the load added or, if negative, took away."""
-    replaced = lookup(before, loaded.select("order_id"), ["order_id"], "left_semi")
-    signed = loaded.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1)))
-    net = signed.groupBy(schemas.FACT_ORDER.names).agg(F.sum("sign").alias("copies"))
-    return net.where(F.col("copies") != 0)
+        return totals.where(F.col("fact_rows") > 0)
 
 
 def _too_large_to_subtract() -> Column:
@@ -151,22 +147,17 @@ def _too_large_to_subtract() -> Column:
     return F.greatest(*sizes) > _MAX_SUBTRACTABLE
 
 
-def _totals(facts: DataFrame, star: Star, weight_column: str | None = None) -> DataFrame:
+def _totals(facts: DataFrame, star: Star) -> DataFrame:
     """Sums and counts per city and hour. Facts are reduced per key before they meet a dimension."""
-    weight = F.col(weight_column) if weight_column else F.lit(1)
     minutes, kilometres = nan_to_null("delivery_time_min"), nan_to_null("distance_km")
-
-    def rows_where(condition: Column) -> Column:
-        return total(F.when(condition, weight))
-
     per_key = facts.groupBy("zone_key", "date_key").agg(
-        total(weight).alias("fact_rows"),
-        rows_where(F.isnotnull("order_id")).alias("total_orders"),
-        rows_where(F.col("is_late")).alias("late_orders"),
-        rows_where(minutes.isNotNull()).alias("timed_rows"),
-        total(minutes * weight).alias("minutes"),
-        rows_where(kilometres.isNotNull()).alias("measured_rows"),
-        total(kilometres * weight).alias("kilometres"),
+        F.count("*").alias("fact_rows"),
+        F.count("order_id").alias("total_orders"),
+        F.count_if("is_late").alias("late_orders"),
+        F.count(minutes).alias("timed_rows"),
+        total(minutes).alias("minutes"),
+        F.count(kilometres).alias("measured_rows"),
+        total(kilometres).alias("kilometres"),
     )
     return _add_up(star.with_zone_and_date(per_key))
 

@@ -1,5 +1,6 @@
 """Warehouse queries over a data folder. Loads go to a scratch warehouse, never to the folder."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,8 +8,8 @@ from pyspark.sql import functions as F
 
 from doorstep import schemas
 from doorstep.lake.jobs import read_curated
-from doorstep.lake.sandbox import curated_orders, filled_lake
-from doorstep.operators.joins import lookup, union_all
+from doorstep.lake.sandbox import curated_lake, curated_orders
+from doorstep.operators.joins import union_all
 from doorstep.session import run_concurrently
 from doorstep.sources.datasets import read_table
 from doorstep.sources.scratch import materialize
@@ -45,20 +46,21 @@ def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every fact after loading the curated layer into the stored star: kept, updated or inserted."""
-    warehouse = copied_warehouse(spark, data_dir)
-    before = warehouse.facts.read()
-    load = jobs.load(warehouse, _curated_layer(spark, data_dir))
-    return _facts_with_actions(warehouse, facts.load_actions(before, load.facts))
+    """Every fact after the curated layer is loaded into the stored star, and what became of it."""
+    return _facts_after_load(copied_warehouse(spark, data_dir), _curated_layer(spark, data_dir))
 
 
 def fact_upsert_two_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every fact after the next raw drop is loaded on top of a rebuild, with what happened to it."""
-    warehouse = _rebuilt_warehouse(spark, data_dir)
-    before = warehouse.facts.read()
-    load = jobs.load(warehouse, _curated_once(spark, data_dir, "raw_orders_next"))
-    actions = facts.load_actions(before, load.facts, detect_unchanged=True)
-    return _facts_with_actions(warehouse, actions)
+    """Every fact after the next raw drop is loaded on top of a rebuild, and what became of it."""
+    next_drop = _curated_once(spark, data_dir, "raw_orders_next")
+    return _facts_after_load(_rebuilt_warehouse(spark, data_dir), next_drop, detect_unchanged=True)
+
+
+def warehouse_orders_set_aside(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated orders that a load refuses, with the constraints that each one breaches."""
+    return intake.unloadable_orders(curated_orders(spark, data_dir)).select(
+        "order_id", "order_date", "restaurant_id", "driver_id", "city", "vehicle_type", "reasons"
+    )
 
 
 def dim_restaurant_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,14 +158,14 @@ def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored summary mart, brought up to date from only the facts that a load changed."""
     warehouse = copied_warehouse(spark, data_dir)
     published = marts.Marts(warehouse)
-    published.build()
-    before = warehouse.facts.read()
-    published.refresh_summary(before, jobs.load(warehouse, _curated_once(spark, data_dir)).facts)
+    published.refresh_summary()
+    jobs.load(warehouse, _curated_once(spark, data_dir))
+    published.refresh_summary()
     return published.delivery_summary()
 
 
 def _curated_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_curated(spark, filled_lake(spark, data_dir))
+    return read_curated(spark, curated_lake(spark, data_dir))
 
 
 def _curated_once(spark: SparkSession, data_dir: str, table: str = "raw_orders") -> DataFrame:
@@ -178,15 +180,18 @@ def _rebuilt_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def _upserted_dimension(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
     table = copied_warehouse(spark, data_dir).tables[dimension.table]
-    stored_keys = table.read().select(dimension.key, F.lit(False).alias("is_new"))
-    dimensions.insert_absent(dimension, table, intake.loadable_orders(curated_orders(spark, data_dir)))
-    return table.read().join(stored_keys, dimension.key, "left").fillna({"is_new": True})
-
-
-def _facts_with_actions(warehouse: Warehouse, actions: DataFrame) -> DataFrame:
-    return lookup(facts.resolved_facts(warehouse.snapshot()), actions, ["order_id"]).select(
-        "order_id",
-        F.coalesce("action", F.lit("kept")).alias("action"),
-        *facts.NATURAL_KEYS,
-        *schemas.FACT_MEASURES.names,
-    )
+    version_before = table.version.number
+    orders = intake.loadable_orders(curated_orders(spark, data_dir))
+    dimensions.insert_absent(dimension, table, orders)
+    return table.read_marked("is_new", since=version_before)
+
+
+def _facts_after_load(
+    warehouse: Warehouse, curated: DataFrame, detect_unchanged: bool = False
+) -> DataFrame:
+    before, version_before = warehouse.facts.read(), warehouse.facts.version.number
+    jobs.load(warehouse, curated)
+    after = warehouse.facts.read_marked("loaded", since=version_before)
+    explained = facts.with_load_action(after, before, detect_unchanged)
+    resolved = facts.resolved_facts(replace(warehouse.snapshot(), fact_order=explained))
+    return resolved.select("order_id", "action", *facts.NATURAL_KEYS, *schemas.FACT_MEASURES.names)

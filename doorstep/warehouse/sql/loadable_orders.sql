@@ -6,5 +6,6 @@ SELECT
 FROM {{lake_batch_job}}
 WHERE restaurant_id IS NOT NULL AND city IS NOT NULL
     AND greatest(
-        length(order_id), length(restaurant_id), length(driver_id), length(city), length(vehicle_type)
+        length(order_id), length(restaurant_id), length(driver_id),
+        length(city), length(vehicle_type)
     ) <= 50

@@ -1,7 +1,7 @@
 WITH loaded AS {{loaded_facts}}
 SELECT
     order_id,
-    CASE WHEN order_id IN (SELECT order_id FROM fact_order) THEN 'updated' ELSE 'inserted' END AS action,
+    if(order_id IN (SELECT order_id FROM fact_order), 'updated', 'inserted') AS action,
     * EXCLUDE (order_id)
 FROM loaded
 UNION ALL

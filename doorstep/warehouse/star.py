@@ -102,5 +102,5 @@ class Warehouse:
             table.truncate()
 
     def snapshot(self) -> Star:
-        """Read the facts first: dimensions only grow, so a concurrent load leaves no key dangling."""
+        """Reads the facts first: dimensions only grow, so a running load leaves no key dangling."""
         return Star(**{name: table.read() for name, table in reversed(self.tables.items())})
