@@ -53,7 +53,7 @@ def decode(messages: DataFrame) -> DataFrame:
         _missing_keys(payload).alias("missing_fields"),
         "payload.order_id",
         "payload.status",
-        parse_iso_seconds(payload["timestamp"]).alias("event_time"),
+        evaluated_once(F.struct(parse_iso_seconds(payload["timestamp"]).alias("event_time"))),
         *[payload[name].alias(name) for name in schemas.ORDER_DETAILS.names],
     )
     usable = F.isnotnull("order_id") & has_lifecycle_status() & F.isnotnull("event_time")
@@ -62,7 +62,7 @@ def decode(messages: DataFrame) -> DataFrame:
 
 def usable_events(messages: DataFrame) -> DataFrame:
     """The usable events, with their offset and arrival time."""
-    return decode(messages).where("usable").select("msg_offset", "received_at", *EVENT_COLUMNS)
+    return decode(messages).where("usable").select(schemas.EVENT.names)
 
 
 def has_lifecycle_status() -> Column:

@@ -7,10 +7,11 @@ from doorstep.events.codec import EVENT_COLUMNS, decode, is_well_formed, usable_
 from doorstep.events.conformance import status_sequences
 from doorstep.events.durations import stage_durations
 from doorstep.events.reconcile import reconcile
+from doorstep.events.timing import arrival_lags, timeout_losses
 from doorstep.lake.sandbox import curated_orders
 from doorstep.sources.datasets import read_messages
 from doorstep.sources.scratch import scratch_folder
-from doorstep.sources.topic import offset_ranges
+from doorstep.sources.topic import OffsetSpan
 
 _RANGES_PER_CORE = 8
 
@@ -24,7 +25,8 @@ def events_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's statuses in arrival order, and whether they follow the lifecycle."""
     messages = read_messages(spark, data_dir)
-    ranges = offset_ranges(messages, spark.sparkContext.defaultParallelism * _RANGES_PER_CORE)
+    range_count = spark.sparkContext.defaultParallelism * _RANGES_PER_CORE
+    ranges = OffsetSpan.of(messages).ranges(range_count)
     return status_sequences(decode(messages).where(is_well_formed()), ranges)
 
 
@@ -51,3 +53,13 @@ def stream_batch_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 def lifecycle_stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city, how many orders pass from each status to the next and how long that takes."""
     return stage_durations(usable_events(read_messages(spark, data_dir)))
+
+
+def topic_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per status, how many events arrive promptly, late, too late, or ahead of their own time."""
+    return arrival_lags(usable_events(read_messages(spark, data_dir)))
+
+
+def idle_timeout_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For idle timeouts from 15 minutes to a day, the completed orders that each might lose."""
+    return timeout_losses(usable_events(read_messages(spark, data_dir)))

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,3 +18,8 @@ def evaluated_once(struct: Column) -> Column:
     so text would be parsed several times. It doesn't look behind a generator.
     """
     return as_rows([struct])
+
+
+def aggregate_to_rows(rows: DataFrame, structs: Iterable[Column]) -> DataFrame:
+    """One row per struct of aggregates, all taken in one pass, even if ``rows`` is empty."""
+    return rows.agg(F.array(*structs).alias("results")).select(F.inline("results"))

@@ -5,10 +5,28 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.geo import on_globe, restaurant_id_at
 from doorstep.functions.numbers import nan_to_null, total
-from doorstep.operators.joins import join_null_safe
+from doorstep.operators.joins import join_null_safe, union_all
 from doorstep.sources.layers import PARTITION_COLUMNS
 
 
+def dispatch_gaps(exported: DataFrame, dispatch_log: DataFrame) -> DataFrame:
+    """The order ids on which the export and the dispatch log disagree.
+
+    An order that was ``not_dispatched`` gets no times, so cleansing drops it. One that was
+    ``not_exported`` never reaches the lake. Of one ``dispatched_again``, ingest uses one row.
+    """
+    sides = {"exported_rows": exported, "dispatch_rows": dispatch_log}
+    ids = union_all(rows.select("order_id", F.lit(1).alias(side)) for side, rows in sides.items())
+    counts = [F.count(side).alias(side) for side in sides]
+    issue = (
+        F.when(F.col("dispatch_rows") == 0, "not_dispatched")
+        .when(F.col("exported_rows") == 0, "not_exported")
+        .when(F.col("dispatch_rows") > 1, "dispatched_again")
+    )
+    orders = ids.groupBy("order_id").agg(*counts).withColumn("issue", issue)
+    return orders.where("order_id IS NOT NULL AND issue IS NOT NULL")
+
+
 def duplicate_orders(raw: DataFrame) -> DataFrame:
     """One row per repeated order id, telling harmless copies from conflicting versions.
 

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructField
 
 from doorstep import schemas
 from doorstep.functions import text
-from doorstep.functions.structs import evaluated_once
+from doorstep.functions.structs import aggregate_to_rows, evaluated_once
 
 # The columns that a CSV drop may leave out.
 OPTIONAL_COLUMNS = ("driver_age", "driver_rating", "order_amount")
@@ -40,7 +40,7 @@ def cast_failures(cells: DataFrame) -> DataFrame:
         )
 
     profile = [counts(field) for field in schemas.RAW_ORDER if field.dataType != schemas.TEXT]
-    return cells.agg(F.array(profile).alias("profile")).select(F.inline("profile"))
+    return aggregate_to_rows(cells, profile)
 
 
 def _typed(field: StructField) -> Column:

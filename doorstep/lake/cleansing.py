@@ -11,7 +11,7 @@ from doorstep.functions.geo import on_globe
 from doorstep.functions.numbers import nan_to_null
 from doorstep.functions.text import empty_to_null
 from doorstep.functions.trips import trip_measures
-from doorstep.operators.joins import lookup
+from doorstep.operators.joins import rows_with_repeated
 from doorstep.operators.ranking import all_but_first_per_group, first_per_group
 
 MAX_RATING = 5
@@ -59,17 +59,11 @@ def curate(raw: DataFrame) -> DataFrame:
     return enrich(cleanse(raw))
 
 
-def repeated_orders(rows: DataFrame) -> DataFrame:
-    """The rows whose order id is on another row too, found by counting ids alone."""
-    repeated_ids = rows.groupBy("order_id").count().where(F.col("count") > 1)
-    return lookup(rows, repeated_ids, ["order_id"], "left_semi")
-
-
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """Every row that :func:`cleanse` drops, unchanged, with its ``reasons``."""
     reasons = F.concat_ws(",", *[F.when(applies, name) for name, applies in faults().items()])
     invalid = raw.where(~is_valid()).withColumn("reasons", reasons)
-    contested = repeated_orders(raw.where(is_valid()))
+    contested = rows_with_repeated(raw.where(is_valid()), "order_id")
     outranked = all_but_first_per_group(contested, ["order_id"], _preference(raw))
     return invalid.unionByName(outranked.withColumn("reasons", F.lit("duplicate")))
 

@@ -13,7 +13,13 @@ from doorstep.lake.cleansing import cleanse, enrich, rejected_rows
 from doorstep.lake.export import inspect_headers, parse_export, to_raw_orders
 from doorstep.lake.repair import repair_flipped_signs
 from doorstep.sources.csv_files import MissingColumnsError, read_columns, read_lines
-from doorstep.sources.layers import LakePaths, overwrite_partitions, read_partitions, write_layer
+from doorstep.sources.layers import (
+    LakePaths,
+    merge_partitions,
+    overwrite_partitions,
+    read_partitions,
+    write_layer,
+)
 from doorstep.sources.parquet import read_parquet
 
 log = logging.getLogger(__name__)
@@ -43,6 +49,22 @@ class Export:
         return read_parquet(spark, schemas.DISPATCH, self.dispatch_log_path)
 
 
+@dataclass(frozen=True)
+class RawDrop:
+    """Raw orders to curate: a raw layer, or CSV files with the same columns."""
+
+    path: str
+    file_format: FileFormat = "parquet"
+    # Allows line breaks in quoted CSV cells, at the price of one task per file.
+    multi_line: bool = False
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        if self.file_format == "parquet":
+            return read_parquet(spark, schemas.RAW_ORDER, self.path)
+        names = schemas.RAW_ORDER.names
+        return cast_orders(read_columns(spark, self.path, names, OPTIONAL_COLUMNS, self.multi_line))
+
+
 @dataclass(frozen=True)
 class LakeCounts:
     raw_rows: int
@@ -74,35 +96,26 @@ def run_ingest(spark: SparkSession, export: Export, lake: LakePaths, strict: boo
     return row_count
 
 
-def read_raw(
-    spark: SparkSession, path: str, file_format: FileFormat = "parquet", multi_line: bool = False
-) -> DataFrame:
-    """Typed raw orders from a raw layer, or from a CSV drop with the same columns."""
-    if file_format == "parquet":
-        return read_parquet(spark, schemas.RAW_ORDER, path)
-    cells = read_columns(spark, path, schemas.RAW_ORDER.names, OPTIONAL_COLUMNS, multi_line)
-    return cast_orders(cells)
-
-
 def run_lake(
     spark: SparkSession,
-    raw_path: str,
+    drop: RawDrop,
     lake: LakePaths,
-    file_format: FileFormat = "parquet",
-    multi_line: bool = False,
     repair_signs: bool = False,
+    merge: bool = False,
 ) -> LakeCounts:
     """Replace the cleansed layer, and the curated partitions that its orders fall into.
 
     The curated layer is derived from the cleansed files, so orders are deduplicated once and
-    both layers hold the same version of each.
+    both layers hold the same version of each. With ``merge``, the replaced partitions keep those
+    of their orders that the drop doesn't bring again.
     """
-    raw = read_raw(spark, raw_path, file_format, multi_line)
+    raw = drop.read(spark)
     cleansed_rows = write_layer(cleanse(raw), lake.cleansed)
     curated = enrich(read_cleansed(spark, lake))
     if repair_signs:
         curated = repair_flipped_signs(curated)
-    counts = LakeCounts(raw.count(), cleansed_rows, overwrite_partitions(curated, lake.curated))
+    write = merge_partitions if merge else overwrite_partitions
+    counts = LakeCounts(raw.count(), cleansed_rows, write(curated, lake.curated))
     log.info("updated %s: %s", lake.root, counts)
     return counts
 

@@ -7,12 +7,19 @@ from pyspark.sql import functions as F
 
 from doorstep import schemas
 from doorstep.lake import audits, jobs
-from doorstep.lake.casting import cast_failures
+from doorstep.lake.casting import cast_failures, cast_orders
+from doorstep.lake.cleansing import cleanse
 from doorstep.lake.export import inspect_headers
-from doorstep.lake.sandbox import archived_export, curated_lake, curated_orders, scratch_lake
+from doorstep.lake.sandbox import (
+    archived_export,
+    curated_lake,
+    curated_once,
+    curated_orders,
+    scratch_lake,
+)
 from doorstep.operators.joins import join_null_safe
 from doorstep.sources.datasets import read_table, table_path
-from doorstep.sources.layers import PARTITION_COLUMNS, LakePaths, read_partitions
+from doorstep.sources.layers import PARTITION_COLUMNS, LakePaths, merge_partitions, read_partitions
 from doorstep.sources.parquet import read_parquet
 from doorstep.warehouse.intake import for_loading
 
@@ -35,11 +42,27 @@ def ingest_csv_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, schemas.schema(schemas.RAW_ORDER, schemas.EXPORTED_ORDER), lake.raw)
 
 
+def dispatch_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that were exported but not dispatched, the other way round, or dispatched twice."""
+    exported = source_csv_parse(spark, data_dir)
+    return audits.dispatch_gaps(exported, read_table(spark, data_dir, "dispatch_log"))
+
+
+def typed_text_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the text drop in the raw layer's types, with null for cells that don't parse."""
+    return cast_orders(read_table(spark, data_dir, "raw_orders_text"))
+
+
 def cast_failure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per typed column of the text drop, how many cells the casts would silently turn to null."""
     return cast_failures(read_table(spark, data_dir, "raw_orders_text"))
 
 
+def cleansed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid raw rows, one per order, before any measure is derived."""
+    return cleanse(read_table(spark, data_dir, "raw_orders"))
+
+
 def lake_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated layer: one valid row per order, with distance, durations and lateness."""
     return jobs.read_curated(spark, _lake_after_job(spark, data_dir))
@@ -70,7 +93,7 @@ def curated_overwrite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def curated_partition_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated layer after the next raw drop, with the load (1 or 2) that wrote each row."""
     lake = _lake_after_job(spark, data_dir)
-    jobs.run_lake(spark, table_path(data_dir, "raw_orders_next"), lake)
+    jobs.run_lake(spark, jobs.RawDrop(table_path(data_dir, "raw_orders_next")), lake)
     replaced = jobs.read_cleansed(spark, lake).select(*PARTITION_COLUMNS).distinct()
     orders = join_null_safe(
         jobs.read_curated(spark, lake),
@@ -88,6 +111,13 @@ def curated_partition_overwrite(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def curated_partition_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated layer after the next raw drop is merged into its partitions, losing no order."""
+    lake = curated_lake(spark, data_dir)
+    merge_partitions(curated_once(spark, data_dir, "raw_orders_next"), lake.curated)
+    return jobs.read_curated(spark, lake)
+
+
 def curated_week_scan(
     spark: SparkSession,
     data_dir: str,
@@ -124,5 +154,5 @@ def coordinate_sign_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _lake_after_job(spark: SparkSession, data_dir: str, repair_signs: bool = False) -> LakePaths:
     lake = scratch_lake(spark)
-    jobs.run_lake(spark, table_path(data_dir, "raw_orders"), lake, repair_signs=repair_signs)
+    jobs.run_lake(spark, jobs.RawDrop(table_path(data_dir, "raw_orders")), lake, repair_signs)
     return lake

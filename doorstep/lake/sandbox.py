@@ -6,7 +6,7 @@ from doorstep.lake.cleansing import curate
 from doorstep.lake.jobs import Export
 from doorstep.sources.datasets import read_table, table_path
 from doorstep.sources.layers import LakePaths, overwrite_partitions
-from doorstep.sources.scratch import scratch_folder
+from doorstep.sources.scratch import materialize, scratch_folder
 
 
 def curated_orders(spark: SparkSession, data_dir: str, table: str = "raw_orders") -> DataFrame:
@@ -14,6 +14,11 @@ def curated_orders(spark: SparkSession, data_dir: str, table: str = "raw_orders"
     return curate(read_table(spark, data_dir, table))
 
 
+def curated_once(spark: SparkSession, data_dir: str, table: str = "raw_orders") -> DataFrame:
+    """The same orders in a scratch table, for queries that read them several times."""
+    return materialize(curated_orders(spark, data_dir, table), "curated")
+
+
 def scratch_lake(spark: SparkSession) -> LakePaths:
     return LakePaths(scratch_folder(spark, "lake"))
 

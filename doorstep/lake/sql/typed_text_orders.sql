@@ -15,7 +15,8 @@ WITH parsed AS (
     FROM raw_orders_text
 )
 SELECT
-    order_id, driver_id, try_cast(trunc(driver_age) AS INTEGER) AS driver_age, driver_rating,
-    restaurant_lat, restaurant_lon, delivery_lat, delivery_lon, order_type, vehicle_type,
-    restaurant_id, city, order_date, time_ordered, time_picked, time_delivered, order_amount
+    order_id, driver_id, try_cast(trunc(driver_age) AS INTEGER)::BIGINT AS driver_age,
+    driver_rating, restaurant_lat, restaurant_lon, delivery_lat, delivery_lon,
+    order_type, vehicle_type, restaurant_id, city,
+    order_date, time_ordered, time_picked, time_delivered, order_amount
 FROM parsed

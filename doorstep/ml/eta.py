@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,9 +35,20 @@ _IMPORTANCE = schemas.schema(
 )
 
 
+class _ForestModel(RandomForestRegressionModel):
+    """PySpark 4.1 mirrors every tree in Python after a fit, which takes seconds. This waits."""
+
+    trees = property(RandomForestRegressionModel.trees.func)
+
+
+class _Forest(RandomForestRegressor):
+    def _create_model(self, java_model) -> RandomForestRegressionModel:
+        return _ForestModel(java_model)
+
+
 def forest(trees: int = TREES) -> RandomForestRegressor:
     """Every split may use every feature; with so few, hiding distance would only add noise."""
-    return RandomForestRegressor(
+    return _Forest(
         labelCol=LABEL,
         predictionCol=PREDICTION,
         numTrees=trees,

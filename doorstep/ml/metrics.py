@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doorstep.functions.structs import aggregate_to_rows
 from doorstep.functions.trips import rule_of_thumb_minutes
 from doorstep.ml.examples import LABEL, is_test
 
@@ -60,7 +61,7 @@ def baseline_metrics(examples: DataFrame) -> DataFrame:
         F.struct(F.lit(name).alias("baseline"), F.count("*").alias("test_rows"), *quality(minutes))
         for name, minutes in baselines.items()
     ]
-    figures = held_out(examples).agg(F.array(results).alias("results")).select(F.inline("results"))
+    figures = aggregate_to_rows(held_out(examples), results)
     train_rows = of_training_rows(examples, F.count("*")).alias("train_rows")
     return figures.select("baseline", train_rows, *figures.drop("baseline").columns)
 

@@ -5,15 +5,16 @@ from functools import partial
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from doorstep.lake.sandbox import curated_orders
+from doorstep.lake.sandbox import curated_once, curated_orders
 from doorstep.ml import eta, examples, experiments, scoring
+from doorstep.ml.drift import feature_drift
 from doorstep.ml.features import FEATURES, encode_orders
 from doorstep.ml.late_risk import run_late_risk_training
 from doorstep.ml.metrics import BASELINE, PREDICTION, baseline_metrics
 from doorstep.ml.zones import learn_zones
 from doorstep.sources.datasets import read_table, retained_topic
 from doorstep.sources.parquet import read_parquet
-from doorstep.sources.scratch import materialize, scratch_folder
+from doorstep.sources.scratch import scratch_folder
 from doorstep.streaming.replay import catch_up
 from doorstep.warehouse.star import read_star
 
@@ -30,12 +31,23 @@ def eta_example_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eta_feature_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated orders as feature arrays, with the vehicle categories seen in training."""
-    train = examples.star_examples(read_star(spark, data_dir)).where(~examples.is_test())
     orders = curated_orders(spark, data_dir).where(examples.has_features())
-    encoded = encode_orders(orders, train)
+    encoded = encode_orders(orders, _training_rows(spark, data_dir))
     return encoded.select("order_id", "vehicle_type", "known_vehicle", FEATURES)
 
 
+def eta_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature, how far the scorable curated orders have moved away from the training rows."""
+    scorable = curated_orders(spark, data_dir).where(scoring.is_scorable())
+    return feature_drift(_training_rows(spark, data_dir), scorable)
+
+
+def eta_rule_of_thumb(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each curated order's expected minutes at 18 km/h, and whether it came within a quarter."""
+    trips = curated_orders(spark, data_dir).select("order_id", "distance_km", examples.LABEL)
+    return scoring.score_by_rule(trips)
+
+
 def eta_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test errors of the two baselines: the training mean and the 18 km/h rule of thumb."""
     return baseline_metrics(examples.star_examples(read_star(spark, data_dir)))
@@ -60,7 +72,7 @@ def eta_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def eta_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every curated order with the prediction of the model as loaded from storage."""
     folder = _saved_model(spark, data_dir)
-    orders = materialize(curated_orders(spark, data_dir), "curated")
+    orders = curated_once(spark, data_dir)
     return scoring.run_batch_scoring(folder, orders, scratch_folder(spark, "scores"))
 
 
@@ -106,6 +118,10 @@ def delivery_zone_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return learn_zones(curated_orders(spark, data_dir), scratch_folder(spark, "zones"))
 
 
+def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return examples.star_examples(read_star(spark, data_dir)).where(~examples.is_test())
+
+
 def _model_folder(spark: SparkSession) -> eta.ModelFolder:
     return eta.ModelFolder(scratch_folder(spark, "model"))
 

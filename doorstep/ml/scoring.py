@@ -9,11 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from doorstep import schemas
 from doorstep.events.codec import usable_events
-from doorstep.functions.trips import trip_distance_km
+from doorstep.functions.trips import rule_of_thumb_minutes, trip_distance_km
 from doorstep.ml.eta import ModelFolder, predict
 from doorstep.ml.examples import LABEL, NUMERIC_FEATURES, has_features, is_within_reach
 from doorstep.ml.metrics import PREDICTION
 from doorstep.operators.ranking import first_per_group
+from doorstep.rules import USUAL_DEVIATION
 from doorstep.sources.parquet import read_parquet, write_parquet
 from doorstep.sources.scratch import materialize
 from doorstep.streaming.subscription import Subscription
@@ -52,6 +53,13 @@ def score(model: PipelineModel, trips: DataFrame) -> DataFrame:
     return model.transform(inputs).select("trip.*", "scorable", prediction)
 
 
+def score_by_rule(trips: DataFrame) -> DataFrame:
+    """Add the rule of thumb's ``expected_min``, which needs no model and no driver attributes."""
+    expected = rule_of_thumb_minutes(F.col("distance_km"))
+    as_expected = F.abs(F.col(LABEL) - expected) <= USUAL_DEVIATION * expected
+    return trips.withColumns({"expected_min": expected, "as_expected": as_expected})
+
+
 def run_batch_scoring(folder: ModelFolder, curated: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with the orders' actual and predicted minutes; return it."""
     scored = predict(folder.load(), curated, where=is_scorable()).select(

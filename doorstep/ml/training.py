@@ -27,6 +27,9 @@ WEIGHT = "rows"
 MAX_CATEGORIES = 64
 MIN_CATEGORY_ROWS = 5
 
+# From fewer cells, a bootstrap sample could be empty and its tree would predict zero.
+_MIN_BOOTSTRAP_CELLS = 30
+
 _MIN_TASKS = 8
 _MIN_ROWS_PER_TASK = 2_000
 _MAX_ROWS_PER_TASK = 250_000
@@ -41,13 +44,17 @@ class TrainingCells:
     """Condensed training rows and the encoding learned from them."""
 
     cells: DataFrame
+    cell_count: int
     encoder: PipelineModel
 
     def fit(self, estimator: Estimator) -> PipelineModel:
         columns = [FEATURES, estimator.getLabelCol(), WEIGHT]
+        settings = {estimator.weightCol: WEIGHT}
+        if estimator.hasParam("bootstrap") and self.cell_count < _MIN_BOOTSTRAP_CELLS:
+            settings[estimator.bootstrap] = False
         encoded = self.encoder.transform(self.cells).select(columns).persist()
         try:
-            fitted = estimator.fit(encoded, {estimator.weightCol: WEIGHT})
+            fitted = estimator.fit(encoded, settings)
             return PipelineModel([*self.encoder.stages, fitted])
         finally:
             encoded.unpersist()
@@ -75,7 +82,7 @@ def condense(
 
     encoder = fit_encoder(cells, {name: _common_values(cells, name) for name in categorical})
     identity = [*categorical, *NUMERIC_FEATURES, *classes]
-    return TrainingCells(repeatable_layout(cells, cell_count, identity), encoder)
+    return TrainingCells(repeatable_layout(cells, cell_count, identity), cell_count, encoder)
 
 
 def repeatable_layout(rows: DataFrame, row_count: int, identity: Sequence[str]) -> DataFrame:

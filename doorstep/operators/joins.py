@@ -32,3 +32,14 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     for name in on:
         table = table.where(F.col(name).isNotNull())
     return join_null_safe(rows, table, on, how)
+
+
+def repeated_values(rows: DataFrame, key: str) -> DataFrame:
+    """The non-null values of ``key`` that are on more than one row, each once."""
+    counts = rows.dropna(subset=key).groupBy(key).count()
+    return counts.where(F.col("count") > 1).select(key)
+
+
+def rows_with_repeated(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is on another row too, found by counting keys alone."""
+    return lookup(rows, repeated_values(rows, key), [key], "left_semi")

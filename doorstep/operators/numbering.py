@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.sources.scratch import materialize, materialize_counted
+from doorstep.sources.scratch import materialize
 
 ROWS_PER_RANGE = 100_000
 
 
 def number_rows(
     rows: DataFrame,
+    row_count: int,
     order_by: Sequence[str],
     name: str,
     after: int = 0,
@@ -19,11 +20,11 @@ def number_rows(
 ) -> DataFrame:
     """Add the column ``name``, counting up from ``after + 1`` in the order of ``order_by``.
 
-    Each sorted range of rows is numbered by its own task and then shifted by the size of the
-    ranges before it. The ranges are stored first, because their sampled bounds could differ
-    if they were computed again. Only one count per range is collected.
+    ``rows`` should be stored, as they may be read twice. Each sorted range of them is numbered by
+    its own task and then shifted by the size of the ranges before it. The ranges are stored too,
+    because their sampled bounds could differ if they were computed again. Only one count per
+    range is collected.
     """
-    rows, row_count = materialize_counted(rows, "numbering")
     if row_count <= rows_per_range:
         only_range = rows.coalesce(1).sortWithinPartitions(*order_by)
         return only_range.withColumn(name, F.monotonically_increasing_id() + after + 1)

@@ -19,6 +19,7 @@ from doorstep.sources.files import Folder
 from doorstep.sources.layers import LakePaths
 from doorstep.warehouse import jobs as warehouse_jobs
 from doorstep.warehouse.marts import Marts
+from doorstep.warehouse.sharing import published_tables
 from doorstep.warehouse.star import Warehouse
 
 log = logging.getLogger(__name__)
@@ -53,14 +54,12 @@ class DailyRun:
 
     def row_counts(self) -> DataFrame:
         """The number of rows in each dataset that the run writes."""
-        spark, marts = self.warehouse.spark, Marts(self.warehouse)
+        spark = self.warehouse.spark
         datasets = {
-            "raw": lake_jobs.read_raw(spark, self.lake.raw),
+            "raw": lake_jobs.RawDrop(self.lake.raw).read(spark),
             "cleansed": lake_jobs.read_cleansed(spark, self.lake),
             "curated": lake_jobs.read_curated(spark, self.lake),
-            **{name: table.read() for name, table in self.warehouse.tables.items()},
-            "mart_delivery_summary": marts.delivery_summary(),
-            "mart_distance_vs_time": marts.distance_vs_time(),
+            **published_tables(self.warehouse),
         }
         return union_all(
             rows.agg(F.lit(name).alias("dataset"), F.count("*").alias("row_count"))
@@ -75,7 +74,7 @@ class DailyRun:
         spark, lake, warehouse = self.warehouse.spark, self.lake, self.warehouse
         return {
             "ingest": lambda: lake_jobs.run_ingest(spark, self.export, lake),
-            "lake": lambda: lake_jobs.run_lake(spark, lake.raw, lake),
+            "lake": lambda: lake_jobs.run_lake(spark, lake_jobs.RawDrop(lake.raw), lake),
             "recreate_star": warehouse.recreate,
             "load_star": self._load_star,
             "build_marts": Marts(warehouse).build,

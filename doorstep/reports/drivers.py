@@ -38,7 +38,7 @@ def scorecard(star: Star) -> DataFrame:
 
 
 def _volume_ranks(drivers: DataFrame) -> DataFrame:
-    """Rank the distinct order counts, which are few, instead of sorting a whole fleet in one task."""
+    """Rank the distinct order counts, which are few, instead of sorting a fleet in one task."""
     busiest_first = Window.partitionBy("vehicle_type").orderBy(F.desc("total_orders"))
     busier = F.sum("count").over(busiest_first) - F.col("count")
     return drivers.groupBy(_PEERS).count().select(*_PEERS, (busier + 1).alias("volume_rank"))

@@ -25,8 +25,10 @@ MAX_MODEL_DISTANCE_KM = 20
 IMPLAUSIBLE_DISTANCE_KM = 500
 
 # The dispatchers' rule of thumb: city speed, plus fixed minutes to park and find the door.
+# Traffic and weather explain deviations up to the given share.
 CITY_SPEED_KMH = 18
 HANDOVER_MINUTES = 5
+USUAL_DEVIATION = 0.25
 
 # Declared widths of the warehouse's text columns, in characters.
 MAX_TEXT_LENGTH = 50

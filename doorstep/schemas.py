@@ -57,6 +57,11 @@ MESSAGE = schema(msg_offset=LONG, received_at=TIMESTAMP, value=TEXT)
 ORDER_PARTIES = schema(restaurant_id=TEXT, driver_id=TEXT, city=TEXT)
 ORDER_DETAILS = schema(ORDER_PARTIES, COORDINATES)
 EVENT_PAYLOAD = schema(schema(order_id=TEXT, status=TEXT, timestamp=TEXT), ORDER_DETAILS)
+EVENT = schema(
+    schema(msg_offset=LONG, received_at=TIMESTAMP),
+    schema(order_id=TEXT, status=TEXT, event_time=TIMESTAMP),
+    ORDER_DETAILS,
+)
 STITCHED_ORDER = schema(schema(order_id=TEXT), ORDER_DETAILS, ORDER_TIMES, TRIP_MEASURES)
 STREAMED_ORDER = schema(STITCHED_ORDER, order_date=DATE)
 

@@ -9,8 +9,11 @@ from pyspark.sql.types import StructType
 
 from doorstep import schemas
 from doorstep.functions.text import empty_to_null
+from doorstep.operators.joins import join_null_safe
 from doorstep.session import MICROSECOND_PARQUET, session_settings
+from doorstep.sources.files import Folder
 from doorstep.sources.parquet import read_parquet, rebalanced, write_parquet
+from doorstep.sources.scratch import materialize, materialize_measured
 
 PARTITION_COLUMNS = ("order_date", "city")
 
@@ -19,6 +22,12 @@ _MAX_FOLDER_CITY_BYTES = 80
 # The folder value that Spark reserves for null.
 _NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
+# Every partition costs a file, however few its bytes, so a small drop still needs all cores.
+_PARTITIONED_WRITE = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16KB",
+    **MICROSECOND_PARQUET,
+}
+
 
 @dataclass(frozen=True)
 class LakePaths:
@@ -56,7 +65,7 @@ def write_layer(rows: DataFrame, path: str) -> int:
 
 def overwrite_partitions(orders: DataFrame, path: str) -> int:
     """Replace the date and city partitions that ``orders`` has rows for; leave the others alone."""
-    with session_settings(orders.sparkSession, MICROSECOND_PARQUET):
+    with session_settings(orders.sparkSession, _PARTITIONED_WRITE):
         return write_parquet(
             rebalanced(to_stored_cities(orders), PARTITION_COLUMNS),
             path,
@@ -66,6 +75,23 @@ def overwrite_partitions(orders: DataFrame, path: str) -> int:
         )
 
 
+def merge_partitions(orders: DataFrame, path: str) -> int:
+    """Like :func:`overwrite_partitions`, but keep the stored orders that don't come again.
+
+    Use it for drops that hold only part of a day. Stored dates outside the drop's aren't read.
+    """
+    spark = orders.sparkSession
+    if not Folder(spark, path).exists():
+        return overwrite_partitions(orders, path)
+    span = {"first": F.min("order_date"), "last": F.max("order_date")}
+    partitions = orders.select(*PARTITION_COLUMNS).distinct()
+    touched, dates = materialize_measured(partitions, "partitions", span)
+    stored = read_partitions(spark, orders.schema, path, dates=(dates["first"], dates["last"]))
+    affected = join_null_safe(stored, touched, PARTITION_COLUMNS, "left_semi")
+    kept = materialize(affected.join(orders, "order_id", "left_anti"), "kept-orders")
+    return overwrite_partitions(orders.unionByName(kept), path)
+
+
 def read_partitions(
     spark: SparkSession,
     schema: StructType,

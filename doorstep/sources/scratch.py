@@ -1,14 +1,16 @@
 """Working space on shared storage, for intermediate results that must outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from doorstep.sources.files import Folder
-from doorstep.sources.parquet import read_parquet, write_parquet
+from doorstep.sources.parquet import read_parquet
 
 _current_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -47,17 +49,27 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, and also return the number of rows."""
-    path = f"{scratch_folder(rows.sparkSession, label)}/rows"
-    row_count = write_parquet(rows, path)
-    return read_parquet(rows.sparkSession, rows.schema, path), row_count
-
-
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read them back.
 
     This cuts the lineage and survives lost executors. Later plans can prune the table's columns
     and know its true size when they choose a join strategy.
     """
-    return materialize_counted(rows, label)[0]
+    path = f"{scratch_folder(rows.sparkSession, label)}/rows"
+    rows.write.parquet(path)
+    return read_parquet(rows.sparkSession, rows.schema, path)
+
+
+def materialize_measured(
+    rows: DataFrame, label: str, figures: Mapping[str, Column]
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`materialize`, and also return aggregates that were taken during the write."""
+    measured = Observation()
+    observed = rows.observe(measured, *[figure.alias(name) for name, figure in figures.items()])
+    return materialize(observed, label), measured.get
+
+
+def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, and also return the number of rows."""
+    stored, figures = materialize_measured(rows, label, {"rows": F.count("*")})
+    return stored, figures["rows"]

@@ -95,11 +95,32 @@ class FolderTopic:
         return checkpoint.read_json(record)
 
 
-def offset_ranges(messages: DataFrame, count: int) -> Column:
-    """Cut the span of the messages' offsets into ``count`` equal ranges, numbered from 0."""
-    first, last = messages.agg(F.min("msg_offset"), F.max("msg_offset")).first()
-    bucket = F.width_bucket("msg_offset", F.lit(first or 0), F.lit(last or 0), count)
-    return F.least(bucket, F.lit(count)) - 1
+def topic_at(address: str) -> Topic:
+    """The topic at ``kafka://HOST:PORT/NAME``, or in the folder at any other address."""
+    if not address.startswith("kafka://"):
+        return FolderTopic(address)
+    servers, _, name = address.removeprefix("kafka://").partition("/")
+    if not (servers and name):
+        raise ValueError(f"{address} is not of the form kafka://HOST:PORT/NAME")
+    return KafkaTopic(servers, name)
+
+
+@dataclass(frozen=True)
+class OffsetSpan:
+    """The number of some messages, and their smallest and largest offset."""
+
+    messages: int
+    first: int | None
+    last: int | None
+
+    @classmethod
+    def of(cls, messages: DataFrame) -> "OffsetSpan":
+        return cls(*messages.agg(F.count("*"), F.min("msg_offset"), F.max("msg_offset")).first())
+
+    def ranges(self, count: int) -> Column:
+        """The number, from 0, of a message's range when the span is cut into ``count``."""
+        bucket = F.width_bucket("msg_offset", F.lit(self.first or 0), F.lit(self.last or 0), count)
+        return F.least(bucket, F.lit(count)) - 1
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 Plain Parquet has no ``MERGE``, and overwriting a folder in place exposes readers to half a write.
 So every write goes to a new folder and then takes effect at once, through a small file that
 lists the table's current folders. A failed write changes nothing, and an upsert costs what it
-changes, not what the table holds. A table has one writer at a time.
+changes, not what the table holds. Of two writes that overlap in time, the later one fails.
 """
 
 from collections.abc import Sequence
@@ -46,6 +46,12 @@ class Version:
     batch: str | None = None
     notes: dict[str, Any] = field(default_factory=dict)
 
+    def successor(self, batch: str | None, notes: dict[str, Any]) -> "Version":
+        """The next version, so far with the same folders."""
+        return replace(
+            self, number=self.number + 1, batch=batch or self.batch, notes=self.notes | notes
+        )
+
 
 @dataclass(frozen=True)
 class Upserts:
@@ -92,9 +98,6 @@ class VersionedTable:
             self._version = self._load_version(number)
         return self._version
 
-    def has_applied(self, batch: str | None) -> bool:
-        return batch is not None and batch == self.version.batch
-
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The rows as of now, unaffected by later writes; with ``keys``, only those rows."""
         return self._rows_at(self.version, keys).select(self.schema.names)
@@ -126,25 +129,27 @@ class VersionedTable:
 
     def start_from(self, parquet_path: str) -> None:
         """Become a copy of an existing Parquet table, without copying or changing its files."""
-        self._commit(origin=parquet_path, base=(), changes=())
+        self._commit(Version(self.version.number + 1, origin=parquet_path))
 
     def truncate(self) -> None:
-        self._commit(origin=None, base=(), changes=(), batch=None, notes={})
+        self._commit(Version(self.version.number + 1))
 
     def overwrite(self, rows: DataFrame, batch: str | None = None, **notes: Any) -> int:
         """Replace all rows."""
-        if self.has_applied(batch):
+        if self._has_applied(batch):
             return 0
-        written, row_count = self._write(self._stamped(rows))
-        self._commit_write(batch, notes, origin=None, base=written, changes=())
+        version = self.version.successor(batch, notes)
+        written, row_count = self._write(self._stamped(rows, version))
+        self._commit(replace(version, origin=None, base=written, changes=()))
         return row_count
 
     def append(self, rows: DataFrame, batch: str | None = None, **notes: Any) -> int:
         """Add rows to a table that takes no upserts."""
-        if self.has_applied(batch):
+        if self._has_applied(batch):
             return 0
-        written, row_count = self._write(self._stamped(rows))
-        self._commit_write(batch, notes, base=self._tidied([*self.version.base, *written]))
+        version = self.version.successor(batch, notes)
+        written, row_count = self._write(self._stamped(rows, version))
+        self._commit(replace(version, base=self._tidied([*version.base, *written])))
         return row_count
 
     def upsert(
@@ -155,13 +160,13 @@ class VersionedTable:
         **notes: Any,
     ) -> int:
         """Let each row replace all stored rows with its key, or delete them. Keys are unique."""
-        version = self.version
+        if self._has_applied(batch):
+            return 0
+        version = self.version.successor(batch, notes)
         if not (version.origin or version.base or version.changes):
             return self.overwrite(rows.where(~F.lit(delete_where)), batch, **notes)
-        if self.has_applied(batch):
-            return 0
-        written, row_count = self._write(self._stamped(rows, delete_where))
-        self._commit_write(batch, notes, changes=self._tidied([*version.changes, *written]))
+        written, row_count = self._write(self._stamped(rows, version, delete_where))
+        self._commit(replace(version, changes=self._tidied([*version.changes, *written])))
         return row_count
 
     def accumulate(self, rows: DataFrame, batch: str, **aggregates: Column) -> int:
@@ -188,6 +193,9 @@ class VersionedTable:
         unused = set(self._folder.names("write=*")) - {*version.base, *version.changes}
         return [self._folder.path_of(name) for name in sorted(unused)]
 
+    def _has_applied(self, batch: str | None) -> bool:
+        return batch is not None and batch == self.version.batch
+
     def _load_version(self, number: int) -> Version:
         return Version(**self._versions.read_json(f"{number}.json"))
 
@@ -213,10 +221,12 @@ class VersionedTable:
         paths = map(self._folder.path_of, names)
         return read_parquet(self.spark, self._file_schema, *paths, basePath=self._folder.path)
 
-    def _stamped(self, rows: DataFrame, deleted: Column | bool = False) -> DataFrame:
+    def _stamped(
+        self, rows: DataFrame, version: Version, deleted: Column | bool = False
+    ) -> DataFrame:
         return rows.select(
             *self.schema.names,
-            F.lit(self.version.number + 1).cast("bigint").alias("_version"),
+            F.lit(version.number).cast("bigint").alias("_version"),
             F.lit(deleted).alias("_deleted"),
         )
 
@@ -234,13 +244,7 @@ class VersionedTable:
         row_count = write_parquet(rows, self._folder.path_of(name), partition_by=self._partition_by)
         return [name] if row_count else [], row_count
 
-    def _commit_write(self, batch: str | None, notes: dict[str, Any], **folders: Any) -> None:
-        current = self._version
-        self._commit(batch=batch or current.batch, notes=current.notes | notes, **folders)
-
-    def _commit(self, **updates: Any) -> None:
-        current = self.version
-        version = replace(current, number=current.number + 1, **updates)
+    def _commit(self, version: Version) -> None:
         self._versions.create_json(f"{version.number}.json", asdict(version))
         self._version = version
         for name in {*version.base, *version.changes} & self._own_folder_last_used.keys():

@@ -16,6 +16,7 @@ from doorstep.events.stitching import completed_orders, first_milestones, latest
 from doorstep.functions.times import interval_text
 from doorstep.operators.ranking import first_per_group
 from doorstep.rules import IDLE_TIMEOUT, MILESTONES, TIMELY_WITHIN
+from doorstep.sources.parquet import read_parquet
 from doorstep.sources.versioned import VersionedTable
 from doorstep.streaming.subscription import Subscription
 
@@ -23,7 +24,7 @@ from doorstep.streaming.subscription import Subscription
 MAX_STAGE = timedelta(hours=2)
 
 _ORDER_ID = schemas.schema(order_id=schemas.TEXT)
-STRETCH_ORDER = schemas.schema(
+_STRETCH_ORDER = schemas.schema(
     schemas.schema(_ORDER_ID, stretch_start=schemas.TIMESTAMP),
     schemas.ORDER_PARTIES,
     schemas.ORDER_TIMES,
@@ -31,14 +32,23 @@ STRETCH_ORDER = schemas.schema(
 )
 
 
-def start_idle_timeout_stitching(
-    subscription: Subscription, path: str, idle_timeout: timedelta = IDLE_TIMEOUT
-) -> StreamingQuery:
-    """Append one order per stretch of its messages without a silence beyond ``idle_timeout``."""
-    stretches = _sessions(_clocked_events(subscription), idle_timeout).agg(*latest_milestones())
-    started = stretches.withColumn("stretch_start", F.col("session_window.start"))
-    orders = completed_orders(started, "stretch_start").select(STRETCH_ORDER.names)
-    return subscription.append_to_folder("idle_timeout_stitch", orders, path)
+class StretchOrders:
+    """One order per stretch of its messages without a silence beyond ``idle_timeout``."""
+
+    def __init__(self, spark: SparkSession, path: str, idle_timeout: timedelta = IDLE_TIMEOUT):
+        self._spark = spark
+        self._path = path
+        self._idle_timeout = idle_timeout
+
+    def read(self) -> DataFrame:
+        return read_parquet(self._spark, _STRETCH_ORDER, self._path)
+
+    def start(self, subscription: Subscription) -> StreamingQuery:
+        stretches = _sessions(_clocked_events(subscription), self._idle_timeout)
+        milestones = stretches.agg(*latest_milestones())
+        started = milestones.withColumn("stretch_start", F.col("session_window.start"))
+        orders = completed_orders(started, "stretch_start").select(_STRETCH_ORDER.names)
+        return subscription.append_to_folder("idle_timeout_stitch", orders, self._path)
 
 
 class FinalOrders:

@@ -15,15 +15,10 @@ from doorstep.streaming.subscription import Subscription
 _EVENT_IDENTITY = schemas.schema(
     order_id=schemas.TEXT, status=schemas.TEXT, event_time=schemas.TIMESTAMP
 )
-_ACCEPTED = schemas.schema(
-    schemas.schema(msg_offset=schemas.LONG, received_at=schemas.TIMESTAMP),
-    _EVENT_IDENTITY,
-    schemas.ORDER_DETAILS,
-)
 _QUARANTINED = schemas.schema(
     msg_offset=schemas.LONG, reason=schemas.TEXT, missing_fields=schemas.TEXT, value=schemas.TEXT
 )
-_VALIDATED = schemas.schema(_ACCEPTED, _QUARANTINED, outcome=schemas.TEXT)
+_VALIDATED = schemas.schema(schemas.EVENT, _QUARANTINED, outcome=schemas.TEXT)
 _FIRST_MESSAGE = schemas.schema(schemas.schema(msg_offset=schemas.LONG), schemas.ORDER_PARTIES)
 
 
@@ -38,12 +33,13 @@ class ValidatedMessages:
         self._spark = spark
         self._path = path
 
-    def accepted(self) -> DataFrame:
-        return self._read("accepted").select(_ACCEPTED.names)
+    def read(self) -> DataFrame:
+        """The accepted events."""
+        return self._with_outcome("accepted").select(schemas.EVENT.names)
 
     def quarantined(self) -> DataFrame:
         """Each rejected message with its reason and its untouched text."""
-        return self._read("quarantined").select(_QUARANTINED.names)
+        return self._with_outcome("quarantined").select(_QUARANTINED.names)
 
     def start(self, subscription: Subscription) -> StreamingQuery:
         is_rejected = F.isnotnull("reason")
@@ -57,7 +53,7 @@ class ValidatedMessages:
         ).select(_VALIDATED.names)
         return subscription.append_to_folder("validation", routed, self._path, "outcome")
 
-    def _read(self, outcome: str) -> DataFrame:
+    def _with_outcome(self, outcome: str) -> DataFrame:
         return read_parquet(self._spark, _VALIDATED, self._path).where(F.col("outcome") == outcome)
 
 

@@ -1,4 +1,4 @@
-"""What the stitching stream remembers about an order. The library's only per-row Python.
+"""What the stitching stream remembers about an order. The library's only Python on executors.
 
 The module travels to the workers inside the pickled tasks, so it imports nothing from the
 package and the package needn't be installed on executors.
@@ -9,81 +9,86 @@ from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql.streaming.state import GroupState
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Stands for a time or offset that isn't known yet. Every real one is larger.
+UNKNOWN = -(2**63)
+
 # Times are epoch seconds. ``details`` is the placed event's description, opaque to this module.
-_VERSION = "details string, placed long, picked long, delivered long"
-_ORDER = f"order_id string, seen_ms long, placed_offset long, {_VERSION}"
-STATE_SCHEMA = f"orders array<struct<{_ORDER}>>"
-REVISION_SCHEMA = f"order_id string, weight int, {_VERSION}"
-_REVISION_COLUMNS = ["order_id", "weight", "details", "placed", "picked", "delivered"]
+_VERSION = "order_id string, details string, placed long, picked long, delivered long"
+STATE_SCHEMA = f"orders array<struct<{_VERSION}, placed_offset long, seen_ms long>>"
+REVISION_SCHEMA = f"{_VERSION}, weight int"
+_REVISION_COLUMNS = ["order_id", "details", "placed", "picked", "delivered", "weight"]
 
 
 class Order(NamedTuple):
     order_id: str
+    details: str | None
+    placed: int
+    picked: int
+    delivered: int
+    placed_offset: int
     seen_ms: int
-    placed_offset: int | None = None
-    details: str | None = None
-    placed: int | None = None
-    picked: int | None = None
-    delivered: int | None = None
-
-    def after(self, status: str, second: int, offset: int, details: str | None) -> "Order":
-        """The order after one more event. The latest time wins, then the latest message."""
-        if status == "placed":
-            if self.placed is None or (second, offset) > (self.placed, self.placed_offset):
-                return self._replace(placed=second, placed_offset=offset, details=details)
-        elif status in ("picked", "delivered"):
-            known = getattr(self, status)
-            if known is None or second > known:
-                return self._replace(**{status: second})
-        return self
+
+    def updated(self, news: "Order") -> "Order":
+        """The order after further messages. The latest time wins, then the latest message."""
+        placement = max(self, news, key=lambda order: (order.placed, order.placed_offset))
+        return placement._replace(
+            picked=max(self.picked, news.picked),
+            delivered=max(self.delivered, news.delivered),
+            seen_ms=news.seen_ms,
+        )
 
     def completed_version(self) -> tuple | None:
-        version = (self.details, self.placed, self.picked, self.delivered)
-        return None if None in version else version
+        times = (self.placed, self.picked, self.delivered)
+        return None if UNKNOWN in times else (self.order_id, self.details, *times)
 
 
-def drop_outdated(chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Before the shuffle, thin each chunk of events to the winner per order and status."""
-    for events in chunks:
-        ranked = events.sort_values(["second", "msg_offset"])
-        yield ranked.drop_duplicates(["order_id", "status"], keep="last")
+def combine_news(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Before the shuffle, fold each chunk into one row per order, as :meth:`Order.updated` does."""
+    folds = {
+        "details": "last",
+        "placed": "last",
+        "picked": "max",
+        "delivered": "max",
+        "placed_offset": "last",
+    }
+    for news in chunks:
+        ranked = pa.table(news).sort_by([("placed", "ascending"), ("placed_offset", "ascending")])
+        orders = ranked.group_by("order_id", use_threads=False).aggregate(list(folds.items()))
+        yield from orders.rename_columns(["order_id", *folds]).to_batches()
 
 
 def advance_block(
     idle_timeout_ms: int, chunks: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Apply new events to one block of orders and emit the versions that this adds or withdraws."""
+    """Apply news to one block of orders and emit the versions that this adds or withdraws."""
     now_ms = state.getCurrentProcessingTimeMs()
     stored = map(Order._make, state.get[0]) if state.exists else ()
     oldest_ms = now_ms - idle_timeout_ms
     before = {order.order_id: order for order in stored if order.seen_ms >= oldest_ms}
 
-    touched: dict[str, Order] = {}
-    for events in chunks:
-        for order_id, status, second, offset, details, _block in events.to_numpy().tolist():
-            order = touched.get(order_id)
-            if order is None:
-                order = before.get(order_id, Order(order_id, now_ms))._replace(seen_ms=now_ms)
-            touched[order_id] = order.after(status, second, offset, details)
+    after = dict(before)
+    for chunk in chunks:
+        for order_id, *fields, _block in chunk.to_numpy().tolist():
+            news = Order(order_id, *fields, now_ms)
+            after[order_id] = after[order_id].updated(news) if order_id in after else news
 
-    if remembered := before | touched:
-        state.update((list(remembered.values()),))
+    if after:
+        state.update((list(after.values()),))
         state.setTimeoutDuration(idle_timeout_ms)
     else:
         state.remove()
 
-    revisions = []
-    for order_id, order in touched.items():
-        old = before[order_id].completed_version() if order_id in before else None
-        new = order.completed_version()
-        if new != old:
-            revisions.append((order_id, 1, *new))
-            if old:
-                revisions.append((order_id, -1, *old))
+    old, new = _completed_versions(before), _completed_versions(after)
+    revisions = [(*version, 1) for version in new - old] + [(*version, -1) for version in old - new]
     if revisions:
         yield pd.DataFrame(revisions, columns=_REVISION_COLUMNS)
+
+
+def _completed_versions(orders: dict[str, Order]) -> set[tuple]:
+    return {order.completed_version() for order in orders.values()} - {None}

@@ -6,7 +6,6 @@ after the last one. Where the order of messages matters, they are replayed by of
 
 from dataclasses import replace
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,6 @@ from pyspark.sql import functions as F
 from doorstep import schemas
 from doorstep.lake.sandbox import scratch_lake
 from doorstep.sources.datasets import read_messages, retained_topic
-from doorstep.sources.parquet import read_parquet
 from doorstep.sources.scratch import scratch_folder
 from doorstep.sources.versioned import VersionedTable
 from doorstep.streaming import bounded_stitch, stitch
@@ -26,6 +24,7 @@ from doorstep.streaming.hygiene import DistinctEvents, ValidatedMessages
 from doorstep.streaming.order_lake import StreamedOrders
 from doorstep.streaming.replay import StartJob, TopicReplay, catch_up
 from doorstep.streaming.subscription import BatchHandler, Subscription
+from doorstep.streaming.timely import UntimelyEvents
 from doorstep.streaming.warehouse_feed import to_warehouse
 from doorstep.streaming.windows import SlidingLateRate, StatusCounts
 from doorstep.warehouse.facts import NATURAL_KEYS, resolved_facts
@@ -57,7 +56,7 @@ def stream_stitch_restart(
     data_dir: str,
     stop_at: datetime = datetime(2025, 3, 29, 12, 30, tzinfo=UTC),
 ) -> DataFrame:
-    """The stitched orders of a job that is stopped and restarted, with the run that completed each."""
+    """The orders of a stitching job that stops and restarts, with the run that completed each."""
     before, after = _split_by_arrival(read_messages(spark, data_dir), stop_at)
     orders, replay = _order_table(spark), TopicReplay(spark)
     job = _stitching(stitch.to_table(orders))
@@ -99,10 +98,9 @@ def stream_stitch_time_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_stitch_idle_timeout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders stitched with the two-hour idle timeout measured on the broker's clock."""
-    path = _output(spark)
-    job = partial(bounded_stitch.start_idle_timeout_stitching, path=path)
-    _replay(spark, data_dir, job, close_windows=True)
-    return read_parquet(spark, bounded_stitch.STRETCH_ORDER, path)
+    orders = bounded_stitch.StretchOrders(spark, _output(spark))
+    _replay(spark, data_dir, orders.start, close_windows=True)
+    return orders.read()
 
 
 def stream_orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +142,7 @@ def events_valid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed events that validation passes on."""
     validated = ValidatedMessages(spark, _output(spark))
     _catch_up(spark, data_dir, validated.start)
-    return validated.accepted()
+    return validated.read()
 
 
 def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,10 +159,17 @@ def stream_orders_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.read()
 
 
+def stream_untimely_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that windows set aside, as their time and arrival lie over two hours apart."""
+    untimely = UntimelyEvents(spark, _output(spark))
+    _catch_up(spark, data_dir, untimely.start)
+    return untimely.read()
+
+
 def stream_sliding_late_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late rate and mean delivery time per city over the last hour, every quarter hour."""
     late_rate = SlidingLateRate(spark, _output(spark))
-    _catch_up(spark, data_dir, _stitching(late_rate.add_revisions))
+    _catch_up(spark, data_dir, late_rate.start)
     return late_rate.read()
 
 

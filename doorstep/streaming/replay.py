@@ -19,7 +19,7 @@ from doorstep.operators.joins import union_all
 from doorstep.sources.files import Folder
 from doorstep.sources.parquet import write_parquet
 from doorstep.sources.scratch import scratch_folder
-from doorstep.sources.topic import FolderTopic, StartingPosition, offset_ranges
+from doorstep.sources.topic import FolderTopic, OffsetSpan, StartingPosition
 from doorstep.streaming.subscription import RunningJob, Subscription, await_all, running
 
 StartJob = Callable[[Subscription], RunningJob]
@@ -84,8 +84,9 @@ class TopicReplay:
         """
         spark = self.subscription.spark
         per_batch = spark.sparkContext.defaultParallelism * _MESSAGES_PER_CORE_AND_BATCH
-        batch_count = max(min_batches or MIN_BATCHES, math.ceil(messages.count() / per_batch))
-        batched = messages.withColumn("batch", offset_ranges(messages, batch_count))
+        span = OffsetSpan.of(messages)
+        batch_count = max(min_batches or MIN_BATCHES, math.ceil(span.messages / per_batch))
+        batched = messages.withColumn("batch", span.ranges(batch_count))
         clock = _clock_readings(batched)
         if close_windows and clock:
             batched = union_all([batched, _closing_heartbeats(spark, clock)])

@@ -43,20 +43,13 @@ def order_revisions(messages: DataFrame, idle_timeout: timedelta = IDLE_TIMEOUT)
     """The stream of revisions. An order is forgotten after ``idle_timeout`` of processing time.
 
     No built-in operator both emits at once and expires idle keys, so the state is kept by a
-    Python function. Parsing and all arithmetic stay in the JVM, and a flood of messages for one
-    order is thinned out before the shuffle.
+    Python function. Parsing and all arithmetic stay in the JVM, and an order's messages are
+    combined before the shuffle, so a flood for one order doesn't reach one task.
     """
-    details = F.to_json(F.struct(*schemas.ORDER_DETAILS.names))
-    events = usable_events(messages).select(
-        "order_id",
-        "status",
-        F.unix_seconds("event_time").alias("second"),
-        "msg_offset",
-        for_status("placed", details).alias("details"),
-    )
+    news = _order_news(usable_events(messages))
     timeout_ms = idle_timeout // timedelta(milliseconds=1)
     revisions = (
-        events.mapInPandas(order_state.drop_outdated, events.schema)
+        news.mapInArrow(order_state.combine_news, news.schema.toNullable())
         .withColumn("block", _block_of(F.col("order_id")))
         .groupBy("block")
         .applyInPandasWithState(
@@ -110,14 +103,29 @@ def remembered_orders(
     else:
         blocks = spark.createDataFrame([], order_state.STATE_SCHEMA)
     last_seen = F.timestamp_millis("seen_ms")
-    known = F.array_compact(F.array([F.when(F.isnotnull(status), status) for status in MILESTONES]))
-    return blocks.select(F.inline("orders")).select(
+    known = [F.when(F.col(status) != order_state.UNKNOWN, status) for status in MILESTONES]
+    orders = blocks.select(F.inline("orders")).select(
         "order_id",
-        F.array_join(known, ",").alias("known_statuses"),
-        (F.size(known) == len(MILESTONES)).alias("is_complete"),
+        F.concat_ws(",", *known).alias("known_statuses"),
+        (F.least(*MILESTONES) != order_state.UNKNOWN).alias("is_complete"),
         last_seen.alias("last_seen_at"),
         shifted(last_seen, idle_timeout).alias("expires_at"),
     )
+    return orders.where(F.col("expires_at") >= F.current_timestamp())
+
+
+def _order_news(events: DataFrame) -> DataFrame:
+    """What each event tells about its order, as the leading fields of ``order_state.Order``."""
+
+    def told_by(status: str, value: Column) -> Column:
+        return for_status(status, value).otherwise(order_state.UNKNOWN)
+
+    return events.select(
+        "order_id",
+        for_status("placed", F.to_json(F.struct(*schemas.ORDER_DETAILS.names))).alias("details"),
+        *[told_by(status, F.unix_seconds("event_time")).alias(status) for status in MILESTONES],
+        told_by("placed", F.col("msg_offset")).alias("placed_offset"),
+    )
 
 
 def _block_of(order_id: Column) -> Column:

@@ -1,13 +1,16 @@
-"""Event-time streams whose watermark never drops a row."""
+"""Event-time streams whose watermark never drops a row, and the events they set aside."""
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from doorstep.events.codec import decode, is_timely
+from doorstep import schemas
+from doorstep.events.codec import decode, is_timely, usable_events
 from doorstep.functions.times import interval_text, shifted
 from doorstep.rules import TIMELY_WITHIN
+from doorstep.sources.parquet import read_parquet
 from doorstep.streaming.subscription import Subscription
 
 
@@ -29,3 +32,18 @@ def timely_events(subscription: Subscription, wanted: Column | None = None) -> D
         .withWatermark("event_time", interval_text(2 * TIMELY_WITHIN + subscription.clock_skew))
         .where(is_timely())
     )
+
+
+class UntimelyEvents:
+    """The usable events that :func:`timely_events` leaves out, kept so that none goes unseen."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = path
+
+    def read(self) -> DataFrame:
+        return read_parquet(self._spark, schemas.EVENT, self._path)
+
+    def start(self, subscription: Subscription) -> StreamingQuery:
+        untimely = usable_events(subscription.messages()).where(~is_timely())
+        return subscription.append_to_folder("untimely_events", untimely, self._path)

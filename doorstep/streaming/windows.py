@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from doorstep import schemas
-from doorstep.events.codec import is_timely, usable_events
 from doorstep.sources.versioned import VersionedTable
 from doorstep.streaming.novelty import is_new_group, with_batch_time
+from doorstep.streaming.stitch import start_stitching
 from doorstep.streaming.subscription import Subscription
-from doorstep.streaming.timely import timely_events
+from doorstep.streaming.timely import UntimelyEvents, timely_events
 
 QUARTER_HOUR = "15 minutes"
 
@@ -23,13 +23,13 @@ class StatusCounts:
         key = schemas.schema(_CITY_WINDOW, status=schemas.TEXT)
         schema = schemas.schema(key, message_count=schemas.LONG, order_count=schemas.LONG)
         self._table = VersionedTable(spark, f"{path}/counts", schema, key.names)
-        self.untimely_path = f"{path}/untimely"
+        self.untimely = UntimelyEvents(spark, f"{path}/untimely")
 
     def read(self) -> DataFrame:
         return self._table.read()
 
     def start(self, subscription: Subscription) -> list[StreamingQuery]:
-        """Start counting timely events, and setting the others aside in ``untimely_path``.
+        """Start counting timely events, and setting the others aside in ``untimely``.
 
         Streams have no exact distinct count, and a set of ids per window would be as large as a
         city's quarter hour. So each event enters two groups: its window's total, and a group of
@@ -49,10 +49,9 @@ class StatusCounts:
             F.when(is_total, F.col("messages")).alias("message_count"),
             (F.col("is_new") & ~is_total).cast("bigint").alias("order_count"),
         )
-        untimely = usable_events(subscription.messages()).where(~is_timely())
         return [
             subscription.for_each_batch("status_counts", updates, "update", self._apply),
-            subscription.append_to_folder("untimely_events", untimely, self.untimely_path),
+            self.untimely.start(subscription),
         ]
 
     def _apply(self, updates: DataFrame, batch: str) -> None:
@@ -81,8 +80,11 @@ class SlidingLateRate:
             (F.try_divide("delivery_seconds", orders) / 60).alias("avg_delivery_time_min"),
         )
 
+    def start(self, subscription: Subscription) -> StreamingQuery:
+        return start_stitching(subscription, self.add_revisions)
+
     def add_revisions(self, revisions: DataFrame, batch: str) -> None:
-        """The output to give to the stitching stream.
+        """An output for a stitching stream, which may have other outputs too.
 
         A corrected order is taken out of its old windows and put into its new ones. The totals
         are whole numbers, so that leaves no rounding error behind.

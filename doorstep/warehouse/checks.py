@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.numbers import total
-from doorstep.functions.structs import as_rows
-from doorstep.lake.cleansing import repeated_orders
-from doorstep.operators.joins import union_all
+from doorstep.functions.structs import aggregate_to_rows, as_rows
+from doorstep.operators.joins import rows_with_repeated, union_all
 from doorstep.rules import MAX_TEXT_LENGTH, MAX_WEEKDAY_LENGTH
+from doorstep.warehouse.facts import SURROGATE_KEYS
 from doorstep.warehouse.intake import violations
 from doorstep.warehouse.star import DIMENSIONS, Dimension, Star
 
@@ -27,7 +27,7 @@ def data_tests(staging: DataFrame, star: Star) -> DataFrame:
     """The ten tests on the staged facts, with their number of failures.
 
     The order id must be unique and present; each of the four keys must be present and found in
-    its dimension. Each column is read once and counted per value before any join.
+    its dimension. Each column is read once, and counted per value before the join.
     """
     id_tests = _failure_counts(
         staging.groupBy("order_id").count(),
@@ -36,8 +36,7 @@ def data_tests(staging: DataFrame, star: Star) -> DataFrame:
             ("not_null", "order_id"): _rows_where(F.isnull("order_id")),
         },
     )
-    key_tests = [_key_tests(staging, star, dimension) for dimension in DIMENSIONS]
-    results = union_all([id_tests, *key_tests]).withColumnRenamed("check_name", "test_name")
+    results = id_tests.union(_key_tests(staging, star)).withColumnRenamed("check_name", "test_name")
     return results.withColumn("passed", F.col("failures") == 0)
 
 
@@ -62,7 +61,7 @@ def failing_rows(staging: DataFrame, star: Star) -> DataFrame:
             )
         )
     bad_keys = checked.select("order_id", as_rows(failures)).dropna(subset="test_name")
-    repeats = repeated_orders(staging.select("order_id"))
+    repeats = rows_with_repeated(staging.select("order_id"), "order_id")
     return bad_keys.union(repeats.select("order_id", as_rows([failure("unique", "order_id")])))
 
 
@@ -92,14 +91,21 @@ def _table_constraints(table: DataFrame, unique: Sequence[str], text: str, width
     return _failure_counts(values, checks)
 
 
-def _key_tests(staging: DataFrame, star: Star, dimension: Dimension) -> DataFrame:
-    return _failure_counts(
-        _mark_known_keys(staging.groupBy(dimension.key).count(), star, dimension),
-        {
-            ("not_null", dimension.key): _rows_where(F.isnull(dimension.key)),
-            ("relationships", dimension.key): _rows_where(_dangles(dimension)),
-        },
+def _key_tests(staging: DataFrame, star: Star) -> DataFrame:
+    """The four key columns are stacked, so that they share one shuffle and one join."""
+    used = staging.unpivot([], SURROGATE_KEYS, "column", "key").groupBy("column", "key").count()
+    known = union_all(
+        star.members(dimension).unpivot([], dimension.key, "column", "key")
+        for dimension in DIMENSIONS
     )
+    checked = used.join(known.withColumn("known", F.lit(True)), ["column", "key"], "left")
+    faults = {"not_null": F.isnull("key"), "relationships": F.isnotnull("key") & F.isnull("known")}
+    tests = {
+        (test, key): _rows_where(fault & (F.col("column") == key))
+        for key in SURROGATE_KEYS
+        for test, fault in faults.items()
+    }
+    return _failure_counts(checked, tests)
 
 
 def _mark_known_keys(rows: DataFrame, star: Star, dimension: Dimension) -> DataFrame:
@@ -116,7 +122,6 @@ def _rows_where(condition: Column) -> Column:
 
 
 def _failure_counts(rows: DataFrame, checks: Mapping[tuple[str, str], Column]) -> DataFrame:
-    """Evaluate all aggregates in one pass. Each gives a row, even if ``rows`` is empty."""
     results = [
         F.struct(
             F.lit(check).alias("check_name"),
@@ -125,4 +130,4 @@ def _failure_counts(rows: DataFrame, checks: Mapping[tuple[str, str], Column]) -
         )
         for (check, column), failures in checks.items()
     ]
-    return rows.agg(F.array(results).alias("results")).select(F.inline("results"))
+    return aggregate_to_rows(rows, results)

@@ -1,47 +1,100 @@
-"""Insert-only dimensions: a member keeps the attributes it was first seen with."""
+"""Insert-only dimensions: a member keeps the attributes it was first seen with.
 
-from pyspark.sql import DataFrame
+All dimensions are served by one pass over the orders and one shuffle.
+"""
+
+from collections.abc import Mapping, Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doorstep.functions.structs import as_rows
+from doorstep.operators.joins import union_all
 from doorstep.operators.numbering import number_rows
 from doorstep.operators.ranking import first_per_group
-from doorstep.sources.versioned import VersionedTable
-from doorstep.warehouse.star import Dimension
+from doorstep.session import run_concurrently
+from doorstep.sources.scratch import materialize_measured
+from doorstep.warehouse.star import DIMENSIONS, Dimension, Star, Warehouse
 
+# The largest value in use, by name of the surrogate key. A key without values has no entry.
+LargestKeys = Mapping[str, int]
 
-def absent_members(dimension: Dimension, stored: DataFrame, orders: DataFrame) -> DataFrame:
-    """The natural keys that ``orders`` have and ``stored`` lacks.
+_MEMBER = ["dimension", "natural_key"]
 
-    All attributes of a member come from its order with the smallest id. Orders are reduced to
-    members before the join, so a busy restaurant or city is one row there.
-    """
-    natural_key = list(dimension.natural_key)
-    keyed = orders.dropna(subset=natural_key)
-    if dimension.attributes:
-        first_orders = first_per_group(keyed, natural_key, ["order_id"])
-        members = first_orders.select(*natural_key, *dimension.attributes)
-    else:
-        members = keyed.select(natural_key).distinct()
-    return members.join(stored, natural_key, "left_anti")
-
-
-def new_rows(
-    dimension: Dimension, stored: DataFrame, orders: DataFrame, reserved_key: int | None = None
+
+def absent_members(
+    star: Star, orders: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS
 ) -> DataFrame:
-    """The absent members with consecutive surrogate keys, given in natural-key order.
+    """One row per ``dimension`` and ``natural_key`` that the orders have and the star lacks.
+
+    The member's columns are in a struct named after its dimension, and all come from its order
+    with the smallest id. Orders are reduced to members before the shuffle, so a busy restaurant
+    or city is one row in the join.
+    """
+    sightings = orders.select("*", as_rows(F.struct(*_identity(each)) for each in dimensions))
+    described = sightings.dropna(subset="natural_key").select(
+        *_MEMBER, "order_id", *map(_description, dimensions)
+    )
+    stored = union_all(star.members(each).select(*_identity(each)) for each in dimensions)
+    members = first_per_group(described, _MEMBER, ["order_id"]).drop("order_id")
+    return members.join(stored, _MEMBER, "left_anti")
+
+
+def new_members(
+    star: Star,
+    orders: DataFrame,
+    dimensions: Sequence[Dimension] = DIMENSIONS,
+    reserved_keys: LargestKeys | None = None,
+) -> dict[Dimension, DataFrame]:
+    """Each dimension's absent members with consecutive surrogate keys, in natural-key order.
 
-    Keys continue after the largest stored one, or after ``reserved_key`` if that is larger.
+    Keys continue after the largest stored one, or after the reserved one if that is larger.
     They depend on nothing but the data, so a repeated run assigns the same keys.
     """
-    largest_stored = stored.agg(F.max(dimension.key)).first()[0]
-    last_key = max((key for key in (largest_stored, reserved_key) if key is not None), default=0)
-    absent = absent_members(dimension, stored, orders)
-    numbered = number_rows(absent, dimension.natural_key, dimension.key, after=last_key)
-    return numbered.select(dimension.schema.names)
+    sizes = {dimension.name: F.count(dimension.name) for dimension in dimensions}
+    absent, size = materialize_measured(absent_members(star, orders, dimensions), "members", sizes)
+    stored_keys = union_all(star.members(each).select(each.key) for each in dimensions)
+    taken = [largest_keys(stored_keys), reserved_keys or {}]
+
+    def numbered(dimension: Dimension) -> DataFrame:
+        members = absent.where(F.col("dimension") == dimension.name)
+        return number_rows(
+            members.select(*_MEMBER, f"{dimension.name}.*"),
+            size[dimension.name],
+            order_by=["natural_key"],
+            name=dimension.key,
+            after=max((keys[dimension.key] for keys in taken if dimension.key in keys), default=0),
+        )
+
+    return {dimension: numbered(dimension) for dimension in dimensions}
 
 
 def insert_absent(
-    dimension: Dimension, table: VersionedTable, orders: DataFrame, reserved_key: int | None = None
-) -> int:
-    """Append the members that the stored dimension lacks and return their number."""
-    return table.append(new_rows(dimension, table.read(), orders, reserved_key))
+    warehouse: Warehouse,
+    orders: DataFrame,
+    dimensions: Sequence[Dimension] = DIMENSIONS,
+    reserved_keys: LargestKeys | None = None,
+) -> dict[str, int]:
+    """Append the members that the stored dimensions lack; return their number per table."""
+    additions = new_members(warehouse.snapshot(), orders, dimensions, reserved_keys)
+    appends = {
+        dimension.table: partial(warehouse.tables[dimension.table].append, members)
+        for dimension, members in additions.items()
+    }
+    return run_concurrently(warehouse.spark, appends)
+
+
+def largest_keys(keys: DataFrame) -> LargestKeys:
+    """The largest value in each of the frame's columns of surrogate keys."""
+    largest = keys.agg(*[F.max(name).alias(name) for name in keys.columns]).first()
+    return {name: value for name, value in largest.asDict().items() if value is not None}
+
+
+def _identity(dimension: Dimension) -> list[Column]:
+    return [F.lit(dimension.name).alias("dimension"), dimension.label().alias("natural_key")]
+
+
+def _description(dimension: Dimension) -> Column:
+    columns = F.struct(*dimension.natural_key, *dimension.attributes)
+    return F.when(F.col("dimension") == dimension.name, columns).alias(dimension.name)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.functions.structs import as_rows
+from doorstep.operators.ranking import first_per_group
 from doorstep.operators.skew import with_slots_for_busy_keys
 from doorstep.sources.scratch import materialize
 from doorstep.warehouse.star import DRIVER
@@ -49,6 +50,24 @@ def driver_versions(orders: DataFrame, slot: timedelta = timedelta(minutes=10))
     )
 
 
+def outdated_drivers(dim_driver: DataFrame, orders: DataFrame) -> DataFrame:
+    """The dimension's rows that differ from their driver's latest fully described order."""
+    described = orders.dropna(subset=DRIVER.attributes)
+    latest_first = [F.desc("time_ordered"), F.desc("order_id")]
+    renamed = {name: f"latest_{name}" for name in DRIVER.attributes}
+    latest = first_per_group(described, ["driver_id"], latest_first).withColumnsRenamed(renamed)
+    changed = [F.when(~F.col(old).eqNullSafe(F.col(new)), old) for old, new in renamed.items()]
+    compared = dim_driver.join(latest, "driver_id").select(
+        "driver_key",
+        "driver_id",
+        F.col("time_ordered").alias("last_ordered_at"),
+        F.concat_ws(",", *changed).alias("changed_columns"),
+        *renamed,
+        *renamed.values(),
+    )
+    return compared.where(F.col("changed_columns") != "")
+
+
 def _runs_within_slots(orders: DataFrame) -> DataFrame:
     in_sequence = Window.partitionBy(_SLOT).orderBy("time_ordered", "order_id")
     profile = F.struct(*DRIVER.attributes)

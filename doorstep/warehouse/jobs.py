@@ -5,23 +5,21 @@ step. A load that stops halfway therefore leaves a readable star and can simply
 """
 
 import logging
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.lake.cleansing import repeated_orders
-from doorstep.operators.joins import union_all
+from doorstep.operators.joins import repeated_values, union_all
 from doorstep.operators.ranking import all_but_first_per_group, first_per_group
 from doorstep.session import run_concurrently
 from doorstep.sources.parquet import read_parquet, write_parquet
-from doorstep.sources.scratch import materialize
+from doorstep.sources.scratch import materialize, materialize_counted
 from doorstep.warehouse.checks import failing_rows
-from doorstep.warehouse.dimensions import insert_absent
+from doorstep.warehouse.dimensions import LargestKeys, insert_absent, largest_keys
 from doorstep.warehouse.facts import SURROGATE_KEYS, to_facts
 from doorstep.warehouse.intake import for_loading, is_loadable, unloadable_orders
-from doorstep.warehouse.star import DIMENSIONS, FACT_TABLE, Warehouse
+from doorstep.warehouse.star import FACT_TABLE, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -55,46 +53,35 @@ def admit(curated: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The loadable orders, one per id, and all other rows with their ``reasons``.
 
     An order that a later drop re-dated can lie in two curated partitions. Its latest row is
-    loaded and the other is a ``stale_copy``. The ids are checked first, because that is far
-    cheaper than shuffling whole orders and usually finds nothing.
+    loaded and the other is a ``stale_copy``. The ids are counted first, so that only the few
+    contested orders are shuffled whole.
     """
     orders, refused = curated.where(is_loadable()), [unloadable_orders(curated)]
-    if not orders.groupBy("order_id").count().where(F.col("count") > 1).isEmpty():
+    repeated, id_count = materialize_counted(repeated_values(orders, "order_id"), "repeated-ids")
+    if id_count:
+        contested = materialize(orders.join(repeated, "order_id", "left_semi"), "contested")
         latest_first = [F.desc("order_date"), F.desc("time_ordered"), *orders.columns]
-        stale = all_but_first_per_group(repeated_orders(orders), ["order_id"], latest_first)
+        stale = all_but_first_per_group(contested, ["order_id"], latest_first)
         refused.append(stale.withColumn("reasons", F.lit("stale_copy")))
-        orders = materialize(first_per_group(orders, ["order_id"], latest_first), "admitted")
+        uncontested = orders.join(repeated, "order_id", "left_anti")
+        orders = uncontested.unionByName(first_per_group(contested, ["order_id"], latest_first))
     return for_loading(orders), union_all(refused)
 
 
-def keys_used_by_facts(warehouse: Warehouse) -> dict[str, int | None]:
+def keys_used_by_facts(warehouse: Warehouse) -> LargestKeys:
     """The largest value of each surrogate key among the stored facts.
 
     New members are numbered above these, or a fact with a dangling key would come to point at
     an unrelated new member.
     """
-    largest = [F.max(key).alias(key) for key in SURROGATE_KEYS]
-    return warehouse.facts.read().agg(*largest).first().asDict()
+    return largest_keys(warehouse.facts.read().select(SURROGATE_KEYS))
 
 
 def upsert_orders(
-    warehouse: Warehouse,
-    orders: DataFrame,
-    reserved_keys: Mapping[str, int | None],
-    batch: str | None = None,
+    warehouse: Warehouse, orders: DataFrame, reserved_keys: LargestKeys, batch: str | None = None
 ) -> dict[str, int]:
     """Write the dimension rows and then the facts of ``orders``; return the rows per table."""
-    inserts = {
-        dimension.table: partial(
-            insert_absent,
-            dimension,
-            warehouse.tables[dimension.table],
-            orders,
-            reserved_keys[dimension.key],
-        )
-        for dimension in DIMENSIONS
-    }
-    written = run_concurrently(warehouse.spark, inserts)
+    written = insert_absent(warehouse, orders, reserved_keys=reserved_keys)
     written[FACT_TABLE] = warehouse.facts.upsert(to_facts(orders, warehouse.snapshot()), batch)
     log.info("rows written to %s: %s", warehouse.root, written)
     return written

@@ -17,6 +17,10 @@ from doorstep.warehouse.star import Star, Warehouse
 
 log = logging.getLogger(__name__)
 
+STAGING_VIEW = "stg_orders"
+SUMMARY_MART = "mart_delivery_summary"
+DETAIL_MART = "mart_distance_vs_time"
+
 _GROUP = ["city", "hour"]
 
 # The summary mart is stored as sums and counts, which unlike means can be added and subtracted.
@@ -72,8 +76,8 @@ class Marts:
             return VersionedTable(warehouse.spark, warehouse.path_of(name), *definition)
 
         self._warehouse = warehouse
-        self._summary = table("mart_delivery_summary", _STORED_SUMMARY, _GROUP)
-        self._points = table("mart_distance_vs_time", _DISTANCE_VS_TIME)
+        self._summary = table(SUMMARY_MART, _STORED_SUMMARY, _GROUP)
+        self._points = table(DETAIL_MART, _DISTANCE_VS_TIME)
         self._test_results = table("data_test_results", _TEST_RESULT)
 
     def delivery_summary(self) -> DataFrame:
@@ -82,12 +86,15 @@ class Marts:
     def distance_vs_time(self) -> DataFrame:
         return self._points.read()
 
+    def tables(self) -> dict[str, DataFrame]:
+        return {SUMMARY_MART: self.delivery_summary(), DETAIL_MART: self.distance_vs_time()}
+
     def build(self) -> None:
         """Store both marts, and publish them and ``stg_orders`` as views of the session."""
         fact_version = self._warehouse.facts.version.number
         star = self._warehouse.snapshot()
         staging = staged_orders(star)
-        staging.createOrReplaceTempView("stg_orders")
+        staging.createOrReplaceTempView(STAGING_VIEW)
         totals, points = _totals(staging, star), distance_vs_time(staging)
         row_counts = run_concurrently(
             self._warehouse.spark,
@@ -96,8 +103,8 @@ class Marts:
                 "points": lambda: self._points.overwrite(points),
             },
         )
-        self.delivery_summary().createOrReplaceTempView("mart_delivery_summary")
-        self.distance_vs_time().createOrReplaceTempView("mart_distance_vs_time")
+        for name, mart in self.tables().items():
+            mart.createOrReplaceTempView(name)
         log.info("published marts: %s", row_counts)
 
     def test(self) -> DataTestRun:

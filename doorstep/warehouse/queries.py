@@ -1,31 +1,19 @@
 """Warehouse queries over a data folder. Loads go to a scratch warehouse, never to the folder."""
 
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep import schemas
 from doorstep.lake.jobs import read_curated
-from doorstep.lake.sandbox import curated_lake, curated_orders
+from doorstep.lake.sandbox import curated_lake, curated_once, curated_orders
 from doorstep.operators.joins import union_all
-from doorstep.session import run_concurrently
 from doorstep.sources.datasets import read_table
-from doorstep.sources.scratch import materialize
 from doorstep.warehouse import checks, dimensions, facts, intake, jobs, marts
-from doorstep.warehouse.history import driver_versions
+from doorstep.warehouse.history import driver_versions, outdated_drivers
 from doorstep.warehouse.sandbox import copied_warehouse
-from doorstep.warehouse.star import (
-    DATE,
-    DIMENSIONS,
-    DRIVER,
-    RESTAURANT,
-    ZONE,
-    Dimension,
-    Warehouse,
-    read_star,
-)
+from doorstep.warehouse.star import DATE, DRIVER, RESTAURANT, ZONE, Dimension, Warehouse, read_star
 
 
 def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +40,7 @@ def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_upsert_two_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact after the next raw drop is loaded on top of a rebuild, and what became of it."""
-    next_drop = _curated_once(spark, data_dir, "raw_orders_next")
+    next_drop = curated_once(spark, data_dir, "raw_orders_next")
     return _facts_after_load(_rebuilt_warehouse(spark, data_dir), next_drop, detect_unchanged=True)
 
 
@@ -85,28 +73,16 @@ def dim_date_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surrogate_key_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap-free, repeatable keys that the new members of all four dimensions would get."""
-    star = read_star(spark, data_dir)
-    orders = intake.loadable_orders(_curated_once(spark, data_dir))
-
-    def assignment(dimension: Dimension) -> DataFrame:
-        if dimension is DATE:
-            natural_key = F.concat_ws(" ", "order_date", F.lpad("hour", 2, "0"))
-        else:
-            natural_key = F.col(*dimension.natural_key)
-        return dimensions.new_rows(dimension, star.members(dimension), orders).select(
-            F.lit(dimension.name).alias("dimension"),
-            natural_key.alias("natural_key"),
-            F.col(dimension.key).alias("surrogate_key"),
-        )
-
-    assignments = {dimension.name: partial(assignment, dimension) for dimension in DIMENSIONS}
-    return union_all(run_concurrently(spark, assignments).values())
+    members = dimensions.new_members(read_star(spark, data_dir), _loadable_orders(spark, data_dir))
+    return union_all(
+        numbered.select("dimension", "natural_key", F.col(dimension.key).alias("surrogate_key"))
+        for dimension, numbered in members.items()
+    )
 
 
 def fact_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loadable order's keys in the stored dimensions, and how many it doesn't find."""
-    orders = intake.loadable_orders(curated_orders(spark, data_dir))
-    return facts.key_lookup(orders, read_star(spark, data_dir))
+    return facts.key_lookup(_loadable_orders(spark, data_dir), read_star(spark, data_dir))
 
 
 def load_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +95,12 @@ def driver_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return driver_versions(curated_orders(spark, data_dir))
 
 
+def driver_attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored drivers whose latest order shows another age, rating or vehicle than models use."""
+    stored = read_table(spark, data_dir, "dim_driver")
+    return outdated_drivers(stored, _loadable_orders(spark, data_dir))
+
+
 def warehouse_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the incoming orders and the stored tables breach each declared constraint."""
     return checks.constraint_failures(curated_orders(spark, data_dir), read_star(spark, data_dir))
@@ -159,17 +141,17 @@ def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = copied_warehouse(spark, data_dir)
     published = marts.Marts(warehouse)
     published.refresh_summary()
-    jobs.load(warehouse, _curated_once(spark, data_dir))
+    jobs.load(warehouse, curated_once(spark, data_dir))
     published.refresh_summary()
     return published.delivery_summary()
 
 
-def _curated_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_curated(spark, curated_lake(spark, data_dir))
+def _loadable_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return intake.loadable_orders(curated_orders(spark, data_dir))
 
 
-def _curated_once(spark: SparkSession, data_dir: str, table: str = "raw_orders") -> DataFrame:
-    return materialize(curated_orders(spark, data_dir, table), "curated")
+def _curated_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_curated(spark, curated_lake(spark, data_dir))
 
 
 def _rebuilt_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -179,10 +161,10 @@ def _rebuilt_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 def _upserted_dimension(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
-    table = copied_warehouse(spark, data_dir).tables[dimension.table]
+    warehouse = copied_warehouse(spark, data_dir)
+    table = warehouse.tables[dimension.table]
     version_before = table.version.number
-    orders = intake.loadable_orders(curated_orders(spark, data_dir))
-    dimensions.insert_absent(dimension, table, orders)
+    dimensions.insert_absent(warehouse, _loadable_orders(spark, data_dir), [dimension])
     return table.read_marked("is_new", since=version_before)
 
 

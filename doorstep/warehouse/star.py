@@ -2,7 +2,8 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from doorstep import schemas
@@ -31,6 +32,16 @@ class Dimension:
     def attributes(self) -> list[str]:
         return [name for name in self.schema.names if name not in (self.key, *self.natural_key)]
 
+    def label(self) -> Column:
+        """The natural key as one text, like ``2025-03-05 07``; null if a part of it is."""
+        parts = []
+        for name in self.natural_key:
+            text = F.col(name).cast("string")
+            if self.schema[name].dataType == schemas.INT:
+                text = F.lpad(text, F.greatest(F.length(text), F.lit(2)), "0")
+            parts += [F.lit(" "), text]
+        return F.concat(*parts[1:])
+
 
 RESTAURANT = Dimension("restaurant", schemas.DIM_RESTAURANT, ("restaurant_id",))
 DRIVER = Dimension("driver", schemas.DIM_DRIVER, ("driver_id",))
@@ -59,10 +70,8 @@ class Star:
         """Add city, date, hour and weekday. Rows with a null or dangling key drop out."""
         return rows.join(self.dim_zone, ZONE.key).join(self.dim_date, DATE.key)
 
-    def create_views(self) -> None:
-        """Make the tables available to ``spark.sql`` under their names."""
-        for name in TABLE_NAMES:
-            getattr(self, name).createOrReplaceTempView(name)
+    def tables(self) -> dict[str, DataFrame]:
+        return {name: getattr(self, name) for name in TABLE_NAMES}
 
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:

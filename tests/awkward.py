@@ -19,13 +19,17 @@ LONG_CITY = "Zone/" * 70
 CITIES = ["Port Velmora", "port velmora", "Tân Quillô", "A/B: 100%", "007", "Bay ", "Z" * 50]
 ODD_CITIES = [None, "", "Z" * 51, LONG_CITY, "__HIVE_DEFAULT_PARTITION__"]
 ODD_IDS = [None, "", "nan", "O1 ", "o1", "～", "\U0001f600", "I" * 51]
+ODD_LATITUDES = [None, NAN, -10.125, 90.0, 90.1, -0.001, 0.0]
+# The first of these days loses an hour to daylight saving in the tests' session zone.
+ORDER_DAYS = [datetime(2025, 3, 9), datetime(2025, 3, 15), datetime(2025, 3, 28)]
 STREAM_START = datetime(2025, 3, 27, 6)
 
 NUMBER_TEXTS = [" 4 ", "+4.", ".5", "4e0", "29.0", "27.5", "-0.001", "NaN", "NaN ", "nan", "4,5"]
 NUMBER_TEXTS += ["Infinity", "1e999", "4d", "0x4", "3000000000", " ", "", "\t4", "1_0", "٤", None]
 TIME_TEXTS = ["2025-03-10T12:00:00.5", " 2025-03-09 02:30:00 ", "2025-02-30 12:00:00", "2025-03-10"]
 TIME_TEXTS += ["2025-03-10 24:00:00", "2025-03-10 12:00:00Z", "2025-3-10 12:00:00", "", None]
-DATE_TEXTS = [" 2025-03-09 ", "2025-02-30", "10/03/2025", "2025-3-9", "2025-03-10 12:00:00", "", None]
+DATE_TEXTS = [" 2025-03-09 ", "2025-02-30", "10/03/2025", "2025-3-9", "2025-03-10 12:00:00"]
+DATE_TEXTS += ["", None]
 
 
 class AwkwardData:
@@ -55,16 +59,16 @@ class AwkwardData:
 
     def _order(self) -> dict:
         pick = self._pick
-        # The first of these days loses an hour to daylight saving in the tests' session zone.
-        day = pick([datetime(2025, 3, 9), datetime(2025, 3, 15), datetime(2025, 3, 28)], odd_share=0)
+        day = pick(ORDER_DAYS, odd_share=0)
         ordered = at(pick([0, 150, 165, 179.9999, 1430], odd_share=0), day)
         picked = at(pick([15, 15, 30, 0.0166], [0, -5]), ordered)
+        delivered = at(pick([20, 45, 45.01, 45.02, 70], [-3]), picked)
         return {
             "order_id": self._order_id(),
             "driver_id": pick(["D1", "D1", "D2", "D3", "D9"], ODD_IDS),
             "driver_age": pick([30, 30, 30, 31], [None, 2**31, -1]),
             "driver_rating": pick([4.5], [None, NAN, 0.0, 5.0, 5.1, -1.0], 0.2),
-            "restaurant_lat": pick([10.125, 10.13], [None, NAN, -10.125, 90.0, 90.1, -0.001, 0.0], 0.2),
+            "restaurant_lat": pick([10.125, 10.13], ODD_LATITUDES, 0.2),
             "restaurant_lon": pick([2.675], [None, NAN, -2.675, -180.0, 180.5, INFINITY], 0.15),
             "delivery_lat": pick([10.15, 10.2], [None, NAN, -10.125, -91.0]),
             "delivery_lon": pick([2.7], [None, -177.325]),
@@ -75,13 +79,14 @@ class AwkwardData:
             "order_date": pick([day.date()], [None, date(2025, 3, 16)]),
             "time_ordered": pick([ordered], odd_share=0.02),
             "time_picked": pick([picked], odd_share=0.02),
-            "time_delivered": pick([at(pick([20, 45, 45.01, 45.02, 70], [-3]), picked)], odd_share=0.02),
+            "time_delivered": pick([delivered], odd_share=0.02),
             "order_amount": pick([100.0, 100.0, 50.0], [None, NAN, -1.0], 0.3),
         }
 
     def _text_order(self) -> dict:
         odd_texts = {schemas.DATE: DATE_TEXTS, schemas.TIMESTAMP: TIME_TEXTS}
-        cells = {name: None if value is None else str(value) for name, value in self._order().items()}
+        order = self._order()
+        cells = {name: None if value is None else str(value) for name, value in order.items()}
         for field in schemas.RAW_ORDER:
             if field.dataType != schemas.TEXT:
                 odd = odd_texts.get(field.dataType, NUMBER_TEXTS)
@@ -101,7 +106,8 @@ class AwkwardData:
         files = {"no_data.csv": [",".join(f'"{name}"' for name in usual)]}
         for file_name, header in headers.items():
             orders = [self._text_order() for _ in range(120)]
-            rows = [[order.get(EXPORT_COLUMNS.get(name), "x,y") for name in header] for order in orders]
+            columns = [EXPORT_COLUMNS.get(name) for name in header]
+            rows = [[order.get(column, "x,y") for column in columns] for order in orders]
             files[file_name] = [",".join(header), *map(_csv_line, rows), *broken]
         return [
             {"file_name": file_name, "line_no": 2 * index + 3, "line_text": text}
@@ -128,7 +134,8 @@ class AwkwardData:
 
     def _value(self, order_id: str | None, status: str, time: datetime) -> str | None:
         pick = self._pick
-        event = json.loads(payload(order_id, pick([status], [None, "cancelled", "PLACED"], 0.02), time))
+        written_status = pick([status], [None, "cancelled", "PLACED"], 0.02)
+        event = json.loads(payload(order_id, written_status, time))
         event["driver_id"] = pick(["D1", "D1", "D2", "D9"], [*ODD_IDS, 17, True])
         event["restaurant_id"] = pick(["R1", "R2", "R9"], [*ODD_IDS, {"a": [1]}])
         event["city"] = pick(CITIES[:3], CITIES + ODD_CITIES, 0.2)
@@ -136,7 +143,8 @@ class AwkwardData:
         event["timestamp"] = pick([event["timestamp"]], [*TIME_TEXTS, 5], 0.02)
         event.pop(pick(["nothing"], list(event), 0.03), None)
         text = json.dumps(event, ensure_ascii=pick([True], [False], 0.5))
-        harmless = [f" {text}\n", json.dumps({"extra": {"status": "}"}} | dict(reversed(event.items())))]
+        rearranged = {"extra": {"status": "}"}} | dict(reversed(event.items()))
+        harmless = [f" {text}\n", json.dumps(rearranged)]
         corrupt = [None, "", "null", "{}", "7", f"[{text}]", text[:-1], text[:40], f"{text}x"]
         corrupt += [text + text, f"{text},{text}", f"{text}]", text.replace('"', "'"), f"{text}}}"]
         corrupt += [text.replace('"city"', '"a": "\\x", "city"'), text.replace(': "D', ': "\\qD')]
@@ -150,7 +158,7 @@ class AwkwardData:
             "driver_key": pick([1, 1, 2, 3, 4, 5], [None, 8]),
             "zone_key": pick([1, 1, 2], [None, 3, 6]),
             "date_key": pick(list(range(1, 12)), [None, 12]),
-            "distance_km": pick([1.5, 5.0, 10.0, 20.0], [None, NAN, 20.5, 500.0, 9000.0, -1.0], 0.2),
+            "distance_km": pick([1.5, 5.0, 10.0, 20.0], [None, NAN, 20.5, 500.0, 9e3, -1.0], 0.2),
             "prep_time_min": pick([15.0], [None, NAN]),
             "delivery_time_min": pick([20.0, 20.1, 50.25], [None, NAN, 0.0, -20.05], 0.2),
             "order_amount": pick([100.0], [None, NAN, -5.0], 0.2),
@@ -158,7 +166,7 @@ class AwkwardData:
         }
 
     def _dimensions(self) -> dict[str, list[dict]]:
-        days = [date(2025, 2, 20) + timedelta(days=offset) for offset in (0, 1, 6, 7, 8, 13, 14, 40)]
+        days = [date(2025, 2, 20) + timedelta(offset) for offset in (0, 1, 6, 7, 8, 13, 14, 40)]
         rows = {
             "dim_restaurant": [
                 (1, "R1", 10.0, 2.0, "Port Velmora"),
@@ -175,7 +183,7 @@ class AwkwardData:
                 (5, "D5", 25, 3.0, "scooter"),
                 (7, "idle", 50, 4.0, "scooter"),
             ],
-            "dim_zone": [(1, "Port Velmora"), (2, "port velmora"), (3, "Tân Quillô"), (5, "Unused")],
+            "dim_zone": [(1, "Port Velmora"), (2, "port velmora"), (3, "Tân Quillô"), (5, "Idle")],
             "dim_date": [
                 *[(key, day, key % 2, f"{day:%A}") for key, day in enumerate(days, 1)],
                 (9, date(2025, 3, 9), 2, "Sunday"),

@@ -20,6 +20,8 @@ NAN = float("nan")
 INFINITY = float("inf")
 NOON = datetime(2025, 3, 10, 12)
 
+_FILES_PER_TABLE = 3
+
 DETAILS = {
     "restaurant_id": "REST_4p00_61p00",
     "driver_id": "DEL1",
@@ -100,19 +102,27 @@ def small_star(spark: SparkSession, **tables: Iterable[Mapping]) -> Star:
         "dim_date": [{"date_key": 1, "order_date": date(2025, 3, 10), "hour": 12}],
         "fact_order": [],
     }
-    return Star(**{name: frame(spark, TABLES[name], (usual | tables)[name]) for name in TABLE_NAMES})
+    chosen = usual | tables
+    return Star(**{name: frame(spark, TABLES[name], chosen[name]) for name in TABLE_NAMES})
 
 
 def write_data_folder(folder: Path, **tables: Iterable[Mapping]) -> str:
-    """A data folder with the given rows; the other tables are empty. Times carry no zone."""
-    folder.mkdir(exist_ok=True)
+    """A data folder with the given rows; the other tables are empty. Times carry no zone.
+
+    Each table is cut into several files, so that it is read by several tasks and micro-batches.
+    """
     for name, schema in TABLES.items():
         table = _arrow_table(schema, tables.get(name, []))
         zoneless = [
             field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field
             for field in table.schema
         ]
-        pq.write_table(table.cast(pa.schema(zoneless)), table_path(str(folder), name))
+        path = Path(table_path(str(folder), name))
+        path.mkdir(parents=True)
+        rows_per_file = table.num_rows // _FILES_PER_TABLE + 1
+        for first in range(0, table.num_rows or 1, rows_per_file):
+            part = table.slice(first, rows_per_file).cast(pa.schema(zoneless))
+            pq.write_table(part, path / f"part-{first}.parquet")
     return str(folder)
 
 

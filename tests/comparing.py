@@ -21,8 +21,8 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 def records(result: DataFrame | pa.Table) -> list[dict]:
     """The rows as dictionaries, with times as naive UTC."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return [{name: _naive(value) for name, value in row.items()} for row in table.to_pylist()]
+    rows = _as_table(result).to_pylist()
+    return [{name: _naive(value) for name, value in row.items()} for row in rows]
 
 
 def tuples(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
@@ -30,10 +30,9 @@ def tuples(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return _in_order(tuple(row[name] for name in columns or row) for row in records(result))
 
 
-def assert_same_table(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Assert the same column names, column types and rows."""
-    left = actual.toArrow()
-    right = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    left, right = _as_table(actual), _as_table(expected)
     assert _layout(left) == _layout(right), f"{_layout(left)} is not {_layout(right)}"
     assert_same_rows(tuples(left), tuples(right))
 
@@ -45,6 +44,10 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def _as_table(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
     def kind(data_type: pa.DataType) -> str:
         if pa.types.is_list(data_type):

@@ -1,17 +1,38 @@
 """Every query that SQL can state returns exactly what its specification does in DuckDB."""
 
+from itertools import product
+
 import pytest
 
 from doorstep.catalog import QUERIES
 from doorstep.specs import spec_files, sql_spec
 from tests.comparing import assert_same_table, run_sql
+from tests.sessions import side_by_side
+
+SPECIFIED = [name for name in QUERIES if name in spec_files()]
+FOLDERS = ("medium_data", "awkward_data", "empty_data")
+
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The results of the selected cases, computed ahead of their tests."""
+    folders = {name: request.getfixturevalue(name) for name in FOLDERS}
+    tests = [item for item in request.session.items if "specified_case" in item.fixturenames]
+
+    def run(session, case):
+        name, folder = case
+        return QUERIES[name](session, folders[folder]).toArrow()
+
+    cases = [test.callspec.params["specified_case"] for test in tests]
+    with side_by_side(spark, run, cases) as futures:
+        yield futures
 
 
-@pytest.mark.parametrize("folder", ["medium_data", "awkward_data", "empty_data"])
-@pytest.mark.parametrize("name", [name for name in QUERIES if name in spec_files()])
-def test_query_equals_its_specification(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_same_table(QUERIES[name](spark, data_dir), run_sql(sql_spec(name), data_dir))
+@pytest.mark.parametrize("specified_case", list(product(SPECIFIED, FOLDERS)), ids="-".join)
+def test_query_equals_its_specification(request, results, specified_case):
+    name, folder = specified_case
+    expected = run_sql(sql_spec(name), request.getfixturevalue(folder))
+    assert_same_table(results[specified_case].result(), expected)
 
 
 def test_every_query_says_what_it_returns():
