@@ -80,7 +80,9 @@ def condense(
     if cell_count == 0:
         raise NoTrainingRows("the examples have no training rows")
 
-    encoder = fit_encoder(cells, {name: _common_values(cells, name) for name in categorical})
+    # A single cell has no categories to tell apart, and Spark's trees refuse to be given any.
+    categories = {name: _common_values(cells, name) for name in categorical if cell_count > 1}
+    encoder = fit_encoder(cells, categories)
     identity = [*categorical, *NUMERIC_FEATURES, *classes]
     return TrainingCells(repeatable_layout(cells, cell_count, identity), cell_count, encoder)
 

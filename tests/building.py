@@ -1,7 +1,8 @@
 """Builders for small test inputs. All orders, people and places in the tests are made up."""
 
+import csv
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -12,6 +13,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from doorstep import schemas
+from doorstep.lake.cleansing import curate
+from doorstep.lake.export import EXPORT_COLUMNS
+from doorstep.lake.jobs import Export
 from doorstep.rules import LIFECYCLE
 from doorstep.sources.datasets import TABLES, table_path
 from doorstep.warehouse.star import TABLE_NAMES, Star
@@ -106,25 +110,49 @@ def small_star(spark: SparkSession, **tables: Iterable[Mapping]) -> Star:
     return Star(**{name: frame(spark, TABLES[name], chosen[name]) for name in TABLE_NAMES})
 
 
-def write_data_folder(folder: Path, **tables: Iterable[Mapping]) -> str:
-    """A data folder with the given rows; the other tables are empty. Times carry no zone.
+def curated(spark: SparkSession, *raw_orders: Mapping) -> DataFrame:
+    return curate(frame(spark, schemas.RAW_ORDER, raw_orders))
+
+
+def write_rows(file: Path, schema: StructType, rows: Iterable[Mapping]) -> None:
+    """Write one Parquet file in which, as in the input tables, times carry no zone."""
+    table = _arrow_table(schema, rows)
+    zoneless = [
+        field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field
+        for field in table.schema
+    ]
+    file.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(table.cast(pa.schema(zoneless)), file)
+
+
+def write_data_folder(folder: Path, **tables: Sequence[Mapping]) -> str:
+    """A data folder with the given rows; the other tables are empty.
 
     Each table is cut into several files, so that it is read by several tasks and micro-batches.
     """
     for name, schema in TABLES.items():
-        table = _arrow_table(schema, tables.get(name, []))
-        zoneless = [
-            field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field
-            for field in table.schema
-        ]
-        path = Path(table_path(str(folder), name))
-        path.mkdir(parents=True)
-        rows_per_file = table.num_rows // _FILES_PER_TABLE + 1
-        for first in range(0, table.num_rows or 1, rows_per_file):
-            part = table.slice(first, rows_per_file).cast(pa.schema(zoneless))
-            pq.write_table(part, path / f"part-{first}.parquet")
+        rows = tables.get(name, [])
+        rows_per_file = len(rows) // _FILES_PER_TABLE + 1
+        for first in range(0, len(rows) or 1, rows_per_file):
+            file = Path(table_path(str(folder), name), f"part-{first}.parquet")
+            write_rows(file, schema, rows[first : first + rows_per_file])
     return str(folder)
 
 
+def write_csv(file: Path, columns: Mapping[str, str], rows: Iterable[Mapping]) -> None:
+    """``columns`` maps each name in the header to the name of its value in the rows."""
+    file.parent.mkdir(parents=True, exist_ok=True)
+    cells = [[row[name] for name in columns.values()] for row in rows]
+    with file.open("w", newline="", encoding="utf-8") as text:
+        csv.writer(text).writerows([list(columns), *cells])
+
+
+def write_export(folder: Path, raw_orders: Sequence[Mapping]) -> Export:
+    """The source file and dispatch log from which ingest would make ``raw_orders``."""
+    write_csv(folder / "export" / "orders.csv", EXPORT_COLUMNS, raw_orders)
+    write_rows(folder / "dispatch_log.parquet", schemas.DISPATCH, raw_orders)
+    return Export(str(folder / "export"), str(folder / "dispatch_log.parquet"))
+
+
 def _arrow_table(schema: StructType, rows: Iterable[Mapping]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))

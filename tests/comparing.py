@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable
 from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -30,6 +31,11 @@ def tuples(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return _in_order(tuple(row[name] for name in columns or row) for row in records(result))
 
 
+def data_files(folder: Path) -> set[Path]:
+    """The Parquet files below a folder. Spark gives every file it writes a new name."""
+    return set(folder.rglob("*.parquet"))
+
+
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Assert the same column names, column types and rows."""
     left, right = _as_table(actual), _as_table(expected)

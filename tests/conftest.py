@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from doorstep.sources.layers import LakePaths
 from tests.awkward import AwkwardData
 from tests.building import write_data_folder
 from tests.sessions import local_session
@@ -33,3 +34,8 @@ def awkward_data(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory) -> str:
     return write_data_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def lake(tmp_path) -> LakePaths:
+    return LakePaths(str(tmp_path / "lake"))
