@@ -63,13 +63,20 @@ SUBSCRIPTION = (
         default="latest",
     ),
     option("--trigger-seconds", "time between batches (default: 10)", type=float, default=10),
+    option(
+        "--clock-skew-minutes",
+        "how far arrival times may step back between batches (default: 1)",
+        type=float,
+        default=1,
+    ),
     flag("--catch-up", "process the waiting messages and end"),
 )
 
 
 def subscription_of(spark: SparkSession, args: Namespace) -> Subscription:
     interval = None if args.catch_up else timedelta(seconds=args.trigger_seconds)
-    return Subscription(spark, args.topic, args.checkpoint, args.starting_position, interval)
+    skew = timedelta(minutes=args.clock_skew_minutes)
+    return Subscription(spark, args.topic, args.checkpoint, args.starting_position, interval, skew)
 
 
 def present(result: DataFrame, save_to: str | None = None) -> None:

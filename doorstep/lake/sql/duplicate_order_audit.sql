@@ -3,8 +3,8 @@ SELECT
     count(*) AS copies,
     count(DISTINCT raw_orders) AS versions,
     count(DISTINCT (order_date, city)) AS lake_partitions,
-    min(nullif(order_amount, 'NaN')) AS min_amount,
-    max(nullif(order_amount, 'NaN')) AS max_amount,
+    min(if(isnan(order_amount), NULL, order_amount)) AS min_amount,
+    max(if(isnan(order_amount), NULL, order_amount)) AS max_amount,
     versions > 1 AS conflicting
 FROM raw_orders
 WHERE order_id IS NOT NULL

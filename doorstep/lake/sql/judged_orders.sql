@@ -7,9 +7,10 @@ WITH checked AS (
             OR isnan(restaurant_lat) IS NOT FALSE OR isnan(restaurant_lon) IS NOT FALSE
             OR isnan(delivery_lat) IS NOT FALSE OR isnan(delivery_lon) IS NOT FALSE
             THEN 'missing_required' END,
-        CASE WHEN abs(nullif(restaurant_lat, 'NaN')) > 90
-            OR abs(nullif(restaurant_lon, 'NaN')) > 180
-            OR abs(nullif(delivery_lat, 'NaN')) > 90 OR abs(nullif(delivery_lon, 'NaN')) > 180
+        CASE WHEN abs(restaurant_lat) > 90 AND NOT isnan(restaurant_lat)
+            OR abs(restaurant_lon) > 180 AND NOT isnan(restaurant_lon)
+            OR abs(delivery_lat) > 90 AND NOT isnan(delivery_lat)
+            OR abs(delivery_lon) > 180 AND NOT isnan(delivery_lon)
             THEN 'coordinate_range' END,
         CASE WHEN isnan(driver_rating) OR driver_rating < 0 OR driver_rating > 5
             THEN 'rating_range' END

@@ -18,7 +18,7 @@ from doorstep.ml.examples import (
     SEED,
     stored_examples,
 )
-from doorstep.ml.features import learned_categories, rounded_features
+from doorstep.ml.features import category_counts, rounded_features
 from doorstep.ml.metrics import PREDICTION, held_out, metrics_by_distance
 from doorstep.ml.training import condense
 from doorstep.session import run_concurrently
@@ -117,7 +117,7 @@ def predict(
     Walking hundreds of trees costs far more than a join, so the model is asked once per cell of
     equal features and its answers are joined back.
     """
-    features = F.struct(*learned_categories(model), *rounded_features())
+    features = F.struct(*category_counts(model), *rounded_features())
     keyed = rows.withColumn("cell", F.when(F.lit(where), features))
     cores = rows.sparkSession.sparkContext.defaultParallelism
     cells = keyed.select("cell").dropna().distinct().repartition(cores).select("cell", "cell.*")
@@ -130,8 +130,8 @@ def feature_importance(spark: SparkSession, model: PipelineModel) -> DataFrame:
 
     All categories of a feature count together. A forest without splits favours no feature.
     """
-    categories = learned_categories(model)
-    one_hot = [column for column, values in categories.items() for _value in values]
+    categories = category_counts(model)
+    one_hot = [column for column, count in categories.items() for _ in range(count)]
     importances = model.stages[-1].featureImportances.toArray().tolist()
 
     shares = dict.fromkeys([*CATEGORICAL_FEATURES, *categories, *NUMERIC_FEATURES], 0.0)

@@ -19,6 +19,8 @@ FEATURES = "features"
 # as coarsely anyway. Rows that agree in all rounded features and categories form a *cell*.
 RESOLUTION = {"distance_km": 0.5, "driver_age": 1, "driver_rating": 0.1}
 
+_TAGGED = "_tagged"
+
 
 def rounded_features() -> list[Column]:
     return [F.expr(_rounded(name)).alias(name) for name in NUMERIC_FEATURES]
@@ -45,24 +47,26 @@ def encode_orders(orders: DataFrame, train: DataFrame) -> DataFrame:
 def fit_encoder(train: DataFrame, categories: Mapping[str, Sequence[str]]) -> PipelineModel:
     """The stages that build the feature vector. They are saved as part of each model."""
     numeric = {f"{name}_rounded": _rounded(name) for name in NUMERIC_FEATURES}
-    rounding = ", ".join(f"{expression} AS {name}" for name, expression in numeric.items())
-    stages, one_hot = [SQLTransformer(statement=f"SELECT *, {rounding} FROM __THIS__")], []
+    # Spark names each vector entry after its value, and a name must not be empty.
+    tagged = {f"{column}{_TAGGED}": f"concat('{column}=', {column})" for column in categories}
+    derived = ", ".join(f"{value} AS {name}" for name, value in (numeric | tagged).items())
+    stages, one_hot = [SQLTransformer(statement=f"SELECT *, {derived} FROM __THIS__")], []
+    prepared = stages[0].transform(train)
     for column, values in categories.items():
-        if values:
-            # The indexer numbers unknown values last, and the encoder drops the last category.
-            index = f"{column}_index"
-            indexer = StringIndexerModel.from_labels(list(values), column, index, "keep")
-            encoder = OneHotEncoder(inputCol=index, outputCol=f"{column}_one_hot")
-            stages += [indexer, encoder.fit(indexer.transform(train))]
-            one_hot.append(encoder.getOutputCol())
+        # The indexer numbers unknown values last, and the encoder drops the last category.
+        labels, index = [f"{column}={value}" for value in values], f"{column}_index"
+        indexer = StringIndexerModel.from_labels(labels, f"{column}{_TAGGED}", index, "keep")
+        encoder = OneHotEncoder(inputCol=index, outputCol=f"{column}_one_hot")
+        stages += [indexer, encoder.fit(indexer.transform(prepared))]
+        one_hot.append(encoder.getOutputCol())
     assembler = VectorAssembler(inputCols=[*one_hot, *numeric], outputCol=FEATURES)
     return PipelineModel([*stages, assembler])
 
 
-def learned_categories(model: PipelineModel) -> dict[str, list[str]]:
-    """The model's categorical columns with their values, in the order of the feature vector."""
+def category_counts(model: PipelineModel) -> dict[str, int]:
+    """The model's categorical columns with their number of entries, in the vector's order."""
     indexers = [stage for stage in model.stages if isinstance(stage, StringIndexerModel)]
-    return {indexer.getInputCol(): list(indexer.labels) for indexer in indexers}
+    return {each.getInputCol().removesuffix(_TAGGED): len(each.labels) for each in indexers}
 
 
 def _rounded(name: str) -> str:

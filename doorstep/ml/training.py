@@ -21,10 +21,10 @@ from doorstep.sources.scratch import materialize_counted
 
 WEIGHT = "rows"
 
-# Free text leaks into category columns, and its distinct values grow with the data. A value gets
-# its own entry if it is among the most common and has enough rows to learn from. The rows of all
-# other values are learned from too, under the all-zero encoding that unseen values get.
-MAX_CATEGORIES = 64
+# Up to this many distinct values are each a category. Beyond that, free text has leaked into the
+# column, and only the most common values with enough rows are. The rows of all other values are
+# learned from too, under the all-zero encoding that unseen values get.
+MAX_CATEGORIES = 32
 MIN_CATEGORY_ROWS = 5
 
 # From fewer cells, a bootstrap sample could be empty and its tree would predict zero.
@@ -81,8 +81,8 @@ def condense(
         raise NoTrainingRows("the examples have no training rows")
 
     # A single cell has no categories to tell apart, and Spark's trees refuse to be given any.
-    categories = {name: _common_values(cells, name) for name in categorical if cell_count > 1}
-    encoder = fit_encoder(cells, categories)
+    categories = {name: _categories(cells, name) for name in categorical if cell_count > 1}
+    encoder = fit_encoder(cells, {name: values for name, values in categories.items() if values})
     identity = [*categorical, *NUMERIC_FEATURES, *classes]
     return TrainingCells(repeatable_layout(cells, cell_count, identity), cell_count, encoder)
 
@@ -100,7 +100,9 @@ def repeatable_layout(rows: DataFrame, row_count: int, identity: Sequence[str])
     return rows.repartition(tasks, *identity).sortWithinPartitions(*identity)
 
 
-def _common_values(cells: DataFrame, column: str) -> list[str]:
-    counts = cells.where(F.col(column) != "").groupBy(column).agg(F.sum(WEIGHT).alias(WEIGHT))
-    common = counts.where(F.col(WEIGHT) >= MIN_CATEGORY_ROWS).orderBy(F.desc(WEIGHT), column)
-    return sorted(row[column] for row in common.take(MAX_CATEGORIES))
+def _categories(cells: DataFrame, column: str) -> list[str]:
+    counts = cells.groupBy(column).agg(F.sum(WEIGHT).alias(WEIGHT))
+    common = counts.orderBy(F.desc(WEIGHT), column).take(MAX_CATEGORIES + 1)
+    if len(common) > MAX_CATEGORIES:
+        common = [row for row in common[:MAX_CATEGORIES] if row[WEIGHT] >= MIN_CATEGORY_ROWS]
+    return sorted(row[column] for row in common)

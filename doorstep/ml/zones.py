@@ -1,7 +1,12 @@
-"""Delivery zones learned from where orders are dropped off, by k-means on the map in degrees."""
+"""Delivery zones learned from where orders are dropped off, by k-means on the map in degrees.
+
+One run of k-means often leaves two towns sharing a zone while another town has two, and no
+further step can mend that. So the map is first cut into many small patches, and these are merged.
+"""
 
 import math
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -17,6 +22,7 @@ Centre = tuple[float, float]
 ZONES = 24
 
 _POINT = ["delivery_lat", "delivery_lon"]
+_PATCHES_PER_ZONE = 8
 # Centres are final once moving them to their zones' means would gain less than this share.
 _SETTLED_GAIN = 0.005
 _MAX_REFINEMENTS = 100
@@ -48,17 +54,35 @@ def find_centres(drop_offs: DataFrame, zones: int) -> list[Centre]:
     if point_count <= zones:
         return sorted(map(tuple, points.select(_POINT).collect()))
 
-    laid_out = repeatable_layout(points, point_count, _POINT)
-    vectors = VectorAssembler(inputCols=_POINT, outputCol="features").transform(laid_out)
-    model = KMeans(k=zones, weightCol="count", initSteps=5, seed=SEED).fit(vectors)
-    centres = [_rounded(*centre.tolist()) for centre in model.clusterCenters()]
-    return _refine(points, centres, zones)
+    patches = _patches(repeatable_layout(points, point_count, _POINT), zones * _PATCHES_PER_ZONE)
+    return _refine(points, _merge_patches(patches, zones), zones)
+
+
+def _patches(points: DataFrame, count: int) -> dict[Centre, int]:
+    """Up to ``count`` small clusters of the points: the number of orders around each centre."""
+    vectors = VectorAssembler(inputCols=_POINT, outputCol="features").transform(points)
+    model = KMeans(k=count, weightCol="count", initSteps=3, maxIter=1, seed=SEED).fit(vectors)
+    patches = model.transform(vectors).groupBy("prediction").agg(_mean_point(), F.sum("count"))
+    return {_rounded(*mean): orders for _number, mean, orders in patches.collect()}
+
+
+def _merge_patches(patches: dict[Centre, int], zones: int) -> list[Centre]:
+    """Ward's method: keep uniting the two patches whose union adds the least squared distance."""
+    patches = dict(patches)
+    while len(patches) > zones:
+        centres = sorted(patches)
+        places, lightness = np.array(centres), 1 / np.array([patches[each] for each in centres])
+        costs = ((places[:, None] - places) ** 2).sum(axis=2) / (lightness[:, None] + lightness)
+        np.fill_diagonal(costs, np.inf)
+        pair = [centres[index] for index in np.unravel_index(costs.argmin(), costs.shape)]
+        orders = [patches.pop(centre) for centre in pair]
+        patches[_rounded(*np.average(pair, axis=0, weights=orders).tolist())] = sum(orders)
+    return sorted(patches)
 
 
 def _refine(points: DataFrame, centres: list[Centre], zones: int) -> list[Centre]:
     """Continue Lloyd's steps until no zone is empty and the centres have settled."""
     weight, gap = F.col("count"), _squared_gap(F.col("centre_lat"), F.col("centre_lon"))
-    mean_lat, mean_lon = (F.sum(F.col(axis) * weight) / F.sum(weight) for axis in _POINT)
     for _ in range(_MAX_REFINEMENTS):
         centres = sorted(centres)
         occupied = (
@@ -67,7 +91,7 @@ def _refine(points: DataFrame, centres: list[Centre], zones: int) -> list[Centre
             .agg(
                 F.sum(weight).alias("weight"),
                 F.sum(gap * weight).alias("cost"),
-                F.array(mean_lat, mean_lon).alias("mean"),
+                _mean_point().alias("mean"),
                 F.max(F.array(gap, *_POINT)).alias("farthest"),
             )
             .collect()
@@ -93,6 +117,10 @@ def _rounded(lat: float, lon: float) -> Centre:
     return round(lat, 9), round(lon, 9)
 
 
+def _mean_point() -> Column:
+    return F.array([F.sum(F.col(axis) * F.col("count")) / F.sum("count") for axis in _POINT])
+
+
 def _squared_gap(lat: Column, lon: Column) -> Column:
     return (F.col("delivery_lat") - lat) ** 2 + (F.col("delivery_lon") - lon) ** 2
 

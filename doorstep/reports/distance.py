@@ -7,7 +7,7 @@ from doorstep.functions.numbers import is_finite, is_number, nan_to_null
 from doorstep.operators.joins import union_all
 from doorstep.operators.ranking import top_per_group
 from doorstep.rules import IMPLAUSIBLE_DISTANCE_KM, MAX_MODEL_DISTANCE_KM
-from doorstep.sources.scratch import materialize
+from doorstep.sources.scratch import materialize, materialize_measured
 from doorstep.warehouse.star import Star
 
 
@@ -39,32 +39,24 @@ def trimmed_distances(star: Star, deviations: float = 3, max_passes: int = 30) -
     the distances, joined with one row of statistics per city. Those statistics also tell whether
     the next pass would remove anything, and cities drop out as they settle.
     """
-    distance, mean = F.col("distance_km"), F.col("mean_km")
-    measured = star.fact_order.where(is_finite(distance))
-    distances = measured.join(star.dim_zone, "zone_key").select("city", distance)
-
-    def statistics(rows: DataFrame, passes: int) -> DataFrame:
-        return rows.groupBy("city").agg(
-            F.lit(passes).alias("rounds"),
-            F.count("*").alias("kept_rows"),
-            F.avg(distance).alias("mean_km"),
-            F.stddev_pop(distance).alias("stddev_km"),
-            F.min(distance).alias("min_km"),
-            F.max(distance).alias("max_km"),
-        )
+    distance, low, high = F.col("distance_km"), F.col("min_km"), F.col("max_km")
+    measured = star.fact_order.where(is_finite(distance)).join(star.dim_zone, "zone_key")
+    distances = materialize(measured.select("city", distance), "distances")
 
     def is_near(value: Column) -> Column:
-        return F.abs(value - mean) <= deviations * F.col("stddev_km")
+        return F.abs(value - F.col("mean_km")) <= deviations * F.col("stddev_km")
 
-    low, high = F.col("min_km"), F.col("max_km")
-    history = [materialize(statistics(distances, 0), "trimming")]
-    for passes in range(1, max_passes + 1):
-        unsettled = history[-1].where((low < high) & ~(is_near(low) & is_near(high)))
-        if unsettled.isEmpty():
+    is_unsettled = (low < high) & ~(is_near(low) & is_near(high))
+    history, kept = [], distances
+    for passes in range(max_passes + 1):
+        statistics, cities = materialize_measured(
+            _distance_statistics(kept), "trimming", {"unsettled": F.count_if(is_unsettled)}
+        )
+        history.append(statistics.withColumn("rounds", F.lit(passes)))
+        if not cities["unsettled"]:
             break
-        remaining = distances.join(unsettled, "city").where(distance.between(low, high))
-        kept = remaining.where(is_near(distance))
-        history.append(materialize(statistics(kept, passes), "trimming"))
+        in_play = distances.join(statistics.where(is_unsettled), "city")
+        kept = in_play.where(distance.between(low, high) & is_near(distance))
 
     all_passes = union_all(history)
     return all_passes.groupBy("city").agg(
@@ -105,3 +97,13 @@ def scatter_sample(star: Star, per_stratum: int = 100) -> DataFrame:
     weight = F.count("*") / F.least(F.count("*"), F.lit(per_stratum))
     weights = points.groupBy(stratum).agg(weight.alias("weight"))
     return drawn.join(weights, stratum).drop("draw")
+
+
+def _distance_statistics(distances: DataFrame) -> DataFrame:
+    return distances.groupBy("city").agg(
+        F.count("*").alias("kept_rows"),
+        F.avg("distance_km").alias("mean_km"),
+        F.stddev_pop("distance_km").alias("stddev_km"),
+        F.min("distance_km").alias("min_km"),
+        F.max("distance_km").alias("max_km"),
+    )

@@ -7,4 +7,4 @@ SELECT
     count(DISTINCT restaurant_key) FILTER (km > 500) AS over_500_restaurants,
     count(*) FILTER (km > 20) AS over_20_rows,
     100 * over_20_rows / nullif(measured_rows, 0) AS over_20_pct
-FROM (SELECT restaurant_key, nullif(distance_km, 'NaN') AS km FROM fact_order)
+FROM (SELECT restaurant_key, if(isnan(distance_km), NULL, distance_km) AS km FROM fact_order)

@@ -1,8 +1,8 @@
 WITH worked AS (
     SELECT
         dim_driver.*, fact_order.driver_key AS fact_key, is_late, distance_km, delivery_time_min,
-        nullif(order_amount, 'NaN') AS amount,
-        distance_km <= 20 AND nullif(delivery_time_min, 'NaN') > 0 AS is_real_trip
+        if(isnan(order_amount), NULL, order_amount) AS amount,
+        distance_km <= 20 AND delivery_time_min > 0 AND NOT isnan(delivery_time_min) AS is_real_trip
     FROM dim_driver
     LEFT JOIN fact_order ON dim_driver.driver_key = fact_order.driver_key
 )

@@ -22,7 +22,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python line behind every expression doubles the time to build a plan.
+    # A stream that feeds the warehouse would otherwise compile its code anew for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # One job is one application, so its streams needn't each load classes of their own.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python line behind every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     **MICROSECOND_PARQUET,
 }

@@ -36,15 +36,15 @@ _CLOSING_SILENCE = timedelta(days=2)
 def catch_up(spark: SparkSession, topic: FolderTopic, start_job: StartJob) -> Subscription:
     """Run a job over all of a topic's files, a few at a time; return its ended subscription."""
     _files, size = Folder(spark, topic.path).size()
-    batch_bytes = min(
-        spark.sparkContext.defaultParallelism * _BYTES_PER_CORE_AND_BATCH, size // MIN_BATCHES + 1
-    )
+    cores = spark.sparkContext.defaultParallelism
+    batch_bytes = min(cores * _BYTES_PER_CORE_AND_BATCH, size // MIN_BATCHES + 1)
     subscription = Subscription(
         spark,
         replace(topic, max_batch_bytes=batch_bytes),
         scratch_folder(spark, "checkpoint"),
         "earliest",
         trigger_interval=None,
+        state_partitions=cores,
     )
     await_all(start_job(subscription))
     return subscription
@@ -64,6 +64,7 @@ class TopicReplay:
             starting_position,
             trigger_interval=timedelta(0),
             idle_batches=False,
+            state_partitions=spark.sparkContext.defaultParallelism,
         )
 
     def publish(self, messages: DataFrame) -> None:
@@ -75,7 +76,7 @@ class TopicReplay:
         messages: DataFrame,
         start_job: StartJob,
         close_windows: bool = False,
-        min_batches: int | None = None,
+        min_batches: int = MIN_BATCHES,
     ) -> None:
         """Start the job, feed it ``messages`` in batches by offset, and stop it after the last.
 
@@ -85,7 +86,7 @@ class TopicReplay:
         spark = self.subscription.spark
         per_batch = spark.sparkContext.defaultParallelism * _MESSAGES_PER_CORE_AND_BATCH
         span = OffsetSpan.of(messages)
-        batch_count = max(min_batches or MIN_BATCHES, math.ceil(span.messages / per_batch))
+        batch_count = max(min_batches, math.ceil(span.messages / per_batch))
         batched = messages.withColumn("batch", span.ranges(batch_count))
         clock = _clock_readings(batched)
         if close_windows and clock:

@@ -27,6 +27,8 @@ _STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Saves a read before every write, at the price of the metric that counts state rows.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Merges a hot key's session windows before the shuffle.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     **MICROSECOND_PARQUET,
@@ -46,6 +48,9 @@ class Subscription:
     clock_skew: timedelta = timedelta(minutes=1)
     # Whether batches also run without new messages, to close windows and expire state.
     idle_batches: bool = True
+    # The tasks that share the state, by default the session's shuffle partitions. The checkpoint
+    # keeps the number of the first start.
+    state_partitions: int | None = None
 
     def __post_init__(self) -> None:
         if self.starting_position not in get_args(StartingPosition):
@@ -97,7 +102,10 @@ class Subscription:
         else:
             writer = writer.trigger(processingTime=interval_text(self.trigger_interval))
         idle = {"spark.sql.streaming.noDataMicroBatches.enabled": str(self.idle_batches).lower()}
-        with session_settings(self.spark, _STREAM_SETTINGS | idle):
+        settings = _STREAM_SETTINGS | idle
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with session_settings(self.spark, settings):
             return writer.option("checkpointLocation", self.checkpoint_of(job)).start()
 
 

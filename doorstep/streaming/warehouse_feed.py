@@ -11,17 +11,15 @@ from doorstep.sources.parquet import no_rows
 from doorstep.streaming.stitch import new_versions
 from doorstep.streaming.subscription import BatchHandler
 from doorstep.warehouse.intake import for_loading
-from doorstep.warehouse.jobs import keys_used_by_facts, upsert_orders
+from doorstep.warehouse.jobs import upsert_orders
 from doorstep.warehouse.star import Warehouse
 
 
 def to_warehouse(warehouse: Warehouse) -> BatchHandler:
     """An output for the stitching stream that upserts each batch, dimension rows first."""
-    # The stream's own facts use only keys that exist, so the stored ones are checked just once.
-    reserved_keys = keys_used_by_facts(warehouse)
 
     def load_batch(revisions: DataFrame, batch: str) -> None:
-        upsert_orders(warehouse, as_loadable(new_versions(revisions)), reserved_keys, batch)
+        upsert_orders(warehouse, as_loadable(new_versions(revisions)), batch)
 
     return load_batch
 

@@ -77,7 +77,7 @@ def insert_absent(
     reserved_keys: LargestKeys | None = None,
 ) -> dict[str, int]:
     """Append the members that the stored dimensions lack; return their number per table."""
-    additions = new_members(warehouse.snapshot(), orders, dimensions, reserved_keys)
+    additions = new_members(warehouse.dimensions(), orders, dimensions, reserved_keys)
     appends = {
         dimension.table: partial(warehouse.tables[dimension.table].append, members)
         for dimension, members in additions.items()

@@ -39,12 +39,11 @@ def load(warehouse: Warehouse, curated: DataFrame) -> dict[str, int]:
     All other rows replace the table of orders set aside. Returns the rows written per table.
     """
     admitted, refused = admit(curated)
-
-    def load_star() -> dict[str, int]:
-        return upsert_orders(warehouse, admitted, keys_used_by_facts(warehouse))
-
-    set_aside = partial(write_parquet, refused, warehouse.path_of(SET_ASIDE), "overwrite")
-    written = run_concurrently(warehouse.spark, {"star": load_star, "set_aside": set_aside})
+    writes = {
+        "star": partial(upsert_orders, warehouse, admitted),
+        "set_aside": partial(write_parquet, refused, warehouse.path_of(SET_ASIDE), "overwrite"),
+    }
+    written = run_concurrently(warehouse.spark, writes)
     log.info("set %d orders aside in %s", written["set_aside"], warehouse.path_of(SET_ASIDE))
     return written["star"] | {SET_ASIDE: written["set_aside"]}
 
@@ -68,21 +67,14 @@ def admit(curated: DataFrame) -> tuple[DataFrame, DataFrame]:
     return for_loading(orders), union_all(refused)
 
 
-def keys_used_by_facts(warehouse: Warehouse) -> LargestKeys:
-    """The largest value of each surrogate key among the stored facts.
-
-    New members are numbered above these, or a fact with a dangling key would come to point at
-    an unrelated new member.
-    """
-    return largest_keys(warehouse.facts.read().select(SURROGATE_KEYS))
-
-
 def upsert_orders(
-    warehouse: Warehouse, orders: DataFrame, reserved_keys: LargestKeys, batch: str | None = None
+    warehouse: Warehouse, orders: DataFrame, batch: str | None = None
 ) -> dict[str, int]:
     """Write the dimension rows and then the facts of ``orders``; return the rows per table."""
-    written = insert_absent(warehouse, orders, reserved_keys=reserved_keys)
-    written[FACT_TABLE] = warehouse.facts.upsert(to_facts(orders, warehouse.snapshot()), batch)
+    reserved = _reserved_keys(warehouse)
+    written = insert_absent(warehouse, orders, reserved_keys=reserved)
+    facts = to_facts(orders, warehouse.dimensions())
+    written[FACT_TABLE] = warehouse.facts.upsert(facts, batch, reserved_keys=reserved)
     log.info("rows written to %s: %s", warehouse.root, written)
     return written
 
@@ -94,3 +86,13 @@ def audit_failing_facts(warehouse: Warehouse) -> DataFrame:
     row_count = write_parquet(failures, path, "overwrite")
     log.info("listed %d failures in %s", row_count, path)
     return read_parquet(warehouse.spark, failures.schema, path)
+
+
+def _reserved_keys(warehouse: Warehouse) -> LargestKeys:
+    """The largest value of each surrogate key among the facts that no load has written.
+
+    New members are numbered above these, or a fact with a dangling key would come to point at an
+    unrelated new member. Only the first load has to scan for them; it notes them with the facts.
+    """
+    noted = warehouse.facts.version.notes.get("reserved_keys")
+    return largest_keys(warehouse.facts.read().select(SURROGATE_KEYS)) if noted is None else noted

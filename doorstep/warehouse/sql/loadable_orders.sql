@@ -1,6 +1,6 @@
 -- The curated orders that the star accepts.
 SELECT
-    * REPLACE (nullif(order_amount, 'NaN') AS order_amount),
+    * REPLACE (if(isnan(order_amount), NULL, order_amount) AS order_amount),
     hour(time_ordered)::INTEGER AS hour,
     dayname(time_ordered) AS day_of_week
 FROM {{lake_batch_job}}

@@ -1,9 +1,9 @@
 -- The facts that have both a zone and a date row, with NaN as null.
 SELECT * REPLACE (
-    nullif(distance_km, 'NaN') AS distance_km,
-    nullif(prep_time_min, 'NaN') AS prep_time_min,
-    nullif(delivery_time_min, 'NaN') AS delivery_time_min,
-    nullif(order_amount, 'NaN') AS order_amount
+    if(isnan(distance_km), NULL, distance_km) AS distance_km,
+    if(isnan(prep_time_min), NULL, prep_time_min) AS prep_time_min,
+    if(isnan(delivery_time_min), NULL, delivery_time_min) AS delivery_time_min,
+    if(isnan(order_amount), NULL, order_amount) AS order_amount
 )
 FROM fact_order
 JOIN dim_zone USING (zone_key)

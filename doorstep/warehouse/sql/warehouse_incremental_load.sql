@@ -7,8 +7,10 @@ FROM loaded
 UNION ALL
 SELECT
     order_id, 'kept', restaurant_id, driver_id, dim_zone.city, order_date, hour,
-    nullif(distance_km, 'NaN'), nullif(prep_time_min, 'NaN'), nullif(delivery_time_min, 'NaN'),
-    nullif(order_amount, 'NaN'), is_late
+    if(isnan(distance_km), NULL, distance_km),
+    if(isnan(prep_time_min), NULL, prep_time_min),
+    if(isnan(delivery_time_min), NULL, delivery_time_min),
+    if(isnan(order_amount), NULL, order_amount), is_late
 FROM fact_order
 ANTI JOIN loaded USING (order_id)
 LEFT JOIN dim_restaurant USING (restaurant_key)

@@ -1,6 +1,6 @@
 """The star's shape, a readable snapshot of it, and its five stored tables."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from doorstep import schemas
 from doorstep.sources.datasets import read_table, table_path
+from doorstep.sources.parquet import no_rows
 from doorstep.sources.versioned import VersionedTable
 
 
@@ -112,4 +113,10 @@ class Warehouse:
 
     def snapshot(self) -> Star:
         """Reads the facts first: dimensions only grow, so a running load leaves no key dangling."""
-        return Star(**{name: table.read() for name, table in reversed(self.tables.items())})
+        facts = self.facts.read()
+        return replace(self.dimensions(), fact_order=facts)
+
+    def dimensions(self) -> Star:
+        """The star without facts, for loads, which would list their files for nothing."""
+        members = {each.table: self.tables[each.table].read() for each in DIMENSIONS}
+        return Star(**members, fact_order=no_rows(self.spark, schemas.FACT_ORDER))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from doorstep import schemas
 from doorstep.ml import eta, examples, queries, scoring, zones
-from doorstep.ml.training import NoTrainingRows
+from doorstep.ml.features import category_counts
+from doorstep.ml.training import MAX_CATEGORIES, NoTrainingRows, condense
 from doorstep.specs import sql_spec
 from doorstep.warehouse.star import read_star
 from tests.awkward import AwkwardData
@@ -229,6 +230,18 @@ def test_orders_lie_in_the_nearest_of_24_settled_zones(result_of, lake_orders):
     assert cost_around_means >= 0.98 * cost
 
 
+def test_towns_of_very_different_size_each_get_a_zone(spark, tmp_path):
+    random, orders = Random(9), []
+    for town in range(24):
+        for number in range(400 if town < 3 else 8):
+            lat, lon = random.gauss(town // 5, 0.02), random.gauss(town % 5, 0.02)
+            place = dict(zip(schemas.COORDINATES.names, (lat, lon, lat, lon), strict=True))
+            orders.append(raw_order(f"{town}/{number}", **place))
+    assigned = tuples(zones.learn_zones(curated(spark, *orders), str(tmp_path)))
+    pairs = {(order_id.split("/")[0], zone) for order_id, _lat, _lon, zone, *_centre in assigned}
+    assert len(pairs) == len({zone for _town, zone in pairs}) == 24
+
+
 def test_fewer_points_than_zones_are_each_a_saved_centre(spark, tmp_path):
     orders = curated(spark, raw_order("A"), raw_order("B"), raw_order("C", delivery_lat=4.06))
     assigned = zones.learn_zones(orders, str(tmp_path))
@@ -249,6 +262,16 @@ def test_a_tiny_model_ignores_test_rows_and_scores_unseen_vehicles_after_loading
     assert scored == [("sled", 30.0), (None, None)]
 
 
+@pytest.mark.parametrize(("one_offs", "categories"), [(3, 5), (MAX_CATEGORIES, 2)])
+def test_free_text_is_pooled_only_when_it_abounds_and_no_row_is_lost(spark, one_offs, categories):
+    vehicles = ["scooter", ""] * 10 + [f"note {number}" for number in range(one_offs)]
+    orders = [raw_order(f"O{number}", vehicle_type=each) for number, each in enumerate(vehicles)]
+    condensed = condense(curated(spark, *orders).withColumn("split", F.lit("train")))
+    assert category_counts(condensed.encoder) == {"vehicle_type": categories}
+    encoded = condensed.encoder.transform(condensed.cells).collect()
+    assert sum(cell.rows for cell in encoded) == len(vehicles)
+
+
 def test_training_without_examples_says_so(spark, empty_data):
     with pytest.raises(NoTrainingRows):
         eta.fit_forest(examples.star_examples(read_star(spark, empty_data)))
