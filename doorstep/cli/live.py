@@ -107,7 +107,7 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 
 @commands.taking(
-    LAKE, option("--to", "kafka://HOST:PORT/NAME, or a folder to replace", required=True)
+    LAKE, option("--to", "kafka://HOST:PORT/NAME, or a folder to write to", required=True)
 )
 def republish(spark: SparkSession, args: Namespace) -> None:
     """Send the curated orders to Kafka as lifecycle messages, or write them as JSON lines."""

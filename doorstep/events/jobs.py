@@ -16,8 +16,9 @@ from doorstep.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 
-def check_topic(messages: DataFrame, malformed_path: str) -> DataFrame:
-    """Store each malformed message with its missing fields, and return the conformance report."""
+def check_topic(messages: DataFrame, output: str) -> DataFrame:
+    """Return the conformance report, and list the bad messages in ``output/malformed``."""
+    malformed_path = f"{output}/malformed"
     fault = F.when(~is_well_formed(), F.struct("missing_fields", "value"))
     judged = decode(messages).select("msg_offset", "order_id", "status", fault.alias("fault"))
     checked = materialize(judged, "topic")
@@ -39,7 +40,8 @@ def backfill_orders(messages: DataFrame, path: str) -> DataFrame:
     return read_partitions(messages.sparkSession, schemas.STREAMED_ORDER, path)
 
 
-def republish_orders(curated: DataFrame, path: str) -> DataFrame:
-    """Replace ``path`` with the orders' messages, one JSON object per line, and read them back."""
+def republish_orders(curated: DataFrame, output: str) -> DataFrame:
+    """Write the orders' messages to ``output/messages`` as JSON lines, and read them back."""
+    path = f"{output}/messages"
     encode_lifecycles(curated).select("value").write.mode("overwrite").text(path)
     return identify(curated.sparkSession.read.text(path))

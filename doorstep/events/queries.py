@@ -32,7 +32,7 @@ def event_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_conformance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row that counts malformed messages, and complete, incomplete and wrong orders."""
-    return jobs.check_topic(read_messages(spark, data_dir), scratch_folder(spark, "malformed"))
+    return jobs.check_topic(read_messages(spark, data_dir), scratch_folder(spark, "check"))
 
 
 def stitch_orders_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def stitch_orders_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_to_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated orders republished as four lifecycle messages each, as read back."""
-    return jobs.republish_orders(curated_orders(spark, data_dir), scratch_folder(spark, "messages"))
+    return jobs.republish_orders(curated_orders(spark, data_dir), scratch_folder(spark, "replay"))
 
 
 def stream_batch_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 _SECONDS_PER_DAY = 86_400
 _SECONDS_PER_HOUR = 3_600
+_WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
 
 def microseconds(span: timedelta) -> int:
@@ -43,7 +44,7 @@ def utc_hour(time: Column | str) -> Column:
 
 def utc_weekday(time: Column | str) -> Column:
     """The full English name of the weekday, like ``Monday``."""
-    return F.date_format(utc_date(time), "EEEE")
+    return F.lit(_WEEKDAYS)[F.weekday(utc_date(time))]
 
 
 def iso_seconds(time: Column | str) -> Column:

@@ -18,7 +18,7 @@ from doorstep.ml.examples import (
     SEED,
     stored_examples,
 )
-from doorstep.ml.features import category_counts, rounded_features
+from doorstep.ml.features import category_counts, cell_of, distinct_cells
 from doorstep.ml.metrics import PREDICTION, held_out, metrics_by_distance
 from doorstep.ml.training import condense
 from doorstep.session import run_concurrently
@@ -117,11 +117,8 @@ def predict(
     Walking hundreds of trees costs far more than a join, so the model is asked once per cell of
     equal features and its answers are joined back.
     """
-    features = F.struct(*category_counts(model), *rounded_features())
-    keyed = rows.withColumn("cell", F.when(F.lit(where), features))
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    cells = keyed.select("cell").dropna().distinct().repartition(cores).select("cell", "cell.*")
-    answers = model.transform(cells).select("cell", F.col(PREDICTION).alias(name))
+    keyed = rows.withColumn("cell", F.when(F.lit(where), cell_of(category_counts(model))))
+    answers = model.transform(distinct_cells(keyed)).select("cell", F.col(PREDICTION).alias(name))
     return keyed.join(materialize(answers, "predictions"), "cell", "left").drop("cell")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from doorstep.ml import metrics
 from doorstep.ml.eta import ModelFolder, fit_forest, forest, predict
 from doorstep.ml.examples import (
+    CATEGORICAL_FEATURES,
     LABEL,
     SEED,
     curated_examples,
@@ -17,6 +18,7 @@ from doorstep.ml.examples import (
     is_within_reach,
     stored_examples,
 )
+from doorstep.ml.features import cell_of, distinct_cells
 from doorstep.ml.metrics import BASELINE, PREDICTION, held_out, of_training_rows
 from doorstep.ml.training import condense
 from doorstep.operators.joins import union_all
@@ -115,20 +117,23 @@ def select_model(star: Star, folder: ModelFolder) -> DataFrame:
 
 def cross_validated_errors(examples: DataFrame) -> DataFrame:
     """Each candidate's error over all training rows, each predicted without its own fold."""
-    spark, train = examples.sparkSession, examples.where(~is_test())
-    fold_of_order = F.pmod(F.xxhash64("order_id"), FOLDS)
-
-    def validate(fold: int) -> DataFrame:
-        cells = condense(train.where(fold_of_order != fold))
-        fits = {name: partial(cells.fit, learner) for name, learner in candidates().items()}
-        left_out = train.where(fold_of_order == fold)
-        return union_all(
-            model.transform(left_out).select(F.lit(name).alias("candidate"), LABEL, PREDICTION)
+    spark = examples.sparkSession
+    train = examples.where(~is_test()).withColumns(
+        {"fold": F.pmod(F.xxhash64("order_id"), FOLDS), "cell": cell_of(CATEGORICAL_FEATURES)}
+    )
+    cells = materialize(distinct_cells(train), "cells")
+
+    def answers_without(fold: int) -> DataFrame:
+        condensed = condense(train.where(F.col("fold") != fold))
+        fits = {name: partial(condensed.fit, learner) for name, learner in candidates().items()}
+        answers = union_all(
+            model.transform(cells).select(F.lit(name).alias("candidate"), "cell", PREDICTION)
             for name, model in run_concurrently(spark, fits).items()
         )
+        return materialize(answers.withColumn("fold", F.lit(fold)), "predictions")
 
-    validations = {f"fold {fold}": partial(validate, fold) for fold in range(FOLDS)}
-    predictions = union_all(run_concurrently(spark, validations).values())
+    folds = {f"fold {fold}": partial(answers_without, fold) for fold in range(FOLDS)}
+    predictions = train.join(union_all(run_concurrently(spark, folds).values()), ["fold", "cell"])
     return predictions.groupBy("candidate").agg(
         F.count("*").alias("train_rows"), metrics.mae(PREDICTION).alias("cv_mae")
     )

@@ -4,7 +4,7 @@ A value that is not among the learned categories is encoded as all zeros, so new
 can be scored without retraining.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
@@ -26,6 +26,17 @@ def rounded_features() -> list[Column]:
     return [F.expr(_rounded(name)).alias(name) for name in NUMERIC_FEATURES]
 
 
+def cell_of(categorical: Iterable[str]) -> Column:
+    """All that a model sees of a row, as one struct."""
+    return F.struct(*categorical, *rounded_features())
+
+
+def distinct_cells(rows: DataFrame) -> DataFrame:
+    """Each ``cell`` of the rows once, with its features as columns, spread over all cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.select("cell").dropna().distinct().repartition(cores).select("cell", "cell.*")
+
+
 def all_categories(train: DataFrame, column: str) -> Column:
     """Every value that occurs in training, in code point order, as an array."""
     return train.select(column).distinct().agg(F.sort_array(F.collect_list(column))).scalar()

@@ -60,8 +60,9 @@ def score_by_rule(trips: DataFrame) -> DataFrame:
     return trips.withColumns({"expected_min": expected, "as_expected": as_expected})
 
 
-def run_batch_scoring(folder: ModelFolder, curated: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with the orders' actual and predicted minutes; return it."""
+def run_batch_scoring(folder: ModelFolder, curated: DataFrame, output: str) -> DataFrame:
+    """Write the orders' actual and predicted minutes to ``output/scores``, and return them."""
+    path = f"{output}/scores"
     scored = predict(folder.load(), curated, where=is_scorable()).select(
         "order_id", "distance_km", LABEL, is_scorable().alias("scorable"), PREDICTION
     )

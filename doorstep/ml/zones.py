@@ -28,13 +28,13 @@ _SETTLED_GAIN = 0.005
 _MAX_REFINEMENTS = 100
 
 
-def learn_zones(curated: DataFrame, centres_path: str, zones: int = ZONES) -> DataFrame:
-    """Save the zone centres, and return each plausible order with its nearest one."""
+def learn_zones(curated: DataFrame, output: str, zones: int = ZONES) -> DataFrame:
+    """Save the zones in ``output/centres``, and return each plausible order with its nearest."""
     plausible = curated.where(is_within_reach())
     drop_offs = materialize(plausible.select("order_id", *_POINT), "drop-offs")
     centres = find_centres(drop_offs, zones)
     table = curated.sparkSession.range(1).select(F.inline(_zone_table(centres)))
-    write_parquet(table, centres_path, "overwrite")
+    write_parquet(table, f"{output}/centres", "overwrite")
     return assign_zones(drop_offs, centres)
 
 

@@ -26,8 +26,9 @@ def delivery_percentiles(star: Star) -> DataFrame:
     )
 
 
-def store_daily_activity(star: Star, path: str) -> DataFrame:
+def store_daily_activity(star: Star, output: str) -> DataFrame:
     """Store, per city and day, HyperLogLog sketches of its drivers and restaurants; return them."""
+    path = f"{output}/daily_activity"
     facts = star.with_zone_and_date(star.fact_order)
     days = facts.groupBy("city", "order_date").agg(
         F.count("*").alias("orders"),

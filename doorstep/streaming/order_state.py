@@ -6,6 +6,7 @@ package and the package needn't be installed on executors.
 
 import sys
 from collections.abc import Iterable, Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import pandas as pd
@@ -24,6 +25,9 @@ STATE_SCHEMA = f"orders array<struct<{_VERSION}, placed_offset long, seen_ms lon
 REVISION_SCHEMA = f"{_VERSION}, weight int"
 _REVISION_COLUMNS = ["order_id", "details", "placed", "picked", "delivered", "weight"]
 
+# An order's messages lie minutes apart, so several of Spark's small batches are folded together.
+_BATCHES_PER_FOLD = 32
+
 
 class Order(NamedTuple):
     order_id: str
@@ -48,8 +52,8 @@ class Order(NamedTuple):
         return None if UNKNOWN in times else (self.order_id, self.details, *times)
 
 
-def combine_news(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Before the shuffle, fold each chunk into one row per order, as :meth:`Order.updated` does."""
+def combine_news(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Before the shuffle, fold nearby news into one row per order, like :meth:`Order.updated`."""
     folds = {
         "details": "last",
         "placed": "last",
@@ -57,8 +61,10 @@ def combine_news(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         "delivered": "max",
         "placed_offset": "last",
     }
-    for news in chunks:
-        ranked = pa.table(news).sort_by([("placed", "ascending"), ("placed_offset", "ascending")])
+    waiting = iter(batches)
+    while nearby := list(islice(waiting, _BATCHES_PER_FOLD)):
+        news = pa.Table.from_batches(nearby)
+        ranked = news.sort_by([("placed", "ascending"), ("placed_offset", "ascending")])
         orders = ranked.group_by("order_id", use_threads=False).aggregate(list(folds.items()))
         yield from orders.rename_columns(["order_id", *folds]).to_batches()
 

@@ -1,15 +1,12 @@
-"""Insert-only dimensions: a member keeps the attributes it was first seen with.
-
-All dimensions are served by one pass over the orders and one shuffle.
-"""
+"""Insert-only dimensions: a member keeps the attributes it was first seen with."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.functions.structs import as_rows
 from doorstep.operators.joins import union_all
 from doorstep.operators.numbering import number_rows
 from doorstep.operators.ranking import first_per_group
@@ -23,6 +20,15 @@ LargestKeys = Mapping[str, int]
 _MEMBER = ["dimension", "natural_key"]
 
 
+@dataclass(frozen=True)
+class NewMembers:
+    """A dimension's further rows, which also carry ``dimension`` and ``natural_key``."""
+
+    dimension: Dimension
+    rows: DataFrame
+    count: int
+
+
 def absent_members(
     star: Star, orders: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS
 ) -> DataFrame:
@@ -32,12 +38,8 @@ def absent_members(
     with the smallest id. Orders are reduced to members before the shuffle, so a busy restaurant
     or city is one row in the join.
     """
-    sightings = orders.select("*", as_rows(F.struct(*_identity(each)) for each in dimensions))
-    described = sightings.dropna(subset="natural_key").select(
-        *_MEMBER, "order_id", *map(_description, dimensions)
-    )
+    members = union_all(_members_among(orders, each) for each in dimensions)
     stored = union_all(star.members(each).select(*_identity(each)) for each in dimensions)
-    members = first_per_group(described, _MEMBER, ["order_id"]).drop("order_id")
     return members.join(stored, _MEMBER, "left_anti")
 
 
@@ -46,7 +48,7 @@ def new_members(
     orders: DataFrame,
     dimensions: Sequence[Dimension] = DIMENSIONS,
     reserved_keys: LargestKeys | None = None,
-) -> dict[Dimension, DataFrame]:
+) -> list[NewMembers]:
     """Each dimension's absent members with consecutive surrogate keys, in natural-key order.
 
     Keys continue after the largest stored one, or after the reserved one if that is larger.
@@ -57,17 +59,18 @@ def new_members(
     stored_keys = union_all(star.members(each).select(each.key) for each in dimensions)
     taken = [largest_keys(stored_keys), reserved_keys or {}]
 
-    def numbered(dimension: Dimension) -> DataFrame:
+    def numbered(dimension: Dimension) -> NewMembers:
         members = absent.where(F.col("dimension") == dimension.name)
-        return number_rows(
+        rows = number_rows(
             members.select(*_MEMBER, f"{dimension.name}.*"),
             size[dimension.name],
             order_by=["natural_key"],
             name=dimension.key,
             after=max((keys[dimension.key] for keys in taken if dimension.key in keys), default=0),
         )
+        return NewMembers(dimension, rows, size[dimension.name])
 
-    return {dimension: numbered(dimension) for dimension in dimensions}
+    return [numbered(dimension) for dimension in dimensions]
 
 
 def insert_absent(
@@ -77,11 +80,13 @@ def insert_absent(
     reserved_keys: LargestKeys | None = None,
 ) -> dict[str, int]:
     """Append the members that the stored dimensions lack; return their number per table."""
+
+    def append(members: NewMembers) -> int:
+        table = warehouse.tables[members.dimension.table]
+        return table.append(members.rows) if members.count else 0
+
     additions = new_members(warehouse.dimensions(), orders, dimensions, reserved_keys)
-    appends = {
-        dimension.table: partial(warehouse.tables[dimension.table].append, members)
-        for dimension, members in additions.items()
-    }
+    appends = {members.dimension.table: partial(append, members) for members in additions}
     return run_concurrently(warehouse.spark, appends)
 
 
@@ -91,10 +96,16 @@ def largest_keys(keys: DataFrame) -> LargestKeys:
     return {name: value for name, value in largest.asDict().items() if value is not None}
 
 
-def _identity(dimension: Dimension) -> list[Column]:
-    return [F.lit(dimension.name).alias("dimension"), dimension.label().alias("natural_key")]
+def _members_among(orders: DataFrame, dimension: Dimension) -> DataFrame:
+    """Each dimension scans its own few columns, which is faster than sorting all in one stack."""
+    keyed = orders.dropna(subset=dimension.natural_key)
+    if dimension.attributes:
+        members = first_per_group(keyed, dimension.natural_key, ["order_id"])
+    else:
+        members = keyed.select(*dimension.natural_key).distinct()
+    columns = F.struct(*dimension.natural_key, *dimension.attributes)
+    return members.select(*_identity(dimension), columns.alias(dimension.name))
 
 
-def _description(dimension: Dimension) -> Column:
-    columns = F.struct(*dimension.natural_key, *dimension.attributes)
-    return F.when(F.col("dimension") == dimension.name, columns).alias(dimension.name)
+def _identity(dimension: Dimension) -> list[Column]:
+    return [F.lit(dimension.name).alias("dimension"), dimension.label().alias("natural_key")]

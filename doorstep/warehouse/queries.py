@@ -75,8 +75,8 @@ def surrogate_key_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap-free, repeatable keys that the new members of all four dimensions would get."""
     members = dimensions.new_members(read_star(spark, data_dir), _loadable_orders(spark, data_dir))
     return union_all(
-        numbered.select("dimension", "natural_key", F.col(dimension.key).alias("surrogate_key"))
-        for dimension, numbered in members.items()
+        new.rows.select("dimension", "natural_key", F.col(new.dimension.key).alias("surrogate_key"))
+        for new in members
     )
 
 

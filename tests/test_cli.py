@@ -54,7 +54,7 @@ def test_the_batch_jobs_one_by_one(spark, tmp_path, doorstep, capsys):
         "load --lake @lake --warehouse @star --dates 2025-03-10 2025-03-10",
         "compact-facts --warehouse @star",
         "dashboard --warehouse @star",
-        "republish --lake @lake --to @messages",
+        "republish --lake @lake --to @",
     ):
         assert doorstep(command) == 0
     assert "|2025-03-10|Port Velmora|30.0" in capsys.readouterr().out

@@ -57,7 +57,7 @@ def test_the_topic_check_lists_each_malformed_message(spark, tmp_path):
     topic = messages(spark, [*lifecycle("A"), (at(1), without_city), (at(2), "{cut")])
     [report] = records(jobs.check_topic(topic, str(tmp_path)))
     assert (report["format_errors"], report["complete_orders"]) == (2, 1)
-    listed = tuples(spark.read.parquet(str(tmp_path)), "msg_offset", "missing_fields", "value")
+    listed = tuples(spark.read.parquet(f"{tmp_path}/malformed").drop("status"))
     assert listed == [(4, ["city"], without_city), (5, None, "{cut")]
 
 

@@ -246,7 +246,8 @@ def test_fewer_points_than_zones_are_each_a_saved_centre(spark, tmp_path):
     orders = curated(spark, raw_order("A"), raw_order("B"), raw_order("C", delivery_lat=4.06))
     assigned = zones.learn_zones(orders, str(tmp_path))
     assert tuples(assigned, "order_id", "zone_no") == [("A", 1), ("B", 1), ("C", 2)]
-    assert tuples(spark.read.parquet(str(tmp_path))) == [(1, 4.05, 61.05), (2, 4.06, 61.05)]
+    centres = spark.read.parquet(f"{tmp_path}/centres")
+    assert tuples(centres) == [(1, 4.05, 61.05), (2, 4.06, 61.05)]
 
 
 def test_a_tiny_model_ignores_test_rows_and_scores_unseen_vehicles_after_loading(spark, tmp_path):

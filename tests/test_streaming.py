@@ -2,6 +2,7 @@
 
 import time
 from collections import Counter
+from dataclasses import replace
 from datetime import timedelta
 from itertools import count
 from pathlib import Path
@@ -23,7 +24,7 @@ from doorstep.streaming.deadlines import LateDeliveryAlerts, OrphanOrders
 from doorstep.streaming.heavy_hitters import BusiestRestaurants
 from doorstep.streaming.hygiene import DistinctEvents
 from doorstep.streaming.order_lake import StreamedOrders
-from doorstep.streaming.subscription import Subscription, await_all
+from doorstep.streaming.subscription import Subscription, await_all, running
 from doorstep.streaming.windows import SlidingLateRate
 from tests.brute_force import grouped
 from tests.building import NOON, at, lifecycle, numbered, payload, write_rows
@@ -44,11 +45,14 @@ class LiveTopic:
         topic, checkpoint = str(self._folder / "topic"), str(self._folder / "checkpoint")
         return Subscription(self.spark, FolderTopic(topic), checkpoint, position, None)
 
+    def send(self, arrivals) -> None:
+        first = next(self._first_offsets)
+        file = self._folder / "topic" / f"{first}.parquet"
+        write_rows(file, schemas.MESSAGE, numbered(arrivals, first))
+
     def run(self, start_job, arrivals=(), position: str = "earliest") -> None:
         if arrivals:
-            first = next(self._first_offsets)
-            file = self._folder / "topic" / f"{first}.parquet"
-            write_rows(file, schemas.MESSAGE, numbered(arrivals, first))
+            self.send(arrivals)
         await_all(start_job(self.subscription(position)))
 
 
@@ -110,6 +114,17 @@ def test_idle_clocks_restart_with_each_message_and_run_on_across_restarts(topic,
     assert list(last_seen()) == ["active"]
 
 
+def test_a_running_stream_evicts_idle_orders_without_any_further_message(topic):
+    topic.send(lifecycle("A")[:2])
+    live = replace(topic.subscription(), trigger_interval=timedelta(seconds=0.1))
+    output, deadline = Mock(), time.monotonic() + 120
+    with running(stitching(output, idle_timeout=timedelta(seconds=0.5))(live)) as [query]:
+        while not any(batch.stateOperators[0].numRowsRemoved for batch in query.recentProgress):
+            assert not query.awaitTermination(1) and time.monotonic() < deadline
+    assert stitch.remembered_orders(live).isEmpty()
+    output.assert_not_called()
+
+
 def test_every_order_of_the_topic_is_remembered_for_two_hours(spark, awkward_data):
     events = records(run_sql(sql_spec("events_decode"), awkward_data))
     orders = grouped([event for event in events if event["usable"]], lambda row: row["order_id"])
