@@ -55,6 +55,7 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     LAKE,
     option("--csv-drop", "read raw orders from these CSV files instead of the raw layer"),
     flag("--multi-line", "allow line breaks in the drop's quoted cells"),
+    flag("--strict", "also reject orders with times out of sequence or trips over 500 km"),
     flag("--repair-signs", "repair flipped restaurant coordinates"),
     flag("--merge", "keep stored orders of the touched partitions that don't come again"),
     flag("--quarantine", "also store the rejected rows"),
@@ -65,9 +66,11 @@ def curate(spark: SparkSession, args: Namespace) -> None:
     source = lake_jobs.RawDrop(lake.raw)
     if args.csv_drop:
         source = lake_jobs.RawDrop(args.csv_drop, "csv", args.multi_line)
-    lake_jobs.run_lake(spark, source, lake, args.repair_signs, args.merge)
+    lake_jobs.run_lake(
+        spark, source, lake, strict=args.strict, repair_signs=args.repair_signs, merge=args.merge
+    )
     if args.quarantine:
-        lake_jobs.run_quarantine(source.read(spark), lake)
+        lake_jobs.run_quarantine(source.read(spark), lake, args.strict)
 
 
 @commands.taking(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from doorstep import schemas
 from doorstep.events.codec import usable_events
 from doorstep.events.stitching import stitch_orders
-from doorstep.functions.text import empty_to_null
+from doorstep.functions.text import empty_to_null, names_that_apply
 
 _COMPARED = [*schemas.ORDER_PARTIES.names, *schemas.ORDER_TIMES.names]
 
@@ -24,7 +24,7 @@ def reconcile(messages: DataFrame, curated: DataFrame) -> DataFrame:
     last_arrival = messages.agg(F.max("received_at")).scalar()
     placed_in_span = F.col("batch.time_ordered").between(first_arrival, last_arrival)
 
-    differing = F.concat_ws(",", *[F.when(_differs(name), name) for name in _COMPARED])
+    differing = names_that_apply({name: _differs(name) for name in _COMPARED})
     outcome = (
         F.when(F.isnull("batch"), "stream_only")
         .when(F.isnull("stream"), "batch_only")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from doorstep.functions.numbers import nan_to_null
+from doorstep.functions.numbers import is_finite, nan_to_null
 from doorstep.rules import EARTH_RADIUS_KM
 
 MAX_LATITUDE = 90
@@ -20,12 +20,13 @@ def _haversine(degrees: Column) -> Column:
 
 
 def great_circle_km(from_lat: Column, from_lon: Column, to_lat: Column, to_lon: Column) -> Column:
-    """Haversine distance; null if a coordinate is."""
+    """Haversine distance; null if a coordinate is null or not finite."""
     shrink = F.cos(F.radians(from_lat)) * F.cos(F.radians(to_lat))
     spread = _haversine(to_lat - from_lat) + shrink * _haversine(to_lon - from_lon)
     # Rounding can push the value just outside [0, 1], for instance between antipodes.
-    bounded = F.when(spread.isNotNull(), F.least(F.greatest(spread, F.lit(0.0)), F.lit(1.0)))
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(bounded))
+    bounded = F.least(F.greatest(spread, F.lit(0.0)), F.lit(1.0))
+    is_located = is_finite(from_lat + from_lon + to_lat + to_lon)
+    return F.when(is_located, 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(bounded)))
 
 
 def restaurant_id_at(lat: Column, lon: Column) -> Column:

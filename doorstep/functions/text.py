@@ -1,9 +1,11 @@
-"""Strict parsers from text to types. Anything malformed gives null and never an error.
+"""Text helpers, above all strict parsers: anything malformed gives null and never an error.
 
 Spark's own casts accept more than the feeds may contain (``1d``, ``Infinity``, ``2025-3``), so
 each parser checks the text's shape before it casts.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +31,11 @@ def empty_to_null(text: Column) -> Column:
     return F.when(text != "", text)
 
 
+def names_that_apply(conditions: Mapping[str, Column]) -> Column:
+    """The names of the conditions that hold, in the given order, joined with commas."""
+    return F.concat_ws(",", *[F.when(holds, name) for name, holds in conditions.items()])
+
+
 def parse_number(text: Column) -> Column:
     """A finite decimal number with optional sign, point, exponent and surrounding spaces."""
     number = text.try_cast("double")

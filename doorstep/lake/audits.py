@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.geo import on_globe, restaurant_id_at
 from doorstep.functions.numbers import nan_to_null, total
-from doorstep.operators.joins import join_null_safe, union_all
+from doorstep.functions.text import names_that_apply
+from doorstep.lake.cleansing import implausibilities
+from doorstep.operators.joins import join_null_safe, rows_with_repeated, union_all
 from doorstep.sources.layers import PARTITION_COLUMNS
 
 
@@ -33,7 +35,7 @@ def duplicate_orders(raw: DataFrame) -> DataFrame:
     Rows fold into versions, versions into partitions and partitions into orders, so no step
     has to hold all rows of one id.
     """
-    versions = raw.where(F.col("order_id").isNotNull()).groupBy(raw.columns).count()
+    versions = rows_with_repeated(raw, "order_id").groupBy(raw.columns).count()
     amount = nan_to_null("order_amount")
     partitions = versions.groupBy("order_id", *PARTITION_COLUMNS).agg(
         F.sum("count").alias("copies"),
@@ -48,7 +50,14 @@ def duplicate_orders(raw: DataFrame) -> DataFrame:
         F.min("min_amount").alias("min_amount"),
         F.max("max_amount").alias("max_amount"),
     )
-    return orders.where(F.col("copies") > 1).withColumn("conflicting", F.col("versions") > 1)
+    return orders.withColumn("conflicting", F.col("versions") > 1)
+
+
+def implausible_orders(curated: DataFrame) -> DataFrame:
+    """The curated orders that strict cleansing would reject, with its ``reasons``."""
+    reasons = names_that_apply(implausibilities()).alias("reasons")
+    measures = ["distance_km", "prep_time_min", "delivery_time_min"]
+    return curated.select("order_id", *PARTITION_COLUMNS, *measures, reasons).where("reasons != ''")
 
 
 def geo_key_usage(raw: DataFrame) -> DataFrame:

@@ -9,16 +9,20 @@ from pyspark.sql import functions as F
 from doorstep import schemas
 from doorstep.functions.geo import on_globe
 from doorstep.functions.numbers import nan_to_null
-from doorstep.functions.text import empty_to_null
-from doorstep.functions.trips import trip_measures
+from doorstep.functions.text import empty_to_null, names_that_apply
+from doorstep.functions.trips import trip_distance_km, trip_measures
 from doorstep.operators.joins import rows_with_repeated
 from doorstep.operators.ranking import all_but_first_per_group, first_per_group
+from doorstep.rules import IMPLAUSIBLE_DISTANCE_KM
 
 MAX_RATING = 5
 
 
-def faults() -> dict[str, Column]:
-    """The reasons to reject a raw row, each with a test that is never null."""
+def faults(strict: bool = False) -> dict[str, Column]:
+    """The reasons to reject a raw row, each with a test that is never null.
+
+    With ``strict``, the :func:`implausibilities` are reasons too.
+    """
     coordinates = [nan_to_null(name) for name in schemas.COORDINATES.names]
     required = ["order_id", "driver_id", "order_date", *schemas.ORDER_TIMES.names, *coordinates]
     in_range = on_globe(*coordinates[:2]) & on_globe(*coordinates[2:])
@@ -26,11 +30,21 @@ def faults() -> dict[str, Column]:
         "missing_required": reduce(operator.or_, map(F.isnull, required)),
         "coordinate_range": in_range.eqNullSafe(False),
         "rating_range": F.col("driver_rating").between(0, MAX_RATING).eqNullSafe(False),
+        **(implausibilities() if strict else {}),
+    }
+
+
+def implausibilities() -> dict[str, Column]:
+    """What makes a complete order hard to believe. By default such orders are kept."""
+    in_sequence = F.col("time_picked").between(F.col("time_ordered"), F.col("time_delivered"))
+    return {
+        "time_order": in_sequence.eqNullSafe(False),
+        "distance_range": (trip_distance_km() > IMPLAUSIBLE_DISTANCE_KM).eqNullSafe(True),
     }
 
 
-def is_valid() -> Column:
-    return ~reduce(operator.or_, faults().values())
+def is_valid(strict: bool = False) -> Column:
+    return ~reduce(operator.or_, faults(strict).values())
 
 
 def one_per_order(versions: DataFrame) -> DataFrame:
@@ -42,9 +56,9 @@ def one_per_order(versions: DataFrame) -> DataFrame:
     return first_per_group(versions, ["order_id"], _preference(versions))
 
 
-def cleanse(raw: DataFrame) -> DataFrame:
+def cleanse(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Valid rows, one per order. An empty city and an age beyond 32 bits become null."""
-    return one_per_order(raw.where(is_valid())).withColumns(
+    return one_per_order(raw.where(is_valid(strict))).withColumns(
         {"driver_age": F.col("driver_age").try_cast("int"), "city": empty_to_null(F.col("city"))}
     )
 
@@ -59,11 +73,11 @@ def curate(raw: DataFrame) -> DataFrame:
     return enrich(cleanse(raw))
 
 
-def rejected_rows(raw: DataFrame) -> DataFrame:
+def rejected_rows(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Every row that :func:`cleanse` drops, unchanged, with its ``reasons``."""
-    reasons = F.concat_ws(",", *[F.when(applies, name) for name, applies in faults().items()])
-    invalid = raw.where(~is_valid()).withColumn("reasons", reasons)
-    contested = rows_with_repeated(raw.where(is_valid()), "order_id")
+    valid = is_valid(strict)
+    invalid = raw.where(~valid).withColumn("reasons", names_that_apply(faults(strict)))
+    contested = rows_with_repeated(raw.where(valid), "order_id")
     outranked = all_but_first_per_group(contested, ["order_id"], _preference(raw))
     return invalid.unionByName(outranked.withColumn("reasons", F.lit("duplicate")))
 

@@ -36,21 +36,21 @@ def inspect_headers(lines: DataFrame) -> DataFrame:
 
     The result is stored, so that Spark knows its size when it joins the lines to it.
     """
-    files = lines.groupBy("file_name").agg(
-        F.min("line_no").alias("line_no"), F.count_if(F.col("line_text") != "").alias("filled")
+    header_lines = lines.groupBy("file_name").agg(
+        F.min("line_no").alias("header_line_no"),
+        F.min_by("line_text", "line_no").alias("header"),
+        F.count_if(F.col("line_text") != "").alias("filled"),
     )
-    header_lines = lines.join(materialize(files, "files"), ["file_name", "line_no"])
-
     cells = F.col("cells")
     required = F.lit(list(EXPORT_COLUMNS))
     missing = F.array_except(required, cells)
-    headers = header_lines.withColumn("cells", csv_cells(F.col("line_text"))).select(
+    headers = header_lines.withColumn("cells", csv_cells(F.col("header"))).select(
         "file_name",
         (F.size(missing) == 0).alias("accepted"),
         F.array_join(missing, ",").alias("missing_columns"),
         F.size(F.filter(cells, lambda cell: ~cell.isin(*EXPORT_COLUMNS))).alias("extra_columns"),
-        (F.col("filled") - (F.col("line_text") != "").cast("int")).alias("data_lines"),
-        F.col("line_no").alias("header_line_no"),
+        (F.col("filled") - (F.col("header") != "").cast("int")).alias("data_lines"),
+        "header_line_no",
         F.transform(required, lambda name: _index_of(name, cells)).alias("positions"),
     )
     return materialize(headers, "headers")

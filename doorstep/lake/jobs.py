@@ -100,17 +100,21 @@ def run_lake(
     spark: SparkSession,
     drop: RawDrop,
     lake: LakePaths,
+    *,
+    strict: bool = False,
     repair_signs: bool = False,
     merge: bool = False,
 ) -> LakeCounts:
     """Replace the cleansed layer, and the curated partitions that its orders fall into.
 
     The curated layer is derived from the cleansed files, so orders are deduplicated once and
-    both layers hold the same version of each. With ``merge``, the replaced partitions keep those
-    of their orders that the drop doesn't bring again.
+    both layers hold the same version of each.
+
+    ``strict`` also rejects implausible orders, including those that ``repair_signs`` would mend.
+    With ``merge``, replaced partitions keep those of their orders that the drop doesn't bring.
     """
     raw = drop.read(spark)
-    cleansed_rows = write_layer(cleanse(raw), lake.cleansed)
+    cleansed_rows = write_layer(cleanse(raw, strict), lake.cleansed)
     curated = enrich(read_cleansed(spark, lake))
     if repair_signs:
         curated = repair_flipped_signs(curated)
@@ -120,9 +124,9 @@ def run_lake(
     return counts
 
 
-def run_quarantine(raw: DataFrame, lake: LakePaths) -> DataFrame:
+def run_quarantine(raw: DataFrame, lake: LakePaths, strict: bool = False) -> DataFrame:
     """Replace the quarantine folder with the rows that cleansing drops, and return it."""
-    rejected = rejected_rows(raw)
+    rejected = rejected_rows(raw, strict)
     row_count = write_layer(rejected, lake.quarantine)
     log.info("quarantined %d rows in %s", row_count, lake.quarantine)
     return read_parquet(raw.sparkSession, rejected.schema, lake.quarantine)

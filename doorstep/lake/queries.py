@@ -78,6 +78,11 @@ def duplicate_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.duplicate_orders(read_table(spark, data_dir, "raw_orders"))
 
 
+def implausible_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that pass cleansing although their times run backwards or their trip is absurd."""
+    return audits.implausible_orders(curated_orders(spark, data_dir))
+
+
 def restaurant_geo_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where several kitchens share a coordinate-derived id, or the stored id disagrees with it."""
     return audits.geo_key_usage(read_table(spark, data_dir, "raw_orders"))
@@ -154,5 +159,6 @@ def coordinate_sign_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _lake_after_job(spark: SparkSession, data_dir: str, repair_signs: bool = False) -> LakePaths:
     lake = scratch_lake(spark)
-    jobs.run_lake(spark, jobs.RawDrop(table_path(data_dir, "raw_orders")), lake, repair_signs)
+    drop = jobs.RawDrop(table_path(data_dir, "raw_orders"))
+    jobs.run_lake(spark, drop, lake, repair_signs=repair_signs)
     return lake

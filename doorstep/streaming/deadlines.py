@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from doorstep import schemas
 from doorstep.events.codec import decode
 from doorstep.events.stitching import for_status
+from doorstep.functions.text import names_that_apply
 from doorstep.functions.times import shifted
 from doorstep.operators.joins import union_all
 from doorstep.rules import IDLE_TIMEOUT, LATE_AFTER_MINUTES, MILESTONES
@@ -59,10 +60,10 @@ class OrphanOrders(_Watchlist):
         super().__init__(spark, path, reported)
 
     def start(self, subscription: Subscription) -> StreamingQuery:
-        missing = [F.when(F.count_if(F.col("status") == name) == 0, name) for name in MILESTONES]
+        missing = {name: F.count_if(F.col("status") == name) == 0 for name in MILESTONES}
         orders = _order_summaries(
             subscription,
-            F.concat_ws(",", *missing).alias("missing_statuses"),
+            names_that_apply(missing).alias("missing_statuses"),
             F.count("*").alias("event_count"),
         )
         due_at = F.when(F.col("missing_statuses") != "", shifted("last_received_at", IDLE_TIMEOUT))

@@ -17,6 +17,7 @@ from doorstep import schemas
 from doorstep.events.codec import usable_events
 from doorstep.events.stitching import for_status
 from doorstep.functions.structs import evaluated_once
+from doorstep.functions.text import names_that_apply
 from doorstep.functions.times import shifted
 from doorstep.functions.trips import trip_measures
 from doorstep.rules import IDLE_TIMEOUT, MILESTONES
@@ -103,10 +104,10 @@ def remembered_orders(
     else:
         blocks = spark.createDataFrame([], order_state.STATE_SCHEMA)
     last_seen = F.timestamp_millis("seen_ms")
-    known = [F.when(F.col(status) != order_state.UNKNOWN, status) for status in MILESTONES]
+    known = {status: F.col(status) != order_state.UNKNOWN for status in MILESTONES}
     orders = blocks.select(F.inline("orders")).select(
         "order_id",
-        F.concat_ws(",", *known).alias("known_statuses"),
+        names_that_apply(known).alias("known_statuses"),
         (F.least(*MILESTONES) != order_state.UNKNOWN).alias("is_complete"),
         last_seen.alias("last_seen_at"),
         shifted(last_seen, idle_timeout).alias("expires_at"),

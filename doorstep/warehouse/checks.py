@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.numbers import total
-from doorstep.functions.structs import aggregate_to_rows, as_rows
-from doorstep.operators.joins import rows_with_repeated, union_all
+from doorstep.functions.structs import aggregate_to_rows
+from doorstep.operators.joins import join_null_safe, rows_with_repeated, union_all
 from doorstep.rules import MAX_TEXT_LENGTH, MAX_WEEKDAY_LENGTH
+from doorstep.sources.scratch import materialize
 from doorstep.warehouse.facts import SURROGATE_KEYS
 from doorstep.warehouse.intake import violations
-from doorstep.warehouse.star import DIMENSIONS, Dimension, Star
+from doorstep.warehouse.star import DIMENSIONS, Star
+
+_KEY_VALUE = ["column_name", "key"]
 
 # Per stored table: the columns that must be unique together, and a text column with its width.
 _DECLARED = {
@@ -36,33 +39,32 @@ def data_tests(staging: DataFrame, star: Star) -> DataFrame:
             ("not_null", "order_id"): _rows_where(F.isnull("order_id")),
         },
     )
-    results = id_tests.union(_key_tests(staging, star)).withColumnRenamed("check_name", "test_name")
+    key_tests = _failure_counts(
+        _faulty_keys(staging, star),
+        {
+            (test, key): _rows_where((F.col("test_name") == test) & (F.col("column_name") == key))
+            for key in SURROGATE_KEYS
+            for test in ("not_null", "relationships")
+        },
+    )
+    results = id_tests.union(key_tests).withColumnRenamed("check_name", "test_name")
     return results.withColumn("passed", F.col("failures") == 0)
 
 
 def failing_rows(staging: DataFrame, star: Star) -> DataFrame:
-    """One row per fact and test of :func:`data_tests` that it fails, with any dangling key."""
+    """One row per fact and test of :func:`data_tests` that it fails, with any dangling key.
 
-    def failure(test_name: str, column_name: str, bad_key: Column | None = None) -> Column:
-        return F.struct(
-            F.lit(test_name).alias("test_name"),
-            F.lit(column_name).alias("column_name"),
-            F.lit(bad_key).cast("bigint").alias("bad_key"),
-        )
+    The facts are joined to the faulty keys, which are usually few, instead of to the dimensions.
+    """
+    faulty = materialize(_faulty_keys(staging, star), "faulty-keys")
+    keys = staging.unpivot("order_id", SURROGATE_KEYS, *_KEY_VALUE)
+    bad_keys = join_null_safe(keys, faulty, _KEY_VALUE, "inner")
 
-    checked = staging
-    failures = [F.when(F.isnull("order_id"), failure("not_null", "order_id"))]
-    for dimension in DIMENSIONS:
-        key = dimension.key
-        checked = _mark_known_keys(checked, star, dimension)
-        failures.append(
-            F.when(F.isnull(key), failure("not_null", key)).when(
-                _dangles(dimension), failure("relationships", key, F.col(key))
-            )
-        )
-    bad_keys = checked.select("order_id", as_rows(failures)).dropna(subset="test_name")
-    repeats = rows_with_repeated(staging.select("order_id"), "order_id")
-    return bad_keys.union(repeats.select("order_id", as_rows([failure("unique", "order_id")])))
+    ids = staging.select("order_id", F.lit("order_id").alias("column_name"))
+    missing = ids.where("order_id IS NULL").withColumn("test_name", F.lit("not_null"))
+    repeated = rows_with_repeated(ids, "order_id").withColumn("test_name", F.lit("unique"))
+    failures = union_all([bad_keys, missing, repeated])
+    return failures.select("order_id", "test_name", "column_name", F.col("key").alias("bad_key"))
 
 
 def constraint_failures(curated: DataFrame, star: Star) -> DataFrame:
@@ -91,30 +93,15 @@ def _table_constraints(table: DataFrame, unique: Sequence[str], text: str, width
     return _failure_counts(values, checks)
 
 
-def _key_tests(staging: DataFrame, star: Star) -> DataFrame:
-    """The four key columns are stacked, so that they share one shuffle and one join."""
-    used = staging.unpivot([], SURROGATE_KEYS, "column", "key").groupBy("column", "key").count()
-    known = union_all(
-        star.members(dimension).unpivot([], dimension.key, "column", "key")
-        for dimension in DIMENSIONS
-    )
-    checked = used.join(known.withColumn("known", F.lit(True)), ["column", "key"], "left")
-    faults = {"not_null": F.isnull("key"), "relationships": F.isnotnull("key") & F.isnull("known")}
-    tests = {
-        (test, key): _rows_where(fault & (F.col("column") == key))
-        for key in SURROGATE_KEYS
-        for test, fault in faults.items()
-    }
-    return _failure_counts(checked, tests)
-
+def _faulty_keys(staging: DataFrame, star: Star) -> DataFrame:
+    """Each null or dangling key value, with its ``count`` of facts and the test that it fails.
 
-def _mark_known_keys(rows: DataFrame, star: Star, dimension: Dimension) -> DataFrame:
-    is_known = F.lit(True).alias(f"in_{dimension.table}")
-    return rows.join(star.members(dimension).select(dimension.key, is_known), dimension.key, "left")
-
-
-def _dangles(dimension: Dimension) -> Column:
-    return F.isnotnull(dimension.key) & F.isnull(f"in_{dimension.table}")
+    The four key columns are stacked, so that they share one shuffle and one join.
+    """
+    used = staging.unpivot([], SURROGATE_KEYS, *_KEY_VALUE).groupBy(_KEY_VALUE).count()
+    known = union_all(star.members(each).unpivot([], each.key, *_KEY_VALUE) for each in DIMENSIONS)
+    test_name = F.when(F.isnull("key"), "not_null").otherwise("relationships")
+    return used.join(known, _KEY_VALUE, "left_anti").withColumn("test_name", test_name)
 
 
 def _rows_where(condition: Column) -> Column:

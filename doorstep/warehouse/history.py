@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.functions.structs import as_rows
+from doorstep.functions.text import names_that_apply
 from doorstep.operators.ranking import first_per_group
 from doorstep.operators.skew import with_slots_for_busy_keys
 from doorstep.sources.scratch import materialize
@@ -56,12 +57,12 @@ def outdated_drivers(dim_driver: DataFrame, orders: DataFrame) -> DataFrame:
     latest_first = [F.desc("time_ordered"), F.desc("order_id")]
     renamed = {name: f"latest_{name}" for name in DRIVER.attributes}
     latest = first_per_group(described, ["driver_id"], latest_first).withColumnsRenamed(renamed)
-    changed = [F.when(~F.col(old).eqNullSafe(F.col(new)), old) for old, new in renamed.items()]
+    changed = {old: ~F.col(old).eqNullSafe(F.col(new)) for old, new in renamed.items()}
     compared = dim_driver.join(latest, "driver_id").select(
         "driver_key",
         "driver_id",
         F.col("time_ordered").alias("last_ordered_at"),
-        F.concat_ws(",", *changed).alias("changed_columns"),
+        names_that_apply(changed).alias("changed_columns"),
         *renamed,
         *renamed.values(),
     )

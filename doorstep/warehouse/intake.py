@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from doorstep import schemas
 from doorstep.functions.numbers import nan_to_null, total
+from doorstep.functions.text import names_that_apply
 from doorstep.functions.times import utc_hour, utc_weekday
 from doorstep.lake.cleansing import cleanse, is_valid
 from doorstep.operators.joins import union_all
@@ -49,10 +50,8 @@ def loadable_orders(curated: DataFrame) -> DataFrame:
 
 def unloadable_orders(curated: DataFrame) -> DataFrame:
     """The other orders, with ``reasons`` like ``not_null(city),max_length(driver_id)``."""
-    reasons = [
-        F.when(breached, f"{check}({name})") for (check, name), breached in violations().items()
-    ]
-    return curated.where(~is_loadable()).withColumn("reasons", F.concat_ws(",", *reasons))
+    breaches = {f"{check}({name})": breached for (check, name), breached in violations().items()}
+    return curated.where(~is_loadable()).withColumn("reasons", names_that_apply(breaches))
 
 
 def stage_counts(raw: DataFrame) -> DataFrame:

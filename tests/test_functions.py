@@ -32,7 +32,8 @@ def test_distance_is_right_anywhere_on_the_globe(spark):
 
 
 def test_distance_is_null_without_all_coordinates(spark):
-    assert evaluate(spark, great_circle_km, schemas.DOUBLE, [(None, 1.0, 2.0, 3.0)]) == [None]
+    trips = [(None, 1.0, 2.0, 3.0), (0.0, 1.0, 2.0, NAN)]
+    assert evaluate(spark, great_circle_km, schemas.DOUBLE, trips) == [None, None]
 
 
 def test_restaurant_id_rounds_the_exact_binary_value(spark):

@@ -6,9 +6,10 @@ import pytest
 from doorstep import schemas
 from doorstep.lake import jobs
 from doorstep.lake.casting import OPTIONAL_COLUMNS
+from doorstep.lake.cleansing import cleanse, rejected_rows
 from doorstep.lake.repair import repair_flipped_signs
 from doorstep.sources.csv_files import MissingColumnsError
-from tests.building import curated, frame, raw_order, write_csv, write_export
+from tests.building import NAN, at, curated, frame, raw_order, write_csv, write_export
 from tests.comparing import assert_same_table, data_files, tuples
 
 
@@ -45,6 +46,19 @@ def test_a_csv_drop_may_lack_optional_columns_and_hold_bad_cells(spark, tmp_path
     assert_same_table(jobs.read_cleansed(spark, lake), expected.drop(*schemas.TRIP_MEASURES.names))
 
 
+def test_strict_cleansing_also_rejects_implausible_versions(spark):
+    versions = [
+        raw_order("A", order_amount=1.0, time_picked=at(-1), restaurant_lon=-61.0),
+        raw_order("A", order_amount=2.0, restaurant_lon=NAN),
+        raw_order("A", order_amount=3.0),
+    ]
+    raw = frame(spark, schemas.RAW_ORDER, versions)
+    assert tuples(cleanse(raw), "order_amount") == [(1.0,)]
+    assert tuples(cleanse(raw, strict=True), "order_amount") == [(3.0,)]
+    rejected = tuples(rejected_rows(raw, strict=True), "order_amount", "reasons")
+    assert rejected == [(1.0, "time_order,distance_range"), (2.0, "missing_required")]
+
+
 def test_repairing_signs_twice_changes_nothing_more(spark):
     orders = curated(
         spark,

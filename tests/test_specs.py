@@ -1,6 +1,7 @@
 """Every query that SQL can state returns exactly what its specification does in DuckDB."""
 
 from itertools import product
+from pathlib import Path
 
 import pytest
 
@@ -35,5 +36,7 @@ def test_query_equals_its_specification(request, results, specified_case):
     assert_same_table(results[specified_case].result(), expected)
 
 
-def test_every_query_says_what_it_returns():
-    assert [name for name, query in QUERIES.items() if not query.__doc__] == []
+def test_the_manual_says_what_every_query_returns():
+    manual = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    entries = [f"| `{name}` | {query.__doc__.splitlines()[0]} |" for name, query in QUERIES.items()]
+    assert [entry for entry in entries if entry not in manual] == []
