@@ -65,7 +65,7 @@ SUBSCRIPTION = (
     option("--trigger-seconds", "time between batches (default: 10)", type=float, default=10),
     option(
         "--clock-skew-minutes",
-        "how far arrival times may step back between batches (default: 1)",
+        "how far arrival times may step back between messages (default: 1)",
         type=float,
         default=1,
     ),

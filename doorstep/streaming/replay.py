@@ -5,12 +5,12 @@ where they lie. For any other, :class:`TopicReplay` lays the messages out anew b
 """
 
 import math
-from collections.abc import Callable, Sequence
-from dataclasses import replace
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep import schemas
@@ -29,6 +29,7 @@ MIN_BATCHES = 2
 _BYTES_PER_CORE_AND_BATCH = 128 * 2**20
 _MESSAGES_PER_CORE_AND_BATCH = 2_000_000
 
+_CLOCK_READINGS = 1024
 # Longer than any window or session stays open.
 _CLOSING_SILENCE = timedelta(days=2)
 
@@ -88,13 +89,13 @@ class TopicReplay:
         span = OffsetSpan.of(messages)
         batch_count = max(min_batches, math.ceil(span.messages / per_batch))
         batched = messages.withColumn("batch", span.ranges(batch_count))
-        clock = _clock_readings(batched)
-        if close_windows and clock:
-            batched = union_all([batched, _closing_heartbeats(spark, clock)])
+        clock = _BrokerClock.of(messages, span)
+        if close_windows and span.messages:
+            batched = union_all([batched, clock.run_out(spark, last_batch=batch_count - 1)])
 
         waiting = self._folder.new_name("waiting")
         write_parquet(batched, self._folder.path_of(waiting), partition_by=["batch"])
-        subscription = replace(self.subscription, clock_skew=_clock_skew(clock))
+        subscription = replace(self.subscription, clock_skew=clock.skew)
         with running(start_job(subscription)) as queries:
             for batch in range(batch_count + 1):
                 if self._folder.exists(f"{waiting}/batch={batch}"):
@@ -103,24 +104,30 @@ class TopicReplay:
                     query.processAllAvailable()
 
 
-def _clock_readings(batched: DataFrame) -> list[Row]:
-    """The first and last arrival of each batch in microseconds, in batch order."""
-    arrival = F.unix_micros("received_at")
-    span = [F.min(arrival).alias("first"), F.max(arrival).alias("last")]
-    return sorted(batched.groupBy("batch").agg(*span).collect())
-
-
-def _clock_skew(clock: Sequence[Row]) -> timedelta:
-    """How far the broker's clock steps back between batches, which watermarks must allow for."""
-    reached = accumulate((batch.last for batch in clock), max)
-    steps_back = [before - batch.first for before, batch in zip(reached, clock[1:], strict=False)]
-    return timedelta(seconds=1, microseconds=max([0, *steps_back]))
-
-
-def _closing_heartbeats(spark: SparkSession, clock: Sequence[Row]) -> DataFrame:
-    """Two empty messages from long after the end: one moves the watermark, the next applies it."""
-    silence = _CLOSING_SILENCE + 2 * _clock_skew(clock)
-    arrival = max(batch.last for batch in clock) + microseconds(silence)
-    return spark.range(clock[-1].batch, clock[-1].batch + 2, numPartitions=1).select(
-        F.col("id").alias("batch"), F.timestamp_micros(F.lit(arrival)).alias("received_at")
-    )
+@dataclass(frozen=True)
+class _BrokerClock:
+    """What the arrival times of some messages say about the clock that stamped them."""
+
+    # In microseconds; None without messages.
+    last_arrival: int | None
+    # No message arrived more than this before one with a smaller offset.
+    skew: timedelta
+
+    @classmethod
+    def of(cls, messages: DataFrame, span: OffsetSpan) -> "_BrokerClock":
+        """From the first and last arrival in each of a fixed number of offset ranges."""
+        arrival = F.unix_micros("received_at")
+        ranges = messages.groupBy(span.ranges(_CLOCK_READINGS))
+        extremes = ranges.agg(F.min(arrival).alias("first"), F.max(arrival).alias("last"))
+        readings = sorted(extremes.collect())
+        reached = list(accumulate((reading.last for reading in readings), max))
+        steps_back = [latest - each.first for latest, each in zip(reached, readings, strict=True)]
+        skew = timedelta(seconds=1, microseconds=max(steps_back, default=0))
+        return cls(max(reached, default=None), skew)
+
+    def run_out(self, spark: SparkSession, last_batch: int) -> DataFrame:
+        """Two empty messages from long after the end: one moves the watermark, one applies it."""
+        arrival = self.last_arrival + microseconds(_CLOSING_SILENCE + 2 * self.skew)
+        return spark.range(last_batch, last_batch + 2, numPartitions=1).select(
+            F.col("id").alias("batch"), F.timestamp_micros(F.lit(arrival)).alias("received_at")
+        )

@@ -44,7 +44,7 @@ class Subscription:
     starting_position: StartingPosition = "latest"
     # With None, the job works off the messages that are there and ends.
     trigger_interval: timedelta | None = timedelta(seconds=10)
-    # How far ``received_at`` may step back from one batch to a later one.
+    # How far ``received_at`` may step back from one message to a later one.
     clock_skew: timedelta = timedelta(minutes=1)
     # Whether batches also run without new messages, to close windows and expire state.
     idle_batches: bool = True

@@ -3,10 +3,14 @@
 import pytest
 
 from doorstep import cli, schemas
+from doorstep.sources.layers import overwrite_partitions
 from doorstep.streaming.order_lake import StreamedOrders
-from tests.building import lifecycle, numbered, raw_order, write_export, write_rows
+from doorstep.warehouse.star import Warehouse
+from tests.building import curated, lifecycle, numbered, raw_order, write_export, write_rows
 from tests.comparing import tuples
 
+CATCH_UP = "--topic @topic --checkpoint @progress --starting-position earliest --catch-up"
+
 
 @pytest.fixture
 def doorstep(spark, tmp_path, monkeypatch):
@@ -33,8 +37,7 @@ def test_from_source_files_through_the_daily_run_and_the_stream_to_sql(spark, tm
 
     sources = "--export @export --dispatch-log @dispatch_log.parquet"
     assert doorstep(f"daily {sources} --lake @lake --warehouse @star") == 0
-    stream = "--topic @topic --checkpoint @progress --starting-position earliest --catch-up"
-    assert doorstep(f"stitch {stream} --to-lake @lake --to-warehouse @star") == 0
+    assert doorstep(f"stitch {CATCH_UP} --to-lake @lake --to-warehouse @star") == 0
     assert doorstep("refresh-summary --warehouse @star") == 0
     statement = "SELECT city, total_orders FROM mart_delivery_summary"
     assert doorstep("sql --warehouse @star --save-to @answer", statement) == 0
@@ -64,18 +67,31 @@ def test_the_batch_jobs_one_by_one(spark, tmp_path, doorstep, capsys):
 
 def test_the_topic_commands(tmp_path, doorstep, capsys):
     write_rows(tmp_path / "topic" / "0.parquet", schemas.MESSAGE, numbered(lifecycle("A")))
-    stream = "--topic @topic --checkpoint @progress --starting-position earliest --catch-up"
     for command, shown in (
         ("check-topic --topic @topic --output @malformed", "complete_orders"),
         ("backfill --topic @topic --output @backfill --to-lake @lake", ""),
         ("compact-stream --lake @lake", "|2025-03-10|Port Velmora|1"),
-        (f"monitor status-board --path @board {stream}", ""),
+        (f"monitor status-board --path @board {CATCH_UP}", ""),
         ("show status-board --path @board", "|delivered|"),
     ):
         assert doorstep(command) == 0
         assert shown in capsys.readouterr().out
 
 
+def test_the_model_commands(spark, tmp_path, lake, doorstep, small_data):
+    Warehouse(spark, f"{tmp_path}/star").start_from(small_data)
+    overwrite_partitions(curated(spark, raw_order("A")), lake.curated)
+    write_rows(tmp_path / "topic" / "0.parquet", schemas.MESSAGE, numbered(lifecycle("B")))
+    for command in (
+        "train --warehouse @star --model @eta",
+        "score --model @eta --lake @lake --output @",
+        f"score-live --model @eta --warehouse @star {CATCH_UP} --output @live",
+    ):
+        assert doorstep(command) == 0
+    assert tuples(spark.read.parquet(f"{tmp_path}/scores"), "order_id", "scorable") == [("A", True)]
+    assert tuples(spark.read.parquet(f"{tmp_path}/live"), "order_id", "scorable") == [("B", False)]
+
+
 def test_a_named_query(spark, tmp_path, doorstep, small_data):
     assert doorstep("query distance_outlier_profile --save-to @profile --data", small_data) == 0
     assert spark.read.parquet(f"{tmp_path}/profile").count() == 1

@@ -27,7 +27,7 @@ from doorstep.streaming.order_lake import StreamedOrders
 from doorstep.streaming.subscription import Subscription, await_all, running
 from doorstep.streaming.windows import SlidingLateRate
 from tests.brute_force import grouped
-from tests.building import NOON, at, lifecycle, numbered, payload, write_rows
+from tests.building import NOON, at, lifecycle, numbered, payload, write_data_folder, write_rows
 from tests.comparing import assert_same_rows, data_files, records, run_sql, tuples
 
 
@@ -209,6 +209,14 @@ def test_a_timed_out_stretch_is_emitted_and_leaves_the_state(topic):
     assert tuples(state.select("key.order_id")) == [("open",)]
 
 
+def test_the_first_messages_count_even_if_the_brokers_clock_steps_back(spark, tmp_path):
+    next_day = at(24 * 60)
+    arrivals = lifecycle("A", next_day) + lifecycle("A") + [(next_day, None)] * 10
+    data_dir = write_data_folder(tmp_path, order_messages=numbered(arrivals))
+    orders = queries.stream_stitch_time_bounded(spark, data_dir)
+    assert tuples(orders, "order_id", "time_ordered") == [("A", next_day)]
+
+
 def test_busiest_restaurants_are_found_with_far_fewer_counters_than_restaurants(topic):
     busiest = BusiestRestaurants(topic.spark, topic.output, min_share=0.05)
     random, truth = Random(7), Counter()
