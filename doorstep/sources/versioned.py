@@ -3,7 +3,10 @@
 Plain Parquet has no ``MERGE``, and overwriting a folder in place exposes readers to half a write.
 So every write goes to a new folder and then takes effect at once, through a small file that
 lists the table's current folders. A failed write changes nothing, and an upsert costs what it
-changes, not what the table holds. Of two writes that overlap in time, the later one fails.
+changes, not what the table holds.
+
+A write fails if another writer has changed the table since the write began, or since the read
+that came before it.
 """
 
 from collections.abc import Sequence
@@ -32,6 +35,10 @@ _MERGED_WRITES = "write=merged"
 _FILE_METADATA = schemas.schema(file_path=schemas.TEXT, file_size=schemas.LONG)
 
 
+class ConcurrentWriteError(RuntimeError):
+    """A write was based on an outdated version. It had no effect and can be run again."""
+
+
 @dataclass(frozen=True)
 class Version:
     """One state of a table."""
@@ -46,12 +53,6 @@ class Version:
     batch: str | None = None
     notes: dict[str, Any] = field(default_factory=dict)
 
-    def successor(self, batch: str | None, notes: dict[str, Any]) -> "Version":
-        """The next version, so far with the same folders."""
-        return replace(
-            self, number=self.number + 1, batch=batch or self.batch, notes=self.notes | notes
-        )
-
 
 @dataclass(frozen=True)
 class Upserts:
@@ -84,6 +85,8 @@ class VersionedTable:
         self._folder = Folder(spark, path)
         self._versions = Folder(spark, self._folder.path_of("_versions"))
         self._version = Version()
+        self._last_read: Version | None = None
+        self._last_number_tried = 0
         self._own_folder_last_used: dict[str, int] = {}
 
     @property
@@ -100,16 +103,20 @@ class VersionedTable:
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The rows as of now, unaffected by later writes; with ``keys``, only those rows."""
-        return self._rows_at(self.version, keys).select(self.schema.names)
+        self._last_read = version = self.version
+        return self._rows_at(version, keys).select(self.schema.names)
+
+    def read_version(self, number: int) -> DataFrame:
+        return self._rows_at(self._load_version(number)).select(self.schema.names)
 
     def read_marked(self, mark: str, since: int) -> DataFrame:
         """All rows, and in the column ``mark`` whether each was written after version ``since``."""
         is_newer = F.coalesce("_version", F.lit(0)) > since
         return self._rows_at(self.version).select(*self.schema.names, is_newer.alias(mark))
 
-    def upserts_since(self, number: int) -> Upserts | None:
-        """What has changed since a version, or None if the table was since rewritten in full."""
-        earlier, current = self._load_version(number), self.version
+    def upserts_between(self, first: int, last: int) -> Upserts | None:
+        """What changed from one version to a later one, or None if folders were rewritten."""
+        earlier, current = self._load_version(first), self._load_version(last)
         same_base = (earlier.origin, list(earlier.base)) == (current.origin, list(current.base))
         if not same_base or not set(earlier.changes) <= set(current.changes):
             return None
@@ -138,7 +145,7 @@ class VersionedTable:
         """Replace all rows."""
         if self._has_applied(batch):
             return 0
-        version = self.version.successor(batch, notes)
+        version = self._next_version(batch, notes)
         written, row_count = self._write(self._stamped(rows, version))
         self._commit(replace(version, origin=None, base=written, changes=()))
         return row_count
@@ -147,7 +154,7 @@ class VersionedTable:
         """Add rows to a table that takes no upserts."""
         if self._has_applied(batch):
             return 0
-        version = self.version.successor(batch, notes)
+        version = self._next_version(batch, notes)
         written, row_count = self._write(self._stamped(rows, version))
         self._commit(replace(version, base=self._tidied([*version.base, *written])))
         return row_count
@@ -162,7 +169,7 @@ class VersionedTable:
         """Let each row replace all stored rows with its key, or delete them. Keys are unique."""
         if self._has_applied(batch):
             return 0
-        version = self.version.successor(batch, notes)
+        version = self._next_version(batch, notes)
         if not (version.origin or version.base or version.changes):
             return self.overwrite(rows.where(~F.lit(delete_where)), batch, **notes)
         written, row_count = self._write(self._stamped(rows, version, delete_where))
@@ -197,7 +204,16 @@ class VersionedTable:
         return batch is not None and batch == self.version.batch
 
     def _load_version(self, number: int) -> Version:
-        return Version(**self._versions.read_json(f"{number}.json"))
+        return Version(**self._versions.read_json(f"{number}.json")) if number else Version()
+
+    def _next_version(self, batch: str | None, notes: dict[str, Any]) -> Version:
+        """Its number is already taken if someone else has written in the meantime."""
+        known = self._last_read
+        if known is None or known.number < self._last_number_tried:
+            known = self.version
+        return replace(
+            known, number=known.number + 1, batch=batch or known.batch, notes=known.notes | notes
+        )
 
     def _rows_at(self, version: Version, keys: DataFrame | None = None) -> DataFrame:
         rows = self._scan(version.base)
@@ -245,7 +261,11 @@ class VersionedTable:
         return [name] if row_count else [], row_count
 
     def _commit(self, version: Version) -> None:
-        self._versions.create_json(f"{version.number}.json", asdict(version))
+        self._last_number_tried = version.number
+        try:
+            self._versions.create_json(f"{version.number}.json", asdict(version))
+        except FileExistsError as taken:
+            raise ConcurrentWriteError(f"another job has changed {self._folder.path}") from taken
         self._version = version
         for name in {*version.base, *version.changes} & self._own_folder_last_used.keys():
             self._own_folder_last_used[name] = version.number

@@ -5,13 +5,14 @@ after the last one. Where the order of messages matters, they are replayed by of
 """
 
 from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep import schemas
 from doorstep.lake.sandbox import scratch_lake
+from doorstep.rules import IDLE_TIMEOUT
 from doorstep.sources.datasets import read_messages, retained_topic
 from doorstep.sources.scratch import scratch_folder
 from doorstep.sources.versioned import VersionedTable
@@ -23,13 +24,17 @@ from doorstep.streaming.heavy_hitters import BusiestRestaurants
 from doorstep.streaming.hygiene import DistinctEvents, ValidatedMessages
 from doorstep.streaming.order_lake import StreamedOrders
 from doorstep.streaming.replay import StartJob, TopicReplay, catch_up
-from doorstep.streaming.subscription import BatchHandler, Subscription
+from doorstep.streaming.subscription import BatchHandler
 from doorstep.streaming.timely import UntimelyEvents
 from doorstep.streaming.warehouse_feed import to_warehouse
 from doorstep.streaming.windows import SlidingLateRate, StatusCounts
 from doorstep.warehouse.facts import NATURAL_KEYS, resolved_facts
 from doorstep.warehouse.sandbox import copied_warehouse
 
+# Default moments on the broker's clock, both at lunchtime, when many orders are in flight.
+_LATE_START = datetime(2025, 3, 27, 12, 30, tzinfo=UTC)
+_RESTART = datetime(2025, 3, 29, 12, 30, tzinfo=UTC)
+
 
 def stream_stitch_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order that the stream completed, in its last version, with distance and durations."""
@@ -52,9 +57,7 @@ def stream_lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_stitch_restart(
-    spark: SparkSession,
-    data_dir: str,
-    stop_at: datetime = datetime(2025, 3, 29, 12, 30, tzinfo=UTC),
+    spark: SparkSession, data_dir: str, stop_at: datetime = _RESTART
 ) -> DataFrame:
     """The orders of a stitching job that stops and restarts, with the run that completed each."""
     before, after = _split_by_arrival(read_messages(spark, data_dir), stop_at)
@@ -67,9 +70,7 @@ def stream_stitch_restart(
 
 
 def stream_stitch_from_latest(
-    spark: SparkSession,
-    data_dir: str,
-    start_at: datetime = datetime(2025, 3, 27, 12, 30, tzinfo=UTC),
+    spark: SparkSession, data_dir: str, start_at: datetime = _LATE_START
 ) -> DataFrame:
     """The stitched orders of a job that joins the topic at its end and skips the backlog."""
     backlog, arriving = _split_by_arrival(read_messages(spark, data_dir), start_at)
@@ -79,14 +80,26 @@ def stream_stitch_from_latest(
     return orders.read()
 
 
-def stream_wall_clock_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders that the stitching job still holds, each with the time it will be evicted at.
+def stream_wall_clock_expiry(
+    spark: SparkSession,
+    data_dir: str,
+    stop_at: datetime = _RESTART,
+    idle_timeout: timedelta = IDLE_TIMEOUT,
+) -> DataFrame:
+    """The orders that a restarted stitching job still holds, with the run that set their clock.
 
-    Every message restarts its order's two-hour clock. The rows come from the job's checkpoint,
-    from which a restarted job takes the same clocks.
+    Every message resets its order's idle clock, and the others run on through the restart. An
+    order is gone once ``idle_timeout`` of processing time has passed on its clock.
     """
-    job = _stitching(stitch.to_table(_order_table(spark)))
-    return stitch.remembered_orders(_catch_up(spark, data_dir, job))
+    before, after = _split_by_arrival(read_messages(spark, data_dir), stop_at)
+    replay = TopicReplay(spark)
+    job = _stitching(stitch.to_table(_order_table(spark)), idle_timeout=idle_timeout)
+    replay.run(before, job, min_batches=1)
+    run_no = F.when(F.col("last_seen_at") < datetime.now(UTC), 1).otherwise(2)
+    replay.run(after, job, min_batches=1)
+    return stitch.remembered_orders(replay.subscription, idle_timeout).select(
+        "order_id", "known_statuses", "is_complete", run_no.alias("clock_set_in_run")
+    )
 
 
 def stream_stitch_time_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,16 +210,16 @@ def stream_warehouse_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolved.select("order_id", *NATURAL_KEYS, *schemas.FACT_MEASURES.names)
 
 
-def _catch_up(spark: SparkSession, data_dir: str, job: StartJob) -> Subscription:
-    return catch_up(spark, retained_topic(spark, data_dir), job)
+def _catch_up(spark: SparkSession, data_dir: str, job: StartJob) -> None:
+    catch_up(spark, retained_topic(spark, data_dir), job)
 
 
 def _replay(spark: SparkSession, data_dir: str, job: StartJob, close_windows: bool = False) -> None:
     TopicReplay(spark).run(read_messages(spark, data_dir), job, close_windows)
 
 
-def _stitching(*outputs: BatchHandler) -> StartJob:
-    return lambda subscription: stitch.start_stitching(subscription, *outputs)
+def _stitching(*outputs: BatchHandler, **settings: timedelta) -> StartJob:
+    return lambda subscription: stitch.start_stitching(subscription, *outputs, **settings)
 
 
 def _output(spark: SparkSession) -> str:

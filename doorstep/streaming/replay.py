@@ -34,8 +34,8 @@ _CLOCK_READINGS = 1024
 _CLOSING_SILENCE = timedelta(days=2)
 
 
-def catch_up(spark: SparkSession, topic: FolderTopic, start_job: StartJob) -> Subscription:
-    """Run a job over all of a topic's files, a few at a time; return its ended subscription."""
+def catch_up(spark: SparkSession, topic: FolderTopic, start_job: StartJob) -> None:
+    """Run a job over all of a topic's files, a few at a time."""
     _files, size = Folder(spark, topic.path).size()
     cores = spark.sparkContext.defaultParallelism
     batch_bytes = min(cores * _BYTES_PER_CORE_AND_BATCH, size // MIN_BATCHES + 1)
@@ -48,7 +48,6 @@ def catch_up(spark: SparkSession, topic: FolderTopic, start_job: StartJob) -> Su
         state_partitions=cores,
     )
     await_all(start_job(subscription))
-    return subscription
 
 
 class TopicReplay:

@@ -92,7 +92,7 @@ class Marts:
     def build(self) -> None:
         """Store both marts, and publish them and ``stg_orders`` as views of the session."""
         fact_version = self._warehouse.facts.version.number
-        star = self._warehouse.snapshot()
+        star = self._warehouse.snapshot(fact_version)
         staging = staged_orders(star)
         staging.createOrReplaceTempView(STAGING_VIEW)
         totals, points = _totals(staging, star), distance_vs_time(staging)
@@ -126,11 +126,11 @@ class Marts:
         """
         facts = self._warehouse.facts
         fact_version = facts.version.number
-        summarized_version = self._summary.version.notes.get("fact_version")
-        if summarized_version == fact_version:
+        summarized = self._summary.version.notes.get("fact_version")
+        if summarized == fact_version:
             return
-        star = self._warehouse.snapshot()
-        upserts = facts.upserts_since(summarized_version) if summarized_version else None
+        star = self._warehouse.snapshot(fact_version)
+        upserts = facts.upserts_between(summarized, fact_version) if summarized else None
         totals = self._updated_totals(star, upserts) if upserts else _totals(star.fact_order, star)
         self._summary.overwrite(totals, fact_version=fact_version)
 

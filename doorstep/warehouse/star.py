@@ -111,9 +111,13 @@ class Warehouse:
         for table in reversed(self.tables.values()):
             table.truncate()
 
-    def snapshot(self) -> Star:
-        """Reads the facts first: dimensions only grow, so a running load leaves no key dangling."""
-        facts = self.facts.read()
+    def snapshot(self, fact_version: int | None = None) -> Star:
+        """The star with its newest facts, or with those of a given version.
+
+        Facts are read first: dimensions only grow, so a running load leaves no key dangling.
+        """
+        number = self.facts.version.number if fact_version is None else fact_version
+        facts = self.facts.read_version(number)
         return replace(self.dimensions(), fact_order=facts)
 
     def dimensions(self) -> Star:

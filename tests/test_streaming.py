@@ -3,7 +3,7 @@
 import time
 from collections import Counter
 from dataclasses import replace
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from itertools import count
 from pathlib import Path
 from random import Random
@@ -14,9 +14,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from doorstep import schemas
+from doorstep.rules import MILESTONES
 from doorstep.sources.files import Folder
 from doorstep.sources.topic import FolderTopic
-from doorstep.specs import sql_spec
+from doorstep.specs import expand, sql_spec
 from doorstep.streaming import queries, stitch
 from doorstep.streaming.boards import VerdictBoard
 from doorstep.streaming.bounded_stitch import StretchOrders
@@ -125,16 +126,15 @@ def test_a_running_stream_evicts_idle_orders_without_any_further_message(topic):
     output.assert_not_called()
 
 
-def test_every_order_of_the_topic_is_remembered_for_two_hours(spark, awkward_data):
-    events = records(run_sql(sql_spec("events_decode"), awkward_data))
-    orders = grouped([event for event in events if event["usable"]], lambda row: row["order_id"])
-    remembered = records(queries.stream_wall_clock_expiry(spark, awkward_data))
-    assert sorted(order["order_id"] for order in remembered) == sorted(orders)
-    for order in remembered:
-        statuses = {event["status"] for event in orders[order["order_id"]]} - {"cooking"}
-        assert set(order["known_statuses"].split(",")) - {""} == statuses
-        assert order["is_complete"] == (len(statuses) == 3)
-        assert order["expires_at"] - order["last_seen_at"] == timedelta(hours=2)
+def test_a_restarted_job_holds_every_order_with_the_clock_of_its_last_message(spark, awkward_data):
+    stop_at, expected = datetime(2025, 3, 28, 12), []
+    events = records(run_sql(expand("FROM {{decoded_messages}} WHERE usable"), awkward_data))
+    for order_id, own in grouped(events, lambda event: event["order_id"]).items():
+        known = [status for status in MILESTONES if any(row["status"] == status for row in own)]
+        run_no = 1 if all(row["received_at"] < stop_at for row in own) else 2
+        expected.append((order_id, ",".join(known), len(known) == 3, run_no))
+    held = queries.stream_wall_clock_expiry(spark, awkward_data, stop_at.replace(tzinfo=UTC))
+    assert_same_rows(tuples(held), expected)
 
 
 def test_compaction_leaves_one_file_per_partition_with_the_last_versions(spark, awkward_data):

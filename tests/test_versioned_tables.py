@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from doorstep import schemas
 from doorstep.sources import versioned
-from doorstep.sources.versioned import VersionedTable
+from doorstep.sources.versioned import ConcurrentWriteError, VersionedTable
 from tests.building import frame
 from tests.comparing import data_files, tuples
 
@@ -65,11 +65,22 @@ def test_of_two_overlapping_writes_the_later_one_fails(open_table, rows, monkeyp
         return write(*args, **kwargs)
 
     monkeypatch.setattr(versioned, "write_parquet", write_while_another_commits)
-    with pytest.raises(FileExistsError):
+    with pytest.raises(ConcurrentWriteError):
         open_table().append(rows(("slow", 1)))
     assert tuples(open_table().read()) == [("quick", 1)]
 
 
+def test_rows_derived_from_an_outdated_read_are_refused(open_table, rows):
+    table = open_table()
+    table.overwrite(rows(("a", 1)))
+    outdated = table.read()
+    open_table().upsert(rows(("b", 2)))
+    with pytest.raises(ConcurrentWriteError):
+        table.overwrite(outdated)
+    table.compact()
+    assert tuples(table.read()) == [("a", 1), ("b", 2)]
+
+
 def test_a_copy_never_touches_its_origin(open_table, rows, tmp_path):
     origin, table = tmp_path / "origin", open_table()
     rows(("a", 1), ("b", 2)).write.parquet(str(origin))
@@ -96,11 +107,11 @@ def test_the_net_effect_of_upserts_is_known_until_a_rewrite(open_table, rows):
     table.overwrite(rows(("a", 1), ("b", 2)))
     table.upsert(rows(("a", 3), ("c", 4)))
     table.upsert(rows(("a", 5)))
-    upserts = table.upserts_since(1)
+    upserts = table.upserts_between(1, 3)
     assert tuples(upserts.added) == [("a", 5), ("c", 4)]
     assert tuples(upserts.replaced) == [("a", 1)]
     table.compact()
-    assert table.upserts_since(1) is None
+    assert table.upserts_between(1, 4) is None
 
 
 def test_folders_of_other_runs_are_listed_but_never_removed(open_table, rows):

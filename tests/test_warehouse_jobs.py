@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
+from doorstep import schemas
 from doorstep.plans.drill import RehearsedOutage, warehouse_with_outage
 from doorstep.sources.database import Database
 from doorstep.warehouse import jobs, sharing
@@ -11,7 +12,7 @@ from doorstep.warehouse.facts import resolved_facts, to_facts
 from doorstep.warehouse.intake import loadable_orders
 from doorstep.warehouse.marts import Marts, delivery_summary
 from doorstep.warehouse.star import TABLE_NAMES, Warehouse
-from tests.building import curated, fact, raw_order, small_star
+from tests.building import curated, fact, frame, raw_order, small_star
 from tests.comparing import assert_same_table, tuples
 
 
@@ -89,6 +90,21 @@ def test_refreshing_the_summary_stays_exact_when_a_huge_value_is_replaced(spark,
     assert_same_table(marts.delivery_summary(), delivery_summary(star.fact_order, star))
 
 
+def test_facts_that_arrive_during_a_refresh_are_counted_once(spark, warehouse_of, monkeypatch):
+    warehouse = warehouse_of(fact("A"))
+    marts = Marts(warehouse)
+
+    def snapshot_just_after_an_upsert(*args):
+        monkeypatch.undo()
+        warehouse.facts.upsert(frame(spark, schemas.FACT_ORDER, [fact("B")]))
+        return warehouse.snapshot(*args)
+
+    monkeypatch.setattr(warehouse, "snapshot", snapshot_just_after_an_upsert)
+    for _ in range(2):
+        marts.refresh_summary()
+    assert tuples(marts.delivery_summary(), "total_orders") == [(2,)]
+
+
 def test_a_star_makes_the_round_trip_through_a_database(spark, warehouse_of, tmp_path, monkeypatch):
     """The JDBC connector is replaced with a dictionary; the address is made up for the test."""
     tables, database = {}, Database("jdbc:example://nowhere/star", connections=4)
