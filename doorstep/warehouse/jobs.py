@@ -37,6 +37,7 @@ def load(warehouse: Warehouse, curated: DataFrame) -> dict[str, int]:
     """Insert absent dimension rows and upsert one fact per loadable order of ``curated``.
 
     All other rows replace the table of orders set aside. Returns the rows written per table.
+    ``curated`` should be stored, because several steps each scan a few of its columns.
     """
     admitted, refused = admit(curated)
     writes = {

@@ -18,7 +18,8 @@ from doorstep.warehouse.star import DATE, DRIVER, RESTAURANT, ZONE, Dimension, W
 
 def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact of a star rebuilt from the curated layer, read back through its dimensions."""
-    return facts.resolved_facts(_rebuilt_warehouse(spark, data_dir).snapshot()).select(
+    warehouse = _rebuilt_warehouse(data_dir, _curated_layer(spark, data_dir))
+    return facts.resolved_facts(warehouse.snapshot()).select(
         "order_id",
         "restaurant_id",
         "restaurant_lat",
@@ -40,8 +41,9 @@ def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_upsert_two_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact after the next raw drop is loaded on top of a rebuild, and what became of it."""
+    warehouse = _rebuilt_warehouse(data_dir, curated_once(spark, data_dir))
     next_drop = curated_once(spark, data_dir, "raw_orders_next")
-    return _facts_after_load(_rebuilt_warehouse(spark, data_dir), next_drop, detect_unchanged=True)
+    return _facts_after_load(warehouse, next_drop, detect_unchanged=True)
 
 
 def warehouse_orders_set_aside(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +75,8 @@ def dim_date_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surrogate_key_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap-free, repeatable keys that the new members of all four dimensions would get."""
-    members = dimensions.new_members(read_star(spark, data_dir), _loadable_orders(spark, data_dir))
+    orders = intake.loadable_orders(curated_once(spark, data_dir))
+    members = dimensions.new_members(read_star(spark, data_dir), orders)
     return union_all(
         new.rows.select("dimension", "natural_key", F.col(new.dimension.key).alias("surrogate_key"))
         for new in members
@@ -124,7 +127,7 @@ def mart_delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_distance_vs_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance, delivery time and lateness of each order, as published from a rebuilt star."""
-    published = marts.Marts(_rebuilt_warehouse(spark, data_dir))
+    published = marts.Marts(_rebuilt_warehouse(data_dir, curated_once(spark, data_dir)))
     published.build()
     return published.distance_vs_time()
 
@@ -154,9 +157,9 @@ def _curated_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_curated(spark, curated_lake(spark, data_dir))
 
 
-def _rebuilt_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = copied_warehouse(spark, data_dir)
-    jobs.rebuild(warehouse, _curated_layer(spark, data_dir))
+def _rebuilt_warehouse(data_dir: str, curated: DataFrame) -> Warehouse:
+    warehouse = copied_warehouse(curated.sparkSession, data_dir)
+    jobs.rebuild(warehouse, curated)
     return warehouse
 
 
