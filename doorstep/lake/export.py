@@ -1,4 +1,4 @@
-"""The source system's CSV export: its column contract, and its conversion to raw orders.
+"""The source system's CSV export: its required columns, and its conversion to raw orders.
 
 All functions take the export as lines ``(file_name, line_no, line_text)``, so a large file is
 spread over many tasks like any other data.

@@ -115,13 +115,18 @@ def _patches(points: DataFrame, level: int) -> DataFrame:
 
 
 def _nearby_cells(cells: DataFrame) -> DataFrame:
-    """Pair each cell with those in the blocks around its own. A block has at most eight cells."""
-    around = [
-        F.array(*[F.col("parent")[axis] + step for axis, step in enumerate(steps)])
+    """Pair each cell with those in the blocks around its own. A block has at most eight cells.
+
+    A cell looks in half of the directions; the cells in the other half look back at it.
+    """
+    origin = (0,) * len(_AXES)
+    ahead = [
+        F.array(*[F.col("home")[axis] + step for axis, step in enumerate(steps)])
         for steps in itertools.product((-1, 0, 1), repeat=len(_AXES))
+        if steps >= origin
     ]
-    reaching = cells.select(F.col("patch").alias("a"), F.explode(F.array(around)).alias("parent"))
-    return reaching.join(cells.toDF("parent", "b"), "parent").where("a.cell < b.cell")
+    looking = cells.toDF("home", "a").withColumn("block", F.explode(F.array(ahead)))
+    return looking.join(cells.toDF("block", "b"), "block").where("home != block OR a.cell < b.cell")
 
 
 def _boxes_within_reach() -> Column:

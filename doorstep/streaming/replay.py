@@ -26,8 +26,8 @@ StartJob = Callable[[Subscription], RunningJob]
 
 # A backlog is worked off in at least this many batches, and in more if these would be too large.
 MIN_BATCHES = 2
-_BYTES_PER_CORE_AND_BATCH = 128 * 2**20
-_MESSAGES_PER_CORE_AND_BATCH = 2_000_000
+BYTES_PER_CORE_AND_BATCH = 128 * 2**20
+MESSAGES_PER_CORE_AND_BATCH = 2_000_000
 
 _CLOCK_READINGS = 1024
 # Longer than any window or session stays open.
@@ -38,7 +38,7 @@ def catch_up(spark: SparkSession, topic: FolderTopic, start_job: StartJob) -> No
     """Run a job over all of a topic's files, a few at a time."""
     _files, size = Folder(spark, topic.path).size()
     cores = spark.sparkContext.defaultParallelism
-    batch_bytes = min(cores * _BYTES_PER_CORE_AND_BATCH, size // MIN_BATCHES + 1)
+    batch_bytes = min(cores * BYTES_PER_CORE_AND_BATCH, size // MIN_BATCHES + 1)
     subscription = Subscription(
         spark,
         replace(topic, max_batch_bytes=batch_bytes),
@@ -84,7 +84,7 @@ class TopicReplay:
         lets the clock run out after the last message, so that open windows are emitted too.
         """
         spark = self.subscription.spark
-        per_batch = spark.sparkContext.defaultParallelism * _MESSAGES_PER_CORE_AND_BATCH
+        per_batch = spark.sparkContext.defaultParallelism * MESSAGES_PER_CORE_AND_BATCH
         span = OffsetSpan.of(messages)
         batch_count = max(min_batches, math.ceil(span.messages / per_batch))
         batched = messages.withColumn("batch", span.ranges(batch_count))

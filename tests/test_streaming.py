@@ -14,11 +14,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from doorstep import schemas
+from doorstep.catalog import QUERIES
 from doorstep.rules import MILESTONES
 from doorstep.sources.files import Folder
 from doorstep.sources.topic import FolderTopic
 from doorstep.specs import expand, sql_spec
-from doorstep.streaming import queries, stitch
+from doorstep.streaming import queries, replay, stitch
 from doorstep.streaming.boards import VerdictBoard
 from doorstep.streaming.bounded_stitch import StretchOrders
 from doorstep.streaming.deadlines import LateDeliveryAlerts, OrphanOrders
@@ -30,6 +31,7 @@ from doorstep.streaming.windows import SlidingLateRate
 from tests.brute_force import grouped
 from tests.building import NOON, at, lifecycle, numbered, payload, write_data_folder, write_rows
 from tests.comparing import assert_same_rows, data_files, records, run_sql, tuples
+from tests.sessions import side_by_side
 
 
 class LiveTopic:
@@ -71,6 +73,25 @@ def stitching(*outputs, **settings):
     return lambda subscription: stitch.start_stitching(subscription, *outputs, **settings)
 
 
+def test_many_small_batches_give_the_same_results(spark, awkward_data, monkeypatch):
+    def run(session, name):
+        return tuples(QUERIES[name](session, awkward_data))
+
+    names = [
+        "stream_stitch_time_bounded",
+        "stream_stitch_idle_timeout",
+        "stream_sla_breach_alerts",
+        "stream_conformance",
+        "stream_orders_per_window",
+        "stream_driver_sessions",
+    ]
+    per_core = 120 / spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(replay, "MESSAGES_PER_CORE_AND_BATCH", per_core)
+    with side_by_side(spark, run, names) as results:
+        for name, result in results.items():
+            assert_same_rows(result.result(), tuples(run_sql(sql_spec(name), awkward_data)))
+
+
 def test_a_checkpoint_overrides_the_starting_position(topic, lake_orders):
     job = stitching(lake_orders.add_revisions)
     topic.run(job, lifecycle("backlog"), "latest")

@@ -1,3 +1,4 @@
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -20,7 +21,7 @@ def rows(spark):
 
 @pytest.fixture
 def open_table(spark, tmp_path):
-    return lambda: VersionedTable(spark, str(tmp_path / "table"), SCHEMA, ["key"])
+    return partial(VersionedTable, spark, str(tmp_path / "table"), SCHEMA, ["key"])
 
 
 def test_upserts_replace_all_rows_of_a_key_and_can_delete(open_table, rows):
@@ -93,9 +94,10 @@ def test_a_copy_never_touches_its_origin(open_table, rows, tmp_path):
     assert data_files(origin) == files
 
 
-def test_many_small_writes_are_merged_and_the_last_one_still_wins(open_table, rows, monkeypatch):
+@pytest.mark.parametrize("partition_by", [[], ["value"]])
+def test_small_writes_are_merged_and_the_last_wins(open_table, rows, monkeypatch, partition_by):
     monkeypatch.setattr(versioned, "MAX_UNMERGED_WRITES", 2)
-    table = open_table()
+    table = open_table(partition_by=partition_by)
     for value in range(4):
         table.upsert(rows(("a", value), (f"only in {value}", value)))
     assert len(table.version.changes) == 1
