@@ -24,6 +24,10 @@ class Folder:
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def uri(self) -> str:
+        """The path with its scheme and authority, as programs other than Spark need it."""
+        return self._fs.makeQualified(self._entry("")).toString()
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._entry(name))
 
