@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +18,9 @@ from doorstep.ml.examples import (
     SEED,
     stored_examples,
 )
-from doorstep.ml.features import category_counts, cell_of, distinct_cells
+from doorstep.ml.features import category_counts
 from doorstep.ml.metrics import PREDICTION, held_out, metrics_by_distance
-from doorstep.ml.training import condense
+from doorstep.ml.training import training_set
 from doorstep.session import run_concurrently
 from doorstep.sources.parquet import read_parquet, write_parquet
 from doorstep.sources.scratch import materialize
@@ -35,20 +35,9 @@ _IMPORTANCE = schemas.schema(
 )
 
 
-class _ForestModel(RandomForestRegressionModel):
-    """PySpark 4.1 mirrors every tree in Python after a fit, which takes seconds. This waits."""
-
-    trees = property(RandomForestRegressionModel.trees.func)
-
-
-class _Forest(RandomForestRegressor):
-    def _create_model(self, java_model) -> RandomForestRegressionModel:
-        return _ForestModel(java_model)
-
-
 def forest(trees: int = TREES) -> RandomForestRegressor:
     """Every split may use every feature; with so few, hiding distance would only add noise."""
-    return _Forest(
+    return RandomForestRegressor(
         labelCol=LABEL,
         predictionCol=PREDICTION,
         numTrees=trees,
@@ -93,7 +82,7 @@ def fit_forest(
     examples: DataFrame, categorical: Sequence[str] = CATEGORICAL_FEATURES
 ) -> PipelineModel:
     """The forest, fitted on the training side of ``examples``."""
-    return condense(examples, categorical).fit(forest())
+    return training_set(examples, categorical).fit(forest())
 
 
 def run_training(star: Star, folder: ModelFolder) -> Training:
@@ -102,7 +91,7 @@ def run_training(star: Star, folder: ModelFolder) -> Training:
     model = fit_forest(examples)
 
     def evaluate() -> Training:
-        predictions = predict(model, held_out(examples))
+        predictions = materialize(predict(model, held_out(examples)), "predictions")
         return Training(model, predictions, folder.save_metrics(metrics_by_distance(predictions)))
 
     steps = {"save": lambda: folder.save(model), "evaluate": evaluate}
@@ -112,14 +101,19 @@ def run_training(star: Star, folder: ModelFolder) -> Training:
 def predict(
     model: PipelineModel, rows: DataFrame, name: str = PREDICTION, where: Column | bool = True
 ) -> DataFrame:
-    """Add the prediction to stored ``rows``. It is null unless ``where`` holds.
+    """Add the prediction in one pass, to a table or a stream. It is null unless ``where`` holds.
 
-    Walking hundreds of trees costs far more than a join, so the model is asked once per cell of
-    equal features and its answers are joined back.
+    The other rows pass through the model with stand-in values.
     """
-    keyed = rows.withColumn("cell", F.when(F.lit(where), cell_of(category_counts(model))))
-    answers = model.transform(distinct_cells(keyed)).select("cell", F.col(PREDICTION).alias(name))
-    return keyed.join(materialize(answers, "predictions"), "cell", "left").drop("cell")
+    wanted = F.lit(where)
+    inputs = rows.select(
+        F.struct("*").alias("row"),
+        wanted.alias("wanted"),
+        *category_counts(model),
+        *[F.when(wanted, F.col(each)).otherwise(0).alias(each) for each in NUMERIC_FEATURES],
+    )
+    prediction = F.when(F.col("wanted"), F.col(PREDICTION)).alias(name)
+    return model.transform(inputs).select("row.*", prediction)
 
 
 def feature_importance(spark: SparkSession, model: PipelineModel) -> DataFrame:

@@ -18,9 +18,8 @@ from doorstep.ml.examples import (
     is_within_reach,
     stored_examples,
 )
-from doorstep.ml.features import cell_of, distinct_cells
 from doorstep.ml.metrics import BASELINE, PREDICTION, held_out, of_training_rows
-from doorstep.ml.training import condense
+from doorstep.ml.training import training_set
 from doorstep.operators.joins import union_all
 from doorstep.session import run_concurrently
 from doorstep.sources.scratch import materialize
@@ -96,7 +95,7 @@ def select_model(star: Star, folder: ModelFolder) -> DataFrame:
     errors = materialize(cross_validated_errors(examples), "errors")
     winner = errors.orderBy("cv_mae", "candidate").first()["candidate"]
 
-    model = condense(examples).fit(candidates()[winner])
+    model = training_set(examples).fit(candidates()[winner])
     tested = model.transform(held_out(examples)).agg(
         F.count("*"), metrics.mae(BASELINE), metrics.mae(PREDICTION)
     )
@@ -118,22 +117,18 @@ def select_model(star: Star, folder: ModelFolder) -> DataFrame:
 def cross_validated_errors(examples: DataFrame) -> DataFrame:
     """Each candidate's error over all training rows, each predicted without its own fold."""
     spark = examples.sparkSession
-    train = examples.where(~is_test()).withColumns(
-        {"fold": F.pmod(F.xxhash64("order_id"), FOLDS), "cell": cell_of(CATEGORICAL_FEATURES)}
-    )
-    cells = materialize(distinct_cells(train), "cells")
+    train, fold_no = examples.where(~is_test()), F.pmod(F.xxhash64("order_id"), FOLDS)
 
-    def answers_without(fold: int) -> DataFrame:
-        condensed = condense(train.where(F.col("fold") != fold))
-        fits = {name: partial(condensed.fit, learner) for name, learner in candidates().items()}
-        answers = union_all(
-            model.transform(cells).select(F.lit(name).alias("candidate"), "cell", PREDICTION)
+    def predictions_for(fold: int) -> DataFrame:
+        others = training_set(train.where(fold_no != fold))
+        fits = {name: partial(others.fit, learner) for name, learner in candidates().items()}
+        return union_all(
+            predict(model, train.where(fold_no == fold)).withColumn("candidate", F.lit(name))
             for name, model in run_concurrently(spark, fits).items()
         )
-        return materialize(answers.withColumn("fold", F.lit(fold)), "predictions")
 
-    folds = {f"fold {fold}": partial(answers_without, fold) for fold in range(FOLDS)}
-    predictions = train.join(union_all(run_concurrently(spark, folds).values()), ["fold", "cell"])
+    folds = {f"fold {fold}": partial(predictions_for, fold) for fold in range(FOLDS)}
+    predictions = union_all(run_concurrently(spark, folds).values())
     return predictions.groupBy("candidate").agg(
         F.count("*").alias("train_rows"), metrics.mae(PREDICTION).alias("cv_mae")
     )

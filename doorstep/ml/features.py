@@ -4,7 +4,7 @@ A value that is not among the learned categories is encoded as all zeros, so new
 can be scored without retraining.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
@@ -15,28 +15,9 @@ from doorstep.ml.examples import NUMERIC_FEATURES
 
 FEATURES = "features"
 
-# Models see each numeric feature rounded to this step. A tree learner would bin the values about
-# as coarsely anyway. Rows that agree in all rounded features and categories form a *cell*.
-RESOLUTION = {"distance_km": 0.5, "driver_age": 1, "driver_rating": 0.1}
-
 _TAGGED = "_tagged"
 
 
-def rounded_features() -> list[Column]:
-    return [F.expr(_rounded(name)).alias(name) for name in NUMERIC_FEATURES]
-
-
-def cell_of(categorical: Iterable[str]) -> Column:
-    """All that a model sees of a row, as one struct."""
-    return F.struct(*categorical, *rounded_features())
-
-
-def distinct_cells(rows: DataFrame) -> DataFrame:
-    """Each ``cell`` of the rows once, with its features as columns, spread over all cores."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.select("cell").dropna().distinct().repartition(cores).select("cell", "cell.*")
-
-
 def all_categories(train: DataFrame, column: str) -> Column:
     """Every value that occurs in training, in code point order, as an array."""
     return train.select(column).distinct().agg(F.sort_array(F.collect_list(column))).scalar()
@@ -57,10 +38,9 @@ def encode_orders(orders: DataFrame, train: DataFrame) -> DataFrame:
 
 def fit_encoder(train: DataFrame, categories: Mapping[str, Sequence[str]]) -> PipelineModel:
     """The stages that build the feature vector. They are saved as part of each model."""
-    numeric = {f"{name}_rounded": _rounded(name) for name in NUMERIC_FEATURES}
     # Spark names each vector entry after its value, and a name must not be empty.
     tagged = {f"{column}{_TAGGED}": f"concat('{column}=', {column})" for column in categories}
-    derived = ", ".join(f"{value} AS {name}" for name, value in (numeric | tagged).items())
+    derived = ", ".join(f"{value} AS {name}" for name, value in tagged.items())
     stages, one_hot = [SQLTransformer(statement=f"SELECT *, {derived} FROM __THIS__")], []
     prepared = stages[0].transform(train)
     for column, values in categories.items():
@@ -70,7 +50,7 @@ def fit_encoder(train: DataFrame, categories: Mapping[str, Sequence[str]]) -> Pi
         encoder = OneHotEncoder(inputCol=index, outputCol=f"{column}_one_hot")
         stages += [indexer, encoder.fit(indexer.transform(prepared))]
         one_hot.append(encoder.getOutputCol())
-    assembler = VectorAssembler(inputCols=[*one_hot, *numeric], outputCol=FEATURES)
+    assembler = VectorAssembler(inputCols=[*one_hot, *NUMERIC_FEATURES], outputCol=FEATURES)
     return PipelineModel([*stages, assembler])
 
 
@@ -78,7 +58,3 @@ def category_counts(model: PipelineModel) -> dict[str, int]:
     """The model's categorical columns with their number of entries, in the vector's order."""
     indexers = [stage for stage in model.stages if isinstance(stage, StringIndexerModel)]
     return {each.getInputCol().removesuffix(_TAGGED): len(each.labels) for each in indexers}
-
-
-def _rounded(name: str) -> str:
-    return f"rint({name} / {RESOLUTION[name]}D) * {RESOLUTION[name]}D"

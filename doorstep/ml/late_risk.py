@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from doorstep.ml.eta import ModelFolder, Training
 from doorstep.ml.examples import is_test, stored_examples
 from doorstep.ml.metrics import of_training_rows
-from doorstep.ml.training import condense
+from doorstep.ml.training import training_set
 from doorstep.warehouse.star import Star
 
 _LABEL = "late"
@@ -21,7 +21,7 @@ def run_late_risk_training(star: Star, folder: ModelFolder) -> Training:
     labelled = stored_examples(star).dropna(subset="is_late")
     examples = labelled.withColumn(_LABEL, F.col("is_late").cast("double"))
     learner = LogisticRegression(labelCol=_LABEL, regParam=1e-3, tol=1e-4)
-    folder.save(condense(examples, class_label=_LABEL).fit(learner))
+    folder.save(training_set(examples, label=_LABEL).fit(learner))
     # A fresh fit's training summary holds the session, which Spark 4.1 can't always ship to tasks.
     model = folder.load()
 

@@ -38,19 +38,8 @@ def is_scorable() -> Column:
 
 
 def score(model: PipelineModel, trips: DataFrame) -> DataFrame:
-    """Add ``scorable`` and ``predicted_min`` row by row, in one pass, as a stream needs it.
-
-    Trips that can't be scored pass through the model with stand-in values.
-    """
-    scorable = is_scorable()
-    inputs = trips.select(
-        F.struct("*").alias("trip"),
-        scorable.alias("scorable"),
-        "vehicle_type",
-        *[F.when(scorable, F.col(name)).otherwise(0).alias(name) for name in NUMERIC_FEATURES],
-    )
-    prediction = F.when(F.col("scorable"), F.col(PREDICTION)).alias(PREDICTION)
-    return model.transform(inputs).select("trip.*", "scorable", prediction)
+    """Add ``scorable`` and ``predicted_min``."""
+    return predict(model, trips.withColumn("scorable", is_scorable()), where=F.col("scorable"))
 
 
 def score_by_rule(trips: DataFrame) -> DataFrame:
@@ -63,8 +52,8 @@ def score_by_rule(trips: DataFrame) -> DataFrame:
 def run_batch_scoring(folder: ModelFolder, curated: DataFrame, output: str) -> DataFrame:
     """Write the orders' actual and predicted minutes to ``output/scores``, and return them."""
     path = f"{output}/scores"
-    scored = predict(folder.load(), curated, where=is_scorable()).select(
-        "order_id", "distance_km", LABEL, is_scorable().alias("scorable"), PREDICTION
+    scored = score(folder.load(), curated).select(
+        "order_id", "distance_km", LABEL, "scorable", PREDICTION
     )
     row_count = write_parquet(scored, path, "overwrite")
     log.info("scored %d orders into %s", row_count, path)

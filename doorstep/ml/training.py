@@ -1,10 +1,4 @@
-"""Fit any Spark ML estimator, together with its feature encoding, on all training rows.
-
-Learners pass over their input many times, a forest once per level and tree. So the rows are
-first condensed, in one aggregation, to cells of equal features with their number of rows and mean
-label. For squared error these are all that a learner needs, and their number stops growing long
-before the data does. A forest then draws its bootstrap samples from cells instead of rows.
-"""
+"""Fit any Spark ML estimator, together with its feature encoding, on all training rows."""
 
 import math
 from collections.abc import Sequence
@@ -12,23 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from doorstep.functions.numbers import is_finite
 from doorstep.ml.examples import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES, is_test
-from doorstep.ml.features import FEATURES, fit_encoder, rounded_features
-from doorstep.sources.scratch import materialize_counted
-
-WEIGHT = "rows"
-
-# Up to this many distinct values are each a category. Beyond that, free text has leaked into the
-# column, and only the most common values with enough rows are. The rows of all other values are
-# learned from too, under the all-zero encoding that unseen values get.
-MAX_CATEGORIES = 32
-MIN_CATEGORY_ROWS = 5
-
-# From fewer cells, a bootstrap sample could be empty and its tree would predict zero.
-_MIN_BOOTSTRAP_CELLS = 30
+from doorstep.ml.features import FEATURES, fit_encoder
 
 _MIN_TASKS = 8
 _MIN_ROWS_PER_TASK = 2_000
@@ -40,55 +21,41 @@ class NoTrainingRows(ValueError):
 
 
 @dataclass(frozen=True)
-class TrainingCells:
-    """Condensed training rows and the encoding learned from them."""
+class TrainingSet:
+    """Training rows and the encoding learned from them."""
 
-    cells: DataFrame
-    cell_count: int
+    rows: DataFrame
     encoder: PipelineModel
 
     def fit(self, estimator: Estimator) -> PipelineModel:
-        columns = [FEATURES, estimator.getLabelCol(), WEIGHT]
-        settings = {estimator.weightCol: WEIGHT}
-        if estimator.hasParam("bootstrap") and self.cell_count < _MIN_BOOTSTRAP_CELLS:
-            settings[estimator.bootstrap] = False
-        encoded = self.encoder.transform(self.cells).select(columns).persist()
+        encoded = self.encoder.transform(self.rows).select(FEATURES, estimator.getLabelCol())
+        encoded.persist()
         try:
-            fitted = estimator.fit(encoded, settings)
-            return PipelineModel([*self.encoder.stages, fitted])
+            return PipelineModel([*self.encoder.stages, estimator.fit(encoded)])
         finally:
             encoded.unpersist()
 
 
-def condense(
-    examples: DataFrame,
-    categorical: Sequence[str] = CATEGORICAL_FEATURES,
-    class_label: str | None = None,
-) -> TrainingCells:
-    """The cells of the ``train`` side of ``examples``. The test side never reaches a learner.
-
-    For a classifier, the rows of each class in ``class_label`` are kept in cells of their own.
-    """
-    train = examples.where(~is_test())
-    for name in (*NUMERIC_FEATURES, class_label or LABEL):
+def training_set(
+    examples: DataFrame, categorical: Sequence[str] = CATEGORICAL_FEATURES, label: str = LABEL
+) -> TrainingSet:
+    """The ``train`` side of ``examples``, with every category in it. No learner sees a test row."""
+    numbers = [*NUMERIC_FEATURES, label]
+    train = examples.where(~is_test()).select("order_id", *categorical, *numbers)
+    for name in numbers:
         train = train.where(is_finite(name))
-    classes = [class_label] if class_label else []
-    grouped = train.groupBy(*categorical, *rounded_features(), *classes)
-    cells, cell_count = materialize_counted(
-        grouped.agg(F.count("*").alias(WEIGHT), F.avg(LABEL).alias(LABEL)), "cells"
-    )
-    if cell_count == 0:
-        raise NoTrainingRows("the examples have no training rows")
+    combinations = train.groupBy(*categorical).count().collect()
+    row_count = sum(combination["count"] for combination in combinations)
+    if row_count < 2:
+        raise NoTrainingRows("the examples have fewer than two training rows")
 
-    # A single cell has no categories to tell apart, and Spark's trees refuse to be given any.
-    categories = {name: _categories(cells, name) for name in categorical if cell_count > 1}
-    encoder = fit_encoder(cells, {name: values for name, values in categories.items() if values})
-    identity = [*categorical, *NUMERIC_FEATURES, *classes]
-    return TrainingCells(repeatable_layout(cells, cell_count, identity), cell_count, encoder)
+    categories = {name: sorted({each[name] for each in combinations}) for name in categorical}
+    rows = repeatable_layout(train, row_count, train.columns)
+    return TrainingSet(rows, fit_encoder(train, categories))
 
 
 def repeatable_layout(rows: DataFrame, row_count: int, identity: Sequence[str]) -> DataFrame:
-    """Even shares of distinct rows, in an order that depends on nothing but the rows.
+    """Even shares of the rows, in an order that depends on nothing but the rows.
 
     Learners draw their random numbers task by task and row by row, so this makes a seed give the
     same model on any cluster.
@@ -98,11 +65,3 @@ def repeatable_layout(rows: DataFrame, row_count: int, identity: Sequence[str])
         math.ceil(row_count / _MAX_ROWS_PER_TASK),
     )
     return rows.repartition(tasks, *identity).sortWithinPartitions(*identity)
-
-
-def _categories(cells: DataFrame, column: str) -> list[str]:
-    counts = cells.groupBy(column).agg(F.sum(WEIGHT).alias(WEIGHT))
-    common = counts.orderBy(F.desc(WEIGHT), column).take(MAX_CATEGORIES + 1)
-    if len(common) > MAX_CATEGORIES:
-        common = [row for row in common[:MAX_CATEGORIES] if row[WEIGHT] >= MIN_CATEGORY_ROWS]
-    return sorted(row[column] for row in common)

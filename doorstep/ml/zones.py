@@ -107,9 +107,9 @@ def _refine(points: DataFrame, centres: list[Centre], zones: int) -> list[Centre
             for zone in occupied
         )
         if gain <= _SETTLED_GAIN * sum(zone.cost for zone in occupied):
-            break
+            return centres
         centres = [_rounded(*zone.mean) for zone in occupied]
-    return centres
+    raise RuntimeError(f"the zones have not settled after {_MAX_REFINEMENTS} refinements")
 
 
 def _rounded(lat: float, lon: float) -> Centre:

@@ -4,6 +4,7 @@ import math
 from dataclasses import replace
 from random import Random
 from statistics import fmean, pvariance
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from doorstep import schemas
 from doorstep.ml import eta, examples, queries, scoring, zones
 from doorstep.ml.features import category_counts
-from doorstep.ml.training import MAX_CATEGORIES, NoTrainingRows, condense
+from doorstep.ml.training import NoTrainingRows, training_set
 from doorstep.specs import sql_spec
 from doorstep.warehouse.star import read_star
 from tests.awkward import AwkwardData
@@ -263,14 +264,38 @@ def test_a_tiny_model_ignores_test_rows_and_scores_unseen_vehicles_after_loading
     assert scored == [("sled", 30.0), (None, None)]
 
 
-@pytest.mark.parametrize(("one_offs", "categories"), [(3, 5), (MAX_CATEGORIES, 2)])
-def test_free_text_is_pooled_only_when_it_abounds_and_no_row_is_lost(spark, one_offs, categories):
-    vehicles = ["scooter", ""] * 10 + [f"note {number}" for number in range(one_offs)]
+def test_a_learner_gets_every_training_row_unrounded_and_every_category(spark):
+    vehicles = ["scooter", ""] * 10 + [f"note {number}" for number in range(38)]
     orders = [raw_order(f"O{number}", vehicle_type=each) for number, each in enumerate(vehicles)]
-    condensed = condense(curated(spark, *orders).withColumn("split", F.lit("train")))
-    assert category_counts(condensed.encoder) == {"vehicle_type": categories}
-    encoded = condensed.encoder.transform(condensed.cells).collect()
-    assert sum(cell.rows for cell in encoded) == len(vehicles)
+    rows = curated(spark, *orders).withColumn("split", F.lit("train"))
+    learner, seen = Mock(), []
+    learner.getLabelCol.return_value = examples.LABEL
+    learner.fit.side_effect = lambda encoded: seen.extend(row.features for row in encoded.collect())
+
+    model = training_set(rows.union(rows)).fit(learner)
+    assert category_counts(model) == {"vehicle_type": 40}
+    assert len(seen) == 2 * len(vehicles) and len({vector.indices[0] for vector in seen}) == 40
+    assert {vector[40] for vector in seen} == {rows.first().distance_km}
+
+
+def test_models_keep_their_margins_over_the_mean_on_realistic_data(spark, medium_data):
+    def run(session, query):
+        return records(query(session, medium_data))
+
+    learned = queries.eta_train_model, queries.eta_with_order_type, queries.eta_outlier_cut_effect
+    with side_by_side(spark, run, learned) as futures:
+        plain, typed, variants = (futures[query].result() for query in learned)
+    assert mae(plain, "predicted_min") <= 0.6 * mae(plain, "baseline_min")
+    for model in ("predicted_four_min", "predicted_five_min"):
+        assert mae(typed, model) <= 0.7 * mae(typed, "baseline_min")
+    assert all(variant["mae"] <= 0.7 * variant["baseline_mae"] for variant in variants)
+
+
+def test_zones_that_do_not_settle_are_an_error(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(zones, "_MAX_REFINEMENTS", 0)
+    orders = [raw_order(f"O{number}", delivery_lat=4 + number / 100) for number in range(5)]
+    with pytest.raises(RuntimeError, match="not settled"):
+        zones.learn_zones(curated(spark, *orders), str(tmp_path), zones=2)
 
 
 def test_training_without_examples_says_so(spark, empty_data):
