@@ -2,6 +2,7 @@
 
 import operator
 from functools import reduce
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,19 +17,18 @@ from doorstep.rules import LIFECYCLE, TIMELY_WITHIN
 REQUIRED_KEYS = schemas.EVENT_PAYLOAD.names
 EVENT_COLUMNS = ["order_id", "status", "event_time", *schemas.ORDER_DETAILS.names]
 
-# Spark's JSON parser ignores whatever follows the first value. So a message is parsed inside an
-# envelope whose last key is only reached if the message was exactly one complete value.
-_ENVELOPE_START = '{"payloads":['
-_ENVELOPE_END = '],"reached_end_of_envelope":true}'
-_ENVELOPE = schemas.schema(
-    payloads=ArrayType(schemas.EVENT_PAYLOAD),
-    reached_end_of_envelope=schemas.BOOLEAN,
-    faulty_envelope=schemas.TEXT,
-)
+# Spark's JSON parser ignores whatever follows the first value. So a message is parsed as the first
+# of two elements in an array, whose second is reached only after exactly one complete value. The
+# array's name and that element are secret, so no message can close the array and forge them.
+_SEAL = f"seal_{token_hex(8)}"
+_ENVELOPE_START = f'{{"{_SEAL}":['
+_ENVELOPE_END = f',{{"status":"{_SEAL}"}}]}}'
+_FAULT = schemas.schema(faulty_json=schemas.TEXT)
+_ENVELOPE = schemas.schema(_FAULT, **{_SEAL: ArrayType(schemas.EVENT_PAYLOAD)})
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "faulty_envelope",
+    "columnNameOfCorruptRecord": "faulty_json",
 }
 
 
@@ -43,18 +43,19 @@ def decode(messages: DataFrame) -> DataFrame:
     enveloped = F.concat(F.lit(_ENVELOPE_START), "value", F.lit(_ENVELOPE_END))
     parsed = messages.select("*", evaluated_once(F.from_json(enveloped, _ENVELOPE, _STRICT_JSON)))
 
-    # The parser reports mistyped fields and bad syntax alike; only then is a second look needed.
-    sound_syntax = F.isnull("faulty_envelope") | F.try_parse_json("value").isNotNull()
-    is_whole = F.col("reached_end_of_envelope") & (F.size("payloads") == 1) & sound_syntax
+    # The parser reports mistyped fields and bad syntax alike. Asked for no field, it tells which.
+    syntax_fault = F.from_json("value", _FAULT, _STRICT_JSON)["faulty_json"]
+    sound_syntax = F.isnull("faulty_json") | F.isnull(syntax_fault)
+    is_whole = (F.get(_SEAL, 1)["status"] == _SEAL) & sound_syntax
+    judged = F.struct(F.when(is_whole, F.get(_SEAL, 0)).alias("payload"))
     payload = F.col("payload")
-    events = parsed.withColumn("payload", F.when(is_whole, F.get("payloads", 0))).select(
+    events = parsed.select("*", evaluated_once(judged)).select(
         *messages.columns,
         payload.isNotNull().alias("is_object"),
         _missing_keys(payload).alias("missing_fields"),
-        "payload.order_id",
-        "payload.status",
+        *[_as_written(payload, name) for name in ("order_id", "status")],
         evaluated_once(F.struct(parse_iso_seconds(payload["timestamp"]).alias("event_time"))),
-        *[payload[name].alias(name) for name in schemas.ORDER_DETAILS.names],
+        *[_as_written(payload, name) for name in schemas.ORDER_DETAILS.names],
     )
     usable = F.isnotnull("order_id") & has_lifecycle_status() & F.isnotnull("event_time")
     return events.withColumn("usable", usable)
@@ -114,6 +115,17 @@ def identify(lines: DataFrame) -> DataFrame:
     return fields.select("order_id", "status", event_time, "value")
 
 
+def _as_written(payload: Column, name: str) -> Column:
+    """A field of the payload. The parser respells a number in a text field, so that is looked up."""
+    parsed = payload[name]
+    if schemas.EVENT_PAYLOAD[name].dataType != schemas.TEXT:
+        return parsed.alias(name)
+    written = F.regexp_extract("value", rf'[{{,]\s*"{name}"\s*:\s*(-?\d[\d.eE+-]*)', 1)
+    same_number = written.try_cast("double") == F.btrim(parsed, F.lit('"')).try_cast("double")
+    may_be_number = parsed < ":"
+    return F.when(may_be_number & same_number, written).otherwise(parsed).alias(name)
+
+
 def _missing_keys(payload: Column) -> Column:
     """Only a message with a null field is read again, to tell absent keys from null values."""
     all_filled = reduce(operator.and_, (payload[key].isNotNull() for key in REQUIRED_KEYS))

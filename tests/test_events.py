@@ -8,7 +8,8 @@ from doorstep.events import jobs, queries
 from doorstep.events.codec import decode, usable_events
 from doorstep.events.stitching import stitch_orders
 from doorstep.lake.sandbox import curated_orders
-from tests.building import NOON, at, lifecycle, messages, payload
+from doorstep.streaming.queries import events_quarantine
+from tests.building import NOON, at, lifecycle, messages, numbered, payload, write_data_folder
 from tests.comparing import assert_same_table, records, tuples
 
 
@@ -51,6 +52,32 @@ def test_a_mistyped_field_leaves_the_others_intact(spark):
     assert event["driver_id"] == "17"
 
 
+def test_only_one_whole_object_is_an_event(spark, tmp_path):
+    # Corrupted on purpose for the test.
+    sound, mistyped = (payload("A", "placed", NOON, restaurant_lat=lat) for lat in (4.0, "x"))
+    tails = ['],"x":[1', '],"payloads":[{}', ',{"status":"placed"}]}', "]}", ",{}", "}", "x"]
+    broken = [start + tail for start in (sound, mistyped) for tail in tails]
+    broken += [mistyped.replace("Port", "\\q"), mistyped[:-1], f"[{sound}]", "null", '""']
+    repeated_key = mistyped[:-1] + ',"n":1,"n":2}\n'
+    topic = numbered((NOON, value) for value in [*broken, repeated_key])
+    data_dir = write_data_folder(tmp_path, order_messages=topic)
+
+    decoded = queries.events_decode(spark, data_dir)
+    assert tuples(decoded, "msg_offset", "is_object", "usable", "city", "restaurant_lon") == [
+        *[(offset, False, False, None, None) for offset in range(len(broken))],
+        (len(broken), True, True, "Port Velmora", 61.0),
+    ]
+    quarantined = tuples(events_quarantine(spark, data_dir), "msg_offset", "reason")
+    assert quarantined == [(offset, "not_json") for offset in range(len(broken))]
+
+
+def test_a_value_that_is_no_string_gives_its_json_text(spark):
+    literals = ["1.50", "1e2", "-0", "1E999", "17", "true", "[1]", '"1.50"']
+    topic = messages(spark, [(NOON, f'{{"a": 1.5, "order_id": {each}}}') for each in literals])
+    ids = [order_id for _, order_id in tuples(decode(topic), "msg_offset", "order_id")]
+    assert ids == [literal.strip('"') for literal in literals]
+
+
 def test_the_topic_check_lists_each_malformed_message(spark, tmp_path):
     # Corrupted on purpose for the test.
     without_city = payload("B", "placed", NOON).replace('"city"', '"town"')

@@ -69,8 +69,10 @@ def test_the_top_report_reads_two_fact_columns_and_sorts_nothing_whole(spark, sm
     assert "TakeOrderedAndProject" in plan
 
 
-def test_messages_are_parsed_once(spark, small_data, plan_of):
-    assert plan_of(QUERIES["topic_arrival_lag"](spark, small_data)).count("from_json") == 1
+def test_sound_messages_are_parsed_once(spark, small_data, plan_of):
+    plan = plan_of(QUERIES["topic_arrival_lag"](spark, small_data))
+    only_after_a_fault = re.findall(r"isnull\(faulty_json#\d+\) OR isnull\(from_json", plan)
+    assert (plan.count("from_json"), len(only_after_a_fault)) == (2, 1)
 
 
 def test_a_lookup_splits_the_partition_of_a_hot_key(large_scale, plan_of):
