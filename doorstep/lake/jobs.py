@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from datetime import date
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from doorstep import schemas
 from doorstep.lake.casting import OPTIONAL_COLUMNS, cast_orders
@@ -18,6 +19,7 @@ from doorstep.sources.layers import (
     merge_partitions,
     overwrite_partitions,
     read_partitions,
+    stamped_schema,
     write_layer,
 )
 from doorstep.sources.parquet import read_parquet
@@ -113,13 +115,16 @@ def run_lake(
     ``strict`` also rejects implausible orders, including those that ``repair_signs`` would mend.
     With ``merge``, replaced partitions keep those of their orders that the drop doesn't bring.
     """
-    raw = drop.read(spark)
-    cleansed_rows = write_layer(cleanse(raw, strict), lake.cleansed)
+    raw, received = drop.read(spark), Observation()
+    counted = raw.observe(received, F.count("*").alias("rows"))
+    cleansed_rows = write_layer(cleanse(counted, strict), lake.cleansed)
+    # Spark discards what it has observed of a stage that turned out empty.
+    raw_rows = received.get["rows"] if cleansed_rows else raw.count()
     curated = enrich(read_cleansed(spark, lake))
     if repair_signs:
         curated = repair_flipped_signs(curated)
     write = merge_partitions if merge else overwrite_partitions
-    counts = LakeCounts(raw.count(), cleansed_rows, write(curated, lake.curated))
+    counts = LakeCounts(raw_rows, cleansed_rows, write(curated, lake.curated))
     log.info("updated %s: %s", lake.root, counts)
     return counts
 
@@ -144,3 +149,10 @@ def read_curated(
 ) -> DataFrame:
     """The curated layer, or only the partitions of one city or range of dates."""
     return read_partitions(spark, schemas.CURATED_ORDER, lake.curated, city, dates)
+
+
+def read_for_loading(
+    spark: SparkSession, lake: LakePaths, dates: tuple[date, date] | None = None
+) -> DataFrame:
+    """The curated layer with the time each row was written, by which a load tells stale copies."""
+    return read_partitions(spark, stamped_schema(schemas.CURATED_ORDER), lake.curated, dates=dates)

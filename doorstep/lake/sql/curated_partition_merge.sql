@@ -2,7 +2,4 @@ WITH incoming AS {{next_curated_orders}}
 SELECT * FROM incoming
 UNION ALL
 SELECT * FROM {{lake_batch_job}} AS stored
-WHERE order_id NOT IN (SELECT order_id FROM incoming) OR NOT EXISTS (
-    FROM incoming
-    WHERE incoming.order_date = stored.order_date AND incoming.city IS NOT DISTINCT FROM stored.city
-)
+WHERE order_id NOT IN (SELECT order_id FROM incoming)

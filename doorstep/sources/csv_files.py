@@ -6,9 +6,9 @@ decide.
 """
 
 import csv
-import re
 from collections import defaultdict
 from collections.abc import Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from doorstep import schemas
 from doorstep.operators.joins import union_all
+from doorstep.sources.files import Folder, literal_path
 from doorstep.sources.parquet import no_rows
 from doorstep.sources.scratch import materialize
 
 _BLOCK = ["file_name", "block_start"]
-_GLOB_CHARACTER = re.compile(r"[\\{}\[\]*?]")
+_HEADERS_AT_ONCE = 16
 
 
 class MissingColumnsError(ValueError):
@@ -61,7 +62,7 @@ def read_columns(
         if missing:
             raise MissingColumnsError(f"{files[0]} lacks the columns {', '.join(missing)}")
         cells = spark.read.csv(
-            [_GLOB_CHARACTER.sub(r"\\\g<0>", file) for file in files],
+            [literal_path(file) for file in files],
             schema=", ".join(f"cell_{position} string" for position in range(len(header))),
             header=True,
             escape='"',
@@ -73,11 +74,13 @@ def read_columns(
 
 
 def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """Collects one line per file, about as much as the file listing that Spark holds anyway."""
-    opening = _lines_in_blocks(spark, path).where("block_start = 0 AND trim(line_text) != ''")
+    """Spark's listing of the files, grouped by reading just the first line of each."""
+    listed = sorted(map(unquote, spark.read.text(path).inputFiles()))
     files = defaultdict(list)
-    for file, header in opening.groupBy("file_name").agg(F.min_by("line_text", "id")).collect():
-        files[tuple(next(csv.reader([header])))].append(unquote(file))
+    with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
+        for file, header in zip(listed, pool.map(Folder(spark, path).first_line, listed)):
+            if header is not None:
+                files[tuple(next(csv.reader([header])))].append(file)
     return files
 
 

@@ -6,11 +6,21 @@ This is the only module that talks to the JVM directly; PySpark has no wrapper f
 
 import fnmatch
 import json
+import re
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_GLOB_CHARACTER = re.compile(r"[\\{}\[\]*?]")
+_URI = re.compile(r"\w+:/")
+_HIDDEN = re.compile(r"/[_.]")
+
+
+def literal_path(path: str) -> str:
+    """A path escaped for Spark's readers, which take every path for a pattern."""
+    return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
+
 
 class Folder:
     """A folder on HDFS, an object store or a local disk. It need not exist yet."""
@@ -18,15 +28,22 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm, self._settings = spark._jvm, spark._jsc.hadoopConfiguration()
+        self._fs = self._to_path(self.path).getFileSystem(self._settings)
+        self._uri = self._fs.makeQualified(self._entry("")).toString()
         self._made_here: set[str] = set()
 
     def path_of(self, name: str) -> str:
-        return f"{self.path}/{name}"
+        """The path of an entry. A whole URI stands for itself."""
+        return name if _URI.match(name) else f"{self.path}/{name}"
+
+    def name_of(self, uri: str) -> str:
+        """The inverse of :meth:`path_of`, for the URIs that Spark and Hadoop report."""
+        return uri.removeprefix(f"{self.uri()}/")
 
     def uri(self) -> str:
         """The path with its scheme and authority, as programs other than Spark need it."""
-        return self._fs.makeQualified(self._entry("")).toString()
+        return self._uri
 
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._entry(name))
@@ -44,6 +61,34 @@ class Folder:
         summary = self._fs.getContentSummary(self._entry(""))
         return summary.getFileCount(), summary.getLength()
 
+    def data_files(self, name: str = "") -> dict[str, int]:
+        """The bytes, by URI, of each file below an entry that Spark's readers don't hide."""
+        top, sizes = self._fs.makeQualified(self._entry(name)), {}
+        start, pending = len(top.toString()), [top] if self.exists(name) else []
+        while pending:
+            for entry in self._fs.listStatus(pending.pop()):
+                path = entry.getPath()
+                if _HIDDEN.search(uri := path.toString(), start):
+                    continue
+                if entry.isDirectory():
+                    pending.append(path)
+                else:
+                    sizes[uri] = entry.getLen()
+        return sizes
+
+    def first_line(self, name: str) -> str | None:
+        """The first line that isn't blank in a text file, which may be compressed."""
+        codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        stream = self._fs.open(self._entry(name))
+        try:
+            if codec := codecs(self._settings).getCodec(self._entry(name)):
+                stream = codec.createInputStream(stream)
+            text = getattr(self._jvm, "java.io.InputStreamReader")(stream, "UTF-8")
+            lines = iter(getattr(self._jvm, "java.io.BufferedReader")(text).readLine, None)
+            return next((line.lstrip("\ufeff") for line in lines if line.strip("\ufeff ")), None)
+        finally:
+            stream.close()
+
     def move(self, name: str, new_name: str) -> None:
         if self.exists(new_name) or not self._fs.rename(self._entry(name), self._entry(new_name)):
             raise FileExistsError(f"cannot move {self.path_of(name)} to {self.path_of(new_name)}")
@@ -71,9 +116,13 @@ class Folder:
         self._made_here.add(name)
         return name
 
+    def owns(self, name: str) -> bool:
+        """Whether the entry is, or lies in, a subfolder that :meth:`new_name` named."""
+        return name.split("/")[0] in self._made_here and ".." not in name.split("/")
+
     def remove_own(self, name: str) -> None:
         self._fs.delete(self._own_entry(name), True)
-        self._made_here.remove(name)
+        self._made_here.discard(name)
 
     def remove_own_at_exit(self, name: str) -> None:
         """Create the subfolder now, and remove it when the application ends."""
@@ -84,6 +133,6 @@ class Folder:
         return self._to_path(self.path_of(name))
 
     def _own_entry(self, name: str):
-        if name not in self._made_here:
+        if not self.owns(name):
             raise PermissionError(f"{self.path_of(name)} was not made by this run")
         return self._entry(name)

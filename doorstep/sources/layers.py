@@ -9,13 +9,15 @@ from pyspark.sql.types import StructType
 
 from doorstep import schemas
 from doorstep.functions.text import empty_to_null
-from doorstep.operators.joins import join_null_safe
+from doorstep.operators.joins import join_null_safe, union_all
 from doorstep.session import MICROSECOND_PARQUET, session_settings
 from doorstep.sources.files import Folder
 from doorstep.sources.parquet import read_parquet, rebalanced, write_parquet
-from doorstep.sources.scratch import materialize, materialize_measured
+from doorstep.sources.scratch import materialize, materialize_counted
 
 PARTITION_COLUMNS = ("order_date", "city")
+# When a row of a partitioned layer was written. Of two rows of one order, it tells the stale one.
+WRITTEN_AT = "written_at"
 
 # File systems allow 255 bytes in a name, and escaping can triple a city's length.
 _MAX_FOLDER_CITY_BYTES = 80
@@ -65,6 +67,8 @@ def write_layer(rows: DataFrame, path: str) -> int:
 
 def overwrite_partitions(orders: DataFrame, path: str) -> int:
     """Replace the date and city partitions that ``orders`` has rows for; leave the others alone."""
+    if WRITTEN_AT not in orders.columns:
+        orders = orders.withColumn(WRITTEN_AT, F.current_timestamp())
     with session_settings(orders.sparkSession, _PARTITIONED_WRITE):
         return write_parquet(
             rebalanced(to_stored_cities(orders), PARTITION_COLUMNS),
@@ -78,18 +82,25 @@ def overwrite_partitions(orders: DataFrame, path: str) -> int:
 def merge_partitions(orders: DataFrame, path: str) -> int:
     """Like :func:`overwrite_partitions`, but keep the stored orders that don't come again.
 
-    Use it for drops that hold only part of a day. Stored dates outside the drop's aren't read.
+    Use it for drops that hold only part of a day. An order that comes with a new date or city
+    leaves its old partition, which takes one scan of the stored ids. Spark replaces only the
+    partitions it writes to, so one that loses all its orders keeps a row without an id instead.
     """
     spark = orders.sparkSession
     if not Folder(spark, path).exists():
         return overwrite_partitions(orders, path)
-    span = {"first": F.min("order_date"), "last": F.max("order_date")}
-    partitions = orders.select(*PARTITION_COLUMNS).distinct()
-    touched, dates = materialize_measured(partitions, "partitions", span)
-    stored = read_partitions(spark, orders.schema, path, dates=(dates["first"], dates["last"]))
-    affected = join_null_safe(stored, touched, PARTITION_COLUMNS, "left_semi")
+    stored = read_partitions(spark, stamped_schema(orders.schema), path)
+    superseded = stored.join(orders, "order_id", "left_semi")
+    incoming = orders.withColumns(
+        {"city": empty_to_null(F.col("city")), WRITTEN_AT: F.current_timestamp()}
+    )
+    touched = materialize(_partitions_of(incoming, superseded), "partitions")
+    affected = join_null_safe(stored.where(_on_dates_of(touched)), touched, PARTITION_COLUMNS, "semi")
     kept = materialize(affected.join(orders, "order_id", "left_anti"), "kept-orders")
-    return overwrite_partitions(orders.unionByName(kept), path)
+    emptied, blank_rows = materialize_counted(
+        touched.subtract(_partitions_of(incoming, kept)), "emptied-partitions"
+    )
+    return overwrite_partitions(union_all([incoming, kept, emptied]), path) - blank_rows
 
 
 def read_partitions(
@@ -100,7 +111,7 @@ def read_partitions(
     dates: tuple[date, date] | None = None,
 ) -> DataFrame:
     """Read a partitioned layer, opening only the files of ``city`` and the range of ``dates``."""
-    stored = read_parquet(spark, stored_schema(schema), path)
+    stored = read_parquet(spark, stored_schema(schema), path).where(F.isnotnull("order_id"))
     if city is not None:
         stored = stored.where(F.col("city") == _folder_city(F.lit(city)))
     if dates is not None:
@@ -108,6 +119,10 @@ def read_partitions(
     return from_stored_cities(stored)
 
 
+def stamped_schema(schema: StructType) -> StructType:
+    return schemas.schema(schema, **{WRITTEN_AT: schemas.TIMESTAMP})
+
+
 def stored_schema(schema: StructType) -> StructType:
     """The schema of rows after :func:`to_stored_cities`."""
     return schemas.schema(schema, full_city=schemas.TEXT)
@@ -129,6 +144,15 @@ def from_stored_cities(stored: DataFrame) -> DataFrame:
     return stored.withColumn("city", F.coalesce("full_city", "city")).drop("full_city")
 
 
+def _partitions_of(*parts: DataFrame) -> DataFrame:
+    return union_all(part.select(*PARTITION_COLUMNS) for part in parts).distinct()
+
+
+def _on_dates_of(partitions: DataFrame) -> Column:
+    first, last = partitions.agg(F.min("order_date"), F.max("order_date")).first()
+    return F.col("order_date").between(first, last)
+
+
 def _unfit_for_folder(city: Column) -> Column:
     return (F.octet_length(city) > _MAX_FOLDER_CITY_BYTES) | (
         (city == _NULL_FOLDER_VALUE) | city.contains("\0")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,10 +29,11 @@ def write_parquet(
     path: str,
     mode: str = "errorifexists",
     partition_by: Sequence[str] = (),
+    counting: Column | bool = True,
     **options: str,
 ) -> int:
-    """Write Parquet and return the number of rows, counted during the write."""
+    """Write Parquet and return the number of rows for which ``counting`` holds, by default all."""
     written = Observation()
-    counted = rows.observe(written, F.count("*").alias("rows"))
+    counted = rows.observe(written, F.count_if(F.lit(counting)).alias("rows"))
     counted.write.mode(mode).options(**options).partitionBy(*partition_by).parquet(path)
     return written.get["rows"]

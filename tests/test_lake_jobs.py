@@ -9,8 +9,9 @@ from doorstep.lake.casting import OPTIONAL_COLUMNS
 from doorstep.lake.cleansing import cleanse, rejected_rows
 from doorstep.lake.repair import repair_flipped_signs
 from doorstep.sources.csv_files import MissingColumnsError
+from doorstep.specs import expand
 from tests.building import NAN, at, curated, frame, raw_order, write_csv, write_export
-from tests.comparing import assert_same_table, data_files, tuples
+from tests.comparing import assert_same_table, data_files, run_sql, tuples
 
 
 def test_ingest_replaces_the_raw_layer_and_keeps_microseconds(spark, tmp_path, lake):
@@ -46,6 +47,16 @@ def test_a_csv_drop_may_lack_optional_columns_and_hold_bad_cells(spark, tmp_path
     assert_same_table(jobs.read_cleansed(spark, lake), expected.drop(*schemas.TRIP_MEASURES.names))
 
 
+def test_a_dirty_csv_drop_gives_the_orders_that_its_cells_specify(spark, tmp_path, lake, medium_data):
+    cells = run_sql("FROM raw_orders_text", medium_data).to_pylist()
+    for number, columns in enumerate([schemas.RAW_ORDER.names, schemas.RAW_ORDER.names[::-1]]):
+        write_csv(tmp_path / "drop" / f"{number}.csv", dict(zip(columns, columns)), cells[number::2])
+    counts = jobs.run_lake(spark, jobs.RawDrop(str(tmp_path / "drop"), "csv"), lake)
+    assert counts.raw_rows == len(cells)
+    typed = expand("WITH raw_orders AS {{typed_text_orders}} FROM {{lake_batch_job}}")
+    assert_same_table(jobs.read_curated(spark, lake), run_sql(typed, medium_data))
+
+
 def test_strict_cleansing_also_rejects_implausible_versions(spark):
     versions = [
         raw_order("A", order_amount=1.0, time_picked=at(-1), restaurant_lon=-61.0),
