@@ -129,6 +129,35 @@ def advance_verdicts(verdicts: DataFrame, messages: DataFrame) -> DataFrame:
     return advanced.select("*", _verdict(F.isnull("first_wrong_offset"))).select(VERDICT.names)
 
 
+def partitioned_verdicts(messages: DataFrame) -> DataFrame:
+    """Per order of a partitioned topic: its verdict and counts, and its first wrong message.
+
+    Arrival goes by ``received_at``, then ``partition``, then ``offset``. Only an order's first five
+    messages are ever gathered.
+    """
+    arrival = ["received_at", "partition", "offset"]
+    decisive = top_per_group(messages, ["order_id"], arrival, len(LIFECYCLE) + 1, "place")
+    expected = F.get(F.lit(list(LIFECYCLE)), F.col("place") - 1)
+    departures = decisive.where(~F.col("status").eqNullSafe(expected))
+    known = [
+        messages.groupBy("order_id", "partition").count(),
+        departures.select("order_id", F.struct(arrival).alias("departure")),
+    ]
+    orders = union_all(known).groupBy("order_id").agg(
+        F.sum("count").alias("message_count"),
+        F.count("count").cast("int").alias("partition_count"),
+        F.min("departure").alias("departure"),
+    )
+    return orders.select(
+        "order_id",
+        _verdict(F.isnull("departure")),
+        "message_count",
+        "partition_count",
+        F.col("departure.partition").alias("first_wrong_partition"),
+        F.col("departure.offset").alias("first_wrong_offset"),
+    )
+
+
 def _verdict(follows_lifecycle: Column) -> Column:
     progress = F.when(F.col("message_count") == len(LIFECYCLE), "complete").otherwise("in_progress")
     return F.when(follows_lifecycle, progress).otherwise("wrong").alias("verdict")

@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from doorstep import schemas
 from doorstep.events.codec import decode, encode_lifecycles, identify, is_well_formed, usable_events
-from doorstep.events.conformance import conformance_report
+from doorstep.events.conformance import conformance_report, partitioned_verdicts
 from doorstep.events.stitching import stitch_orders
 from doorstep.functions.times import utc_date
 from doorstep.sources.layers import overwrite_partitions, read_partitions, write_layer
-from doorstep.sources.scratch import materialize
+from doorstep.sources.scratch import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
+_LINES_PER_FILE = 25_000
+
 
 def check_topic(messages: DataFrame, output: str) -> DataFrame:
     """Return the conformance report, and list the bad messages in ``output/malformed``."""
@@ -28,6 +30,24 @@ def check_topic(messages: DataFrame, output: str) -> DataFrame:
     return conformance_report(checked.where("fault IS NULL"), format_errors)
 
 
+def check_unkeyed_topic(records: DataFrame) -> DataFrame:
+    """Each order's verdict from ``records(partition, offset, received_at, value)``.
+
+    Logs the messages, the malformed ones, and the orders that lie in several partitions. Any such
+    order shows that the producer sends no keys, so that offsets don't tell the order of arrival.
+    """
+    judged = decode(records).select(
+        "partition", "offset", "received_at", "order_id", "status", is_well_formed().alias("sound")
+    )
+    counts = {"messages": F.count("*"), "malformed": F.count_if(~F.col("sound"))}
+    checked, received = materialize_measured(judged, "topic", counts)
+    scattered = {"orders_in_several_partitions": F.count_if(F.col("partition_count") > 1)}
+    verdicts = partitioned_verdicts(checked.where("sound"))
+    verdicts, spread = materialize_measured(verdicts, "verdicts", scattered)
+    log.info("checked the topic: %s", received | spread)
+    return verdicts
+
+
 def backfill_orders(messages: DataFrame, path: str) -> DataFrame:
     """Stitch all messages at once into the date and city partitions of ``path``, and return it.
 
@@ -43,5 +63,11 @@ def backfill_orders(messages: DataFrame, path: str) -> DataFrame:
 def republish_orders(curated: DataFrame, output: str) -> DataFrame:
     """Write the orders' messages to ``output/messages`` as JSON lines, and read them back."""
     path = f"{output}/messages"
-    encode_lifecycles(curated).select("value").write.mode("overwrite").text(path)
+    write_lifecycle_lines(curated, path)
     return identify(curated.sparkSession.read.text(path))
+
+
+def write_lifecycle_lines(curated: DataFrame, path: str) -> None:
+    """Replace ``path`` with the orders' messages, in files small enough to make up micro-batches."""
+    lines = encode_lifecycles(curated).select("value")
+    lines.write.mode("overwrite").option("maxRecordsPerFile", _LINES_PER_FILE).text(path)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep import schemas
-from doorstep.sources.files import Folder
 from doorstep.sources.parquet import read_parquet
 from doorstep.sources.topic import FolderTopic
 
@@ -21,11 +20,6 @@ TABLES = {
     "fact_order": schemas.FACT_ORDER,
 }
 
-# A Parquet file up to the first size is usually one row group, which a single task must read.
-# Below the second size that task is faster than a shuffle.
-_ROW_GROUP_BYTES = 128 * 2**20
-_WORTH_SPREADING_BYTES = 2**20
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -36,15 +30,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def retained_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
-    """The folder's lifecycle messages, laid out so that all cores share the costly parsing.
-
-    A topic of a few small files is spread by offset. Any other is read without a shuffle.
-    """
-    path, cores = table_path(data_dir, "order_messages"), spark.sparkContext.defaultParallelism
-    files, size = Folder(spark, path).size()
-    if files * 2 <= cores and _WORTH_SPREADING_BYTES <= size <= files * _ROW_GROUP_BYTES:
-        return FolderTopic(path, parsing_tasks=cores)
-    return FolderTopic(path)
+    return FolderTopic(table_path(data_dir, "order_messages"))
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,12 @@
 from dataclasses import dataclass
 from typing import Literal, Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from doorstep import schemas
 from doorstep.sources.files import Folder
-from doorstep.sources.parquet import read_parquet
 
 StartingPosition = Literal["latest", "earliest"]
 
@@ -32,8 +32,11 @@ class KafkaTopic:
     max_batch_messages: int = 50_000_000
 
     def read(self, spark: SparkSession) -> DataFrame:
-        options = self.source_options("earliest")
-        return from_kafka_records(spark.read.load(format="kafka", **options))
+        return from_kafka_records(self.records(spark))
+
+    def records(self, spark: SparkSession) -> DataFrame:
+        """All retained records of all partitions, in the connector's own columns."""
+        return spark.read.load(format="kafka", **self.source_options("earliest"))
 
     def stream(self, spark: SparkSession, position: StartingPosition, checkpoint: str) -> DataFrame:
         reader = spark.readStream.option("maxOffsetsPerTrigger", self.max_batch_messages)
@@ -60,28 +63,24 @@ class FolderTopic:
     path: str
     # If set, a micro-batch takes the oldest waiting files up to this size, and at least one.
     max_batch_bytes: int | None = None
-    # If set, messages are shuffled into this many tasks, for a topic of too few files.
-    parsing_tasks: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        messages = read_parquet(spark, schemas.MESSAGE, self.path, recursiveFileLookup="true")
-        return self._spread(messages)
+        return self._load(spark.read)
 
     def stream(self, spark: SparkSession, position: StartingPosition, checkpoint: str) -> DataFrame:
-        reader = spark.readStream.schema(schemas.MESSAGE)
+        reader = spark.readStream
         if self.max_batch_bytes:
             reader = reader.option("maxBytesPerTrigger", self.max_batch_bytes)
-        messages = reader.parquet(self.path, recursiveFileLookup=True)
+        messages = self._load(reader)
         last_offset, last_arrival = self._backlog_end(spark, position, Folder(spark, checkpoint))
-        if last_offset is not None:
-            arrived_later = F.col("received_at") > F.timestamp_micros(F.lit(last_arrival))
-            messages = messages.where((F.col("msg_offset") > last_offset) | arrived_later)
-        return self._spread(messages)
-
-    def _spread(self, messages: DataFrame) -> DataFrame:
-        if self.parsing_tasks is None:
+        if last_offset is None:
             return messages
-        return messages.repartition(self.parsing_tasks, "msg_offset")
+        arrived_later = F.col("received_at") > F.timestamp_micros(F.lit(last_arrival))
+        return messages.where((F.col("msg_offset") > last_offset) | arrived_later)
+
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        messages = reader.schema(schemas.MESSAGE).parquet(self.path, recursiveFileLookup=True)
+        return messages.select(schemas.MESSAGE.names)
 
     def _backlog_end(self, spark: SparkSession, position: str, checkpoint: Folder) -> list:
         """The last offset and arrival to skip: settled at the first start, then checkpointed."""
@@ -95,8 +94,25 @@ class FolderTopic:
         return checkpoint.read_json(record)
 
 
+class LinesTopic(FolderTopic):
+    """Text files with one JSON message to a line, as republishing writes them.
+
+    Lines have no order. A message's offset is a hash of its text and its arrival is its file's, so
+    this suits the jobs, like stitching, whose results don't depend on the order of messages.
+    """
+
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        return reader.text(self.path, recursiveFileLookup=True).select(
+            F.xxhash64("value").alias("msg_offset"),
+            F.col("_metadata.file_modification_time").alias("received_at"),
+            "value",
+        )
+
+
 def topic_at(address: str) -> Topic:
-    """The topic at ``kafka://HOST:PORT/NAME``, or in the folder at any other address."""
+    """The topic at ``kafka://HOST:PORT/NAME``, in ``lines:FOLDER``, or in a Parquet folder."""
+    if address.startswith("lines:"):
+        return LinesTopic(address.removeprefix("lines:"))
     if not address.startswith("kafka://"):
         return FolderTopic(address)
     servers, _, name = address.removeprefix("kafka://").partition("/")

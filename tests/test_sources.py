@@ -1,3 +1,4 @@
+import gzip
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
@@ -9,7 +10,7 @@ from doorstep.sources.csv_files import MissingColumnsError, read_columns, read_l
 from doorstep.sources.files import Folder
 from doorstep.sources.layers import merge_partitions, overwrite_partitions, read_partitions
 from doorstep.sources.scratch import materialize, scratch_folder, scratch_scope, shared_root
-from doorstep.sources.topic import FolderTopic, KafkaTopic, from_kafka_records, topic_at
+from doorstep.sources.topic import FolderTopic, KafkaTopic, LinesTopic, from_kafka_records, topic_at
 from tests.awkward import CITIES, ODD_CITIES
 from tests.building import frame
 from tests.comparing import assert_same_rows, data_files, tuples
@@ -42,6 +43,12 @@ def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
         read_columns(spark, str(tmp_path), ["id", "note"])
 
 
+def test_headers_are_found_in_compressed_files_and_after_a_byte_order_mark(spark, tmp_path):
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress("\ufeffcity,id\nA,1\n".encode()))
+    (tmp_path / "blank.csv").write_text("\n")
+    assert tuples(read_columns(spark, str(tmp_path), ["id", "city"])) == [("1", "A")]
+
+
 def test_any_city_survives_being_a_partition(spark, tmp_path):
     cities = [*CITIES, *ODD_CITIES, "a\0b", "..", "a=b", "a\nb", "*?[x]{y}", "%41", "ạ" * 50]
     overwrite_partitions(filed(spark, *[("O", MONDAY, city) for city in cities]), str(tmp_path))
@@ -72,6 +79,14 @@ def test_a_merge_starts_a_layer_and_can_be_repeated(spark, tmp_path):
     assert tuples(read_partitions(spark, FILED, path), "order_id") == [("1",), ("2",), ("3",)]
 
 
+def test_a_merge_takes_re_dated_orders_out_of_partitions_it_brings_nothing_for(spark, tmp_path):
+    path = str(tmp_path / "layer")
+    merge_partitions(filed(spark, ("1", MONDAY, "A"), ("2", MONDAY, "A"), ("3", MONDAY, "B")), path)
+    moved = [("1", TUESDAY, "A"), ("3", TUESDAY, "A")]
+    assert merge_partitions(filed(spark, *moved), path) == 3
+    assert tuples(read_partitions(spark, FILED, path)) == sorted([*moved, ("2", MONDAY, "A")])
+
+
 def test_scratch_space_is_shared_and_freed_with_its_scope(spark):
     with scratch_scope():
         folder = Path(scratch_folder(spark, "test"))
@@ -98,6 +113,7 @@ def test_a_folder_removes_only_what_it_made(spark, tmp_path):
 
 def test_topic_addresses():
     assert topic_at("/data/topic") == FolderTopic("/data/topic")
+    assert topic_at("lines:s3a://data/topic") == LinesTopic("s3a://data/topic")
     assert topic_at("kafka://a:1,b:2/order-events") == KafkaTopic("a:1,b:2", "order-events")
     with pytest.raises(ValueError):
         topic_at("kafka://a:1")
