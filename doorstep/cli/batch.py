@@ -87,7 +87,7 @@ def curate(spark: SparkSession, args: Namespace) -> None:
 )
 def load(spark: SparkSession, args: Namespace) -> None:
     """Load the curated layer into the star."""
-    curated = lake_jobs.read_curated(spark, LakePaths(args.lake), dates=args.dates)
+    curated = lake_jobs.read_for_loading(spark, LakePaths(args.lake), args.dates)
     job = warehouse_jobs.rebuild if args.rebuild else warehouse_jobs.load
     job(Warehouse(spark, args.warehouse), curated)
 
@@ -113,11 +113,18 @@ def refresh_summary(spark: SparkSession, args: Namespace) -> None:
 
 @commands.taking(WAREHOUSE)
 def compact_facts(spark: SparkSession, args: Namespace) -> None:
-    """Fold past upserts into the fact table, and print the folders that are no longer needed."""
+    """Rewrite the facts in the order of their ids, so that later loads touch few files."""
+    facts = Warehouse(spark, args.warehouse).facts
+    facts.overwrite(facts.read().sort(facts.key))
+
+
+@commands.taking(WAREHOUSE)
+def unused_files(spark: SparkSession, args: Namespace) -> None:
+    """Print the files of the star and the marts that loads and rebuilds have replaced."""
     warehouse = Warehouse(spark, args.warehouse)
-    warehouse.facts.compact()
-    for table in warehouse.tables.values():
-        for path in table.unused_folders():
+    tables = [*warehouse.tables.values(), warehouse.provisional_drivers]
+    for table in tables + Marts(warehouse).stored_tables():
+        for path in table.unused_files():
             print(path)
 
 

@@ -65,7 +65,7 @@ def stitch(spark: SparkSession, args: Namespace) -> None:
     """Stitch lifecycle messages into completed orders and print them as they come."""
     outputs = [to_console]
     if args.to_lake:
-        outputs.append(_streamed_orders(spark, args.to_lake).add_revisions)
+        outputs.append(_streamed_orders(spark, args.to_lake).add)
     if args.to_warehouse:
         outputs.append(to_warehouse(Warehouse(spark, args.to_warehouse)))
     await_all(start_stitching(subscription_of(spark, args), *outputs))
@@ -85,10 +85,10 @@ def show(spark: SparkSession, args: Namespace) -> None:
 
 @commands.taking(LAKE)
 def compact_stream(spark: SparkSession, args: Namespace) -> None:
-    """Compact the lake's streamed orders, and print the folders that are no longer needed."""
+    """Compact the lake's streamed orders, and print the files that are no longer needed."""
     orders = _streamed_orders(spark, args.lake)
     present(orders.compact())
-    for path in orders.table.unused_folders():
+    for path in orders.table.unused_files():
         print(path)
 
 
@@ -98,6 +98,17 @@ def check_topic(spark: SparkSession, args: Namespace) -> None:
     present(jobs.check_topic(args.topic.read(spark), args.output))
 
 
+@commands.taking(TOPIC, SAVE_TO)
+def check_unkeyed_topic(spark: SparkSession, args: Namespace) -> None:
+    """Judge each order of a Kafka topic by arrival times, as its messages may lie in any partition."""
+    if not isinstance(args.topic, KafkaTopic):
+        raise SystemExit("only a Kafka topic has partitions; use check-topic for a folder")
+    records = args.topic.records(spark).selectExpr(
+        "partition", "offset", "timestamp AS received_at", "CAST(value AS STRING) AS value"
+    )
+    present(jobs.check_unkeyed_topic(records), args.save_to)
+
+
 @commands.taking(TOPIC, OUTPUT, _TO_LAKE)
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Stitch all retained messages in one batch."""

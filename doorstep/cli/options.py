@@ -51,7 +51,10 @@ WAREHOUSE = option("--warehouse", "the warehouse's root folder", required=True)
 OUTPUT = option("--output", "the folder to write to", required=True)
 SAVE_TO = option("--save-to", "write the whole result as Parquet to this new folder")
 TOPIC = option(
-    "--topic", "kafka://HOST:PORT/NAME, or a folder of messages", required=True, type=topic_at
+    "--topic",
+    "kafka://HOST:PORT/NAME, a Parquet folder of messages, or lines:FOLDER for JSON lines",
+    required=True,
+    type=topic_at,
 )
 SUBSCRIPTION = (
     TOPIC,

@@ -83,7 +83,8 @@ class DailyRun:
         }
 
     def _load_star(self) -> None:
-        warehouse_jobs.load(self.warehouse, lake_jobs.read_curated(self.warehouse.spark, self.lake))
+        curated = lake_jobs.read_for_loading(self.warehouse.spark, self.lake)
+        warehouse_jobs.load(self.warehouse, curated)
 
     def _test_marts(self) -> None:
         if failed := Marts(self.warehouse).test().failed:

@@ -1,42 +1,37 @@
-"""Parquet tables that jobs can update safely.
+"""Parquet tables that change in one step.
 
-Plain Parquet has no ``MERGE``, and overwriting a folder in place exposes readers to half a write.
-So every write goes to a new folder and then takes effect at once, through a small file that
-lists the table's current folders. A failed write changes nothing, and an upsert costs what it
-changes, not what the table holds.
-
-A write fails if another writer has changed the table since the write began, or since the read
-that came before it.
+Overwriting a folder in place exposes readers to half a write. So every write adds files, and takes
+effect through a small record that lists the table's current ones. An upsert rewrites the files
+that hold its keys, which keeps every read a plain scan.
 """
 
-from collections.abc import Sequence
+import operator
+import time
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from datetime import timedelta
+from functools import reduce
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from doorstep import schemas
-from doorstep.operators.joins import join_null_safe, union_all
-from doorstep.operators.ranking import first_per_group
-from doorstep.sources.files import Folder
-from doorstep.sources.parquet import read_parquet, rebalanced, write_parquet
-
-# A stream writes often. Its folders are merged into one whenever this many have piled up.
-MAX_UNMERGED_WRITES = 64
-# Replaced folders stay for this many further versions, for readers that still use them.
-RETAINED_VERSIONS = 256
-
-# Folders are named like partitions, so that Spark can scan several partitioned writes as one.
-_SINGLE_WRITE = "write=single"
-_MERGED_WRITES = "write=merged"
+from doorstep.operators.joins import join_null_safe
+from doorstep.sources.files import Folder, literal_path
+from doorstep.sources.parquet import read_parquet, write_parquet
 
-_FILE_METADATA = schemas.schema(file_path=schemas.TEXT, file_size=schemas.LONG)
+# How long replaced files stay for the readers that began before they were replaced.
+GRACE_PERIOD = timedelta(hours=6)
+# A stream writes often. Once so many writes have left small files, the next one takes them in.
+MAX_SMALL_WRITES = 64
+_SMALL_FILE_BYTES = 2**19
 
 
 class ConcurrentWriteError(RuntimeError):
-    """A write was based on an outdated version. It had no effect and can be run again."""
+    """Another job has written since this one read. The write had no effect and can be rerun."""
 
 
 @dataclass(frozen=True)
@@ -44,28 +39,17 @@ class Version:
     """One state of a table."""
 
     number: int = 0
-    # Parquet outside the table that it started from. It is only ever read.
-    origin: str | None = None
-    # Folders of plain rows, and folders of upserts that override them by key.
-    base: Sequence[str] = ()
-    changes: Sequence[str] = ()
+    # The bytes of each file, by its path from the table's folder, or by its URI if it lies outside.
+    files: dict[str, int] = field(default_factory=dict)
     # The last micro-batch applied, and running figures that were saved with the rows.
     batch: str | None = None
     notes: dict[str, Any] = field(default_factory=dict)
 
 
-@dataclass(frozen=True)
-class Upserts:
-    """The net effect of some upserts: the rows they put in, and the earlier rows they took out."""
-
-    added: DataFrame
-    replaced: DataFrame
-
-
 class VersionedTable:
     """A table of ``schema`` under ``path``. ``key`` is needed for upserts; null equals null.
 
-    Each write returns the number of rows written. Writes from a stream pass the name of their
+    Each write returns the number of rows it was given. Writes from a stream pass the name of their
     ``batch``; if the stream replays that batch after a failure, the write is skipped.
     """
 
@@ -77,196 +61,147 @@ class VersionedTable:
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
     ):
-        self.spark = spark
-        self.schema = schema
-        self.key = list(key)
+        self.spark, self.schema, self.key = spark, schema, list(key)
+        self.folder = Folder(spark, path)
         self._partition_by = partition_by
-        self._file_schema = schemas.schema(schema, _version=schemas.LONG, _deleted=schemas.BOOLEAN)
-        self._folder = Folder(spark, path)
-        self._versions = Folder(spark, self._folder.path_of("_versions"))
+        self._records = Folder(spark, self.folder.path_of("_versions"))
         self._version = Version()
         self._last_read: Version | None = None
-        self._last_number_tried = 0
-        self._own_folder_last_used: dict[str, int] = {}
+        self._replaced_at: dict[str, float] = {}
 
     @property
     def version(self) -> Version:
-        """The newest version. Versions are listed once; after that, only newer ones are sought."""
+        """The newest version. Records are listed once; after that, only newer ones are sought."""
         number = self._version.number or max(
-            (int(name.removesuffix(".json")) for name in self._versions.names("*.json")), default=0
+            (int(name.removesuffix(".json")) for name in self._records.names("*.json")), default=0
         )
-        while self._versions.exists(f"{number + 1}.json"):
+        while self._records.exists(f"{number + 1}.json"):
             number += 1
         if number != self._version.number:
-            self._version = self._load_version(number)
+            self._version = Version(**self._records.read_json(f"{number}.json"))
         return self._version
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The rows as of now, unaffected by later writes; with ``keys``, only those rows."""
-        self._last_read = version = self.version
-        return self._rows_at(version, keys).select(self.schema.names)
-
-    def read_version(self, number: int) -> DataFrame:
-        return self._rows_at(self._load_version(number)).select(self.schema.names)
+        """The rows as of now, unaffected by later writes; with stored ``keys``, only theirs."""
+        self._last_read = self.version
+        rows = self.scan(self._last_read.files)
+        if keys is not None and self._last_read.files:
+            rows = self._having(rows, keys)
+        return rows.select(self.schema.names)
 
     def read_marked(self, mark: str, since: int) -> DataFrame:
         """All rows, and in the column ``mark`` whether each was written after version ``since``."""
         is_newer = F.coalesce("_version", F.lit(0)) > since
-        return self._rows_at(self.version).select(*self.schema.names, is_newer.alias(mark))
+        return self.scan(self.version.files).select(*self.schema.names, is_newer.alias(mark))
 
-    def upserts_between(self, first: int, last: int) -> Upserts | None:
-        """What changed from one version to a later one, or None if folders were rewritten."""
-        earlier, current = self._load_version(first), self._load_version(last)
-        same_base = (earlier.origin, list(earlier.base)) == (current.origin, list(current.base))
-        if not same_base or not set(earlier.changes) <= set(current.changes):
-            return None
-        newer = [name for name in current.changes if name not in earlier.changes]
-        added = self._rows_at(Version(changes=newer))
-        replaced = self._rows_at(earlier, keys=self._scan(newer))
-        return Upserts(added.select(self.schema.names), replaced.select(self.schema.names))
-
-    def files(self) -> DataFrame:
-        """The table's own data files: partition values, ``file_path``, ``file_size``, ``rows``."""
-        version = self.version
-        stored = self._scan([*version.base, *version.changes])
-        if not version.base and not version.changes:
-            stored = stored.withColumn("_metadata", F.lit(None).cast(_FILE_METADATA))
-        located = stored.select(*self._partition_by, "_metadata.file_path", "_metadata.file_size")
-        return located.groupBy(located.columns).agg(F.count("*").alias("rows"))
+    def scan(self, files: Collection[str]) -> DataFrame:
+        """The rows in some of the table's files, each with the ``_version`` that brought it."""
+        paths = [literal_path(self.folder.path_of(name)) for name in files]
+        options = {"basePath": self.folder.path} if self._partition_by else {}
+        stored_schema = schemas.schema(self.schema, _version=schemas.LONG)
+        return read_parquet(self.spark, stored_schema, *paths, **options)
 
     def start_from(self, parquet_path: str) -> None:
-        """Become a copy of an existing Parquet table, without copying or changing its files."""
-        self._commit(Version(self.version.number + 1, origin=parquet_path))
+        """Become a copy of an unpartitioned Parquet table, without copying or changing its files."""
+        self._commit(Version(self.version.number + 1, Folder(self.spark, parquet_path).data_files()))
 
     def truncate(self) -> None:
         self._commit(Version(self.version.number + 1))
 
     def overwrite(self, rows: DataFrame, batch: str | None = None, **notes: Any) -> int:
         """Replace all rows."""
-        if self._has_applied(batch):
-            return 0
         version = self._next_version(batch, notes)
-        written, row_count = self._write(self._stamped(rows, version))
-        self._commit(replace(version, origin=None, base=written, changes=()))
-        return row_count
+        return self._write(replace(version, files={}), self._stamped(rows, version)) if version else 0
 
     def append(self, rows: DataFrame, batch: str | None = None, **notes: Any) -> int:
-        """Add rows to a table that takes no upserts."""
-        if self._has_applied(batch):
-            return 0
         version = self._next_version(batch, notes)
-        written, row_count = self._write(self._stamped(rows, version))
-        self._commit(replace(version, base=self._tidied([*version.base, *written])))
-        return row_count
+        return self._add(version, rows, holders=set()) if version else 0
 
-    def upsert(
-        self,
-        rows: DataFrame,
-        batch: str | None = None,
-        delete_where: Column | bool = False,
-        **notes: Any,
-    ) -> int:
-        """Let each row replace all stored rows with its key, or delete them. Keys are unique."""
-        if self._has_applied(batch):
+    def upsert(self, rows: DataFrame, batch: str | None = None, **notes: Any) -> int:
+        """Let each of ``rows``, whose keys are unique, replace all stored rows with its key."""
+        if not (version := self._next_version(batch, notes)):
             return 0
-        version = self._next_version(batch, notes)
-        if not (version.origin or version.base or version.changes):
-            return self.overwrite(rows.where(~F.lit(delete_where)), batch, **notes)
-        written, row_count = self._write(self._stamped(rows, version, delete_where))
-        self._commit(replace(version, changes=self._tidied([*version.changes, *written])))
+        if not version.files:
+            return self._add(version, rows, holders=set())
+        rows = rows.select(self.schema.names).persist()
+        try:
+            located = self.scan(version.files).select(*self.key, "_metadata.file_path")
+            holders = self._having(located, rows).select("file_path").distinct().collect()
+            return self._add(version, rows, {self.folder.name_of(unquote(f)) for (f,) in holders})
+        finally:
+            rows.unpersist()
+
+    def purge(self, grace_period: timedelta = GRACE_PERIOD) -> None:
+        """Remove what this object wrote and has since replaced. Other runs' files are never removed."""
+        for name, moment in list(self._replaced_at.items()):
+            if time.monotonic() - moment >= grace_period.total_seconds():
+                self.folder.remove_own(name)
+                del self._replaced_at[name]
+
+    def unused_files(self) -> list[str]:
+        """The data files that the newest version doesn't need, for the storage's retention policy."""
+        stored, needed = self.folder.data_files(), self.version.files
+        return sorted(uri for uri in stored if self.folder.name_of(uri) not in needed)
+
+    def _next_version(self, batch: str | None, notes: dict[str, Any]) -> Version | None:
+        """None for a replayed batch. Its number is taken if someone wrote after the last read."""
+        known = self._last_read or self.version
+        if batch is not None and batch == known.batch:
+            return None
+        return Version(known.number + 1, known.files, batch or known.batch, known.notes | notes)
+
+    def _having(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """Files are sorted by key, so Parquet's statistics skip all outside the keys' ranges.
+
+        Keys of each length get a range of their own, lest a few odd ones span the whole table.
+        """
+        lead = F.col(self.key[0])
+        spans = keys.groupBy(F.length(lead) % 32).agg(F.min(lead), F.max(lead)).toArrow()
+        ranges = zip(spans[1].to_pylist(), spans[2].to_pylist())
+        near = [lead.isNull() if low is None else lead.between(low, high) for low, high in ranges]
+        nearby = rows.where(reduce(operator.or_, near, F.lit(False)))
+        return join_null_safe(nearby, keys.select(self.key).distinct(), self.key, "left_semi")
+
+    def _stamped(self, rows: DataFrame, version: Version) -> DataFrame:
+        return rows.select(*self.schema.names, F.lit(version.number).cast("long").alias("_version"))
+
+    def _add(self, version: Version, rows: DataFrame, holders: set[str]) -> int:
+        """Write ``rows`` together with the other rows of the files that hold their keys."""
+        small = {name for name, size in version.files.items() if size < _SMALL_FILE_BYTES} - holders
+        if len({name.split("/")[0] for name in small}) < MAX_SMALL_WRITES:
+            small = set()
+        content = self._stamped(rows, version)
+        if holders:
+            content = content.union(join_null_safe(self.scan(holders), rows, self.key, "left_anti"))
+        if small:
+            content = content.union(self.scan(small))
+        if version.files and self.key:
+            content = content.sort(*self._partition_by, *self.key)
+        elif small or self._partition_by:
+            content = content.hint("rebalance", *self._partition_by)
+        untouched = {name: version.files[name] for name in version.files.keys() - holders - small}
+        return self._write(replace(version, files=untouched), content)
+
+    def _write(self, version: Version, rows: DataFrame) -> int:
+        # Named like a partition, so that Spark can scan several partitioned writes as one.
+        name = self.folder.new_name("write=v")
+        self._replaced_at[name] = time.monotonic()
+        path, is_new = self.folder.path_of(name), F.col("_version") == version.number
+        row_count = write_parquet(rows, path, partition_by=self._partition_by, counting=is_new)
+        written = {self.folder.name_of(f): size for f, size in self.folder.data_files(name).items()}
+        del self._replaced_at[name]
+        self._commit(replace(version, files=dict(sorted((version.files | written).items()))))
         return row_count
 
-    def accumulate(self, rows: DataFrame, batch: str, **aggregates: Column) -> int:
-        """Upsert, per key of ``rows``, the ``aggregates`` over those rows and the stored one."""
-        combined = self.read(keys=rows).unionByName(rows).groupBy(self.key)
-        named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-        return self.upsert(combined.agg(*named), batch)
-
-    def compact(self) -> int:
-        """Rewrite the table so that each current row is stored once and reads are plain scans."""
-        return self.overwrite(self.read())
-
-    def discard_replaced(self, retained_versions: int = 0) -> None:
-        """Remove replaced folders that this object wrote. Those of other runs are never touched."""
-        oldest_needed = self._version.number - retained_versions
-        for name, last_used in list(self._own_folder_last_used.items()):
-            if last_used < oldest_needed:
-                self._folder.remove_own(name)
-                del self._own_folder_last_used[name]
-
-    def unused_folders(self) -> list[str]:
-        """Folders that the newest version doesn't need, for the storage's retention policy."""
-        version = self.version
-        unused = set(self._folder.names("write=*")) - {*version.base, *version.changes}
-        return [self._folder.path_of(name) for name in sorted(unused)]
-
-    def _has_applied(self, batch: str | None) -> bool:
-        return batch is not None and batch == self.version.batch
-
-    def _load_version(self, number: int) -> Version:
-        return Version(**self._versions.read_json(f"{number}.json")) if number else Version()
-
-    def _next_version(self, batch: str | None, notes: dict[str, Any]) -> Version:
-        """Its number is already taken if someone else has written in the meantime."""
-        known = self._last_read
-        if known is None or known.number < self._last_number_tried:
-            known = self.version
-        return replace(
-            known, number=known.number + 1, batch=batch or known.batch, notes=known.notes | notes
-        )
-
-    def _rows_at(self, version: Version, keys: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(version.base)
-        if version.origin:
-            rows = union_all([rows, read_parquet(self.spark, self.schema, version.origin)])
-        rows = self._matching(rows, keys)
-        if not version.changes:
-            return rows
-        changes = self._matching(self._scan(version.changes), keys)
-        kept = join_null_safe(rows, changes, self.key, "left_anti")
-        if len(version.changes) > 1 or version.changes[0].startswith(_MERGED_WRITES):
-            changes = first_per_group(changes, self.key, [F.desc("_version")])
-        return kept.unionByName(changes.where(~F.col("_deleted")))
-
-    def _matching(self, rows: DataFrame, keys: DataFrame | None) -> DataFrame:
-        if keys is None:
-            return rows
-        return join_null_safe(rows, keys.select(self.key).distinct(), self.key, "left_semi")
-
-    def _scan(self, names: Sequence[str]) -> DataFrame:
-        paths = map(self._folder.path_of, names)
-        return read_parquet(self.spark, self._file_schema, *paths, basePath=self._folder.path)
-
-    def _stamped(
-        self, rows: DataFrame, version: Version, deleted: Column | bool = False
-    ) -> DataFrame:
-        return rows.select(
-            *self.schema.names,
-            F.lit(version.number).cast("bigint").alias("_version"),
-            F.lit(deleted).alias("_deleted"),
-        )
-
-    def _tidied(self, names: list[str]) -> list[str]:
-        unmerged = [name for name in names if name.startswith(_SINGLE_WRITE)]
-        if len(unmerged) <= MAX_UNMERGED_WRITES:
-            return names
-        rows = rebalanced(self._scan(unmerged), self._partition_by)
-        merged, _row_count = self._write(rows, _MERGED_WRITES)
-        return [name for name in names if name not in unmerged] + merged
-
-    def _write(self, rows: DataFrame, label: str = _SINGLE_WRITE) -> tuple[list[str], int]:
-        name = self._folder.new_name(label)
-        self._own_folder_last_used[name] = self._version.number
-        row_count = write_parquet(rows, self._folder.path_of(name), partition_by=self._partition_by)
-        return [name] if row_count else [], row_count
-
     def _commit(self, version: Version) -> None:
-        self._last_number_tried = version.number
+        self._last_read = None
         try:
-            self._versions.create_json(f"{version.number}.json", asdict(version))
+            self._records.create_json(f"{version.number}.json", asdict(version))
         except FileExistsError as taken:
-            raise ConcurrentWriteError(f"another job has changed {self._folder.path}") from taken
+            raise ConcurrentWriteError(f"another job has changed {self.folder.path}") from taken
+        live_writes = {name.split("/")[0] for name in version.files}
+        for name in filter(self.folder.owns, self._version.files.keys() - version.files.keys()):
+            write = name.split("/")[0]
+            self._replaced_at[name if write in live_writes else write] = time.monotonic()
         self._version = version
-        for name in {*version.base, *version.changes} & self._own_folder_last_used.keys():
-            self._own_folder_last_used[name] = version.number
-        self.discard_replaced(RETAINED_VERSIONS)
+        self.purge()

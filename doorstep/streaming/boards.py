@@ -10,10 +10,16 @@ from doorstep.events.conformance import VERDICT, advance_verdicts
 from doorstep.rules import LIFECYCLE
 from doorstep.sources.versioned import VersionedTable
 from doorstep.streaming.subscription import Subscription
+from doorstep.streaming.totals import accumulate
 
-_ORDER_STATUS = schemas.schema(
-    schemas.schema(order_id=schemas.TEXT, status=schemas.TEXT, status_time=schemas.TIMESTAMP),
+_PROGRESS = schemas.schema(
+    schemas.schema(step=schemas.LONG, status_time=schemas.TIMESTAMP, msg_offset=schemas.LONG),
     schemas.ORDER_PARTIES,
+    status=schemas.TEXT,
+)
+_ORDER_STATUS = schemas.schema(
+    order_id=schemas.TEXT,
+    furthest=_PROGRESS,
     first_event_time=schemas.TIMESTAMP,
     event_count=schemas.LONG,
 )
@@ -26,23 +32,24 @@ class StatusBoard:
         self._table = VersionedTable(spark, path, _ORDER_STATUS, ["order_id"])
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        shown = ("status", "status_time", *schemas.ORDER_PARTIES.names)
+        furthest = [f"furthest.{name}" for name in shown]
+        return self._table.read().select("order_id", *furthest, "first_event_time", "event_count")
 
     def start(self, subscription: Subscription) -> StreamingQuery:
-        progress = F.struct(
-            F.array_position(F.lit(list(LIFECYCLE)), F.col("status")).alias("step"),
-            F.col("event_time").alias("status_time"),
-            "msg_offset",
-            "status",
-            *schemas.ORDER_PARTIES.names,
-        )
-        orders = usable_events(subscription.messages()).groupBy("order_id").agg(
-            F.max(progress).alias("furthest"),
-            F.min("event_time").alias("first_event_time"),
-            F.count("*").alias("event_count"),
+        step = F.array_position(F.lit(list(LIFECYCLE)), F.col("status"))
+        events = usable_events(subscription.messages())
+        news = events.withColumns({"step": step, "status_time": F.col("event_time")}).select(
+            "order_id",
+            F.struct(_PROGRESS.names).alias("furthest"),
+            F.col("event_time").alias("first_event_time"),
+            F.lit(1).alias("event_count"),
         )
-        updates = orders.select("*", "furthest.*").select(_ORDER_STATUS.names)
-        return subscription.for_each_batch("status_board", updates, "update", self._table.upsert)
+        return subscription.for_each_batch("status_board", news, "append", self._apply)
+
+    def _apply(self, news: DataFrame, batch: str) -> None:
+        kept = {"furthest": F.max, "first_event_time": F.min, "event_count": F.sum}
+        accumulate(self._table, news, batch, {name: keep(name) for name, keep in kept.items()})
 
 
 class VerdictBoard:

@@ -1,7 +1,8 @@
 """Stitching on the broker's clock instead of the wall clock, so that a replay gives equal results.
 
 Both jobs group an order's messages into session windows over ``received_at``. They run wholly in
-the JVM, only ever append, and release an order's state when its session closes.
+the JVM, only ever append, and release an order's state when its session closes. Messages that
+come after their time go to the job's ``lagging`` table.
 """
 
 from datetime import timedelta
@@ -16,8 +17,8 @@ from doorstep.events.stitching import completed_orders, first_milestones, latest
 from doorstep.functions.times import interval_text
 from doorstep.operators.ranking import first_per_group
 from doorstep.rules import IDLE_TIMEOUT, MILESTONES, TIMELY_WITHIN
-from doorstep.sources.parquet import read_parquet
 from doorstep.sources.versioned import VersionedTable
+from doorstep.streaming.lagging import LaggingMessages
 from doorstep.streaming.subscription import Subscription
 
 # The longest preparation, and the longest ride, that still count as one order.
@@ -36,19 +37,22 @@ class StretchOrders:
     """One order per stretch of its messages without a silence beyond ``idle_timeout``."""
 
     def __init__(self, spark: SparkSession, path: str, idle_timeout: timedelta = IDLE_TIMEOUT):
-        self._spark = spark
-        self._path = path
+        self._orders = VersionedTable(spark, f"{path}/orders", _STRETCH_ORDER)
+        self.lagging = LaggingMessages(spark, f"{path}/lagging")
         self._idle_timeout = idle_timeout
 
     def read(self) -> DataFrame:
-        return read_parquet(self._spark, _STRETCH_ORDER, self._path)
+        return self._orders.read()
 
     def start(self, subscription: Subscription) -> StreamingQuery:
-        stretches = _sessions(_clocked_events(subscription), self._idle_timeout)
+        messages = subscription.messages()
+        stretches = _sessions(_clocked_events(messages, subscription), self._idle_timeout)
         milestones = stretches.agg(*latest_milestones())
         started = milestones.withColumn("stretch_start", F.col("session_window.start"))
         orders = completed_orders(started, "stretch_start").select(_STRETCH_ORDER.names)
-        return subscription.append_to_folder("idle_timeout_stitch", orders, self._path)
+        return self.lagging.start_beside(
+            subscription, "idle_timeout_stitch", messages, orders, self._orders.append
+        )
 
 
 class FinalOrders:
@@ -61,17 +65,21 @@ class FinalOrders:
     def __init__(self, spark: SparkSession, path: str):
         self._orders = VersionedTable(spark, f"{path}/orders", schemas.STITCHED_ORDER)
         self._closed = VersionedTable(spark, f"{path}/closed", _ORDER_ID, _ORDER_ID.names)
+        self.lagging = LaggingMessages(spark, f"{path}/lagging")
 
     def read(self) -> DataFrame:
         return self._orders.read()
 
     def start(self, subscription: Subscription) -> StreamingQuery:
         counts = is_timely() & F.col("status").isin(*MILESTONES)
-        events = _clocked_events(subscription).where(counts)
+        messages = subscription.messages()
+        events = _clocked_events(messages, subscription).where(counts)
         # The longest wait between two messages that can still belong to one valid order.
         longest_wait = MAX_STAGE + 2 * TIMELY_WITHIN + subscription.clock_skew
         sessions = _sessions(events, longest_wait).agg(*first_milestones())
-        return subscription.for_each_batch("time_bounded_stitch", sessions, "append", self._close)
+        return self.lagging.start_beside(
+            subscription, "time_bounded_stitch", messages, sessions, self._close
+        )
 
     def _close(self, sessions: DataFrame, batch: str) -> None:
         first = first_per_group(sessions, ["order_id"], ["session_window.start"])
@@ -83,10 +91,10 @@ class FinalOrders:
         self._closed.append(sessions, batch)
 
 
-def _clocked_events(subscription: Subscription) -> DataFrame:
+def _clocked_events(messages: DataFrame, subscription: Subscription) -> DataFrame:
     """Usable events, with a watermark that every message advances, usable or not."""
     delay = interval_text(subscription.clock_skew)
-    return usable_events(subscription.messages().withWatermark("received_at", delay))
+    return usable_events(messages.withWatermark("received_at", delay))
 
 
 def _sessions(events: DataFrame, gap: timedelta) -> GroupedData:

@@ -1,7 +1,8 @@
 """Streams that report orders from which something is overdue: orphans and late deliveries.
 
-The clock is the latest ``received_at`` of any message. So a deadline passes without a further
-message from its own order, and a replay reports the same orders as the live run did.
+The clock is the latest ``received_at`` of any message. It is saved with the table, and readers hold
+the deadlines against it. So a deadline passes without a further message from its own order and
+without a search of the table, and a replay reports the same orders as the live run did.
 """
 
 from datetime import timedelta
@@ -9,103 +10,93 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType
 
 from doorstep import schemas
 from doorstep.events.codec import decode
 from doorstep.events.stitching import for_status
 from doorstep.functions.text import names_that_apply
 from doorstep.functions.times import shifted
-from doorstep.operators.joins import union_all
 from doorstep.rules import IDLE_TIMEOUT, LATE_AFTER_MINUTES, MILESTONES
 from doorstep.sources.versioned import VersionedTable
 from doorstep.streaming.subscription import Subscription
+from doorstep.streaming.totals import accumulate
 
 
 class _Watchlist:
-    """A table of orders with a ``due_at`` time, each ``raised`` once the clock has passed it."""
+    """A table of running ``figures`` per order, and the clock."""
 
-    def __init__(self, spark: SparkSession, path: str, reported: StructType):
-        self._reported = reported.names
-        schema = schemas.schema(reported, due_at=schemas.TIMESTAMP, raised=schemas.BOOLEAN)
+    def __init__(self, spark: SparkSession, path: str, **figures: DataType):
+        schema = schemas.schema(order_id=schemas.TEXT, **figures)
         self._table = VersionedTable(spark, path, schema, ["order_id"])
 
-    def read(self) -> DataFrame:
-        return self._table.read().where("raised").select(self._reported)
+    def _orders_past(self, due_at: Column) -> DataFrame:
+        version = self._table.version
+        clock = F.timestamp_micros(F.lit(version.notes.get("clock")).cast("long"))
+        return self._table.scan(version.files).where(due_at < clock)
+
+    def _start(
+        self, subscription: Subscription, job: str, told: dict[str, Column], kept: dict[str, Column]
+    ) -> StreamingQuery:
+        """Each usable event has ``told`` something of every figure; its aggregate is ``kept``."""
 
-    def _apply(self, updates: DataFrame, batch: str) -> None:
-        """Take in orders' new summaries; a null ``due_at`` withdraws an order from the list."""
-        newest = updates.agg(F.max(F.unix_micros("last_received_at"))).first()[0]
-        clock = max(newest, self._table.version.notes.get("clock", newest))
-        is_due = F.unix_micros("due_at") < clock
+        def apply(news: DataFrame, batch: str) -> None:
+            newest = news.agg(F.max(F.unix_micros("received_at"))).first()[0]
+            clock = max(newest, self._table.version.notes.get("clock", newest))
+            usable = news.where("usable").select(self._table.schema.names)
+            accumulate(self._table, usable, batch, kept, clock=clock)
 
-        orders, listed = updates.dropna(subset="order_id"), self._table.read()
-        watched = orders.where("due_at IS NOT NULL")
-        withdrawn = orders.where("due_at IS NULL").join(listed, "order_id", "left_semi")
-        fallen_due = listed.where(is_due & ~F.col("raised")).join(orders, "order_id", "left_anti")
-        changes = union_all([watched, withdrawn, fallen_due]).withColumn("raised", is_due)
-        self._table.upsert(changes, batch, delete_where=F.isnull("due_at"), clock=clock)
+        events = decode(subscription.messages()).withColumns(told)
+        news = events.select("order_id", "usable", "received_at", *told)
+        return subscription.for_each_batch(job, news, "append", apply)
 
 
 class OrphanOrders(_Watchlist):
     """Incomplete orders that have gone silent. A late message withdraws an order again."""
 
     def __init__(self, spark: SparkSession, path: str):
-        reported = schemas.schema(
-            order_id=schemas.TEXT,
-            missing_statuses=schemas.TEXT,
-            event_count=schemas.LONG,
-            last_received_at=schemas.TIMESTAMP,
+        seen = dict.fromkeys(MILESTONES, schemas.BOOLEAN)
+        super().__init__(
+            spark, path, **seen, event_count=schemas.LONG, last_received_at=schemas.TIMESTAMP
         )
-        super().__init__(spark, path, reported)
 
-    def start(self, subscription: Subscription) -> StreamingQuery:
-        missing = {name: F.count_if(F.col("status") == name) == 0 for name in MILESTONES}
-        orders = _order_summaries(
-            subscription,
-            names_that_apply(missing).alias("missing_statuses"),
-            F.count("*").alias("event_count"),
+    def read(self) -> DataFrame:
+        missing = names_that_apply({name: ~F.col(name) for name in MILESTONES})
+        silent = self._orders_past(shifted("last_received_at", IDLE_TIMEOUT))
+        return silent.where(missing != "").select(
+            "order_id", missing.alias("missing_statuses"), "event_count", "last_received_at"
         )
-        due_at = F.when(F.col("missing_statuses") != "", shifted("last_received_at", IDLE_TIMEOUT))
-        updates = orders.withColumn("due_at", due_at)
-        return subscription.for_each_batch("orphans", updates, "update", self._apply)
+
+    def start(self, subscription: Subscription) -> StreamingQuery:
+        told = {name: F.col("status") == name for name in MILESTONES}
+        told |= {"last_received_at": F.col("received_at"), "event_count": F.lit(1)}
+        kept = {name: F.max(name) for name in told} | {"event_count": F.sum("event_count")}
+        return self._start(subscription, "orphans", told, kept)
 
 
 class LateDeliveryAlerts(_Watchlist):
     """Orders of whose delivery no word came in time after pick-up, and when word did come."""
 
     def __init__(self, spark: SparkSession, path: str):
-        reported = schemas.schema(
-            order_id=schemas.TEXT,
+        pick_up = schemas.schema(
+            msg_offset=schemas.LONG,
+            time_picked=schemas.TIMESTAMP,
             driver_id=schemas.TEXT,
             city=schemas.TEXT,
-            time_picked=schemas.TIMESTAMP,
-            deadline=schemas.TIMESTAMP,
-            resolved_at=schemas.TIMESTAMP,
         )
-        super().__init__(spark, path, reported)
+        super().__init__(spark, path, pick_up=pick_up, resolved_at=schemas.TIMESTAMP)
 
-    def start(self, subscription: Subscription) -> StreamingQuery:
-        time_picked = F.col("event_time").alias("time_picked")
-        pick_up = F.struct("msg_offset", time_picked, "driver_id", "city")
-        orders = _order_summaries(
-            subscription,
-            F.min(for_status("picked", pick_up)).alias("pick_up"),
-            F.min(for_status("delivered", F.col("received_at"))).alias("resolved_at"),
-        )
-        deadline = shifted("time_picked", timedelta(minutes=LATE_AFTER_MINUTES))
+    def read(self) -> DataFrame:
+        deadline = shifted("pick_up.time_picked", timedelta(minutes=LATE_AFTER_MINUTES))
         overdue = F.isnull("resolved_at") | (F.col("resolved_at") > deadline)
-        updates = (
-            orders.select("*", "pick_up.*")
-            .drop("pick_up")
-            .withColumns({"deadline": deadline, "due_at": F.when(overdue, deadline)})
-        )
-        return subscription.for_each_batch("late_alerts", updates, "update", self._apply)
-
+        pick_up = [f"pick_up.{name}" for name in ("driver_id", "city", "time_picked")]
+        alerts = self._orders_past(deadline).where(overdue)
+        return alerts.select("order_id", *pick_up, deadline.alias("deadline"), "resolved_at")
 
-def _order_summaries(subscription: Subscription, *aggregates: Column) -> DataFrame:
-    """Running aggregates per order. Unusable messages only move the clock, under a null id."""
-    order_id = F.when(F.col("usable"), F.col("order_id"))
-    events = decode(subscription.messages()).withColumn("order_id", order_id)
-    last_received_at = F.max("received_at").alias("last_received_at")
-    return events.groupBy("order_id").agg(last_received_at, *aggregates)
+    def start(self, subscription: Subscription) -> StreamingQuery:
+        time_picked = F.col("event_time").alias("time_picked")
+        told = {
+            "pick_up": for_status("picked", F.struct("msg_offset", time_picked, "driver_id", "city")),
+            "resolved_at": for_status("delivered", F.col("received_at")),
+        }
+        return self._start(subscription, "late_alerts", told, {name: F.min(name) for name in told})

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from doorstep import schemas
 from doorstep.functions.times import interval_text, time_slot
 from doorstep.sources.versioned import VersionedTable
+from doorstep.streaming.lagging import LaggingMessages
 from doorstep.streaming.subscription import Subscription
 from doorstep.streaming.timely import timely_events
 
@@ -35,6 +36,7 @@ class DriverSessions:
     def __init__(self, spark: SparkSession, path: str):
         self._sessions = VersionedTable(spark, f"{path}/sessions", _SESSION)
         self._stops = VersionedTable(spark, f"{path}/stops", _STOP)
+        self.lagging = LaggingMessages(spark, f"{path}/lagging")
 
     def read(self) -> DataFrame:
         return self._sessions.read()
@@ -45,15 +47,18 @@ class DriverSessions:
         stop_or_driver = F.explode(F.array(F.struct("order_id", "status"), F.lit(None)))
         # Spark joins events that are exactly one gap apart.
         gap = interval_text(SESSION_BREAK - timedelta(microseconds=1))
+        messages = subscription.messages()
         windows = (
-            timely_events(subscription, on_the_road)
+            timely_events(messages, subscription.clock_skew, on_the_road)
             .withColumn("stop", stop_or_driver)
             .groupBy("driver_id", "stop", F.session_window("event_time", gap))
             .agg(F.max("event_time").alias("session_end"))
             .withColumn("session_start", F.col("session_window.start"))
             .drop("session_window")
         )
-        return subscription.for_each_batch("driver_sessions", windows, "append", self._close)
+        return self.lagging.start_beside(
+            subscription, "driver_sessions", messages, windows, self._close
+        )
 
     def _close(self, windows: DataFrame, batch: str) -> None:
         # A slot is too short to hold a break, so driver and slot together name one session.

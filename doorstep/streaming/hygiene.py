@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from doorstep import schemas
 from doorstep.events.codec import decode, rejection_reason, usable_events
 from doorstep.functions.text import empty_to_null
+from doorstep.operators.ranking import first_per_group
 from doorstep.sources.parquet import read_parquet
 from doorstep.sources.versioned import VersionedTable
-from doorstep.streaming.novelty import is_new_group, with_batch_time
 from doorstep.streaming.subscription import Subscription
 
 _EVENT_IDENTITY = schemas.schema(
@@ -60,19 +60,21 @@ class ValidatedMessages:
 class DistinctEvents:
     """Each lifecycle event once, as its first message told it.
 
-    A repeat is recognised however late it comes, so the state holds one entry per event.
+    A repeat is recognised however late it comes, by a look into the table around its event time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = VersionedTable(spark, path, schemas.schema(_EVENT_IDENTITY, _FIRST_MESSAGE))
+        schema = schemas.schema(_EVENT_IDENTITY, _FIRST_MESSAGE)
+        self._table = VersionedTable(spark, path, schema, ["event_time", "order_id", "status"])
 
     def read(self) -> DataFrame:
         return self._table.read()
 
     def start(self, subscription: Subscription) -> StreamingQuery:
-        events = with_batch_time(usable_events(subscription.messages()))
-        groups = events.groupBy(_EVENT_IDENTITY.names).agg(
-            F.min(F.struct(_FIRST_MESSAGE.names)).alias("first"), is_new_group().alias("is_new")
-        )
-        novel = groups.where("is_new").select(*_EVENT_IDENTITY.names, "first.*")
-        return subscription.for_each_batch("deduplication", novel, "update", self._table.append)
+        events = usable_events(subscription.messages()).select(self._table.schema.names)
+        return subscription.for_each_batch("deduplication", events, "append", self._append_new)
+
+    def _append_new(self, events: DataFrame, batch: str) -> None:
+        firsts = first_per_group(events, self._table.key, ["msg_offset"])
+        seen = self._table.read(keys=events)
+        self._table.append(firsts.join(seen, self._table.key, "left_anti"), batch)

@@ -12,16 +12,16 @@ from doorstep.sources.layers import (
     stored_schema,
     to_stored_cities,
 )
-from doorstep.sources.parquet import rebalanced
 from doorstep.sources.scratch import materialize
 from doorstep.sources.versioned import VersionedTable
-from doorstep.streaming.stitch import new_versions
 
 TARGET_FILE_BYTES = 128 * 2**20
 
+_FILE_METADATA = schemas.schema(file_path=schemas.TEXT, file_size=schemas.LONG)
+
 
 class StreamedOrders:
-    """Batches only add files; readers get each order once, in its last version."""
+    """The current files hold each order once, in its last version, so reads prune partitions."""
 
     def __init__(self, spark: SparkSession, path: str):
         schema = stored_schema(schemas.STREAMED_ORDER)
@@ -31,22 +31,18 @@ class StreamedOrders:
         return from_stored_cities(self.table.read())
 
     def add(self, orders: DataFrame, batch: str | None = None) -> None:
-        """Store stitched orders. Each supersedes its earlier versions, in whatever partition."""
+        """An output for the stitching stream. An order replaces its earlier version, wherever it is."""
         dated = to_stored_cities(orders.withColumn("order_date", utc_date("time_ordered")))
-        self.table.upsert(rebalanced(dated, PARTITION_COLUMNS), batch)
-
-    def add_revisions(self, revisions: DataFrame, batch: str) -> None:
-        """The output to give to the stitching stream."""
-        self.add(new_versions(revisions), batch)
+        self.table.upsert(dated, batch)
 
     def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-        """Rewrite the folder into few files without superseded versions; report per partition.
+        """Rewrite the folder into few files, and report per partition.
 
         Each partition gets as many files, and so tasks, as its bytes call for. The new files
         take effect together once all are written, so an interruption loses nothing.
         """
         files_wanted = F.least(F.ceil(F.sum("file_size") / target_file_bytes), F.count("*"))
-        partitions = self.table.files().groupBy(*PARTITION_COLUMNS)
+        partitions = self._files().groupBy(*PARTITION_COLUMNS)
         plan = materialize(
             partitions.agg(F.count("*").alias("files_before"), files_wanted.alias("files_wanted")),
             "compaction",
@@ -56,8 +52,17 @@ class StreamedOrders:
         self.table.overwrite(orders.repartition(*PARTITION_COLUMNS, file_no))
         return self._compaction_report(plan)
 
+    def _files(self) -> DataFrame:
+        """The current files: partition values, ``file_path``, ``file_size`` and ``rows``."""
+        files = self.table.version.files
+        stored = self.table.scan(files)
+        if not files:
+            stored = stored.withColumn("_metadata", F.lit(None).cast(_FILE_METADATA))
+        located = stored.select(*PARTITION_COLUMNS, "_metadata.file_path", "_metadata.file_size")
+        return located.groupBy(located.columns).agg(F.count("*").alias("rows"))
+
     def _compaction_report(self, plan: DataFrame) -> DataFrame:
-        figures = union_all([self.table.read(), self.table.files(), plan])
+        figures = union_all([self.table.read(), self._files(), plan])
         partitions = figures.groupBy(*PARTITION_COLUMNS).agg(
             F.any_value("full_city", True).alias("full_city"),
             F.sum("rows").alias("order_count"),

@@ -1,4 +1,4 @@
-"""What the stitching stream remembers about an order. The library's only Python on executors.
+"""What the stitching stream remembers about its orders, as Arrow tables.
 
 The module travels to the workers inside the pickled tasks, so it imports nothing from the
 package and the package needn't be installed on executors.
@@ -7,10 +7,11 @@ package and the package needn't be installed on executors.
 import sys
 from collections.abc import Iterable, Iterator
 from itertools import islice
-from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql.streaming.state import GroupState
 
@@ -20,81 +21,77 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 UNKNOWN = -(2**63)
 
 # Times are epoch seconds. ``details`` is the placed event's description, opaque to this module.
-_VERSION = "order_id string, details string, placed long, picked long, delivered long"
-STATE_SCHEMA = f"orders array<struct<{_VERSION}, placed_offset long, seen_ms long>>"
-REVISION_SCHEMA = f"{_VERSION}, weight int"
-_REVISION_COLUMNS = ["order_id", "details", "placed", "picked", "delivered", "weight"]
+VERSION_SCHEMA = "order_id string, details string, placed long, picked long, delivered long"
+ORDER_SCHEMA = f"{VERSION_SCHEMA}, placed_offset long, seen_ms long"
+STATE_SCHEMA = "orders binary"
+
+_TIMES = ["placed", "picked", "delivered"]
+_VERSION = ["details", *_TIMES]
+_PLACEMENT = ["details", "placed", "placed_offset"]
+_NEWS = pa.schema(
+    dict.fromkeys(["order_id", "details"], pa.string())
+    | dict.fromkeys([*_TIMES, "placed_offset"], pa.int64())
+)
 
 # An order's messages lie minutes apart, so several of Spark's small batches are folded together.
 _BATCHES_PER_FOLD = 32
 
 
-class Order(NamedTuple):
-    order_id: str
-    details: str | None
-    placed: int
-    picked: int
-    delivered: int
-    placed_offset: int
-    seen_ms: int
-
-    def updated(self, news: "Order") -> "Order":
-        """The order after further messages. The latest time wins, then the latest message."""
-        placement = max(self, news, key=lambda order: (order.placed, order.placed_offset))
-        return placement._replace(
-            picked=max(self.picked, news.picked),
-            delivered=max(self.delivered, news.delivered),
-            seen_ms=news.seen_ms,
-        )
-
-    def completed_version(self) -> tuple | None:
-        times = (self.placed, self.picked, self.delivered)
-        return None if UNKNOWN in times else (self.order_id, self.details, *times)
-
-
 def combine_news(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Before the shuffle, fold nearby news into one row per order, like :meth:`Order.updated`."""
-    folds = {
-        "details": "last",
-        "placed": "last",
-        "picked": "max",
-        "delivered": "max",
-        "placed_offset": "last",
-    }
+    """Before the shuffle, fold nearby news into one row per order."""
     waiting = iter(batches)
     while nearby := list(islice(waiting, _BATCHES_PER_FOLD)):
-        news = pa.Table.from_batches(nearby)
-        ranked = news.sort_by([("placed", "ascending"), ("placed_offset", "ascending")])
-        orders = ranked.group_by("order_id", use_threads=False).aggregate(list(folds.items()))
-        yield from orders.rename_columns(["order_id", *folds]).to_batches()
+        yield from _fold(pa.Table.from_batches(nearby)).to_batches()
 
 
 def advance_block(
     idle_timeout_ms: int, chunks: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Apply news to one block of orders and emit the versions that this adds or withdraws."""
+    """Apply news to one block of orders, and emit those that it completes or corrects."""
     now_ms = state.getCurrentProcessingTimeMs()
-    stored = map(Order._make, state.get[0]) if state.exists else ()
-    oldest_ms = now_ms - idle_timeout_ms
-    before = {order.order_id: order for order in stored if order.seen_ms >= oldest_ms}
-
-    after = dict(before)
-    for chunk in chunks:
-        for order_id, *fields, _block in chunk.to_numpy().tolist():
-            news = Order(order_id, *fields, now_ms)
-            after[order_id] = after[order_id].updated(news) if order_id in after else news
-
-    if after:
-        state.update((list(after.values()),))
-        state.setTimeoutDuration(idle_timeout_ms)
-    else:
+    told = [pa.table([chunk[name].to_numpy() for name in _NEWS.names], _NEWS) for chunk in chunks]
+    news = pa.concat_tables([_NEWS.empty_table(), *told])
+    news = news.append_column("seen_ms", pa.array(np.full(len(news), now_ms)))
+    before = _unpack(state.get[0]) if state.exists else news.slice(0, 0)
+    before = before.filter(pc.greater_equal(before["seen_ms"], now_ms - idle_timeout_ms))
+
+    after = _fold(pa.concat_tables([before, news]))
+    if not len(after):
         state.remove()
+        return
+    state.update((_pack(after),))
+    state.setTimeoutDuration(idle_timeout_ms)
+
+    was = before.take(pc.index_in(after["order_id"], before["order_id"]))
+    same = [pc.equal(after[name], was[name]).fill_null(False).to_numpy() for name in _VERSION]
+    known = [after[name].to_numpy() != UNKNOWN for name in _TIMES]
+    emitted = after.filter(np.all(known, axis=0) & ~np.all(same, axis=0))
+    if len(emitted):
+        yield pd.DataFrame({name: emitted[name].to_numpy() for name in ("order_id", *_VERSION)})
+
+
+def unpack_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The orders in rows of stored state."""
+    for batch in batches:
+        for block in batch["orders"].to_pylist():
+            yield from _unpack(block).to_batches()
+
+
+def _fold(news: pa.Table) -> pa.Table:
+    """One row per order. The latest time of each status wins, and then the latest message."""
+    names = news.column_names[1:]
+    ranked = news.sort_by([("placed", "ascending"), ("placed_offset", "ascending")])
+    folds = [(name, "last" if name in _PLACEMENT else "max") for name in names]
+    orders = ranked.group_by("order_id", use_threads=False).aggregate(folds)
+    return orders.rename_columns(["order_id", *names])
+
 
-    old, new = _completed_versions(before), _completed_versions(after)
-    revisions = [(*version, 1) for version in new - old] + [(*version, -1) for version in old - new]
-    if revisions:
-        yield pd.DataFrame(revisions, columns=_REVISION_COLUMNS)
+def _pack(orders: pa.Table) -> bytes:
+    packed = pa.BufferOutputStream()
+    with pa.ipc.new_stream(packed, orders.schema) as writer:
+        writer.write_table(orders)
+    return packed.getvalue().to_pybytes()
 
 
-def _completed_versions(orders: dict[str, Order]) -> set[tuple]:
-    return {order.completed_version() for order in orders.values()} - {None}
+def _unpack(packed: bytes) -> pa.Table:
+    return pa.ipc.open_stream(packed).read_all()

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep import schemas
-from doorstep.lake.sandbox import scratch_lake
+from doorstep.events.jobs import write_lifecycle_lines
+from doorstep.lake.sandbox import curated_once, curated_orders, scratch_lake
 from doorstep.rules import IDLE_TIMEOUT
 from doorstep.sources.datasets import read_messages, retained_topic
 from doorstep.sources.scratch import scratch_folder
+from doorstep.sources.topic import LinesTopic
 from doorstep.sources.versioned import VersionedTable
 from doorstep.streaming import bounded_stitch, stitch
 from doorstep.streaming.boards import StatusBoard, VerdictBoard
@@ -29,7 +31,10 @@ from doorstep.streaming.timely import UntimelyEvents
 from doorstep.streaming.warehouse_feed import to_warehouse
 from doorstep.streaming.windows import SlidingLateRate, StatusCounts
 from doorstep.warehouse.facts import NATURAL_KEYS, resolved_facts
+from doorstep.warehouse.intake import without_nan
+from doorstep.warehouse.jobs import load
 from doorstep.warehouse.sandbox import copied_warehouse
+from doorstep.warehouse.star import DATE, DRIVER, Warehouse
 
 # Default moments on the broker's clock, both at lunchtime, when many orders are in flight.
 _LATE_START = datetime(2025, 3, 27, 12, 30, tzinfo=UTC)
@@ -39,7 +44,7 @@ _RESTART = datetime(2025, 3, 29, 12, 30, tzinfo=UTC)
 def stream_stitch_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order that the stream completed, in its last version, with distance and durations."""
     orders = _order_table(spark)
-    _catch_up(spark, data_dir, _stitching(stitch.to_table(orders)))
+    _catch_up(spark, data_dir, _stitching(orders.upsert))
     return orders.read()
 
 
@@ -48,11 +53,19 @@ def stream_stitch_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     return _streamed_lake(spark, data_dir).read()
 
 
+def stream_backfill_from_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streamed lake, backfilled without a broker from curated orders republished as lines."""
+    topic, lake = LinesTopic(_output(spark)), StreamedOrders(spark, scratch_lake(spark).streamed)
+    write_lifecycle_lines(curated_orders(spark, data_dir), topic.path)
+    catch_up(spark, topic, _stitching(lake.add))
+    return lake.read()
+
+
 def stream_lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition of the stream's lake folder: its orders, and its files around a compaction."""
     lake = _streamed_lake(spark, data_dir)
     report = lake.compact()
-    lake.table.discard_replaced()
+    lake.table.purge(grace_period=timedelta(0))
     return report
 
 
@@ -62,7 +75,7 @@ def stream_stitch_restart(
     """The orders of a stitching job that stops and restarts, with the run that completed each."""
     before, after = _split_by_arrival(read_messages(spark, data_dir), stop_at)
     orders, replay = _order_table(spark), TopicReplay(spark)
-    job = _stitching(stitch.to_table(orders))
+    job = _stitching(orders.upsert)
     replay.run(before, job, min_batches=1)
     first_run = orders.read().select("order_id", F.lit(1).alias("completed_in_run"))
     replay.run(after, job, min_batches=1)
@@ -76,7 +89,7 @@ def stream_stitch_from_latest(
     backlog, arriving = _split_by_arrival(read_messages(spark, data_dir), start_at)
     orders, replay = _order_table(spark), TopicReplay(spark, "latest")
     replay.publish(backlog)
-    replay.run(arriving, _stitching(stitch.to_table(orders)))
+    replay.run(arriving, _stitching(orders.upsert))
     return orders.read()
 
 
@@ -93,7 +106,7 @@ def stream_wall_clock_expiry(
     """
     before, after = _split_by_arrival(read_messages(spark, data_dir), stop_at)
     replay = TopicReplay(spark)
-    job = _stitching(stitch.to_table(_order_table(spark)), idle_timeout=idle_timeout)
+    job = _stitching(_order_table(spark).upsert, idle_timeout=idle_timeout)
     replay.run(before, job, min_batches=1)
     run_no = F.when(F.col("last_seen_at") < datetime.now(UTC), 1).otherwise(2)
     replay.run(after, job, min_batches=1)
@@ -203,13 +216,39 @@ def approx_busiest_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_warehouse_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that the stream upserts into the stored star, read back through its dimensions."""
     warehouse = copied_warehouse(spark, data_dir)
-    version_before = warehouse.facts.version.number
-    _catch_up(spark, data_dir, _stitching(to_warehouse(warehouse)))
-    streamed = warehouse.facts.read_marked("streamed", since=version_before).where("streamed")
+    streamed = _stream_into(warehouse, data_dir)
     resolved = resolved_facts(replace(warehouse.snapshot(), fact_order=streamed))
     return resolved.select("order_id", *NATURAL_KEYS, *schemas.FACT_MEASURES.names)
 
 
+def warehouse_settle_streamed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts that the stream or the daily load after it wrote, with their settled drivers."""
+    warehouse = copied_warehouse(spark, data_dir)
+    streamed = _stream_into(warehouse, data_dir).select("order_id", "streamed")
+    version_before = warehouse.facts.version.number
+    load(warehouse, curated_once(spark, data_dir), single_drop=True)
+    facts = warehouse.facts.read_marked("loaded", since=version_before)
+    written = facts.join(streamed, "order_id", "left").where("loaded OR streamed")
+    origin = F.when(F.isnull("streamed"), "batch").when(F.col("loaded"), "settled")
+    return without_nan(resolved_facts(replace(warehouse.snapshot(), fact_order=written))).select(
+        "order_id",
+        origin.otherwise("stream").alias("origin"),
+        "restaurant_id",
+        "driver_id",
+        *DRIVER.attributes,
+        "city",
+        *DATE.natural_key,
+        *schemas.FACT_MEASURES.names,
+    )
+
+
+def _stream_into(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    """Feed the folder's messages into the star, and return the facts that this wrote."""
+    version_before = warehouse.facts.version.number
+    _catch_up(warehouse.spark, data_dir, _stitching(to_warehouse(warehouse)))
+    return warehouse.facts.read_marked("streamed", since=version_before).where("streamed")
+
+
 def _catch_up(spark: SparkSession, data_dir: str, job: StartJob) -> None:
     catch_up(spark, retained_topic(spark, data_dir), job)
 
@@ -232,7 +271,7 @@ def _order_table(spark: SparkSession) -> VersionedTable:
 
 def _streamed_lake(spark: SparkSession, data_dir: str) -> StreamedOrders:
     lake = StreamedOrders(spark, scratch_lake(spark).streamed)
-    job = _stitching(lake.add_revisions, stitch.to_monitoring_feed(_output(spark)))
+    job = _stitching(lake.add, stitch.to_monitoring_feed(_output(spark)))
     TopicReplay(spark).run(read_messages(spark, data_dir), job, min_batches=3)
     return lake
 

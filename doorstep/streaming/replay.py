@@ -45,7 +45,6 @@ def catch_up(spark: SparkSession, topic: FolderTopic, start_job: StartJob) -> No
         scratch_folder(spark, "checkpoint"),
         "earliest",
         trigger_interval=None,
-        state_partitions=cores,
     )
     await_all(start_job(subscription))
 
@@ -64,7 +63,6 @@ class TopicReplay:
             starting_position,
             trigger_interval=timedelta(0),
             idle_batches=False,
-            state_partitions=spark.sparkContext.defaultParallelism,
         )
 
     def publish(self, messages: DataFrame) -> None:
@@ -81,20 +79,22 @@ class TopicReplay:
         """Start the job, feed it ``messages`` in batches by offset, and stop it after the last.
 
         A further call resumes from the checkpoint. For jobs with a watermark, ``close_windows``
-        lets the clock run out after the last message, so that open windows are emitted too.
+        allows for as much clock skew as the messages have, so that none lags, and lets the clock
+        run out after the last one, so that open windows are emitted too.
         """
         spark = self.subscription.spark
         per_batch = spark.sparkContext.defaultParallelism * MESSAGES_PER_CORE_AND_BATCH
         span = OffsetSpan.of(messages)
         batch_count = max(min_batches, math.ceil(span.messages / per_batch))
         batched = messages.withColumn("batch", span.ranges(batch_count))
-        clock = _BrokerClock.of(messages, span)
+        subscription = self.subscription
         if close_windows and span.messages:
+            clock = _BrokerClock.of(messages, span)
+            subscription = replace(subscription, clock_skew=clock.skew)
             batched = union_all([batched, clock.run_out(spark, last_batch=batch_count - 1)])
 
         waiting = self._folder.new_name("waiting")
         write_parquet(batched, self._folder.path_of(waiting), partition_by=["batch"])
-        subscription = replace(self.subscription, clock_skew=clock.skew)
         with running(start_job(subscription)) as queries:
             for batch in range(batch_count + 1):
                 if self._folder.exists(f"{waiting}/batch={batch}"):

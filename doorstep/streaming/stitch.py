@@ -1,8 +1,6 @@
 """The stitching stream: emit each order as soon as its three times are known.
 
-The stream carries *revisions*: stitched orders with a ``weight``. Weight 1 is an order's new
-version. If a correction changed an order that was already emitted, the old version comes once
-more with weight -1, so that running totals can take it back out.
+If a correction changes an order that was already emitted, the order comes again in its new version.
 """
 
 from dataclasses import replace
@@ -28,20 +26,28 @@ from doorstep.streaming.subscription import BatchHandler, Subscription
 
 _JOB = "stitch"
 
+# Orders are hashed into this many blocks for each shuffle partition. A block is one state entry and
+# one call into Python, which costs far more than an order's update.
+BLOCKS_PER_PARTITION = 16
+
 
 def start_stitching(
     subscription: Subscription, *outputs: BatchHandler, idle_timeout: timedelta = IDLE_TIMEOUT
 ) -> StreamingQuery:
-    """Stitch the topic once and hand each batch of revisions to all ``outputs``."""
+    """Stitch the topic once and hand each batch of orders to all ``outputs``."""
     if subscription.trigger_interval is None:
         # Pending timeouts always ask for one more batch, so a catch-up run would never end.
         subscription = replace(subscription, idle_batches=False)
-    revisions = order_revisions(subscription.messages(), idle_timeout)
-    return subscription.for_each_batch(_JOB, revisions, "update", *outputs)
+    partitions = int(subscription.spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks = subscription.settled(_JOB, "blocks", partitions * BLOCKS_PER_PARTITION)
+    orders = order_versions(subscription.messages(), blocks, idle_timeout)
+    return subscription.for_each_batch(_JOB, orders, "update", *outputs)
 
 
-def order_revisions(messages: DataFrame, idle_timeout: timedelta = IDLE_TIMEOUT) -> DataFrame:
-    """The stream of revisions. An order is forgotten after ``idle_timeout`` of processing time.
+def order_versions(
+    messages: DataFrame, blocks: int, idle_timeout: timedelta = IDLE_TIMEOUT
+) -> DataFrame:
+    """The stream of stitched orders. Each is forgotten after ``idle_timeout`` of processing time.
 
     No built-in operator both emits at once and expires idle keys, so the state is kept by a
     Python function. Parsing and all arithmetic stay in the JVM, and an order's messages are
@@ -49,13 +55,13 @@ def order_revisions(messages: DataFrame, idle_timeout: timedelta = IDLE_TIMEOUT)
     """
     news = _order_news(usable_events(messages))
     timeout_ms = idle_timeout // timedelta(milliseconds=1)
-    revisions = (
+    versions = (
         news.mapInArrow(order_state.combine_news, news.schema.toNullable())
-        .withColumn("block", _block_of(F.col("order_id")))
+        .withColumn("block", F.pmod(F.xxhash64("order_id"), blocks))
         .groupBy("block")
         .applyInPandasWithState(
             lambda _block, chunks, state: order_state.advance_block(timeout_ms, chunks, state),
-            order_state.REVISION_SCHEMA,
+            order_state.VERSION_SCHEMA,
             order_state.STATE_SCHEMA,
             "update",
             GroupStateTimeout.ProcessingTimeTimeout,
@@ -63,33 +69,23 @@ def order_revisions(messages: DataFrame, idle_timeout: timedelta = IDLE_TIMEOUT)
     )
     times = dict(zip(schemas.ORDER_TIMES.names, map(F.timestamp_seconds, MILESTONES), strict=True))
     return (
-        revisions.select("*", evaluated_once(F.from_json("details", schemas.ORDER_DETAILS)))
+        versions.select("*", evaluated_once(F.from_json("details", schemas.ORDER_DETAILS)))
         .withColumns(times)
         .withColumns(trip_measures())
-        .select(*schemas.STITCHED_ORDER.names, "weight")
+        .select(schemas.STITCHED_ORDER.names)
     )
 
 
-def new_versions(revisions: DataFrame) -> DataFrame:
-    """The orders that a batch completed or corrected, one row each."""
-    return revisions.where(F.col("weight") > 0).drop("weight")
-
-
-def to_table(table: VersionedTable) -> BatchHandler:
-    """An output that keeps each order's last version in a table keyed by order id."""
-    return lambda revisions, batch: table.upsert(new_versions(revisions), batch)
-
-
-def to_console(revisions: DataFrame, _batch: str) -> None:
+def to_console(orders: DataFrame, _batch: str) -> None:
     """An output that prints each batch, for watching the job."""
-    new_versions(revisions).write.format("console").option("truncate", "false").save()
+    orders.write.format("console").option("truncate", "false").save()
 
 
 def to_monitoring_feed(path: str) -> BatchHandler:
     """An output that writes each batch as JSON lines to its own subfolder, for monitoring tools."""
 
-    def write_batch(revisions: DataFrame, batch: str) -> None:
-        new_versions(revisions).write.json(f"{path}/{batch}", "overwrite")
+    def write_batch(orders: DataFrame, batch: str) -> None:
+        orders.write.json(f"{path}/{batch}", "overwrite")
 
     return write_batch
 
@@ -105,7 +101,7 @@ def remembered_orders(
         blocks = spark.createDataFrame([], order_state.STATE_SCHEMA)
     last_seen = F.timestamp_millis("seen_ms")
     known = {status: F.col(status) != order_state.UNKNOWN for status in MILESTONES}
-    orders = blocks.select(F.inline("orders")).select(
+    orders = blocks.mapInArrow(order_state.unpack_blocks, order_state.ORDER_SCHEMA).select(
         "order_id",
         names_that_apply(known).alias("known_statuses"),
         (F.least(*MILESTONES) != order_state.UNKNOWN).alias("is_complete"),
@@ -116,7 +112,7 @@ def remembered_orders(
 
 
 def _order_news(events: DataFrame) -> DataFrame:
-    """What each event tells about its order, as the leading fields of ``order_state.Order``."""
+    """What each event tells about its order, in the leading columns of the state."""
 
     def told_by(status: str, value: Column) -> Column:
         return for_status(status, value).otherwise(order_state.UNKNOWN)
@@ -127,14 +123,3 @@ def _order_news(events: DataFrame) -> DataFrame:
         *[told_by(status, F.unix_seconds("event_time")).alias(status) for status in MILESTONES],
         told_by("placed", F.col("msg_offset")).alias("placed_offset"),
     )
-
-
-def _block_of(order_id: Column) -> Column:
-    """Orders whose ids differ only in their last two bytes share one state entry.
-
-    A call into Python costs far more than an order's update, and ids that were issued together
-    are active together. A block is bounded, at 100 orders for decimal ids, and inside it every
-    order keeps its whole id and its own idle clock.
-    """
-    id_bytes = order_id.cast("binary")
-    return F.xxhash64(id_bytes.substr(F.lit(1), F.length(id_bytes) - 2))

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
-from typing import get_args
+from typing import Any, get_args
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,9 +48,6 @@ class Subscription:
     clock_skew: timedelta = timedelta(minutes=1)
     # Whether batches also run without new messages, to close windows and expire state.
     idle_batches: bool = True
-    # The tasks that share the state, by default the session's shuffle partitions. The checkpoint
-    # keeps the number of the first start.
-    state_partitions: int | None = None
 
     def __post_init__(self) -> None:
         if self.starting_position not in get_args(StartingPosition):
@@ -77,7 +74,8 @@ class Subscription:
         A batch is stored first, so its stateful part runs once however often it is read, and
         handlers work in the application's session, where adaptive execution is available.
         """
-        checkpoint_id = self._checkpoint_id(job)
+        # Batch numbers start over with a new checkpoint, so batch names carry its identity.
+        checkpoint_id = self.settled(job, "identity", uuid4().hex)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope():
@@ -89,11 +87,11 @@ class Subscription:
 
         return self._start(job, rows.writeStream.outputMode(output_mode).foreachBatch(handle))
 
-    def _checkpoint_id(self, job: str) -> str:
-        """Batch numbers start over with a new checkpoint, so batch names carry its identity."""
-        folder, record = Folder(self.spark, self.checkpoint_of(job)), "identity.json"
+    def settled(self, job: str, name: str, proposal: Any) -> Any:
+        """A value that must last as long as the job's checkpoint: the one that was first proposed."""
+        folder, record = Folder(self.spark, self.checkpoint_of(job)), f"{name}.json"
         if not folder.exists(record):
-            folder.create_json(record, uuid4().hex)
+            folder.create_json(record, proposal)
         return folder.read_json(record)
 
     def _start(self, job: str, writer: DataStreamWriter) -> StreamingQuery:
@@ -102,10 +100,7 @@ class Subscription:
         else:
             writer = writer.trigger(processingTime=interval_text(self.trigger_interval))
         idle = {"spark.sql.streaming.noDataMicroBatches.enabled": str(self.idle_batches).lower()}
-        settings = _STREAM_SETTINGS | idle
-        if self.state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        with session_settings(self.spark, settings):
+        with session_settings(self.spark, _STREAM_SETTINGS | idle):
             return writer.option("checkpointLocation", self.checkpoint_of(job)).start()
 
 

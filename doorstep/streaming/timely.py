@@ -1,4 +1,4 @@
-"""Event-time streams whose watermark never drops a row, and the events they set aside."""
+"""Streams of timely events, and the events that they set aside."""
 
 from datetime import timedelta
 
@@ -14,22 +14,20 @@ from doorstep.sources.parquet import read_parquet
 from doorstep.streaming.subscription import Subscription
 
 
-def timely_events(subscription: Subscription, wanted: Column | None = None) -> DataFrame:
+def timely_events(messages: DataFrame, clock_skew: timedelta, wanted: Column) -> DataFrame:
     """The usable, timely and ``wanted`` events, watermarked on ``event_time``.
 
     One timely event can run ahead of the broker's clock by the timeliness limit and the next
-    can lag by as much, so with twice that delay none is ever late. All other messages get an
-    untimely stand-in time: it keeps the watermark moving through quiet hours, and then has them
-    filtered out.
+    can lag by as much, so with twice that delay only a message beyond ``clock_skew`` can be late.
+    All other messages get an untimely stand-in time: it keeps the watermark moving through quiet
+    hours, and then has them filtered out.
     """
-    counts = F.col("usable") & is_timely()
-    if wanted is not None:
-        counts &= wanted
+    counts = F.col("usable") & is_timely() & wanted
     stand_in = shifted("received_at", -TIMELY_WITHIN - timedelta(seconds=1))
     return (
-        decode(subscription.messages())
+        decode(messages)
         .withColumn("event_time", F.when(counts, F.col("event_time")).otherwise(stand_in))
-        .withWatermark("event_time", interval_text(2 * TIMELY_WITHIN + subscription.clock_skew))
+        .withWatermark("event_time", interval_text(2 * TIMELY_WITHIN + clock_skew))
         .where(is_timely())
     )
 

@@ -8,8 +8,8 @@ from doorstep.functions.times import utc_date
 from doorstep.operators.joins import union_all
 from doorstep.rules import MAX_TEXT_LENGTH
 from doorstep.sources.parquet import no_rows
-from doorstep.streaming.stitch import new_versions
 from doorstep.streaming.subscription import BatchHandler
+from doorstep.warehouse.dimensions import mark_provisional_drivers
 from doorstep.warehouse.intake import for_loading
 from doorstep.warehouse.jobs import upsert_orders
 from doorstep.warehouse.star import Warehouse
@@ -18,8 +18,10 @@ from doorstep.warehouse.star import Warehouse
 def to_warehouse(warehouse: Warehouse) -> BatchHandler:
     """An output for the stitching stream that upserts each batch, dimension rows first."""
 
-    def load_batch(revisions: DataFrame, batch: str) -> None:
-        upsert_orders(warehouse, as_loadable(new_versions(revisions)), batch)
+    def load_batch(stitched: DataFrame, batch: str) -> None:
+        orders = as_loadable(stitched)
+        mark_provisional_drivers(warehouse, orders)
+        upsert_orders(warehouse, orders, batch)
 
     return load_batch
 

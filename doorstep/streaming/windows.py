@@ -5,15 +5,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from doorstep import schemas
+from doorstep.events.codec import is_timely, usable_events
+from doorstep.functions.numbers import total
+from doorstep.operators.joins import join_null_safe, union_all
+from doorstep.sources.scratch import materialize
 from doorstep.sources.versioned import VersionedTable
-from doorstep.streaming.novelty import is_new_group, with_batch_time
 from doorstep.streaming.stitch import start_stitching
 from doorstep.streaming.subscription import Subscription
-from doorstep.streaming.timely import UntimelyEvents, timely_events
+from doorstep.streaming.timely import UntimelyEvents
+from doorstep.streaming.totals import accumulate
 
 QUARTER_HOUR = "15 minutes"
 
 _CITY_WINDOW = schemas.schema(window_start=schemas.TIMESTAMP, city=schemas.TEXT)
+_COUNTED_ORDER = schemas.schema(
+    order_id=schemas.TEXT,
+    city=schemas.TEXT,
+    time_picked=schemas.TIMESTAMP,
+    time_delivered=schemas.TIMESTAMP,
+    is_late=schemas.BOOLEAN,
+)
 
 
 class StatusCounts:
@@ -23,6 +34,8 @@ class StatusCounts:
         key = schemas.schema(_CITY_WINDOW, status=schemas.TEXT)
         schema = schemas.schema(key, message_count=schemas.LONG, order_count=schemas.LONG)
         self._table = VersionedTable(spark, f"{path}/counts", schema, key.names)
+        counted = schemas.schema(key, order_id=schemas.TEXT)
+        self._counted = VersionedTable(spark, f"{path}/counted", counted, counted.names)
         self.untimely = UntimelyEvents(spark, f"{path}/untimely")
 
     def read(self) -> DataFrame:
@@ -32,32 +45,25 @@ class StatusCounts:
         """Start counting timely events, and setting the others aside in ``untimely``.
 
         Streams have no exact distinct count, and a set of ids per window would be as large as a
-        city's quarter hour. So each event enters two groups: its window's total, and a group of
-        its own order, whose first appearance adds one to the window's orders.
+        city's quarter hour. So the orders counted in each window are kept as rows of a table.
+        That needs no watermark, and no event is too late for it.
         """
-        events = with_batch_time(timely_events(subscription))
-        groups = (
-            events.withColumn("order_id", F.explode(F.array("order_id", F.lit(None))))
-            .groupBy(F.window("event_time", QUARTER_HOUR), "city", "status", "order_id")
-            .agg(F.count("*").alias("messages"), is_new_group().alias("is_new"))
-        )
-        is_total = F.isnull("order_id")
-        updates = groups.select(
-            F.col("window.start").alias("window_start"),
-            "city",
-            "status",
-            F.when(is_total, F.col("messages")).alias("message_count"),
-            (F.col("is_new") & ~is_total).cast("bigint").alias("order_count"),
-        )
+        window_start = F.window("event_time", QUARTER_HOUR)["start"].alias("window_start")
+        timely = usable_events(subscription.messages()).where(is_timely())
+        events = timely.select(window_start, "city", "status", "order_id")
         return [
-            subscription.for_each_batch("status_counts", updates, "update", self._apply),
+            subscription.for_each_batch("status_counts", events, "append", self._apply),
             self.untimely.start(subscription),
         ]
 
-    def _apply(self, updates: DataFrame, batch: str) -> None:
-        self._table.accumulate(
-            updates, batch, message_count=F.max("message_count"), order_count=F.sum("order_count")
-        )
+    def _apply(self, events: DataFrame, batch: str) -> None:
+        counted = self._counted.read(keys=events)
+        new = join_null_safe(events.distinct(), counted, self._counted.key, "left_anti")
+        new = materialize(new, "new-orders")
+        units = {"message_count": events, "order_count": new}
+        news = union_all(rows.withColumn(name, F.lit(1)) for name, rows in units.items())
+        accumulate(self._table, news.drop("order_id"), batch, {name: total(name) for name in units})
+        self._counted.append(new, batch)
 
 
 class SlidingLateRate:
@@ -67,7 +73,8 @@ class SlidingLateRate:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = schemas.schema(_CITY_WINDOW, **dict.fromkeys(self._TOTALS, schemas.LONG))
-        self._table = VersionedTable(spark, path, schema, _CITY_WINDOW.names)
+        self._table = VersionedTable(spark, f"{path}/totals", schema, _CITY_WINDOW.names)
+        self._counted = VersionedTable(spark, f"{path}/counted", _COUNTED_ORDER, ["order_id"])
 
     def read(self) -> DataFrame:
         orders = F.col("delivered_orders")
@@ -81,21 +88,24 @@ class SlidingLateRate:
         )
 
     def start(self, subscription: Subscription) -> StreamingQuery:
-        return start_stitching(subscription, self.add_revisions)
+        return start_stitching(subscription, self.add)
 
-    def add_revisions(self, revisions: DataFrame, batch: str) -> None:
+    def add(self, orders: DataFrame, batch: str) -> None:
         """An output for a stitching stream, which may have other outputs too.
 
-        A corrected order is taken out of its old windows and put into its new ones. The totals
-        are whole numbers, so that leaves no rounding error behind.
+        An order's last counted version is taken out of its windows first, even if the stitching
+        stream has long forgotten it. The totals are whole numbers, so no rounding error is left.
         """
-        weight = F.col("weight").cast("bigint")
+        counted = self._counted.read(keys=orders).withColumn("weight", F.lit(-1))
+        weight = F.coalesce("weight", F.lit(1)).cast("bigint")
         seconds = F.unix_seconds("time_delivered") - F.unix_seconds("time_picked")
-        changes = revisions.select(
+        changes = union_all([orders, counted]).select(
             F.window("time_delivered", "1 hour", QUARTER_HOUR)["start"].alias("window_start"),
             "city",
             weight.alias("delivered_orders"),
             (weight * F.col("is_late").cast("int")).alias("late_orders"),
             (weight * seconds).alias("delivery_seconds"),
         )
-        self._table.accumulate(changes, batch, **{name: F.sum(name) for name in self._TOTALS})
+        accumulate(self._table, changes, batch, {name: F.sum(name) for name in self._TOTALS})
+        # Written last, so that a batch which fails in between finds the old versions again.
+        self._counted.upsert(orders, batch)

@@ -1,4 +1,7 @@
-"""Insert-only dimensions: a member keeps the attributes it was first seen with."""
+"""Insert-only dimensions: a member keeps the attributes it was first seen with.
+
+The one exception is a driver first met in messages, which tell nothing about drivers.
+"""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -11,8 +14,8 @@ from doorstep.operators.joins import union_all
 from doorstep.operators.numbering import number_rows
 from doorstep.operators.ranking import first_per_group
 from doorstep.session import run_concurrently
-from doorstep.sources.scratch import materialize_measured
-from doorstep.warehouse.star import DIMENSIONS, Dimension, Star, Warehouse
+from doorstep.sources.scratch import materialize_counted, materialize_measured
+from doorstep.warehouse.star import DIMENSIONS, DRIVER, Dimension, Star, Warehouse
 
 # The largest value in use, by name of the surrogate key. A key without values has no entry.
 LargestKeys = Mapping[str, int]
@@ -90,6 +93,32 @@ def insert_absent(
     return run_concurrently(warehouse.spark, appends)
 
 
+def mark_provisional_drivers(warehouse: Warehouse, orders: DataFrame) -> None:
+    """Note the drivers that ``orders``, which carry no attributes, are about to add."""
+    unknown = orders.select("driver_id").dropna().distinct()
+    for table in (warehouse.tables[DRIVER.table], warehouse.provisional_drivers):
+        unknown = unknown.join(table.read(), "driver_id", "left_anti")
+    unknown, count = materialize_counted(unknown, "unknown-drivers")
+    if count:
+        warehouse.provisional_drivers.append(unknown)
+
+
+def settle_drivers(warehouse: Warehouse, orders: DataFrame) -> None:
+    """Give provisional drivers the attributes of their first order, once, under the same keys."""
+    provisional, drivers = warehouse.provisional_drivers, warehouse.tables[DRIVER.table]
+    if not provisional.version.files:
+        return
+    waiting = provisional.read()
+    keys = drivers.read().join(waiting, "driver_id", "left_semi").select(DRIVER.key, "driver_id")
+    firsts = first_per_group(orders, DRIVER.natural_key, ["order_id"])
+    settled, count = materialize_counted(
+        firsts.join(keys, "driver_id").select(DRIVER.schema.names), "settled-drivers"
+    )
+    if count:
+        drivers.upsert(settled)
+        provisional.overwrite(waiting.join(settled, "driver_id", "left_anti"))
+
+
 def largest_keys(keys: DataFrame) -> LargestKeys:
     """The largest value in each of the frame's columns of surrogate keys."""
     largest = keys.agg(*[F.max(name).alias(name) for name in keys.columns]).first()

@@ -13,33 +13,38 @@ from pyspark.sql import functions as F
 from doorstep.operators.joins import repeated_values, union_all
 from doorstep.operators.ranking import all_but_first_per_group, first_per_group
 from doorstep.session import run_concurrently
+from doorstep.sources.layers import WRITTEN_AT
 from doorstep.sources.parquet import read_parquet, write_parquet
 from doorstep.sources.scratch import materialize, materialize_counted
 from doorstep.warehouse.checks import failing_rows
-from doorstep.warehouse.dimensions import LargestKeys, insert_absent, largest_keys
+from doorstep.warehouse.dimensions import LargestKeys, insert_absent, largest_keys, settle_drivers
 from doorstep.warehouse.facts import SURROGATE_KEYS, to_facts
-from doorstep.warehouse.intake import for_loading, is_loadable, unloadable_orders
+from doorstep.warehouse.intake import loadable_orders, unloadable_orders
 from doorstep.warehouse.star import FACT_TABLE, Warehouse
 
 log = logging.getLogger(__name__)
 
 SET_ASIDE = "orders_set_aside"
 FAILING_FACTS = "failing_facts"
+STALE_COPY = "stale_copy"
 
 
-def rebuild(warehouse: Warehouse, curated: DataFrame) -> dict[str, int]:
+def rebuild(warehouse: Warehouse, curated: DataFrame, single_drop: bool = False) -> dict[str, int]:
     """Drop and recreate the star, load it from ``curated`` and return each table's row count."""
     warehouse.recreate()
-    return load(warehouse, curated)
+    return load(warehouse, curated, single_drop)
 
 
-def load(warehouse: Warehouse, curated: DataFrame) -> dict[str, int]:
+def load(warehouse: Warehouse, curated: DataFrame, single_drop: bool = False) -> dict[str, int]:
     """Insert absent dimension rows and upsert one fact per loadable order of ``curated``.
 
     All other rows replace the table of orders set aside. Returns the rows written per table.
-    ``curated`` should be stored, because several steps each scan a few of its columns.
+    ``curated`` should be stored, because several steps each scan a few of its columns. The
+    orders of a ``single_drop`` have unique ids, which saves the search for stale copies.
     """
-    admitted, refused = admit(curated)
+    current, stale = (curated, []) if single_drop else split_off_stale_copies(curated)
+    admitted, refused = loadable_orders(current), union_all([unloadable_orders(current), *stale])
+    settle_drivers(warehouse, admitted)
     writes = {
         "star": partial(upsert_orders, warehouse, admitted),
         "set_aside": partial(write_parquet, refused, warehouse.path_of(SET_ASIDE), "overwrite"),
@@ -49,23 +54,23 @@ def load(warehouse: Warehouse, curated: DataFrame) -> dict[str, int]:
     return written["star"] | {SET_ASIDE: written["set_aside"]}
 
 
-def admit(curated: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The loadable orders, one per id, and all other rows with their ``reasons``.
+def split_off_stale_copies(curated: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """One row per order id, and the other rows, if there are any, with their ``reasons``.
 
-    An order that a later drop re-dated can lie in two curated partitions. Its latest row is
-    loaded and the other is a ``stale_copy``. The ids are counted first, so that only the few
-    contested orders are shuffled whole.
+    An order that a later drop re-dated can lie in two curated partitions. Its most recently
+    written row counts, loadable or not; without write times, that with the latest date does. The
+    ids are counted first, so that only the few contested orders are shuffled whole.
     """
-    orders, refused = curated.where(is_loadable()), [unloadable_orders(curated)]
-    repeated, id_count = materialize_counted(repeated_values(orders, "order_id"), "repeated-ids")
-    if id_count:
-        contested = materialize(orders.join(repeated, "order_id", "left_semi"), "contested")
-        latest_first = [F.desc("order_date"), F.desc("time_ordered"), *orders.columns]
-        stale = all_but_first_per_group(contested, ["order_id"], latest_first)
-        refused.append(stale.withColumn("reasons", F.lit("stale_copy")))
-        uncontested = orders.join(repeated, "order_id", "left_anti")
-        orders = uncontested.unionByName(first_per_group(contested, ["order_id"], latest_first))
-    return for_loading(orders), union_all(refused)
+    repeated, id_count = materialize_counted(repeated_values(curated, "order_id"), "repeated-ids")
+    if not id_count:
+        return curated, []
+    contested = materialize(curated.join(repeated, "order_id", "left_semi"), "contested")
+    times = [name for name in (WRITTEN_AT, "order_date", "time_ordered") if name in curated.columns]
+    latest_first = [*map(F.desc, times), *curated.columns]
+    stale = all_but_first_per_group(contested, ["order_id"], latest_first)
+    uncontested = curated.join(repeated, "order_id", "left_anti")
+    current = uncontested.unionByName(first_per_group(contested, ["order_id"], latest_first))
+    return current, [stale.withColumn("reasons", F.lit(STALE_COPY))]
 
 
 def upsert_orders(

@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from doorstep.functions.numbers import nan_to_null, total
 from doorstep.operators.joins import join_null_safe, union_all
 from doorstep.session import run_concurrently
 from doorstep.sources.scratch import materialize
-from doorstep.sources.versioned import Upserts, VersionedTable
+from doorstep.sources.versioned import GRACE_PERIOD, VersionedTable
 from doorstep.warehouse.checks import data_tests
 from doorstep.warehouse.star import Star, Warehouse
 
@@ -89,17 +90,25 @@ class Marts:
     def tables(self) -> dict[str, DataFrame]:
         return {SUMMARY_MART: self.delivery_summary(), DETAIL_MART: self.distance_vs_time()}
 
+    def stored_tables(self) -> list[VersionedTable]:
+        return [self._summary, self._points, self._test_results]
+
+    def purge(self, grace_period: timedelta = GRACE_PERIOD) -> None:
+        """Remove the files that this run wrote and replaced at least ``grace_period`` ago."""
+        for table in self.stored_tables():
+            table.purge(grace_period)
+
     def build(self) -> None:
         """Store both marts, and publish them and ``stg_orders`` as views of the session."""
-        fact_version = self._warehouse.facts.version.number
-        star = self._warehouse.snapshot(fact_version)
+        version = self._warehouse.facts.version
+        star = self._warehouse.snapshot(version)
         staging = staged_orders(star)
         staging.createOrReplaceTempView(STAGING_VIEW)
         totals, points = _totals(staging, star), distance_vs_time(staging)
         row_counts = run_concurrently(
             self._warehouse.spark,
             {
-                "summary": lambda: self._summary.overwrite(totals, fact_version=fact_version),
+                "summary": lambda: self._summary.overwrite(totals, fact_files=list(version.files)),
                 "points": lambda: self._points.overwrite(points),
             },
         )
@@ -119,28 +128,29 @@ class Marts:
         return DataTestRun(self._test_results.read(), failed)
 
     def refresh_summary(self) -> None:
-        """Bring the stored summary up to date from the facts upserted since it was written.
+        """Bring the stored summary up to date from the fact files that changed since it was written.
 
-        Replaced facts are subtracted and new ones added. A summary that is up to date is left
-        alone. It is built in full the first time, and after the facts were rewritten in full.
+        Replaced files are subtracted and new ones added. A summary that is up to date is left
+        alone. It is built in full the first time, and if a replaced file has been purged.
         """
-        facts = self._warehouse.facts
-        fact_version = facts.version.number
-        summarized = self._summary.version.notes.get("fact_version")
-        if summarized == fact_version:
+        facts, version = self._warehouse.facts, self._warehouse.facts.version
+        summarized = self._summary.version.notes.get("fact_files", [])
+        added, replaced = version.files.keys() - summarized, summarized - version.files.keys()
+        if not (added or replaced):
             return
-        star = self._warehouse.snapshot(fact_version)
-        upserts = facts.upserts_between(summarized, fact_version) if summarized else None
-        totals = self._updated_totals(star, upserts) if upserts else _totals(star.fact_order, star)
-        self._summary.overwrite(totals, fact_version=fact_version)
-
-    def _updated_totals(self, star: Star, upserts: Upserts) -> DataFrame:
+        star = self._warehouse.snapshot(version)
+        if summarized and all(map(facts.folder.exists, replaced)):
+            totals = self._updated_totals(star, facts.scan(added), facts.scan(replaced))
+        else:
+            totals = _totals(star.fact_order, star)
+        self._summary.overwrite(totals, fact_files=list(version.files))
+
+    def _updated_totals(self, star: Star, added: DataFrame, replaced: DataFrame) -> DataFrame:
         """A group is summed afresh only if it loses a value too large to subtract precisely."""
-        replaced = materialize(upserts.replaced, "replaced-facts")
         taken_out = _totals(replaced, star).withColumns(
             {name: -F.col(name) for name in _TOTALS.names}
         )
-        totals = _add_up(union_all([self._summary.read(), taken_out, _totals(upserts.added, star)]))
+        totals = _add_up(union_all([self._summary.read(), taken_out, _totals(added, star)]))
         imprecise = replaced.where(_too_large_to_subtract())
         if not imprecise.isEmpty():
             groups = star.with_zone_and_date(imprecise).select(_GROUP).distinct()

@@ -1,37 +1,83 @@
 """Warehouse queries over a data folder. Loads go to a scratch warehouse, never to the folder."""
 
 from dataclasses import replace
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep import schemas
-from doorstep.lake.jobs import read_curated
+from doorstep.lake.jobs import read_curated, read_for_loading
 from doorstep.lake.sandbox import curated_lake, curated_once, curated_orders
 from doorstep.operators.joins import union_all
+from doorstep.session import run_concurrently
 from doorstep.sources.datasets import read_table
+from doorstep.sources.layers import overwrite_partitions
+from doorstep.sources.parquet import read_parquet
+from doorstep.sources.scratch import scratch_folder
 from doorstep.warehouse import checks, dimensions, facts, intake, jobs, marts
 from doorstep.warehouse.history import driver_versions, outdated_drivers
 from doorstep.warehouse.sandbox import copied_warehouse
 from doorstep.warehouse.star import DATE, DRIVER, RESTAURANT, ZONE, Dimension, Warehouse, read_star
 
+_RESOLVED_FACT = (
+    "order_id",
+    "restaurant_id",
+    "restaurant_lat",
+    "restaurant_lon",
+    "restaurant_city",
+    "driver_id",
+    *DRIVER.attributes,
+    "city",
+    *DATE.natural_key,
+    *DATE.attributes,
+    *schemas.FACT_MEASURES.names,
+)
+
 
 def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact of a star rebuilt from the curated layer, read back through its dimensions."""
     warehouse = _rebuilt_warehouse(data_dir, _curated_layer(spark, data_dir))
-    return facts.resolved_facts(warehouse.snapshot()).select(
-        "order_id",
-        "restaurant_id",
-        "restaurant_lat",
-        "restaurant_lon",
-        "restaurant_city",
-        "driver_id",
-        *DRIVER.attributes,
-        "city",
-        *DATE.natural_key,
-        *DATE.attributes,
-        *schemas.FACT_MEASURES.names,
-    )
+    return facts.resolved_facts(warehouse.snapshot()).select(*_RESOLVED_FACT)
+
+
+def warehouse_load_with_stale_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fact of a star rebuilt after partition overwrite has left some orders twice."""
+    lake, warehouse = curated_lake(spark, data_dir), copied_warehouse(spark, data_dir)
+    overwrite_partitions(curated_orders(spark, data_dir, "raw_orders_next"), lake.curated)
+    jobs.rebuild(warehouse, read_for_loading(spark, lake))
+    set_aside = spark.read.parquet(warehouse.path_of(jobs.SET_ASIDE))
+    stale = set_aside.where(F.col("reasons") == jobs.STALE_COPY).select("order_id", "reasons")
+    resolved = facts.resolved_facts(warehouse.snapshot()).join(stale.distinct(), "order_id", "left")
+    return resolved.select(*_RESOLVED_FACT, F.isnotnull("reasons").alias("had_stale_copy"))
+
+
+def warehouse_purge_replaced(
+    spark: SparkSession, data_dir: str, grace_period: timedelta = timedelta(0)
+) -> DataFrame:
+    """Each table's rows before and after a rebuild, and in its files once the old ones are purged."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    published, stored = marts.Marts(warehouse), read_star(spark, data_dir).tables()
+    copies = {name: partial(warehouse.tables[name].overwrite, rows) for name, rows in stored.items()}
+    rows_before = run_concurrently(spark, copies)
+    published.build()
+    jobs.rebuild(warehouse, _curated_layer(spark, data_dir), single_drop=True)
+    published.build()
+    warehouse.purge(grace_period)
+    published.purge(grace_period)
+
+    def counts(name: str) -> DataFrame:
+        table = warehouse.tables[name]
+        in_files = read_parquet(spark, table.schema, table.folder.path, recursiveFileLookup="true")
+        return table.read().agg(F.count("*").alias("rows_after")).select(
+            F.lit(name).alias("table_name"),
+            F.lit(rows_before[name]).cast("bigint").alias("rows_before"),
+            "rows_after",
+            in_files.agg(F.count("*")).scalar().alias("rows_in_files"),
+        )
+
+    return union_all(map(counts, stored))
 
 
 def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +190,7 @@ def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = copied_warehouse(spark, data_dir)
     published = marts.Marts(warehouse)
     published.refresh_summary()
-    jobs.load(warehouse, curated_once(spark, data_dir))
+    jobs.load(warehouse, curated_once(spark, data_dir), single_drop=True)
     published.refresh_summary()
     return published.delivery_summary()
 
@@ -159,7 +205,7 @@ def _curated_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _rebuilt_warehouse(data_dir: str, curated: DataFrame) -> Warehouse:
     warehouse = copied_warehouse(curated.sparkSession, data_dir)
-    jobs.rebuild(warehouse, curated)
+    jobs.rebuild(warehouse, curated, single_drop=True)
     return warehouse
 
 
@@ -175,7 +221,7 @@ def _facts_after_load(
     warehouse: Warehouse, curated: DataFrame, detect_unchanged: bool = False
 ) -> DataFrame:
     before, version_before = warehouse.facts.read(), warehouse.facts.version.number
-    jobs.load(warehouse, curated)
+    jobs.load(warehouse, curated, single_drop=True)
     after = warehouse.facts.read_marked("loaded", since=version_before)
     explained = facts.with_load_action(after, before, detect_unchanged)
     resolved = facts.resolved_facts(replace(warehouse.snapshot(), fact_order=explained))

@@ -1,6 +1,7 @@
 """The star's shape, a readable snapshot of it, and its five stored tables."""
 
 from dataclasses import dataclass, replace
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql.types import StructType
 from doorstep import schemas
 from doorstep.sources.datasets import read_table, table_path
 from doorstep.sources.parquet import no_rows
-from doorstep.sources.versioned import VersionedTable
+from doorstep.sources.versioned import GRACE_PERIOD, Version, VersionedTable
 
 
 @dataclass(frozen=True)
@@ -87,12 +88,16 @@ class Warehouse:
         self.spark = spark
         self.root = root
         self.tables = {
-            dimension.table: VersionedTable(spark, self.path_of(dimension.table), dimension.schema)
-            for dimension in DIMENSIONS
+            each.table: VersionedTable(spark, self.path_of(each.table), each.schema, [each.key])
+            for each in DIMENSIONS
         }
         self.tables[FACT_TABLE] = VersionedTable(
             spark, self.path_of(FACT_TABLE), schemas.FACT_ORDER, key=["order_id"]
         )
+        # The drivers that the stream added, whose attributes a batch load has yet to fill in.
+        self.provisional_drivers = VersionedTable(
+            spark, self.path_of("provisional_drivers"), schemas.schema(driver_id=schemas.TEXT)
+        )
 
     @property
     def facts(self) -> VersionedTable:
@@ -110,14 +115,19 @@ class Warehouse:
         """Empty all five tables, the facts first, so that no fact ever lacks its dimension rows."""
         for table in reversed(self.tables.values()):
             table.truncate()
+        self.provisional_drivers.truncate()
+
+    def purge(self, grace_period: timedelta = GRACE_PERIOD) -> None:
+        """Remove the files that this run wrote and replaced at least ``grace_period`` ago."""
+        for table in (*self.tables.values(), self.provisional_drivers):
+            table.purge(grace_period)
 
-    def snapshot(self, fact_version: int | None = None) -> Star:
+    def snapshot(self, fact_version: Version | None = None) -> Star:
         """The star with its newest facts, or with those of a given version.
 
         Facts are read first: dimensions only grow, so a running load leaves no key dangling.
         """
-        number = self.facts.version.number if fact_version is None else fact_version
-        facts = self.facts.read_version(number)
+        facts = self.facts.scan((fact_version or self.facts.version).files).drop("_version")
         return replace(self.dimensions(), fact_order=facts)
 
     def dimensions(self) -> Star:

@@ -7,7 +7,7 @@ from doorstep.sources.layers import overwrite_partitions
 from doorstep.streaming.order_lake import StreamedOrders
 from doorstep.warehouse.star import Warehouse
 from tests.building import curated, lifecycle, numbered, raw_order, write_export, write_rows
-from tests.comparing import tuples
+from tests.comparing import assert_same_table, tuples
 
 CATCH_UP = "--topic @topic --checkpoint @progress --starting-position earliest --catch-up"
 
@@ -57,10 +57,15 @@ def test_the_batch_jobs_one_by_one(spark, tmp_path, doorstep, capsys):
         "load --lake @lake --warehouse @star --dates 2025-03-10 2025-03-10",
         "compact-facts --warehouse @star",
         "dashboard --warehouse @star",
+        "unused-files --warehouse @star",
         "republish --lake @lake --to @",
+        "backfill --topic lines:@messages --output @backfill",
     ):
         assert doorstep(command) == 0
-    assert "|2025-03-10|Port Velmora|30.0" in capsys.readouterr().out
+    shown = capsys.readouterr().out
+    assert "|2025-03-10|Port Velmora|30.0" in shown and "star/fact_order/write=" in shown
+    layers = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("backfill", "lake/curated"))
+    assert_same_table(*[layer.select(schemas.STREAMED_ORDER.names) for layer in layers])
     assert tuples(spark.read.parquet(f"{tmp_path}/lake/quarantine"), "order_id") == [("B",)]
     assert tuples(spark.read.json(f"{tmp_path}/messages"), "restaurant_lon") == [(61.0,)] * 4
 

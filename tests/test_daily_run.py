@@ -16,7 +16,7 @@ def stages(monkeypatch):
     stages.test.return_value.failed = []
     monkeypatch.setattr(daily.lake_jobs, "run_ingest", stages.ingest)
     monkeypatch.setattr(daily.lake_jobs, "run_lake", stages.curate)
-    monkeypatch.setattr(daily.lake_jobs, "read_curated", Mock())
+    monkeypatch.setattr(daily.lake_jobs, "read_for_loading", Mock())
     monkeypatch.setattr(Warehouse, "recreate", stages.recreate)
     monkeypatch.setattr(daily.warehouse_jobs, "load", stages.load)
     monkeypatch.setattr(daily.Marts, "build", stages.build)

@@ -1,7 +1,5 @@
 """The stitching state on its own, with a clock that the test sets."""
 
-from collections import Counter
-
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -36,7 +34,7 @@ class Block:
         assert duration_ms == TIMEOUT_MS
 
     def receive(self, now_ms: int, *events: tuple[str, str, int, int]) -> list[tuple]:
-        """Run one batch of ``(order id, status, second, offset)``; return its revisions."""
+        """Run one batch of ``(order id, status, second, offset)``; return what it emits."""
         self._now_ms = now_ms
         news = [pa.RecordBatch.from_pylist([as_news(*each) for each in events], NEWS)]
         chunks = [chunk.to_pandas().assign(block=0) for chunk in combine_news(news)]
@@ -60,10 +58,11 @@ def as_news(order_id: str, status: str, second: int, offset: int) -> dict:
 def test_an_order_is_emitted_at_once_and_revised_only_by_corrections():
     block = Block()
     assert block.receive(0, ("A", "delivered", 30, 0), ("A", "placed", 10, 1)) == []
-    assert block.receive(1, ("A", "picked", 20, 2)) == [("A", "from 1", 10, 20, 30, 1)]
+    assert block.receive(1, ("A", "picked", 20, 2)) == [("A", "from 1", 10, 20, 30)]
     assert block.receive(2, ("A", "picked", 20, 3), ("A", "delivered", 29, 4)) == []
     corrected = block.receive(3, ("A", "delivered", 31, 5))
-    assert corrected == [("A", "from 1", 10, 20, 31, 1), ("A", "from 1", 10, 20, 30, -1)]
+    assert corrected == [("A", "from 1", 10, 20, 31)]
+    assert block.receive(4, ("A", "placed", 10, 6)) == [("A", "from 6", 10, 20, 31)]
 
 
 def test_each_order_of_a_block_has_its_own_idle_clock():
@@ -81,7 +80,7 @@ EVENT = st.tuples(st.sampled_from("AB"), st.sampled_from(LIFECYCLE), st.integers
 
 @settings(deadline=None, database=None)
 @given(st.lists(EVENT, min_size=8, max_size=30), st.integers(1, 30), st.randoms())
-def test_revisions_add_up_to_the_last_versions_in_any_order_and_batches(sent, batch_size, random):
+def test_each_order_ends_in_its_last_version_in_any_order_and_batches(sent, batch_size, random):
     events = [(*event, offset) for offset, event in enumerate(sent)]
     latest = {event[:2]: event for event in sorted(events)}
     expected = [
@@ -91,8 +90,8 @@ def test_revisions_add_up_to_the_last_versions_in_any_order_and_batches(sent, ba
     ]
 
     random.shuffle(events)
-    block, versions = Block(), Counter()
+    block, versions = Block(), []
     for first in range(0, len(events), batch_size):
-        for *version, weight in block.receive(0, *events[first : first + batch_size]):
-            versions[tuple(version)] += weight
-    assert versions == Counter(expected)
+        versions += block.receive(0, *events[first : first + batch_size])
+    assert len(set(versions)) == len(versions)
+    assert sorted({version[0]: version for version in versions}.values()) == expected

@@ -17,17 +17,18 @@ from doorstep import schemas
 from doorstep.catalog import QUERIES
 from doorstep.rules import MILESTONES
 from doorstep.sources.files import Folder
-from doorstep.sources.topic import FolderTopic
+from doorstep.sources.topic import FolderTopic, LinesTopic
 from doorstep.specs import expand, sql_spec
 from doorstep.streaming import queries, replay, stitch
 from doorstep.streaming.boards import VerdictBoard
-from doorstep.streaming.bounded_stitch import StretchOrders
+from doorstep.streaming.bounded_stitch import FinalOrders, StretchOrders
 from doorstep.streaming.deadlines import LateDeliveryAlerts, OrphanOrders
+from doorstep.streaming.driver_sessions import DriverSessions
 from doorstep.streaming.heavy_hitters import BusiestRestaurants
 from doorstep.streaming.hygiene import DistinctEvents
 from doorstep.streaming.order_lake import StreamedOrders
 from doorstep.streaming.subscription import Subscription, await_all, running
-from doorstep.streaming.windows import SlidingLateRate
+from doorstep.streaming.windows import SlidingLateRate, StatusCounts
 from tests.brute_force import grouped
 from tests.building import NOON, at, lifecycle, numbered, payload, write_data_folder, write_rows
 from tests.comparing import assert_same_rows, data_files, records, run_sql, tuples
@@ -93,7 +94,7 @@ def test_many_small_batches_give_the_same_results(spark, awkward_data, monkeypat
 
 
 def test_a_checkpoint_overrides_the_starting_position(topic, lake_orders):
-    job = stitching(lake_orders.add_revisions)
+    job = stitching(lake_orders.add)
     topic.run(job, lifecycle("backlog"), "latest")
     assert not Path(topic.output).exists()
     topic.run(job, lifecycle("sent while stopped"), "latest")
@@ -105,7 +106,7 @@ def test_a_checkpoint_overrides_the_starting_position(topic, lake_orders):
 def test_a_failing_output_fails_the_job_and_the_replayed_batch_counts_once(topic, lake_orders):
     late_rate = SlidingLateRate(topic.spark, f"{topic.output}-rate")
     monitoring = Mock(side_effect=[OSError("monitoring is down"), None])
-    job = stitching(lake_orders.add_revisions, late_rate.add_revisions, monitoring)
+    job = stitching(lake_orders.add, late_rate.add, monitoring)
     with pytest.raises(StreamingQueryException, match="monitoring is down"):
         topic.run(job, lifecycle("A"))
     topic.run(job)
@@ -120,7 +121,7 @@ def test_idle_clocks_restart_with_each_message_and_run_on_across_restarts(topic,
         return dict(tuples(orders, "order_id", "last_seen_at"))
 
     active, idle, abandoned = map(lifecycle, ("active", "idle", "abandoned"))
-    job = stitching(lake_orders.add_revisions)
+    job = stitching(lake_orders.add)
     topic.run(job, active[:1] + idle[:3] + abandoned[:1])
     before = last_seen()
     topic.run(job, active[1:2])
@@ -128,7 +129,7 @@ def test_idle_clocks_restart_with_each_message_and_run_on_across_restarts(topic,
     assert after["active"] > before["active"] and after["idle"] == before["idle"]
 
     time.sleep(0.2)
-    impatient = stitching(lake_orders.add_revisions, idle_timeout=timedelta(seconds=0.1))
+    impatient = stitching(lake_orders.add, idle_timeout=timedelta(seconds=0.1))
     topic.run(impatient, idle[3:] + abandoned[1:2])
     time.sleep(0.2)
     topic.run(impatient, [(NOON, None)])
@@ -177,7 +178,7 @@ def test_compaction_leaves_one_file_per_partition_with_the_last_versions(spark,
 
 
 def test_an_interrupted_compaction_loses_no_orders(topic, lake_orders, monkeypatch):
-    topic.run(stitching(lake_orders.add_revisions), lifecycle("A") + lifecycle("B", city=None))
+    topic.run(stitching(lake_orders.add), lifecycle("A") + lifecycle("B", city=None))
     monkeypatch.setattr(Folder, "create_json", Mock(side_effect=OSError))
     with pytest.raises(OSError):
         lake_orders.compact()
@@ -230,6 +231,44 @@ def test_a_timed_out_stretch_is_emitted_and_leaves_the_state(topic):
     assert tuples(state.select("key.order_id")) == [("open",)]
 
 
+@pytest.mark.parametrize("job", [StretchOrders, FinalOrders, DriverSessions])
+def test_messages_behind_the_watermark_are_kept_and_counted(topic, job):
+    table, lagging = job(topic.spark, topic.output), lifecycle("lagging", at(-600))
+    topic.run(table.start, lifecycle("first"))
+    topic.run(table.start, lagging + lifecycle("in time", at(30)))
+    assert tuples(table.lagging.read(), "received_at", "value") == lagging
+    assert table.lagging.count() == 4
+
+
+def test_window_counts_take_in_messages_however_far_they_lag(topic):
+    counts = StatusCounts(topic.spark, topic.output)
+    topic.run(counts.start, lifecycle("A")[:1] + lifecycle("later", at(6000)))
+    topic.run(counts.start, lifecycle("A")[:1] + lifecycle("B")[:1])
+    assert tuples(counts.read())[0] == (NOON, "Port Velmora", "placed", 3, 2)
+
+
+def test_an_order_that_is_replayed_or_corrected_after_its_eviction_counts_once(topic):
+    late_rate = SlidingLateRate(topic.spark, topic.output)
+    forgetful = stitching(late_rate.add, idle_timeout=timedelta(milliseconds=1))
+    topic.run(forgetful, lifecycle("replayed") + lifecycle("corrected", city="wrong"))
+    topic.run(forgetful, lifecycle("replayed") + lifecycle("corrected", at(120), city="right"))
+    totals = tuples(late_rate.read(), "city", "delivered_orders")
+    assert totals == [("Port Velmora", 1)] * 4 + [("right", 1)] * 4
+
+
+def test_lines_are_stitched_across_files_restarts_and_a_change_of_partitions(topic, lake_orders):
+    folder = Path(topic.subscription().topic.path)
+    subscription = replace(topic.subscription(), topic=LinesTopic(str(folder)))
+    lines = [value for _, value in lifecycle("A")]
+    folder.mkdir()
+    # The second file starts with a line that is corrupted on purpose.
+    for number, content in enumerate([lines[2:], ["{cut", *lines[:2]], lines[2:]]):
+        (folder / f"{number}.txt").write_text("\n".join(content))
+        await_all(stitching(lake_orders.add)(subscription))
+        topic.spark.conf.set("spark.sql.shuffle.partitions", "7")
+    assert tuples(lake_orders.read(), "order_id", "delivery_time_min") == [("A", 10.0)]
+
+
 def test_the_first_messages_count_even_if_the_brokers_clock_steps_back(spark, tmp_path):
     next_day = at(24 * 60)
     arrivals = lifecycle("A", next_day) + lifecycle("A") + [(next_day, None)] * 10

@@ -1,3 +1,4 @@
+from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
@@ -21,16 +22,20 @@ def rows(spark):
 
 @pytest.fixture
 def open_table(spark, tmp_path):
-    return partial(VersionedTable, spark, str(tmp_path / "table"), SCHEMA, ["key"])
+    return partial(VersionedTable, spark, str(tmp_path / "a [table] 100%"), SCHEMA, ["key"])
 
 
-def test_upserts_replace_all_rows_of_a_key_and_can_delete(open_table, rows):
+def test_upserts_replace_all_rows_of_a_key_and_leave_reads_plain_scans(open_table, rows, capsys):
     table = open_table()
     assert tuples(table.read()) == []
     table.overwrite(rows(("a", 1), ("a", 2), ("b", 3), ("b", 3), ("c", 4), (None, 5)))
     table.upsert(rows(("a", 6), ("d", 7), (None, 8)))
-    table.upsert(rows(("a", 9), ("c", None), ("d", None)), delete_where=F.isnull("value"))
-    assert tuples(open_table().read()) == [("a", 9), ("b", 3), ("b", 3), (None, 8)]
+    assert table.upsert(rows(("a", 9), ("c", None))) == 2
+    expected = [("a", 9), ("b", 3), ("b", 3), ("c", None), ("d", 7), (None, 8)]
+    assert tuples(open_table().read()) == expected
+    open_table().read().explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Join" not in plan
 
 
 def test_a_reader_keeps_the_version_it_started_with(open_table, rows):
@@ -78,7 +83,7 @@ def test_rows_derived_from_an_outdated_read_are_refused(open_table, rows):
     open_table().upsert(rows(("b", 2)))
     with pytest.raises(ConcurrentWriteError):
         table.overwrite(outdated)
-    table.compact()
+    table.overwrite(table.read())
     assert tuples(table.read()) == [("a", 1), ("b", 2)]
 
 
@@ -88,40 +93,45 @@ def test_a_copy_never_touches_its_origin(open_table, rows, tmp_path):
     files = data_files(origin)
     table.start_from(str(origin))
     table.upsert(rows(("a", 3)))
-    table.compact()
-    table.discard_replaced()
+    table.overwrite(table.read())
+    table.purge(timedelta(0))
     assert tuples(table.read()) == [("a", 3), ("b", 2)]
     assert data_files(origin) == files
 
 
 @pytest.mark.parametrize("partition_by", [[], ["value"]])
 def test_small_writes_are_merged_and_the_last_wins(open_table, rows, monkeypatch, partition_by):
-    monkeypatch.setattr(versioned, "MAX_UNMERGED_WRITES", 2)
+    monkeypatch.setattr(versioned, "MAX_SMALL_WRITES", 2)
     table = open_table(partition_by=partition_by)
     for value in range(4):
         table.upsert(rows(("a", value), (f"only in {value}", value)))
-    assert len(table.version.changes) == 1
+    assert len({name.split("/")[0] for name in table.version.files}) <= 2
     assert tuples(table.read(), "value") == [(0,), (1,), (2,), (3,), (3,)]
 
 
-def test_the_net_effect_of_upserts_is_known_until_a_rewrite(open_table, rows):
+def test_an_upsert_reads_and_rewrites_only_the_files_around_its_keys(open_table, rows, tmp_path):
     table = open_table()
-    table.overwrite(rows(("a", 1), ("b", 2)))
-    table.upsert(rows(("a", 3), ("c", 4)))
-    table.upsert(rows(("a", 5)))
-    upserts = table.upserts_between(1, 3)
-    assert tuples(upserts.added) == [("a", 5), ("c", 4)]
-    assert tuples(upserts.replaced) == [("a", 1)]
-    table.compact()
-    assert table.upserts_between(1, 4) is None
-
-
-def test_folders_of_other_runs_are_listed_but_never_removed(open_table, rows):
-    open_table().overwrite(rows(("a", 1)))
+    table.overwrite(rows(*[(f"{number:04}", number) for number in range(500)]).coalesce(1))
+    [history] = data_files(tmp_path)
+    table.upsert(rows(("", 0), ("0500", 0), ("0501", 0), ("odd key", 0)))
+    # Its rows are corrupted on purpose, so that reading more than its footer would fail.
+    history.with_name(f".{history.name}.crc").unlink()
+    history.write_bytes(b"PAR1" + b"\xff" * 500 + history.read_bytes()[504:])
+
+    news = rows(("", 1), ("0501", 1), ("0502", 1), ("odd key", 1))
+    table.upsert(news)
+    assert tuples(table.read(keys=news)) == tuples(news)
+    assert any(name.endswith(history.name) for name in table.version.files)
+
+
+def test_replaced_files_go_after_their_grace_period_unless_another_run_wrote_them(open_table, rows):
+    open_table().overwrite(rows(("a", 1)).coalesce(1))
     table = open_table()
-    table.overwrite(rows(("a", 2)))
-    table.overwrite(rows(("a", 3)))
-    assert len(table.unused_folders()) == 2
-    table.discard_replaced()
-    [from_other_run] = table.unused_folders()
-    assert data_files(Path(from_other_run))
+    for value in (2, 3):
+        table.overwrite(rows(("a", value)).coalesce(1))
+    table.purge()
+    assert len(table.unused_files()) == 2
+    table.purge(timedelta(0))
+    [from_other_run] = table.unused_files()
+    assert Path(from_other_run.removeprefix("file:")).exists()
+    assert tuples(table.read()) == [("a", 3)]

@@ -5,14 +5,19 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from doorstep import schemas
+from doorstep.events.codec import usable_events
+from doorstep.events.stitching import stitch_orders
+from doorstep.lake.jobs import read_for_loading
 from doorstep.plans.drill import RehearsedOutage, warehouse_with_outage
 from doorstep.sources.database import Database
+from doorstep.sources.layers import overwrite_partitions
+from doorstep.streaming.warehouse_feed import to_warehouse
 from doorstep.warehouse import jobs, sharing
 from doorstep.warehouse.facts import resolved_facts, to_facts
 from doorstep.warehouse.intake import loadable_orders
 from doorstep.warehouse.marts import Marts, delivery_summary
 from doorstep.warehouse.star import TABLE_NAMES, Warehouse
-from tests.building import curated, fact, frame, raw_order, small_star
+from tests.building import curated, fact, frame, lifecycle, messages, raw_order, small_star
 from tests.comparing import assert_same_table, tuples
 
 
@@ -65,6 +70,26 @@ def test_stale_copies_and_unloadable_orders_are_set_aside_with_reasons(spark, wa
     assert set_aside == [("moved", "stale_copy"), ("x", "not_null(city)")]
 
 
+def test_the_row_written_last_counts_even_if_it_is_older_or_unloadable(spark, warehouse_of, lake):
+    earlier, warehouse = date(2025, 3, 1), warehouse_of()
+    overwrite_partitions(curated(spark, raw_order("A"), raw_order("B")), lake.curated)
+    second_drop = curated(spark, raw_order("A", order_date=earlier), raw_order("B", city=None))
+    overwrite_partitions(second_drop, lake.curated)
+    jobs.rebuild(warehouse, read_for_loading(spark, lake))
+    assert tuples(resolved_facts(warehouse.snapshot()), "order_id", "order_date") == [("A", earlier)]
+
+
+def test_a_streamed_driver_is_settled_once_under_the_same_key(spark, warehouse_of):
+    warehouse = warehouse_of()
+    streamed = stitch_orders(usable_events(messages(spark, lifecycle("A", driver_id="DEL2"))))
+    to_warehouse(warehouse)(streamed, "batch 0")
+    for age in (41, 42):
+        orders = [raw_order(name, driver_id=name, driver_age=age) for name in ("DEL1", "DEL2")]
+        jobs.load(warehouse, curated(spark, *orders))
+    drivers = tuples(warehouse.snapshot().dim_driver, "driver_key", "driver_id", "driver_age")
+    assert drivers == [(1, "DEL1", 30), (2, "DEL2", 41)]
+
+
 def test_a_fact_without_its_dimension_row_fails_the_load(spark):
     orders = loadable_orders(curated(spark, raw_order("A", driver_id="unknown")))
     with pytest.raises(PySparkException, match="no row in dim_driver for order A"):
