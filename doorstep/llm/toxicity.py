@@ -39,8 +39,8 @@ class Settings:
     steps: int = 250
     batch_size: int = 32
     learning_rate: float = 0.03
-    embedding_rate: float = 0.3
-    evidence_prior: float = 20.0  # imagined occurrences that are spread like all words
+    embedding_rate: float = 0.03
+    evidence_prior: float = 6.0  # imagined occurrences that are spread like all words
     seed: int = 42
 
 
