@@ -1,5 +1,6 @@
 """Column expressions that several corpus operators share."""
 
+import operator
 import string
 from collections.abc import Callable
 
@@ -12,16 +13,22 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def running_sums(numbers: Column) -> Column:
-    """The inclusive prefix sums of an array, by doubling; appending one by one is quadratic."""
+def running(numbers: Column, combine: Callable[[Column, Column], Column] = operator.add) -> Column:
+    """Each element of an array combined with all before it, by default their sum.
 
-    def add_earlier(sums: Column, power: Column) -> Column:
+    It takes logarithmically many passes; appending to an array one by one would be quadratic.
+    """
+
+    def take_in_earlier(values: Column, power: Column) -> Column:
         reach = F.pow(2, power).cast("int")
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(
+            values,
+            lambda own, at: F.when(at < reach, own).otherwise(combine(own, values[at - reach])),
+        )
 
     def scan(values: Column) -> Column:
         powers = F.sequence(F.lit(0), F.log2(F.greatest(F.size(values), F.lit(1))).cast("int"))
-        return F.aggregate(powers, values, add_earlier)
+        return F.aggregate(powers, values, take_in_earlier)
 
     return let(numbers, scan)
 

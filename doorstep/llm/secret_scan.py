@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.llm.columns import let, running_sums
+from doorstep.llm.columns import let, running
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,7 @@ class CharacterClass:
 
 @dataclass(frozen=True)
 class AllowList:
-    """Strings that are no secrets, however random: exact ``values`` and whole-string ``patterns``."""
+    """What is no secret, however random: exact ``values`` and whole-string ``patterns``."""
 
     values: Sequence[str] = ()
     patterns: Sequence[str] = (
@@ -93,21 +93,25 @@ def scan_secrets(
     """
 
     def spans_of(text: Column) -> Column:
-        def with_random(matched: Column) -> Column:
-            def is_new(span: Column) -> Column:
-                return ~F.exists(matched, lambda m: (m.start <= span.start) & (span.end <= m.end))
+        matched = [_pattern_spans(text, pattern) for pattern in patterns]
+        return F.concat(*matched, entropy_spans(text, classes, allow_list))
 
-            return F.concat(matched, F.filter(entropy_spans(text, classes, allow_list), is_new))
+    def without_covered(spans: Column) -> Column:
+        def is_match(span: Column) -> Column:
+            return span.kind.isin([pattern.kind for pattern in patterns])
 
-        matched = [_pattern_spans(text, pattern) for pattern in patterns]
-        return let(F.concat(_no_spans(), *matched), with_random)
+        ends = F.transform(spans, lambda span: F.when(is_match(span), span.end).otherwise(0))
+        return let(
+            running(ends, F.greatest),
+            lambda covered: F.filter(spans, lambda s, at: is_match(s) | (s.end > covered[at])),
+        )
 
     kinds = F.lit([each.kind for each in (*patterns, *classes)])
-    spans = let(F.coalesce(F.col("text").cast("string"), F.lit("")), spans_of)
+    found = let(F.coalesce(F.col("text").cast("string"), F.lit("")), spans_of)
     keyed = F.transform(
-        spans, lambda s: F.struct(s.start, F.array_position(kinds, s.kind), s.alias("span"))
+        found, lambda s: F.struct(s.start, F.array_position(kinds, s.kind), s.alias("span"))
     )
-    return docs.select("doc_id", F.sort_array(keyed)["span"].alias("spans"))
+    return docs.select("doc_id", let(F.sort_array(keyed)["span"], without_covered).alias("spans"))
 
 
 def entropy_spans(text: Column, classes: Sequence[CharacterClass], allow_list: AllowList) -> Column:
@@ -148,7 +152,7 @@ def _matches(text: Column, regex: str, offset: Column) -> Column:
     def place(values: Column) -> Column:
         gaps = F.slice(F.split(text, regex), 1, F.size(values))
         steps = F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value))
-        ends = F.when(F.size(values) > 0, running_sums(steps)).otherwise(F.array())
+        ends = F.when(F.size(values) > 0, running(steps)).otherwise(F.array())
         return F.zip_with(
             values,
             ends,
@@ -187,27 +191,26 @@ def _random_stretches(run: Column, each: CharacterClass) -> Column:
         names = ("counts", "weight", "seen", "reach", "edges")
         return F.struct(*map(Column.alias, (counts, weight, seen, reach, edges), names))
 
+    def recounted(counts: Column, code: Column, change: int) -> Column:
+        later = F.slice(counts, code + 2, len(each.alphabet))
+        return F.concat(F.slice(counts, 1, code), F.array(counts[code] + change), later)
+
     def slide(codes: Column) -> Column:
         def step(old: Column, entering: Column) -> Column:
-            leaving = F.coalesce(F.get(codes, old.seen - each.window), F.lit(-1))
-            lost = F.when(leaving >= 0, growth[old.counts[leaving] - 1]).otherwise(0)
-            change = F.when(entering != leaving, growth[old.counts[entering]] - lost).otherwise(0)
-            counts = let(
-                leaving,
-                lambda left: F.transform(
-                    old.counts,
-                    lambda n, code: n + (code == entering).cast("int") - (code == left).cast("int"),
-                ),
-            )
+            end, start = old.seen + 1, old.seen + 1 - each.window
+            leaving = codes[start - 1]
 
-            def advance(weight: Column) -> Column:
-                end, start = old.seen + 1, old.seen + 1 - each.window
+            def enter(counts: Column) -> Column:
+                lost = F.when(start > 0, growth[counts[leaving]]).otherwise(0)
+                weight = old.weight - lost + growth[counts[entering]]
                 is_random = (start >= 0) & (weight <= most_weight)
                 opened = F.concat(old.edges, F.array(old.reach, start))
-                edges = F.when(is_random & (start > old.reach), opened).otherwise(old.edges)
-                return state(counts, weight, end, F.when(is_random, end).otherwise(old.reach), edges)
+                edges = F.when((start > old.reach) & is_random, opened).otherwise(old.edges)
+                reach = F.when(is_random, end).otherwise(old.reach)
+                return state(recounted(counts, entering, 1), weight, end, reach, edges)
 
-            return let(old.weight + change, advance)
+            left = F.when(start > 0, recounted(old.counts, leaving, -1)).otherwise(old.counts)
+            return let(left, enter)
 
         def spans(last: Column) -> Column:
             # The edges alternate between the end of one stretch and the start of the next.

@@ -74,6 +74,11 @@ def test_a_key_is_found_inside_a_long_dull_run(spark):
     assert kind == "entropy_base64" and 4990 <= start <= 5000 and 5032 <= end <= 5042
 
 
+def test_a_long_list_of_secrets_reports_each_once(spark):
+    [spans] = spans_of(spark, [f"{hashlib.md5().hexdigest()} {RANDOM_KEY}\n" * 4000])
+    assert Counter(kind for kind, *_ in spans) == {"hex": 4000, "entropy_base64": 4000}
+
+
 def test_the_allow_list_suppresses_entropy_spans_only(spark):
     texts = [f"sha256-{RANDOM_KEY}", "TheQuickBrownFoxJumpsOverLazyDog", RANDOM_KEY]
     assert all(spans_of(spark, texts, allow_list=NOTHING_ALLOWED))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from doorstep.llm import queries
 from doorstep.llm.batches import map_texts, slices
-from doorstep.llm.columns import running_sums
+from doorstep.llm.columns import running
 from doorstep.llm.tables import salted_join
 from doorstep.llm.words import WHITE_SPACE, split_words
 from doorstep.session import session_settings
@@ -43,7 +43,7 @@ def test_broken_utf8_reaches_kernels_as_replacement_characters(spark):
 def test_running_sums(spark):
     arrays = [list(range(3, 3 + length)) for length in range(18)]
     rows = spark.createDataFrame([(array,) for array in arrays], "numbers array<int>")
-    summed = rows.select(running_sums(F.col("numbers"))).collect()
+    summed = rows.select(running(F.col("numbers"))).collect()
     assert [row[0] for row in summed] == [list(accumulate(array)) for array in arrays]
 
 
