@@ -80,13 +80,13 @@ def judge_urls(
     ``verdict``. Of the fitting rules the highest priority wins, then the longest pattern, then
     allow over block, then the first name. Without one, the verdict is ``default``.
 
-    The host runs from the first ``://`` to ``/``, ``?`` or ``#``, and the path on to ``?`` or ``#``.
-    Both are empty for a null URL or one without ``://``. URLs of any length are matched whole.
+    The host runs from the first ``://`` to ``/``, ``?`` or ``#``, and the path on to ``?`` or
+    ``#``. Both are empty for a null URL or one without ``://``. Long URLs are matched whole.
     Rules without a pattern or a verdict are ignored. No pages give no rows, and no rules give
     the default to all.
     """
     urls = _addressed(pages)
-    index, size = stored_with_size(index_rules(rules, pages), "url-rules")
+    index, size = stored_with_size(index_rules(rules, pages, broadcast_bytes), "url-rules")
     keys = urls.withColumn("token", F.explode(F.array_append(_tokens("address"), _ANY_URL)))
     if size <= broadcast_bytes:
         candidates = keys.join(F.broadcast(index), "token", "left")
@@ -110,7 +110,9 @@ def judge_urls(
     )
 
 
-def index_rules(rules: DataFrame, pages: DataFrame) -> DataFrame:
+def index_rules(
+    rules: DataFrame, pages: DataFrame, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
     """Each rule with its ``regex`` and the ``token`` that is rarest among all the pages' URLs.
 
     Of equally rare tokens the longest is taken, and then the first.
@@ -123,10 +125,13 @@ def index_rules(rules: DataFrame, pages: DataFrame) -> DataFrame:
         _regex(F.col("pattern"), F.col("match_case")).alias("regex"),
     )
     options = usable.withColumn("token", F.explode(_whole_tokens(F.col("pattern"))))
-    url_counts = _addressed(pages).select(F.explode(_tokens("address")).alias("token"))
+    url_tokens = _addressed(pages).select(F.explode(_tokens("address")).alias("token"))
+    wanted, size = stored_with_size(options.select("token").distinct(), "rule-tokens")
+    if size <= broadcast_bytes:
+        url_tokens = url_tokens.join(F.broadcast(wanted), "token", "left_semi")
     rarity = F.struct(F.coalesce("count", F.lit(0)), -F.length("token"), "token")
     return (
-        options.join(url_counts.groupBy("token").count(), "token", "left")
+        options.join(url_tokens.groupBy("token").count(), "token", "left")
         .groupBy(usable.columns)
         .agg(F.min(rarity)["token"].alias("token"))
     )

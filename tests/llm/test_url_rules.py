@@ -22,7 +22,8 @@ def pages_of(spark, urls):
 
 
 def judged(spark, urls, rules, **settings):
-    found = by_id(judge_urls(pages_of(spark, urls), rule_table(spark, rules), **settings), "page_id")
+    result = judge_urls(pages_of(spark, urls), rule_table(spark, rules), **settings)
+    found = by_id(result, "page_id")
     return [found[number] for number in range(len(urls))]
 
 
