@@ -18,7 +18,8 @@ from doorstep.llm.tables import join_side, salted_join, without_documents
 from doorstep.operators.components import connected_components
 from doorstep.operators.joins import lookup
 from doorstep.session import session_settings
-from doorstep.sources.scratch import materialize, materialize_measured
+from doorstep.sources.parquet import read_parquet
+from doorstep.sources.scratch import materialize, scratch_folder, scratch_scope
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
@@ -33,7 +34,7 @@ def similarity_components(
     percent: int = SIMILARITY_PERCENT,
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
-    """For each row of ``docs(doc_id, text)``: ``doc_id``, ``n_shingles`` and ``component_id``.
+    """Per distinct row of ``docs(doc_id, text)``: ``doc_id``, ``n_shingles``, ``component_id``.
 
     Words are runs without ASCII white space, with A to Z lower-cased. A text's set holds its
     distinct runs of ``width`` words, or all its words as one run if it has fewer. Two rows are
@@ -41,23 +42,22 @@ def similarity_components(
     the smallest id that links reach.
 
     A null, empty or blank text has no shingles and is its own component. Long texts are compared
-    whole. Repeated rows are copies like any other, and each gets a result. A row without an id
-    links others, but names no component. An empty table gives an empty result.
+    whole. A similarity on the threshold links. Repeated rows are one document. A row without an
+    id links others, but names no component. An empty table gives an empty result.
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive, and percent from 1 to 100")
-    with session_settings(docs.sparkSession, _FREE_SHUFFLES):
+    spark = docs.sparkSession
+    path = f"{scratch_folder(spark, 'components')}/rows"
+    with session_settings(spark, _FREE_SHUFFLES), scratch_scope():
         sets = materialize(shingle_sets(docs, width, percent, chunk_bytes), "shingle-sets")
         members = materialize(_distinct_sets(sets, percent), "distinct-sets")
         postings = materialize(_postings(_groups(members), percent), "postings")
         clustered = materialize(_join_anchors(members, postings, percent), "clusters")
         bridges = materialize(_join_clusters(members, postings, clustered, percent), "bridges")
-        named = _name_components(clustered, connected_components(bridges))
-
-    size = F.col("size").alias("n_shingles")
-    alone = sets.where(F.isnull("digest")).select("doc_id", size, F.col("doc_id"))
-    linkable = lookup(sets.where(F.isnotnull("digest")), named, ["digest"])
-    return linkable.select("doc_id", size, "component_id").union(alone)
+        components = _name_components(sets, clustered, connected_components(bridges))
+        components.write.parquet(path)
+    return read_parquet(spark, components.schema, path)
 
 
 def drop_near_duplicates(
@@ -67,16 +67,10 @@ def drop_near_duplicates(
 
     Of rows that agree in id and text only one stays, the first by its other values.
     """
-    is_first = F.col("doc_id") == F.col("component_id")
-    ids, figures = materialize_measured(
-        similarity_components(docs, width, percent)
-        .groupBy("doc_id")
-        .agg(F.bool_or(is_first).alias("stays"), F.count("*").alias("rows")),
-        "survivors",
-        {"repeated": F.count_if(F.col("rows") > 1)},
-    )
+    stays = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays")
+    ids = similarity_components(docs, width, percent).groupBy("doc_id").agg(stays)
     kept = without_documents(docs, ids.where(~F.col("stays")))
-    if not figures["repeated"]:
+    if docs.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
         return kept
     rows = kept.select(F.struct("*").alias("row")).groupBy("row.doc_id", F.md5("row.text"))
     return rows.agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*")
@@ -158,7 +152,8 @@ def _join_anchors(members: DataFrame, postings: DataFrame, percent: int) -> Data
         .groupBy("member")
         .agg(F.max("leader")["member"].alias("cluster"))
     )
-    return narrow.join(best, "member", "left").withColumn("cluster", F.coalesce("cluster", "member"))
+    cluster = F.coalesce("cluster", "member")
+    return narrow.join(best, "member", "left").withColumn("cluster", cluster)
 
 
 def _join_clusters(
@@ -223,7 +218,7 @@ def _candidate_parts(postings: DataFrame, clustered: DataFrame, percent: int) ->
 
 
 def _verified(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs(member, other, ...)`` whose sets are linked. One ``other`` may be in very many."""
+    """The ``pairs(member, other, ...)`` whose sets are linked. One ``other`` may be in many."""
     pairs = materialize(pairs, "pairs")
     needed = pairs.select(F.explode(F.array("member", "other")).alias("member")).distinct()
     sets = members.select("member", "size", "shared")
@@ -238,8 +233,8 @@ def _verified(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _name_components(clustered: DataFrame, merged: DataFrame) -> DataFrame:
-    """``(digest, component_id)``, given the ``(node, component)`` of the clusters that merge."""
+def _name_components(sets: DataFrame, clustered: DataFrame, merged: DataFrame) -> DataFrame:
+    """Each document's result, given the ``(node, component)`` of the clusters that merge."""
     clusters = (
         clustered.groupBy("cluster")
         .agg(F.min("first_doc").alias("first_doc"))
@@ -248,4 +243,9 @@ def _name_components(clustered: DataFrame, merged: DataFrame) -> DataFrame:
     )
     names = clusters.groupBy("component").agg(F.min("first_doc").alias("component_id"))
     named = lookup(clusters, names, ["component"]).select("cluster", "component_id")
-    return lookup(clustered, named, ["cluster"]).select("digest", "component_id")
+    by_digest = lookup(clustered, named, ["cluster"]).select("digest", "component_id")
+
+    size = F.col("size").alias("n_shingles")
+    alone = sets.where(F.isnull("digest")).select("doc_id", size, F.col("doc_id"))
+    linkable = lookup(sets.where(F.isnotnull("digest")), by_digest, ["digest"])
+    return linkable.select("doc_id", size, "component_id").union(alone)

@@ -24,6 +24,7 @@ from doorstep.llm.words import WHITE_SPACE, split_words
 
 CHUNK_BYTES = 4 * 2**20
 
+_ROW_BYTES = 16
 _COUNTS = "bucket long, chunk long, keys binary, counts binary"
 _TOTALS = "chunk long, bucket long, totals binary"
 _SETS = "size long, digest binary, shared array<long>, typicality long"
@@ -31,7 +32,7 @@ _MOST_COUNTED = np.iinfo(np.uint32).max
 
 
 def shingle_sets(docs: DataFrame, width: int, percent: int, chunk_bytes: int) -> DataFrame:
-    """For each row of ``docs(doc_id, text)``, the set of its lower-cased word shingles.
+    """For each distinct row of ``docs(doc_id, text)``, the set of its lower-cased word shingles.
 
     ``size`` is the number of shingles and ``digest`` identifies the set. ``shared`` lists those
     that other rows have too, rarest first. Both are null if under ``percent`` of the shingles are
@@ -39,9 +40,14 @@ def shingle_sets(docs: DataFrame, width: int, percent: int, chunk_bytes: int) ->
     family of near copies has in common.
     """
     texts = docs.select("doc_id", whole_text())
-    total_bytes = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
-    counter = _Counter(width, percent, buckets=math.ceil(total_bytes / chunk_bytes))
-    dealt = texts.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), counter.buckets))
+    row_hash = F.xxhash64("doc_id", "text")
+    sizes = texts.groupBy(row_hash, F.octet_length("text").alias("bytes")).count()
+    total_bytes, most_repeats = sizes.agg(F.sum(sizes.bytes + _ROW_BYTES), F.max("count")).first()
+    if most_repeats and most_repeats > 1:
+        # The repeats of a row would all be dealt into one chunk.
+        texts = texts.distinct()
+    counter = _Counter(width, percent, buckets=math.ceil((total_bytes or 1) / chunk_bytes))
+    dealt = texts.withColumn("chunk", F.pmod(row_hash, counter.buckets))
 
     counts = dealt.groupBy("chunk").applyInArrow(lambda rows: counter.count(rows), _COUNTS)
     totals = counts.groupBy("bucket").applyInArrow(_add_up, _TOTALS)

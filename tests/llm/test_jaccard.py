@@ -2,6 +2,7 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from doorstep.llm import jaccard
 from doorstep.llm.jaccard import drop_near_duplicates, similarity_components
@@ -38,12 +39,14 @@ def all_pairs_components(texts, width=5, percent=80):
 def edited(draw, text, edits, vocabulary):
     words = text.split()
     for _ in range(edits):
-        at = draw.randrange(len(words) + 1)
-        words[at : at + draw.randint(0, 1)] = [f"W{draw.randrange(vocabulary)}"] * draw.randint(0, 1)
+        at, new = draw.randrange(len(words) + 1), f"W{draw.randrange(vocabulary)}"
+        words[at : at + draw.randint(0, 1)] = [new] * draw.randint(0, 1)
     return " ".join(words)
 
 
-@pytest.mark.parametrize(("width", "percent", "vocabulary"), [(5, 80, 5000), (2, 60, 12), (1, 75, 60)])
+@pytest.mark.parametrize(
+    ("width", "percent", "vocabulary"), [(5, 80, 5000), (2, 60, 12), (1, 75, 60)]
+)
 def test_components_equal_those_of_all_pairs(spark, width, percent, vocabulary):
     draw = random.Random(width)
     texts = [prose(n, draw.randint(2, 120), vocabulary) for n in range(25)]
@@ -86,6 +89,12 @@ def test_one_row_of_each_group_stays_despite_repeated_rows_and_null_ids(spark):
     assert [row.doc_id for row in kept.orderBy("doc_id").collect()] == [None, 3, 7, 8, 9]
 
 
+def test_a_row_that_is_repeated_very_often_is_one_document(spark):
+    docs = documents(spark, [prose(1, 30), prose(1, 31), prose(2, 30)])
+    repeated = docs.withColumn("again", F.explode(F.sequence(F.lit(0), F.col("doc_id") * 5000)))
+    assert by_id(similarity_components(repeated)) == {0: (0, 26, 0), 1: (1, 27, 0), 2: (2, 26, 2)}
+
+
 def test_no_rows(spark):
     assert similarity_components(documents(spark, [])).collect() == []
 
