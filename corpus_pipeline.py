@@ -2,46 +2,75 @@
 
 Each stage is written as Parquet to the shared folder and read again by the next, so that a lost
 executor costs part of one stage at most. All stages but the last keep the columns of their input.
-Null and empty texts go in the first stage, and an empty table stays empty throughout.
+Every stage reads whole texts, passes further columns on whatever their names, and leaves an empty
+table empty. The three filters decide by ``doc_id``, so they keep rows that have none.
 """
 
+import argparse
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.llm import mixing
 from doorstep.llm.decontamination import find_contamination
 from doorstep.llm.jaccard import drop_near_duplicates
 from doorstep.llm.language import identify_language, is_rejected, learn_profiles
-from doorstep.llm.sharding import shuffle_into_shards
+from doorstep.llm.sharding import shuffle_into_shards, store_shards
 from doorstep.llm.tables import read_table, without_documents
+from doorstep.session import build_session
 from doorstep.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that resemble none of the corpus's languages, or have no letters."""
-    identified = identify_language(docs, learn_profiles(docs))
+    """Drop the documents that resemble none of the corpus's languages.
+
+    Null and empty texts go, like all without letters. A null ``lang`` teaches nothing, but its text
+    is judged like any other. Repeated rows stay or go together. If no language can be learned at
+    all, nothing can be judged and all rows stay.
+    """
+    profiles = learn_profiles(docs)
+    if not profiles.ranked_ngrams:
+        log.warning("no document has both letters and a language, so none is rejected")
+        return docs
+    identified = identify_language(docs, profiles)
     return without_documents(docs, identified.where(is_rejected()))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Null, empty and blank texts are copies of nothing and stay. A repeated row stays once.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents with 5% or more of their words in benchmark passages."""
+    """Drop the documents with 5% or more of their words in benchmark passages.
+
+    All others stay unchanged, null and empty texts included. Repeated rows stay or go together.
+    """
     findings = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
     return without_documents(docs, findings.where("contaminated"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the weighted mix takes it, from never to three times."""
+    """Each document as often as the weighted mix takes it, from never to three times.
+
+    Texts without words are never taken. Null is a source of its own. Repeated rows each count
+    towards their source, and are taken together.
+    """
     sizes = mixing.document_sizes(docs)
     targets = mixing.source_targets(sizes, mixing.cycled_weights(sizes))
     return mixing.take_documents(docs, mixing.fair_schedule(sizes, targets))
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Shuffle all rows, and add each one's ``shard`` and ``slot``."""
+    """Shuffle all rows, and add each one's ``shard`` and ``slot`` in place of columns so named.
+
+    Null and empty texts are placed like any other, and each repeat of a row on its own.
+    """
     return shuffle_into_shards(docs)
 
 
@@ -57,6 +86,19 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The folder's ``documents`` after all :data:`STAGES`."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    *earlier, (_, last_stage) = STAGES
+    for name, stage in earlier:
         docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    return last_stage(spark, docs, sf_dir)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("data", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder, which gets one subfolder for each shard")
+    args = parser.parse_args()
+    store_shards(run(build_session("corpus pipeline"), args.data), args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -90,7 +90,8 @@ class FMIndex:
             rows[:, active[~possible]] = 0
             active = active[possible]
             symbol = symbols[ends[active] - back]
-            rows[:, active] = self._first_row[symbol] + self._transform.rank(symbol, rows[:, active])
+            ranks = self._transform.rank(symbol, rows[:, active])
+            rows[:, active] = self._first_row[symbol] + ranks
         return rows[0], rows[1] - rows[0]
 
     def locate(self, rows: np.ndarray) -> np.ndarray:

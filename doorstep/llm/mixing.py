@@ -59,7 +59,7 @@ def source_targets(
     positive weight gets nothing, and repeated weights add up.
     """
     totals = sizes.groupBy("source").agg(F.sum(_words()).alias("source_size"))
-    given = weights.where(F.col("weight") > 0).groupBy("source").agg(F.sum("weight").alias("weight"))
+    given = weights.where("weight > 0").groupBy("source").agg(F.sum("weight").alias("weight"))
     sources = materialize(join_null_safe(totals, given, ["source"], "left"), "source-sizes")
     if budget is None:
         budget = sources.agg(F.sum("source_size")).first()[0] or 0

@@ -40,7 +40,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of the pattern matches, and all spans as text."""
+    """Each document's secrets: counts and a digest of the pattern matches, and all spans."""
     kinds = [pattern.kind for pattern in secret_scan.PATTERNS]
 
     def of_kind(*wanted: str) -> Column:
@@ -88,8 +88,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, read back from the written shards."""
-    path = f"{scratch_folder(spark, 'shards')}/shards"
-    stored = sharding.write_shards(read_table(spark, data_dir, "documents"), path)
+    shuffled = sharding.shuffle_into_shards(read_table(spark, data_dir, "documents"))
+    stored = sharding.store_shards(shuffled, f"{scratch_folder(spark, 'shards')}/shards")
     content = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     return stored.select(
         "doc_id",

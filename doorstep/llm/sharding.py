@@ -25,22 +25,6 @@ _ROWS_PER_BATCH = 1024
 _COPIES_PER_TASK = 1000
 
 
-def write_shards(
-    docs: DataFrame,
-    path: str,
-    shards: int = SHARDS,
-    seed: int = SEED,
-    bucket_bytes: int = BUCKET_BYTES,
-) -> DataFrame:
-    """Write :func:`shuffle_into_shards` as Parquet, a folder for each shard, and read it back.
-
-    ``path`` must not exist. The files of a shard, by part number, hold its rows in slot order.
-    """
-    shuffled = shuffle_into_shards(docs, shards, seed, bucket_bytes)
-    shuffled.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
-    return docs.sparkSession.read.schema(shuffled.schema).parquet(path)
-
-
 def shuffle_into_shards(
     docs: DataFrame, shards: int = SHARDS, seed: int = SEED, bucket_bytes: int = BUCKET_BYTES
 ) -> DataFrame:
@@ -105,6 +89,16 @@ def shuffle_into_shards(
     return scattered.mapInArrow(shuffle_bucket, schema).select("record.*", "slot", "shard")
 
 
+def store_shards(shuffled: DataFrame, path: str) -> DataFrame:
+    """Write :func:`shuffle_into_shards` as Parquet, a folder for each shard, and read it back.
+
+    ``path`` must not exist. Each bucket is written by the task that shuffled it, so the files of a
+    shard, by part number, hold its rows in slot order.
+    """
+    shuffled.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    return shuffled.sparkSession.read.schema(shuffled.schema).parquet(path)
+
+
 def fisher_yates(count: int, random: np.random.Generator) -> list[int]:
     """A uniformly drawn permutation of ``range(count)``."""
     order = list(range(count))

@@ -1,8 +1,9 @@
 """Write and read web archives through a table of chunks, one row per record id and chunk number.
 
-No step needs a whole payload in memory. The writer streams a record's chunk rows into its gzip
-member, and the reader streams a member into chunk rows that carry the digest of all bytes so far.
-Each task handles whole archive files, through PyArrow's file systems.
+A page is cut into chunks as soon as it is scanned, and no later step holds a whole payload. The
+writer streams a record's chunk rows into its gzip member, and the reader streams a member into
+chunk rows that carry the digest of all bytes so far. Each task handles whole archive files, through
+PyArrow's file systems.
 """
 
 import io

@@ -72,8 +72,8 @@ def read_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[Chunk]:
             if len(data) < end - start:
                 raise MalformedArchive(f"record {record_id} is cut short")
             digest.update(data)
-            so_far = base32(digest.digest())
-            yield Chunk(record_id, number, data, end, so_far, end == payload_bytes, fields, http_head)
+            so_far, is_last = base32(digest.digest()), end == payload_bytes
+            yield Chunk(record_id, number, data, end, so_far, is_last, fields, http_head)
 
 
 def _read_head(stream: BinaryIO, most_bytes: int) -> bytes:

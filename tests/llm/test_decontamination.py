@@ -64,7 +64,8 @@ def test_findings_equal_a_plain_search(spark, sizes):
     items = [(n, text(draw.randint(3, 9))) for n in range(5, 15)] + [(None, text(4))]
     items += [items[0], (20, items[1][1]), (21, None), (22, "..."), (23, "ONE")]
     texts = [*ODD_TEXTS, *[text(draw.randint(1, 90)) for _ in range(80)], text(30_000)]
-    found = by_id(find_contamination(documents(spark, texts), benchmark_of(spark, items), 4, **sizes))
+    docs, benchmark = documents(spark, texts), benchmark_of(spark, items)
+    found = by_id(find_contamination(docs, benchmark, 4, **sizes))
     for number, own in enumerate(texts):
         row = found[number]
         got = (row.n_words, row.n_hit, row.item_ids, list(map(tuple, row.spans)))

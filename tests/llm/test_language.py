@@ -26,9 +26,9 @@ def learned(spark, samples, **settings):
 
 
 def plain_profile(text, size):
-    folded = "".join(c.lower()[0] if unicodedata.category(c)[0] in "LM" else " " for c in text or "")
-    padded = [f" {word} " for word in folded.split()]
-    uses = Counter(w[at : at + n] for w in padded for n in (1, 2, 3) for at in range(len(w) - n + 1))
+    folded = [c.lower()[0] if unicodedata.category(c)[0] in "LM" else " " for c in text or ""]
+    padded = [f" {word} " for word in "".join(folded).split()]
+    uses = Counter(w[i : i + n] for w in padded for n in (1, 2, 3) for i in range(len(w) - n + 1))
     del uses[" "]
     return sorted(uses, key=lambda ngram: (-uses[ngram], ngram))[:size]
 
@@ -38,7 +38,8 @@ def test_predictions_equal_plain_out_of_place_distances(spark):
         lang: plain_profile(" ".join(text for own, text in SAMPLES if own == lang), 120)
         for lang in ("de", "el", "en", "hi")
     }
-    texts = [*ODD_TEXTS, "die Kinder", "ΤΑ ΠΑΙΔΙΆ", "बच्चे हैं", "und " * 5000 + "the town " * 90_000]
+    long = "und " * 5000 + "the town " * 90_000
+    texts = [*ODD_TEXTS, "die Kinder", "ΤΑ ΠΑΙΔΙΆ", "बच्चे हैं", long]
     found = by_id(identify_language(documents(spark, texts), learned(spark, SAMPLES, size=120), 30))
     for number, text in enumerate(texts):
         own = plain_profile(text, 30)

@@ -71,7 +71,8 @@ def test_the_schedule_does_not_depend_on_row_order(spark, rows, schedule):
 
 def test_own_weights_and_budget(spark):
     sizes = mixing.document_sizes(corpus(spark, [(n, "abc"[n % 3], "w w") for n in range(300)]))
-    weights = spark.createDataFrame([("a", 1), ("a", 2), ("b", 1), ("c", None)], ["source", "weight"])
+    given = [("a", 1), ("a", 2), ("b", 1), ("c", None)]
+    weights = spark.createDataFrame(given, ["source", "weight"])
     schedule = mixing.fair_schedule(sizes, mixing.source_targets(sizes, weights, budget=80))
     assert Counter(turn.source for turn in schedule.collect()) == {"a": 30, "b": 10}
 

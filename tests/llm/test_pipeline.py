@@ -4,7 +4,8 @@ import pytest
 
 import corpus_pipeline
 from doorstep.llm.tables import read_table
-from tests.llm.corpora import with_clashing_columns
+from tests.llm.corpora import prose, with_clashing_columns
+from tests.sessions import side_by_side
 
 
 @pytest.fixture(scope="module")
@@ -13,7 +14,8 @@ def planted(spark, small_data):
     docs = read_table(spark, small_data, "documents")
     text = docs.where("doc_id = 0").first().text
     item = read_table(spark, small_data, "benchmark").first().text
-    cases = {-1: None, -2: "", -3: "1234 5678", -4: "天气很好", 9001: text, 9002: f"{text} the", -5: item}
+    cases = {-1: None, -2: "", -3: "1234 5678", -4: "天气很好", -5: item}
+    cases |= {9001: text, 9002: f"{text} the"}
     rows = [(number, case, None, None, None) for number, case in cases.items()]
     return with_clashing_columns(docs.union(spark.createDataFrame(rows, docs.schema)))
 
@@ -35,8 +37,37 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, small_data, p
     assert docs.select("shard", "slot").distinct().count() == mixed.total()
 
 
-def test_an_empty_corpus_stays_empty(spark, small_data, tmp_path):
+def test_each_stage_has_a_defined_result_for_odd_rows(spark, small_data):
+    repeated = (3, "the quiet harbour", "en", "a", 17)
+    rows = [(1, None, "en", "a", None), (2, "", None, None, 0), repeated, repeated]
+    rows += [(None, "the other harbour", None, "a", 17), (4, prose(1, 100_000), "en", "a", None)]
+    schema = read_table(spark, small_data, "documents").schema
+
+    def ids_after(session, name):
+        docs = with_clashing_columns(session.createDataFrame(rows, schema))
+        result = dict(corpus_pipeline.STAGES)[name](session, docs, small_data)
+        assert set(result.columns) == set(docs.columns)
+        return [row.doc_id for row in result.orderBy("doc_id").collect()]
+
+    with side_by_side(spark, ids_after, dict(corpus_pipeline.STAGES)) as results:
+        assert {name: ids.result() for name, ids in results.items()} == {
+            "language_id": [None, 3, 3, 4],
+            "jaccard_join": [None, 1, 2, 3, 4],
+            "decontamination": [None, 1, 2, 3, 3, 4],
+            "source_mixing": [None, 3, 3, 4],
+            "sharding": [None, 1, 2, 3, 3, 4],
+        }
+
+
+def test_a_corpus_without_any_language_is_not_rejected(spark, small_data):
+    docs = spark.createDataFrame([(1, "some words", None)], "doc_id long, text string, lang string")
+    assert corpus_pipeline.keep_known_languages(spark, docs, small_data).count() == 1
+
+
+def test_the_command_leaves_an_empty_corpus_empty(spark, small_data, tmp_path, monkeypatch):
     for name in ("documents", "benchmark"):
         read_table(spark, small_data, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
-    shards = corpus_pipeline.run(spark, str(tmp_path))
-    assert shards.collect() == [] and {"doc_id", "text", "shard", "slot"} <= set(shards.columns)
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda _name: spark)
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline", str(tmp_path), f"{tmp_path}/shards"])
+    corpus_pipeline.main()
+    assert [file.name for file in tmp_path.glob("shards/[!.]*")] == ["_SUCCESS"]

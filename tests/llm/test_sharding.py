@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from doorstep.llm.queries import shuffled_shards
-from doorstep.llm.sharding import fisher_yates, shuffle_into_shards, write_shards
+from doorstep.llm.sharding import fisher_yates, shuffle_into_shards, store_shards
 from doorstep.llm.tables import read_table
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
@@ -32,8 +32,8 @@ def test_fisher_yates_is_uniform():
 
 def test_written_shards_hold_every_row_once_and_in_slot_order(spark, tmp_path):
     docs = documents(spark, TEXTS).withColumn("a.map", F.create_map("doc_id", "text"))
-    path = tmp_path / "shards"
-    stored = by_id(write_shards(docs, str(path), shards=7, bucket_bytes=60_000))
+    path, shuffled = tmp_path / "shards", shuffle_into_shards(docs, 7, bucket_bytes=60_000)
+    stored = by_id(store_shards(shuffled, str(path)))
     assert [stored[number].text for number in range(len(TEXTS))] == TEXTS
     assert stored[3]["a.map"] == {3: "one"} and stored[3].bucket == "clash"
     assert_even_and_gapless(stored.values(), 7)
@@ -44,7 +44,7 @@ def test_written_shards_hold_every_row_once_and_in_slot_order(spark, tmp_path):
     places = [stored[number].shard * 72 + stored[number].slot for number in range(len(TEXTS))]
     assert abs(np.corrcoef(places, range(len(TEXTS)))[0, 1]) < 0.15
     with pytest.raises(AnalysisException):
-        write_shards(docs, str(path))
+        store_shards(shuffled, str(path))
 
 
 def test_the_layout_follows_the_seed_and_not_the_partitioning(spark):
@@ -70,7 +70,8 @@ def test_fewer_rows_than_shards_and_none(spark, tmp_path):
     rows = shuffle_into_shards(nulls).collect()
     assert len(rows) == 3
     assert_even_and_gapless(rows, 40)
-    assert write_shards(documents(spark, []), str(tmp_path / "none")).collect() == []
+    nothing = shuffle_into_shards(documents(spark, []))
+    assert store_shards(nothing, str(tmp_path / "none")).collect() == []
 
 
 def test_the_query_reads_all_documents_back(spark, medium_data):

@@ -31,7 +31,8 @@ def digest(content: bytes) -> str:
 
 
 def pages_of(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return with_clashing_columns(pages)
 
 
 def write(pages, folder):
@@ -81,7 +82,7 @@ def test_archives_are_plain_gzip_store_payloads_once_and_are_repeatable(spark, a
 
 
 def test_a_hot_payload_and_payloads_too_small_to_revisit(spark, tmp_path):
-    pages = pages_of(spark, [(n, "http://a.example/", "hot" if n > 4 else "a") for n in range(2000)])
+    pages = pages_of(spark, [(n, None, "hot" if n > 4 else "a") for n in range(2000)])
     write_archives(pages, str(tmp_path), min_revisit_bytes=3)
     records = summarise_records(read_chunks(spark, str(tmp_path)))
     assert dict(records.groupBy("refers_to").count().collect()) == {None: 6, "5": 1994}
@@ -93,7 +94,8 @@ def test_foreign_archives_are_read_and_damaged_ones_named(spark, tmp_path):
     record = f"{head}Content-Length: 5\r\n\r\nhello\r\n\r\n".encode()
     (tmp_path / "a.warc").write_bytes(record)
     row = summarise_records(read_chunks(spark, str(tmp_path))).first()
-    assert (row.record_type, row.payload_digest, row.intact) == ("resource", digest(b"hello"), False)
+    assert (row.record_type, row.payload_digest) == ("resource", digest(b"hello"))
+    assert row.intact is False
     (tmp_path / "b.warc").write_bytes(record[:-7])
     with pytest.raises(PythonException, match=r"(?s)cut short.*b\.warc"):
         read_chunks(spark, str(tmp_path)).collect()
