@@ -100,7 +100,7 @@ def check_topic(spark: SparkSession, args: Namespace) -> None:
 
 @commands.taking(TOPIC, SAVE_TO)
 def check_unkeyed_topic(spark: SparkSession, args: Namespace) -> None:
-    """Judge each order of a Kafka topic by arrival times, as its messages may lie in any partition."""
+    """Judge each order of a Kafka topic by arrival times, across all its partitions."""
     if not isinstance(args.topic, KafkaTopic):
         raise SystemExit("only a Kafka topic has partitions; use check-topic for a folder")
     records = args.topic.records(spark).selectExpr(

@@ -116,7 +116,7 @@ def identify(lines: DataFrame) -> DataFrame:
 
 
 def _as_written(payload: Column, name: str) -> Column:
-    """A field of the payload. The parser respells a number in a text field, so that is looked up."""
+    """A field of the payload. A number in a text field is looked up, as the parser respells it."""
     parsed = payload[name]
     if schemas.EVENT_PAYLOAD[name].dataType != schemas.TEXT:
         return parsed.alias(name)

@@ -68,6 +68,6 @@ def republish_orders(curated: DataFrame, output: str) -> DataFrame:
 
 
 def write_lifecycle_lines(curated: DataFrame, path: str) -> None:
-    """Replace ``path`` with the orders' messages, in files small enough to make up micro-batches."""
+    """Replace ``path`` with the orders' messages, in files small enough for micro-batches."""
     lines = encode_lifecycles(curated).select("value")
     lines.write.mode("overwrite").option("maxRecordsPerFile", _LINES_PER_FILE).text(path)

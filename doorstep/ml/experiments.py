@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from doorstep.ml import metrics
 from doorstep.ml.eta import ModelFolder, fit_forest, forest, predict
 from doorstep.ml.examples import (
-    CATEGORICAL_FEATURES,
     LABEL,
     SEED,
     curated_examples,

@@ -11,7 +11,7 @@ from doorstep import schemas
 from doorstep.events.codec import usable_events
 from doorstep.functions.trips import rule_of_thumb_minutes, trip_distance_km
 from doorstep.ml.eta import ModelFolder, predict
-from doorstep.ml.examples import LABEL, NUMERIC_FEATURES, has_features, is_within_reach
+from doorstep.ml.examples import LABEL, has_features, is_within_reach
 from doorstep.ml.metrics import PREDICTION
 from doorstep.operators.ranking import first_per_group
 from doorstep.rules import USUAL_DEVIATION

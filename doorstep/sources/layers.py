@@ -95,7 +95,8 @@ def merge_partitions(orders: DataFrame, path: str) -> int:
         {"city": empty_to_null(F.col("city")), WRITTEN_AT: F.current_timestamp()}
     )
     touched = materialize(_partitions_of(incoming, superseded), "partitions")
-    affected = join_null_safe(stored.where(_on_dates_of(touched)), touched, PARTITION_COLUMNS, "semi")
+    nearby = stored.where(_on_dates_of(touched))
+    affected = join_null_safe(nearby, touched, PARTITION_COLUMNS, "left_semi")
     kept = materialize(affected.join(orders, "order_id", "left_anti"), "kept-orders")
     emptied, blank_rows = materialize_counted(
         touched.subtract(_partitions_of(incoming, kept)), "emptied-partitions"

@@ -102,16 +102,18 @@ class VersionedTable:
         return read_parquet(self.spark, stored_schema, *paths, **options)
 
     def start_from(self, parquet_path: str) -> None:
-        """Become a copy of an unpartitioned Parquet table, without copying or changing its files."""
-        self._commit(Version(self.version.number + 1, Folder(self.spark, parquet_path).data_files()))
+        """Become a copy of a plain Parquet table, without copying or changing its files."""
+        files = Folder(self.spark, parquet_path).data_files()
+        self._commit(Version(self.version.number + 1, files))
 
     def truncate(self) -> None:
         self._commit(Version(self.version.number + 1))
 
     def overwrite(self, rows: DataFrame, batch: str | None = None, **notes: Any) -> int:
         """Replace all rows."""
-        version = self._next_version(batch, notes)
-        return self._write(replace(version, files={}), self._stamped(rows, version)) if version else 0
+        if not (version := self._next_version(batch, notes)):
+            return 0
+        return self._write(replace(version, files={}), self._stamped(rows, version))
 
     def append(self, rows: DataFrame, batch: str | None = None, **notes: Any) -> int:
         version = self._next_version(batch, notes)
@@ -132,14 +134,14 @@ class VersionedTable:
             rows.unpersist()
 
     def purge(self, grace_period: timedelta = GRACE_PERIOD) -> None:
-        """Remove what this object wrote and has since replaced. Other runs' files are never removed."""
+        """Remove what this object wrote and has since replaced, and never another run's files."""
         for name, moment in list(self._replaced_at.items()):
             if time.monotonic() - moment >= grace_period.total_seconds():
                 self.folder.remove_own(name)
                 del self._replaced_at[name]
 
     def unused_files(self) -> list[str]:
-        """The data files that the newest version doesn't need, for the storage's retention policy."""
+        """The data files that are no longer current, for the storage's retention policy."""
         stored, needed = self.folder.data_files(), self.version.files
         return sorted(uri for uri in stored if self.folder.name_of(uri) not in needed)
 

@@ -95,8 +95,9 @@ class LateDeliveryAlerts(_Watchlist):
 
     def start(self, subscription: Subscription) -> StreamingQuery:
         time_picked = F.col("event_time").alias("time_picked")
+        pick_up = F.struct("msg_offset", time_picked, "driver_id", "city")
         told = {
-            "pick_up": for_status("picked", F.struct("msg_offset", time_picked, "driver_id", "city")),
+            "pick_up": for_status("picked", pick_up),
             "resolved_at": for_status("delivered", F.col("received_at")),
         }
         return self._start(subscription, "late_alerts", told, {name: F.min(name) for name in told})

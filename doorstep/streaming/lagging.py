@@ -57,4 +57,5 @@ class LaggingMessages:
         clock = F.lit(self._table.version.notes.get("clock")).cast("long")
         lags = arrival <= clock - microseconds(clock_skew)
         lagging, latest = messages.agg(F.count_if(lags), F.greatest(F.max(arrival), clock)).first()
-        self._table.append(messages.where(lags), batch, clock=latest, messages=self.count() + lagging)
+        so_far = self.count() + lagging
+        self._table.append(messages.where(lags), batch, clock=latest, messages=so_far)

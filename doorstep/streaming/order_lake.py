@@ -31,7 +31,7 @@ class StreamedOrders:
         return from_stored_cities(self.table.read())
 
     def add(self, orders: DataFrame, batch: str | None = None) -> None:
-        """An output for the stitching stream. An order replaces its earlier version, wherever it is."""
+        """An output for the stitching stream. An order replaces its earlier version."""
         dated = to_stored_cities(orders.withColumn("order_date", utc_date("time_ordered")))
         self.table.upsert(dated, batch)
 

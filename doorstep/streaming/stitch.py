@@ -20,7 +20,6 @@ from doorstep.functions.times import shifted
 from doorstep.functions.trips import trip_measures
 from doorstep.rules import IDLE_TIMEOUT, MILESTONES
 from doorstep.sources.files import Folder
-from doorstep.sources.versioned import VersionedTable
 from doorstep.streaming import order_state
 from doorstep.streaming.subscription import BatchHandler, Subscription
 

@@ -88,7 +88,7 @@ class Subscription:
         return self._start(job, rows.writeStream.outputMode(output_mode).foreachBatch(handle))
 
     def settled(self, job: str, name: str, proposal: Any) -> Any:
-        """A value that must last as long as the job's checkpoint: the one that was first proposed."""
+        """A value that lasts as long as the job's checkpoint: the first that was proposed."""
         folder, record = Folder(self.spark, self.checkpoint_of(job)), f"{name}.json"
         if not folder.exists(record):
             folder.create_json(record, proposal)

@@ -128,7 +128,7 @@ class Marts:
         return DataTestRun(self._test_results.read(), failed)
 
     def refresh_summary(self) -> None:
-        """Bring the stored summary up to date from the fact files that changed since it was written.
+        """Bring the stored summary up to date from the fact files that have changed since.
 
         Replaced files are subtracted and new ones added. A summary that is up to date is left
         alone. It is built in full the first time, and if a replaced file has been purged.

@@ -56,10 +56,10 @@ def warehouse_load_with_stale_copies(spark: SparkSession, data_dir: str) -> Data
 def warehouse_purge_replaced(
     spark: SparkSession, data_dir: str, grace_period: timedelta = timedelta(0)
 ) -> DataFrame:
-    """Each table's rows before and after a rebuild, and in its files once the old ones are purged."""
+    """Each table's rows before and after a rebuild, and in its files after the purge."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
     published, stored = marts.Marts(warehouse), read_star(spark, data_dir).tables()
-    copies = {name: partial(warehouse.tables[name].overwrite, rows) for name, rows in stored.items()}
+    copies = {name: partial(warehouse.tables[name].overwrite, stored[name]) for name in stored}
     rows_before = run_concurrently(spark, copies)
     published.build()
     jobs.rebuild(warehouse, _curated_layer(spark, data_dir), single_drop=True)

@@ -47,10 +47,11 @@ def test_a_csv_drop_may_lack_optional_columns_and_hold_bad_cells(spark, tmp_path
     assert_same_table(jobs.read_cleansed(spark, lake), expected.drop(*schemas.TRIP_MEASURES.names))
 
 
-def test_a_dirty_csv_drop_gives_the_orders_that_its_cells_specify(spark, tmp_path, lake, medium_data):
+def test_a_dirty_csv_drop_gives_the_specified_orders(spark, tmp_path, lake, medium_data):
     cells = run_sql("FROM raw_orders_text", medium_data).to_pylist()
     for number, columns in enumerate([schemas.RAW_ORDER.names, schemas.RAW_ORDER.names[::-1]]):
-        write_csv(tmp_path / "drop" / f"{number}.csv", dict(zip(columns, columns)), cells[number::2])
+        file = tmp_path / "drop" / f"{number}.csv"
+        write_csv(file, dict(zip(columns, columns)), cells[number::2])
     counts = jobs.run_lake(spark, jobs.RawDrop(str(tmp_path / "drop"), "csv"), lake)
     assert counts.raw_rows == len(cells)
     typed = expand("WITH raw_orders AS {{typed_text_orders}} FROM {{lake_batch_job}}")

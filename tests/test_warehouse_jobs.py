@@ -76,7 +76,8 @@ def test_the_row_written_last_counts_even_if_it_is_older_or_unloadable(spark, wa
     second_drop = curated(spark, raw_order("A", order_date=earlier), raw_order("B", city=None))
     overwrite_partitions(second_drop, lake.curated)
     jobs.rebuild(warehouse, read_for_loading(spark, lake))
-    assert tuples(resolved_facts(warehouse.snapshot()), "order_id", "order_date") == [("A", earlier)]
+    facts = resolved_facts(warehouse.snapshot())
+    assert tuples(facts, "order_id", "order_date") == [("A", earlier)]
 
 
 def test_a_streamed_driver_is_settled_once_under_the_same_key(spark, warehouse_of):
