@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from doorstep.functions.numbers import total
 from doorstep.llm.columns import word_count
 from doorstep.llm.tables import join_side
 from doorstep.operators.joins import join_null_safe
@@ -89,7 +90,7 @@ def fair_schedule(
     of its target by less than one of them. Documents without words are never taken. Equal finish
     times go by source. The result depends on the rows and the seed alone, and is empty for no rows.
     """
-    budget = round(targets.agg(F.sum("target")).first()[0] or 0)
+    budget, corpus_size = targets.agg(F.round(total("target")), total("source_size")).first()
     ranges = max(_MIN_RANGES, math.ceil(max_passes * sizes.count() / _ROWS_PER_RANGE))
     wanted = join_side(targets.where(F.col("target") > 0), "targets")
 
@@ -99,16 +100,18 @@ def fair_schedule(
         .withColumn("pass", F.explode(F.sequence(F.lit(0), last_pass.cast("int"))))
         .withColumn("lot", F.xxhash64(F.lit(seed), "pass", "doc_id", "size"))
     )
-    # The lots of a queue are cut into as many ranges as its share of the budget calls for.
-    queue_ranges = F.ceil(F.col("source_size") / max(budget, 1) * ranges)
+    # The lots of a queue are cut into as many ranges as its share of the corpus calls for.
+    queue_ranges = F.ceil(F.col("source_size") / max(corpus_size, 1) * ranges)
     in_queue = _running_words(
         queued, ["source", "pass"], F.pmod("lot", queue_ranges), ["lot", "doc_id", "size"]
     )
     finish = (F.col("pass") * F.col("source_size") + F.col("served")) / F.col("target")
     timed = materialize(in_queue.select(*sizes.columns, "pass", finish.alias("finish")), "queues")
 
-    # Words spread evenly over virtual time, so equal stretches of it are balanced sort ranges.
-    merged = _running_words(timed, [], F.floor(F.col("finish") * ranges), ["finish", "source"])
+    # The global range sort. A source's words spread evenly over its virtual time, so its bounds
+    # need no sampling: on a logarithmic scale ranges are few and small, however far a queue runs.
+    stretch = F.floor(F.log1p("finish") * ranges)
+    merged = _running_words(timed, [], stretch, ["finish", "source"])
     return merged.where(F.col("served") <= budget)
 
 
