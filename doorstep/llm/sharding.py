@@ -42,16 +42,16 @@ def shuffle_into_shards(
     records = records.select("record", F.unhex(F.sha1(as_text)).alias("digest"))
 
     size = F.octet_length(as_text).cast("long") + RECORD_OVERHEAD_BYTES
-    survey, figures = materialize_measured(
+    census, figures = materialize_measured(
         records.groupBy("digest").agg(F.count("*").alias("copies"), F.sum(size).alias("bytes")),
-        "survey",
+        "census",
         {"bytes": F.sum("bytes"), "repeats": F.count_if(F.col("copies") > 1)},
     )
     buckets = math.ceil((figures["bytes"] or 1) / bucket_bytes)
     bucket = F.pmod(F.xxhash64(F.lit(seed), "digest", "copy"), buckets).cast("int").alias("bucket")
 
     counts = np.zeros(buckets, np.int64)
-    counted = _numbered_copies(survey).groupBy(bucket).count().toArrow()
+    counted = _numbered_copies(census).groupBy(bucket).count().toArrow()
     counts[counted["bucket"].to_numpy()] = counted["count"].to_numpy()
     bucket_starts = bounds_of(counts)
     shard_starts = -(np.arange(shards) * -counts.sum() // shards)

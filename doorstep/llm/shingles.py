@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -134,5 +135,6 @@ def _pack(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
 
 
 def _unpack(packed: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    runs = packed.to_pylist()
-    return np.frombuffer(b"".join(runs), np.uint32), np.array([len(run) // 4 for run in runs])
+    runs = pa.concat_arrays(packed.chunks or [pa.array([], pa.binary())])
+    lengths = pc.binary_length(runs).to_numpy() // 4
+    return np.frombuffer(runs.buffers()[2], np.uint32, lengths.sum()), lengths
