@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +15,9 @@ from doorstep.llm.arrays import bounds_of
 SLICE_BYTES = 2 * 2**20
 SLICE_ROWS = 2048
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4_000_000
+
 Kernel = Callable[[pa.Array], Mapping[str, np.ndarray | pa.Array]]
 
 
@@ -23,6 +26,16 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text")
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Shrink the session's Arrow batches, unless their size was chosen on purpose.
+
+    A batch of texts would reach 64 MB, and each task holds several copies of it outside the heap.
+    The setting has to outlast this call, because Spark reads it when a plan runs.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def slices(
     batches: Iterable[pa.RecordBatch], most_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -48,6 +61,7 @@ def map_texts(
 
     Each task makes its kernel once and gives it the texts slice by slice. Nothing is shuffled.
     """
+    prefer_small_batches(docs.sparkSession)
     rows = docs.select(*carry, whole_text())
     carried = rows.schema[:-1]
     schema = StructType([*carried, *StructType.fromDDL(columns)])

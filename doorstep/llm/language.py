@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.llm.arrays import bounds_of, ranges
-from doorstep.llm.batches import map_texts, slices, whole_text
+from doorstep.llm.batches import map_texts, prefer_small_batches, slices, whole_text
 from doorstep.llm.words import code_points
 
 UNDETERMINED = "und"
@@ -54,6 +54,7 @@ def learn_profiles(
             columns = {"lang": languages.dictionary.take(owner), "ngram": ngram, "uses": uses}
             yield pa.record_batch(columns)
 
+    prefer_small_batches(docs.sparkSession)
     labelled = docs.select(F.col("lang").cast("string"), whole_text()).dropna(subset="lang")
     by_frequency = Window.partitionBy("lang").orderBy(F.desc("uses"), "ngram")
     ranked = (

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.llm.arrays import bounds_of
+from doorstep.llm.batches import prefer_small_batches
 from doorstep.sources.scratch import materialize_measured
 
 SHARDS = 40
@@ -37,6 +38,7 @@ def shuffle_into_shards(
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
+    prefer_small_batches(docs.sparkSession)
     records = docs.drop("shard", "slot").select(F.struct("*").alias("record"))
     as_text = F.to_json("record", {"timeZone": "UTC"})
     records = records.select("record", F.unhex(F.sha1(as_text)).alias("digest"))

@@ -27,7 +27,7 @@ from doorstep.sources.parquet import read_parquet, write_parquet
 GRACE_PERIOD = timedelta(hours=6)
 # A stream writes often. Once so many writes have left small files, the next one takes them in.
 MAX_SMALL_WRITES = 64
-_SMALL_FILE_BYTES = 2**19
+_SMALL_FILE_BYTES = 32 * 2**20
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -181,7 +181,9 @@ class VersionedTable:
             content = content.sort(*self._partition_by, *self.key)
         elif small or self._partition_by:
             content = content.hint("rebalance", *self._partition_by)
-        untouched = {name: version.files[name] for name in version.files.keys() - holders - small}
+        untouched = dict(version.files)
+        for name in holders | small:
+            del untouched[name]
         return self._write(replace(version, files=untouched), content)
 
     def _write(self, version: Version, rows: DataFrame) -> int:

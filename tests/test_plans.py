@@ -7,8 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.catalog import QUERIES
+from doorstep.lake.sandbox import curated_orders
 from doorstep.operators.joins import lookup
 from doorstep.operators.ranking import all_but_first_per_group
+from doorstep.sources.scratch import materialize
+from doorstep.warehouse.facts import with_surrogate_keys
+from doorstep.warehouse.intake import loadable_orders
+from doorstep.warehouse.star import read_star
 
 # Queries that store nothing on the way, so that one plan shows all their work.
 SINGLE_PLAN_QUERIES = [
@@ -82,6 +87,18 @@ def test_a_lookup_splits_the_partition_of_a_hot_key(large_scale, plan_of):
     assert "skew=true" in plan_of(joined)
 
 
+def test_the_key_lookup_splits_the_partition_of_a_busy_restaurant(large_scale, small_data, plan_of):
+    star = read_star(large_scale, small_data)
+    orders = loadable_orders(curated_orders(large_scale, small_data))
+    copies = orders.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(100)))).repartition(16)
+    restaurant = F.when(F.col("copy") > 10, "busy").otherwise(F.col("restaurant_id"))
+    skewed = materialize(copies.withColumn("restaurant_id", restaurant), "skewed")
+    keyed = with_surrogate_keys(skewed, star)
+    assert keyed.toArrow().num_rows == skewed.count()
+    split_joins = re.findall(r"\(skew=true\).*\nLeft keys.*", plan_of(keyed))
+    assert any("restaurant_id" in join for join in split_joins)
+
+
 def test_the_losers_of_a_hot_key_stay_spread_over_tasks(large_scale):
     losers = all_but_first_per_group(rows_with_hot_key(large_scale), ["key"], ["id"])
     per_task = [row["count"] for row in losers.groupBy(F.spark_partition_id()).count().collect()]

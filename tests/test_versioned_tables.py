@@ -22,7 +22,7 @@ def rows(spark):
 
 @pytest.fixture
 def open_table(spark, tmp_path):
-    return partial(VersionedTable, spark, str(tmp_path / "a [table] 100%"), SCHEMA, ["key"])
+    return partial(VersionedTable, spark, f"file://{tmp_path}/a [table] 100%", SCHEMA, ["key"])
 
 
 def test_upserts_replace_all_rows_of_a_key_and_leave_reads_plain_scans(open_table, rows, capsys):
