@@ -3,7 +3,8 @@
 Public vocabularies were learned from ordinary prose, so they spend few and varied tokens on it.
 Markup, shouting and encoded data need many more, foreign bytes fall back to byte tokens, and spam
 uses the same few again and again. What is ordinary differs between languages, so each language,
-or each script where the language is unknown, has its own bands around its own medians.
+or each script where the language is unknown, has its own bands around its own medians. Entropy also
+grows with length, so its narrow band is fitted among the group's texts of about the same length.
 """
 
 import unicodedata
@@ -24,11 +25,12 @@ from doorstep.llm.words import WHITE_SPACE, Words, code_points, split_words
 from doorstep.sources.scratch import materialize
 
 MEASURES = ("chars_per_token", "byte_fallback_share", "token_entropy", "token_variety")
-BANDED_MEASURES = ("chars_per_token", "byte_fallback_share", "token_variety")
 NO_SCRIPT = "NONE"
 
 # The entropy of prose stops growing with its length near that of so many equally likely tokens.
 VARIETY_TOKENS = 256
+# A length class spans half a doubling of the characters in words. The last starts at 8,192.
+LAST_LENGTH_CLASS = 26
 
 _SLICE_BYTES = 4 * 2**20
 
@@ -39,7 +41,8 @@ class Tolerances:
 
     chars_per_token: tuple[float, float] = (0.7, 1.6)  # as factors of the median
     extra_fallback_share: float = 0.1  # added to the median
-    least_variety: float = 0.86  # as a factor of the median
+    least_entropy: float = 0.9  # as a factor of the median in the length class
+    least_variety: float = 0.86  # as a factor of the median; it also holds where a class is thin
 
 
 def judge_quality(
@@ -94,34 +97,43 @@ def measure_fertility(docs: DataFrame, vocabularies: Sequence[Vocabulary]) -> Da
 
 
 def fit_bands(measured: DataFrame, tolerances: Tolerances = Tolerances()) -> DataFrame:
-    """Per ``band_group``, ``bands``: for each vocabulary and measure a ``low`` and a ``high``.
+    """Per ``band_group`` and ``length_class``, the ``bands`` of each vocabulary and measure.
 
     The medians are exact, over all documents that pass the base rules. The measures are rounded
     first, so each task sends a small histogram, however many documents a language has.
     """
-    sound = measured.where(~fails_base_rules()).select("band_group", F.inline("fertility"))
-    medians = sound.groupBy("band_group", "vocabulary").agg(
-        *[F.median(F.round(name, 2)).alias(name) for name in BANDED_MEASURES]
+    sound = measured.where(~fails_base_rules())
+    sound = sound.select("band_group", _length_class(), F.inline("fertility"))
+
+    def medians_by(keys: list[str], *names: str) -> DataFrame:
+        return sound.groupBy(keys).agg(*[F.median(F.round(name, 2)).alias(name) for name in names])
+
+    group, cell = ["band_group", "vocabulary"], ["band_group", "vocabulary", "length_class"]
+    medians = (
+        medians_by(group, "chars_per_token", "byte_fallback_share", "token_variety")
+        .withColumn("length_class", F.explode(F.sequence(F.lit(0), F.lit(LAST_LENGTH_CLASS))))
+        .join(medians_by(cell, "token_entropy"), cell, "left")
     )
-    chars, fallback, variety = map(F.col, BANDED_MEASURES)
+    chars, fallback, entropy, variety = map(F.col, MEASURES)
     limits = [
         [chars * factor for factor in tolerances.chars_per_token],
         [F.lit(0.0), fallback + tolerances.extra_fallback_share],
+        [entropy * tolerances.least_entropy, F.lit(float("inf"))],
         [variety * tolerances.least_variety, F.lit(float("inf"))],
     ]
     bands = [
         F.struct(low.alias("low"), high.alias("high")).alias(name)
-        for name, (low, high) in zip(BANDED_MEASURES, limits)
+        for name, (low, high) in zip(MEASURES, limits)
     ]
     by_vocabulary = F.map_from_entries(F.collect_list(F.struct("vocabulary", F.struct(*bands))))
-    return medians.groupBy("band_group").agg(by_vocabulary.alias("bands"))
+    return medians.groupBy("band_group", "length_class").agg(by_vocabulary.alias("bands"))
 
 
 def apply_bands(measured: DataFrame, bands: DataFrame) -> DataFrame:
     """Add ``base_failed``, ``kept`` and ``out_of_band``, the measures that reject the document.
 
     A measure rejects if it is outside its band under any vocabulary. A value on a limit is inside,
-    and a group without bands passes.
+    and so is any value where no band could be fitted.
     """
 
     def rejects(name: str) -> Column:
@@ -131,8 +143,9 @@ def apply_bands(measured: DataFrame, bands: DataFrame) -> DataFrame:
 
         return F.when(F.exists("fertility", outside), name)
 
-    out_of_band = F.array_compact(F.array(*map(rejects, BANDED_MEASURES)))
-    return measured.join(join_side(bands, "bands"), "band_group", "left").select(
+    out_of_band = F.array_compact(F.array(*map(rejects, MEASURES)))
+    classed = measured.select("*", _length_class())
+    return classed.join(join_side(bands, "bands"), ["band_group", "length_class"], "left").select(
         "doc_id",
         *COUNTS,
         fails_base_rules().alias("base_failed"),
@@ -143,6 +156,11 @@ def apply_bands(measured: DataFrame, bands: DataFrame) -> DataFrame:
     )
 
 
+def _length_class() -> Column:
+    half_doublings = (2 * F.log2(F.col("word_chars") + 1)).cast("int")
+    return F.least(half_doublings, F.lit(LAST_LENGTH_CLASS)).alias("length_class")
+
+
 def _measures(
     words: Words, spelled: list[str], chars: np.ndarray, tokeniser: Tokeniser
 ) -> pa.StructArray:

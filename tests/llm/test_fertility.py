@@ -1,4 +1,5 @@
 import math
+import random
 from collections import Counter
 
 import pytest
@@ -85,6 +86,19 @@ def test_each_script_has_its_own_bands(spark, vocabularies):
     assert all(judged[len(junk) + number].kept for number in range(len(clean)))
 
 
+def test_entropy_is_held_against_texts_of_like_length(spark, vocabularies):
+    words = ENGLISH.split() + RUSSIAN.split()[:6]
+
+    def drawn(seed, count):
+        return random.Random(seed).choices(words, k=count)
+
+    clean = [" ".join(drawn(seed, count)) for seed in range(7) for count in (60, 3000)]
+    menu = " | ".join(drawn(9, 3000))
+    judged = by_id(judge_quality(documents(spark, [menu, *clean]), vocabularies))
+    assert "token_entropy" in judged.pop(0).out_of_band
+    assert not any("token_entropy" in row.out_of_band for row in judged.values())
+
+
 def test_repeated_rows_null_ids_and_no_rows(spark, vocabularies):
     docs = documents(spark, [ENGLISH]).withColumn("lang", F.lit(None))
     docs = docs.union(docs).union(docs.withColumn("doc_id", F.lit(None)))
@@ -96,4 +110,4 @@ def test_bands_reject_junk_and_keep_sound_documents(spark, medium_data):
     judged = fertility_verdicts(spark, medium_data).where("NOT base_failed")
     labelled = judged.join(read_table(spark, medium_data, "labels"), "doc_id")
     kept = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
-    assert kept[1] > 0.99 and kept[0] < 0.6
+    assert kept[1] > 0.99 and kept[0] < 0.35
