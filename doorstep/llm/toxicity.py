@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.llm.arrays import bounds_of, opens_run, owners_of, ranges
@@ -19,6 +19,7 @@ from doorstep.llm.gru import Adam, ForwardPass, Weights, initial_weights, sigmoi
 from doorstep.llm.word_inputs import EMBEDDING_SIZE, INPUT_SIZE, PADDING, Windows, WordFeatures
 from doorstep.llm.words import ASCII_NON_ALPHANUMERIC, Words, split_words
 from doorstep.operators.joins import union_all
+from doorstep.sources.scratch import materialize, scratch_scope
 
 THRESHOLD = 0.3
 
@@ -92,8 +93,9 @@ def train_toxicity(
 def labelled_sample(docs: DataFrame, labels: DataFrame, settings: Settings) -> pa.Table:
     """Whole texts of ``docs(doc_id, text)`` with their ``labels(doc_id, toxic)``, within bounds.
 
-    Each class is drawn by a seeded hash of the ids. Null labels are ignored, an id with several
-    labels has the highest, and copies of a text count once.
+    Each class is drawn by a seeded hash of the ids, and loses its longest texts until it fits its
+    bytes. Null labels are ignored, an id with several labels or texts has the highest of each, and
+    copies of a text count once.
     """
     toxic, lot = F.col("toxic").cast("int"), F.xxhash64(F.lit(settings.seed), "doc_id")
     marked = labels.groupBy("doc_id").agg(F.max(toxic).alias("toxic"))
@@ -106,13 +108,21 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, settings: Settings) -> p
         docs.select("doc_id", whole_text())
         .join(F.broadcast(drawn), "doc_id")
         .where(F.octet_length("text") <= settings.bytes_per_class)
+        .groupBy("doc_id", "toxic")
+        .agg(F.max("text").alias("text"))
         .groupBy("toxic", "text")
         .agg(F.min(lot).alias("lot"))
+        .withColumn("bytes", F.octet_length("text"))
     )
-    bytes_so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy("lot"))
-    within = texts.withColumn("fits", bytes_so_far <= settings.bytes_per_class).where("fits")
-    order = [(name, "ascending") for name in ("toxic", "lot", "text")]
-    return within.toArrow().sort_by(order).select(["text", "toxic"])
+    with scratch_scope():
+        texts = materialize(texts, "labelled")
+        sizes = texts.drop("text").toArrow().to_pandas().sort_values(["bytes", "lot"])
+        beyond = sizes[sizes.groupby("toxic")["bytes"].cumsum() > settings.bytes_per_class]
+        for first in beyond.drop_duplicates("toxic").itertuples():
+            tie = (F.col("bytes") == first.bytes) & (F.col("lot") < first.lot)
+            texts = texts.where((toxic != first.toxic) | (F.col("bytes") < first.bytes) | tie)
+        order = [(name, "ascending") for name in ("toxic", "lot", "text")]
+        return texts.toArrow().sort_by(order).select(["text", "toxic"])
 
 
 def fit(texts: pa.Array, toxic: np.ndarray, settings: Settings = Settings()) -> ToxicityModel:

@@ -93,6 +93,14 @@ def test_the_sample_is_bounded_and_independent_of_partitioning(labelled):
     assert 1000 < sum(map(len, small["text"].to_pylist())) <= 2000
 
 
+def test_an_id_with_many_texts_or_a_long_one_does_not_crowd_out_the_sample(spark):
+    rows = [(1, f"text {n:04}") for n in range(3000)] + [(2, "a" * 95), (3, "short"), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(n, 0) for n in (1, 2, 3, 4)], LABELS)
+    sample = labelled_sample(docs, labels, Settings(bytes_per_class=100))
+    assert sorted(sample["text"].to_pylist()) == ["", "short", "text 2999"]
+
+
 def test_without_labels_nothing_is_toxic(spark, labelled):
     model = train_toxicity(labelled[0], spark.createDataFrame([], LABELS), QUICK)
     assert score_toxicity(labelled[0], model).agg(F.max("predicted")).first()[0] == 0
