@@ -23,6 +23,7 @@ LANGUAGE_PROFILE_SIZE = 1000
 DOCUMENT_PROFILE_SIZE = 300
 MAX_LANGUAGES = 2000
 MIN_SCORE = 0.35
+MIN_MARGIN = 0.03
 
 _SLICE_BYTES = 2**19
 _CODE_POINT_BITS = 21
@@ -76,12 +77,13 @@ def learn_profiles(
 def identify_language(
     docs: DataFrame, profiles: Profiles, document_size: int = DOCUMENT_PROFILE_SIZE
 ) -> DataFrame:
-    """For each row of ``docs(doc_id, text)``: ``doc_id``, ``lang_pred`` and ``score``.
+    """For each row of ``docs(doc_id, text)``: ``doc_id``, ``lang_pred``, ``score`` and ``margin``.
 
     The nearest language wins, and of equally near ones the first by name. The score is 1 less
-    the distance as a share of the greatest possible one. A text that is null or has no letter is
-    ``und`` with score 0, as is every text if no language was learned. Texts of any length are
-    counted whole, repeated rows get repeated results, and an empty table gets none.
+    the distance as a share of the greatest possible one, and the margin is 1 less the distance as
+    a share of the runner-up's. A text that is null or has no letter is ``und`` with both at 0, as
+    is every text if no language was learned. Texts of any length are counted whole, repeated rows
+    get repeated results, and an empty table gets none.
     """
 
     def identify(texts: pa.Array) -> dict:
@@ -89,6 +91,7 @@ def identify_language(
         worst = np.bincount(owner, minlength=len(texts)) * profiles.size
         distinct, which = np.unique(ngram, return_inverse=True)
         nearest, least = np.zeros(len(texts), np.int64), np.where(worst > 0, np.inf, 0)
+        runner_up = worst
         for number, ranked in enumerate(profiles.ranked_ngrams.values(), start=1):
             place = np.full(len(distinct), np.inf)
             _, known, places = np.intersect1d(distinct, ranked, True, return_indices=True)
@@ -96,19 +99,25 @@ def identify_language(
             out_of_place = np.minimum(np.abs(place[which] - rank), profiles.size)
             distance = np.bincount(owner, out_of_place, len(texts))
             nearest[distance < least] = number
+            runner_up = np.minimum(runner_up, np.maximum(least, distance))
             least = np.minimum(least, distance)
         return {
             "lang_pred": pa.array([UNDETERMINED, *profiles.ranked_ngrams]).take(nearest),
             "score": np.where(nearest > 0, 1 - least / np.maximum(worst, 1), 0.0),
+            "margin": np.where(nearest > 0, (runner_up - least) / np.maximum(runner_up, 1), 0.0),
         }
 
-    columns = "lang_pred string, score double"
+    columns = "lang_pred string, score double, margin double"
     return map_texts(docs, lambda: identify, columns, slice_bytes=_SLICE_BYTES)
 
 
-def is_rejected(min_score: float = MIN_SCORE) -> Column:
-    """Whether a result of :func:`identify_language` resembles no learned language."""
-    return (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score)
+def is_rejected(min_score: float = MIN_SCORE, min_margin: float = MIN_MARGIN) -> Column:
+    """Whether a result of :func:`identify_language` is near no language, or alike near two.
+
+    Where close relatives are learned as separate languages, set ``min_margin`` to 0.
+    """
+    unsure = (F.col("score") < min_score) | (F.col("margin") < min_margin)
+    return (F.col("lang_pred") == UNDETERMINED) | unsure
 
 
 def _document_profiles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -43,12 +43,13 @@ def test_predictions_equal_plain_out_of_place_distances(spark):
     found = by_id(identify_language(documents(spark, texts), learned(spark, SAMPLES, size=120), 30))
     for number, text in enumerate(texts):
         own = plain_profile(text, 30)
-        distance, lang = min(
+        (distance, lang), (runner_up, _), *_ = sorted(
             (sum(abs(p.index(n) - rank) if n in p else 120 for rank, n in enumerate(own)), lang)
             for lang, p in profiles.items()
         )
         expected = (lang, pytest.approx(1 - distance / (120 * len(own)))) if own else ("und", 0)
-        assert found[number][1:] == expected
+        assert found[number][1:3] == expected
+        assert found[number].margin == pytest.approx(1 - distance / runner_up if own else 0)
     assert [found[number].lang_pred for number in range(7, 11)] == ["de", "el", "hi", "en"]
 
 
@@ -61,13 +62,21 @@ def test_texts_without_letters_or_in_unknown_scripts_are_rejected(spark):
 
 def test_ties_no_languages_too_many_and_no_rows(spark):
     docs, twins = documents(spark, ["abc"]), [("yy", "abc"), ("xx", "abc")]
-    assert identify_language(docs, learned(spark, twins)).first() == (0, "xx", 1.0)
-    assert identify_language(docs, learned(spark, [])).first() == (0, "und", 0.0)
+    assert identify_language(docs, learned(spark, twins)).first() == (0, "xx", 1.0, 0.0)
+    assert identify_language(docs, learned(spark, [])).first() == (0, "und", 0.0, 0.0)
     assert identify_language(documents(spark, []), learned(spark, twins)).collect() == []
     with pytest.raises(ValueError, match="more than 1 values"):
         learned(spark, twins, max_languages=1)
 
 
+def test_a_text_alike_near_two_languages_is_rejected(spark):
+    docs, samples = documents(spark, ["abc"]), [("xx", "abc"), ("yy", "abc"), ("zz", "uvw")]
+    for known, rejected in ((samples, 1), (samples[1:], 0), (samples[:1], 0)):
+        found = identify_language(docs, learned(spark, known))
+        assert found.where(is_rejected()).count() == rejected
+        assert found.where(is_rejected(min_margin=0)).count() == 0
+
+
 def test_held_out_accuracy(spark, medium_data):
     held_out = language_predictions(spark, medium_data).where("held_out")
     right = (F.col("lang") == F.col("lang_pred")).cast("int")
