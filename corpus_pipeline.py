@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that resemble none of the corpus's languages.
+    """Drop the documents that resemble none of the corpus's languages, or two of them alike.
 
     Null and empty texts go, like all without letters. A null ``lang`` teaches nothing, but its text
     is judged like any other. Repeated rows stay or go together. If no language can be learned at
