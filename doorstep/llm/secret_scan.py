@@ -84,34 +84,38 @@ def scan_secrets(
     classes: Sequence[CharacterClass] = CLASSES,
     allow_list: AllowList = AllowList(),
 ) -> DataFrame:
-    """For each row of ``docs(doc_id, text)``: ``doc_id`` and ``spans(kind, start, end)``.
+    """Per row of ``docs(doc_id, text)``: ``doc_id``, ``spans(kind, start, end)``, ``n_random``.
 
     Places are code points from 0, without the end. Spans are sorted by start, and on a tie by
     kind as listed. The allow-list suppresses entropy spans only, as does a pattern's span that
-    covers them. A null or empty text has no spans, long texts are scanned whole, repeated rows
-    get repeated results, and an empty table gets none.
+    covers them. ``n_random`` counts the covered ones too, and so tells a generated key from
+    ``password=changemeplease``. A null or empty text has no spans, long texts are scanned whole,
+    repeated rows get repeated results, and an empty table gets none.
     """
 
     def spans_of(text: Column) -> Column:
         matched = [_pattern_spans(text, pattern) for pattern in patterns]
         return F.concat(*matched, entropy_spans(text, classes, allow_list))
 
-    def without_covered(spans: Column) -> Column:
-        def is_match(span: Column) -> Column:
-            return span.kind.isin([pattern.kind for pattern in patterns])
+    def is_match(span: Column) -> Column:
+        return span.kind.isin([pattern.kind for pattern in patterns])
 
+    def findings(spans: Column) -> Column:
         ends = F.transform(spans, lambda span: F.when(is_match(span), span.end).otherwise(0))
-        return let(
+        reported = let(
             running(ends, F.greatest),
             lambda covered: F.filter(spans, lambda s, at: is_match(s) | (s.end > covered[at])),
         )
+        random = F.size(F.filter(spans, lambda span: ~is_match(span))).cast("long")
+        return F.struct(reported.alias("spans"), random.alias("n_random"))
 
     kinds = F.lit([each.kind for each in (*patterns, *classes)])
     found = let(F.coalesce(F.col("text").cast("string"), F.lit("")), spans_of)
     keyed = F.transform(
         found, lambda s: F.struct(s.start, F.array_position(kinds, s.kind), s.alias("span"))
     )
-    return docs.select("doc_id", let(F.sort_array(keyed)["span"], without_covered).alias("spans"))
+    results = F.transform(F.array(F.sort_array(keyed)["span"]), findings)
+    return docs.select("doc_id", F.inline_outer(results))
 
 
 def entropy_spans(text: Column, classes: Sequence[CharacterClass], allow_list: AllowList) -> Column:

@@ -89,6 +89,13 @@ def test_the_allow_list_suppresses_entropy_spans_only(spark):
     assert spans_of(spark, [f"token: {RANDOM_KEY}"]) == [assigned]
 
 
+def test_entropy_tells_a_generated_key_from_a_typed_one(spark):
+    # Both credentials are made up for the test.
+    texts = [f"password={RANDOM_KEY}", "password=changemepleasechangemeplease1"]
+    found = by_id(scan_secrets(documents(spark, texts)))
+    assert [(len(found[n].spans), found[n].n_random) for n in (0, 1)] == [(1, 1), (1, 0)]
+
+
 def test_odd_texts_repeated_rows_and_no_rows(spark):
     docs = documents(spark, ODD_TEXTS)
     assert [row.spans for row in scan_secrets(docs.union(docs)).collect()] == [[]] * 14
