@@ -55,6 +55,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds],
         F.sha2(as_text(of_kind(*kinds)), 256).alias("base_sha256"),
         as_text(F.col("spans")).alias("spans"),
+        "n_random",
     )
 
 
@@ -124,7 +125,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by profiles that were learned without the held-out fifth."""
     docs, held_out = read_table(spark, data_dir, "documents"), fold_of("doc_id", 5) == 0
     return identify_language(docs, learn_profiles(docs.where(~held_out))).select(
-        "doc_id", held_out.alias("held_out"), "lang_pred", "score"
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "margin"
     )
 
 
