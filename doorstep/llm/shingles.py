@@ -1,12 +1,8 @@
 """Shingle sets in the order that prefix filtering needs: the corpus's rarest shingles first.
 
-A row per shingle would shuffle several times the corpus. So documents are dealt into chunks, and
-each chunk sends every counting bucket one packed row: its distinct shingles there, with their
-counts. The bucket answers with the corpus-wide counts, in the same order. A shingle that is in
-a third of all documents thus reaches its bucket only once per chunk.
-
-Shingles are 64-bit hashes. Within a bucket they are counted by 32 of those bits, so a count is
-now and then too high. That changes the order alike for all documents, and so no result.
+Documents are dealt into chunks, and each chunk asks the counting exchange for the corpus-wide
+frequencies of its shingles, which are 64-bit hashes. A frequency is now and then too high. That
+changes the order alike for all documents, and so no result.
 """
 
 import math
@@ -14,22 +10,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.llm.arrays import as_lists, bounds_of, opens_run, owners_of
 from doorstep.llm.batches import whole_text
+from doorstep.llm.counting import COUNTS, Exchange, read_totals
 from doorstep.llm.words import WHITE_SPACE, split_words
 
 CHUNK_BYTES = 4 * 2**20
 
 _ROW_BYTES = 16
-_COUNTS = "bucket long, chunk long, keys binary, counts binary"
-_TOTALS = "chunk long, bucket long, totals binary"
 _SETS = "size long, digest binary, shared array<long>, typicality long"
-_MOST_COUNTED = np.iinfo(np.uint32).max
 
 
 def shingle_sets(docs: DataFrame, width: int, percent: int, chunk_bytes: int) -> DataFrame:
@@ -47,13 +40,13 @@ def shingle_sets(docs: DataFrame, width: int, percent: int, chunk_bytes: int) ->
     if most_repeats and most_repeats > 1:
         # The repeats of a row would all be dealt into one chunk.
         texts = texts.distinct()
-    counter = _Counter(width, percent, buckets=math.ceil((total_bytes or 1) / chunk_bytes))
-    dealt = texts.withColumn("chunk", F.pmod(row_hash, counter.buckets))
+    exchange = Exchange.among(math.ceil((total_bytes or 1) / chunk_bytes))
+    counter = _Counter(width, percent, exchange)
+    dealt = texts.withColumn("chunk", F.pmod(row_hash, exchange.nodes))
 
-    counts = dealt.groupBy("chunk").applyInArrow(lambda rows: counter.count(rows), _COUNTS)
-    totals = counts.groupBy("bucket").applyInArrow(_add_up, _TOTALS)
+    counts = dealt.groupBy("chunk").applyInArrow(lambda rows: counter.count(rows), COUNTS)
     schema = f"{texts.schema[:1].toDDL()}, {_SETS}"
-    answered = dealt.groupBy("chunk").cogroup(totals.groupBy("chunk"))
+    answered = dealt.groupBy("chunk").cogroup(exchange.totals(counts).groupBy("sender"))
     return answered.applyInArrow(lambda rows, answers: counter.order(rows, answers), schema)
 
 
@@ -61,28 +54,17 @@ def shingle_sets(docs: DataFrame, width: int, percent: int, chunk_bytes: int) ->
 class _Counter:
     width: int
     percent: int
-    buckets: int
+    exchange: Exchange
 
     def count(self, chunk: pa.Table) -> pa.Table:
         hashes, _ = self._shingles(chunk)
         firsts = np.flatnonzero(opens_run(hashes))
-        counts, distinct = np.diff(firsts, append=len(hashes)), hashes[firsts]
-        bucket = ((distinct >> 32) * self.buckets >> 32).astype(np.int64)
-        starts = np.flatnonzero(opens_run(bucket))
-        lengths = np.diff(starts, append=len(bucket))
-        return pa.table(
-            {
-                "bucket": bucket[starts],
-                "chunk": np.full(len(starts), chunk["chunk"][0].as_py()),
-                "keys": _pack(distinct, lengths),
-                "counts": _pack(counts, lengths),
-            }
-        )
+        counts = np.diff(firsts, append=len(hashes))
+        return self.exchange.send(chunk["chunk"][0].as_py(), hashes[firsts], counts)
 
     def order(self, chunk: pa.Table, answers: pa.Table) -> pa.Table:
         hashes, owners = self._shingles(chunk)
-        totals, _ = _unpack(answers.sort_by("bucket")["totals"])
-        frequency = totals[np.cumsum(opens_run(hashes)) - 1].astype(np.int64)
+        frequency = read_totals(answers)[np.cumsum(opens_run(hashes)) - 1].astype(np.int64)
         rows = len(chunk)
         sizes = np.bincount(owners, minlength=rows)
         shared_sizes = np.bincount(owners[frequency > 1], minlength=rows)
@@ -118,23 +100,3 @@ class _Counter:
         hashes, owners = hashes[order], owners_of(counts)[order]
         distinct = opens_run(hashes) | opens_run(owners)
         return hashes[distinct], owners[distinct]
-
-
-def _add_up(bucket: pa.Table) -> pa.Table:
-    keys, lengths = _unpack(bucket["keys"])
-    _, which = np.unique(keys, return_inverse=True)
-    totals = np.minimum(np.bincount(which, _unpack(bucket["counts"])[0]), _MOST_COUNTED)
-    return bucket.select(["chunk", "bucket"]).append_column("totals", _pack(totals[which], lengths))
-
-
-def _pack(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    """Runs of numbers as binary values, 32 bits to a number."""
-    offsets = (4 * bounds_of(lengths)).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.astype(np.uint32))]
-    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
-
-
-def _unpack(packed: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    runs = pa.concat_arrays(packed.chunks or [pa.array([], pa.binary())])
-    lengths = pc.binary_length(runs).to_numpy() // 4
-    return np.frombuffer(runs.buffers()[2], np.uint32, lengths.sum()), lengths
