@@ -75,9 +75,12 @@ def learn_profiles(
 
 
 def identify_language(
-    docs: DataFrame, profiles: Profiles, document_size: int = DOCUMENT_PROFILE_SIZE
+    docs: DataFrame,
+    profiles: Profiles,
+    document_size: int = DOCUMENT_PROFILE_SIZE,
+    carry: Iterable[str | Column] = ("doc_id",),
 ) -> DataFrame:
-    """For each row of ``docs(doc_id, text)``: ``doc_id``, ``lang_pred``, ``score`` and ``margin``.
+    """Per row of ``docs(text)``: the columns ``carry``, ``lang_pred``, ``score`` and ``margin``.
 
     The nearest language wins, and of equally near ones the first by name. The score is 1 less
     the distance as a share of the greatest possible one, and the margin is 1 less the distance as
@@ -108,7 +111,7 @@ def identify_language(
         }
 
     columns = "lang_pred string, score double, margin double"
-    return map_texts(docs, lambda: identify, columns, slice_bytes=_SLICE_BYTES)
+    return map_texts(docs, lambda: identify, columns, carry, _SLICE_BYTES)
 
 
 def is_rejected(min_score: float = MIN_SCORE, min_margin: float = MIN_MARGIN) -> Column:
@@ -120,6 +123,17 @@ def is_rejected(min_score: float = MIN_SCORE, min_margin: float = MIN_MARGIN) ->
     return (F.col("lang_pred") == UNDETERMINED) | unsure
 
 
+def keep_identified(
+    docs: DataFrame,
+    profiles: Profiles,
+    min_score: float = MIN_SCORE,
+    min_margin: float = MIN_MARGIN,
+) -> DataFrame:
+    """The rows of ``docs``, with all columns, that are not rejected. It takes one scan, no join."""
+    identified = identify_language(docs, profiles, carry=[F.struct("*").alias("row")])
+    return identified.where(~is_rejected(min_score, min_margin)).select("row.*")
+
+
 def _document_profiles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     owner, ngram, uses = _count_ngrams(texts, np.arange(len(texts)))
     order = np.argsort((owner << 32) - uses, kind="stable")

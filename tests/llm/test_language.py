@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from doorstep.llm.language import identify_language, is_rejected, learn_profiles
+from doorstep.llm.language import identify_language, is_rejected, keep_identified, learn_profiles
 from doorstep.llm.queries import language_predictions
 from doorstep.llm.tables import read_table
 from tests.llm.corpora import ODD_TEXTS, by_id, documents
@@ -60,6 +60,14 @@ def test_texts_without_letters_or_in_unknown_scripts_are_rejected(spark):
     assert {row.lang_pred for row in found.where("doc_id >= 2").collect()} == {"und"}
 
 
+def test_rows_are_filtered_whole_and_without_a_shuffle(spark):
+    docs = documents(spark, ["the children are walking", "天气很好", None])
+    docs = docs.withColumns({"doc_id": F.lit(None), "margin": F.lit([1]), "a.b": F.lit(b"b")})
+    kept = keep_identified(docs, learned(spark, SAMPLES))
+    assert kept.columns == docs.columns and kept.collect() == docs.take(1)
+    assert "Exchange" not in kept._jdf.queryExecution().simpleString()
+
+
 def test_ties_no_languages_too_many_and_no_rows(spark):
     docs, twins = documents(spark, ["abc"]), [("yy", "abc"), ("xx", "abc")]
     assert identify_language(docs, learned(spark, twins)).first() == (0, "xx", 1.0, 0.0)
