@@ -3,7 +3,7 @@
 Each stage is written as Parquet to the shared folder and read again by the next, so that a lost
 executor costs part of one stage at most. All stages but the last keep the columns of their input.
 Every stage reads whole texts, passes further columns on whatever their names, and leaves an empty
-table empty. The three filters decide by ``doc_id``, so they keep rows that have none.
+table empty. Copies and benchmark leaks are dropped by ``doc_id``, so rows that have none stay.
 """
 
 import argparse
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from doorstep.llm import mixing
 from doorstep.llm.decontamination import find_contamination
 from doorstep.llm.jaccard import drop_near_duplicates
-from doorstep.llm.language import identify_language, is_rejected, learn_profiles
+from doorstep.llm.language import keep_identified, learn_profiles
 from doorstep.llm.sharding import shuffle_into_shards, store_shards
 from doorstep.llm.tables import read_table, without_documents
 from doorstep.session import build_session
@@ -34,8 +34,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     if not profiles.ranked_ngrams:
         log.warning("no document has both letters and a language, so none is rejected")
         return docs
-    identified = identify_language(docs, profiles)
-    return without_documents(docs, identified.where(is_rejected()))
+    return keep_identified(docs, profiles)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
