@@ -35,7 +35,7 @@ def document_sizes(docs: DataFrame) -> DataFrame:
     A null text has size 0. Rows that agree in id, source and size are one document that is
     there ``rows`` times; they count that often and are taken or left together.
     """
-    sized = docs.select("doc_id", F.col("source").cast("string"), word_count("text").alias("size"))
+    sized = docs.select(_sized_document())
     return materialize(sized.groupBy(sized.columns).agg(F.count("*").alias("rows")), "sizes")
 
 
@@ -102,16 +102,15 @@ def fair_schedule(
     )
     # The lots of a queue are cut into as many ranges as its share of the corpus calls for.
     queue_ranges = F.ceil(F.col("source_size") / max(corpus_size, 1) * ranges)
-    in_queue = _running_words(
-        queued, ["source", "pass"], F.pmod("lot", queue_ranges), ["lot", "doc_id", "size"]
-    )
+    ranged = queued.withColumn("range", F.pmod("lot", queue_ranges))
+    in_queue = _running_words(ranged, ["source", "pass"], ["lot", "doc_id", "size"], ranges)
     finish = (F.col("pass") * F.col("source_size") + F.col("served")) / F.col("target")
     timed = materialize(in_queue.select(*sizes.columns, "pass", finish.alias("finish")), "queues")
 
     # The global range sort. A source's words spread evenly over its virtual time, so its bounds
     # need no sampling: on a logarithmic scale ranges are few and small, however far a queue runs.
-    stretch = F.floor(F.log1p("finish") * ranges)
-    merged = _running_words(timed, [], stretch, ["finish", "source"])
+    ranged = timed.withColumn("range", F.floor(F.log1p("finish") * ranges))
+    merged = _running_words(ranged, [], ["finish", "source"], ranges)
     return merged.where(F.col("served") <= budget)
 
 
@@ -123,34 +122,42 @@ def times_taken(schedule: DataFrame) -> DataFrame:
 def take_documents(docs: DataFrame, schedule: DataFrame) -> DataFrame:
     """Each row of ``docs``, with all its columns, as often as the schedule takes it."""
     taken = join_side(times_taken(schedule), "taken")
-    same = [
-        docs["doc_id"].eqNullSafe(taken["doc_id"]),
-        docs["source"].cast("string").eqNullSafe(taken["source"]),
-        word_count(docs["text"]) == taken["size"],
-    ]
-    rows = docs.join(taken, same).select(F.struct(docs["*"]).alias("row"), taken["times"])
+    sized = docs.select(F.struct("*").alias("row"), *_sized_document())
+    rows = join_null_safe(sized, taken, ["doc_id", "source", "size"], "inner")
     return rows.select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 
 
+def _sized_document() -> list[Column]:
+    return [F.col("doc_id"), F.col("source").cast("string"), word_count("text").alias("size")]
+
+
 def _words() -> Column:
     return F.col("size") * F.col("rows")
 
 
 def _running_words(
-    rows: DataFrame, queue: Sequence[str], sort_range: Column, order: Sequence[str]
+    rows: DataFrame, queue: Sequence[str], order: Sequence[str], ranges: int
 ) -> DataFrame:
-    """Add ``served``: the running total of words in each queue, by range and then by ``order``.
+    """Add ``served``: the running total of words in each queue, by ``range`` and then ``order``.
 
-    Each range is sorted on its own and shifted by the totals of the ranges before it.
+    Each range is sorted on its own and shifted by the totals of the ranges before it. Those are
+    added up block by block, so no task reads more totals than about the root of ``ranges``.
     """
-    ranged, cell = rows.withColumn("range", sort_range), [*queue, "range"]
-    earlier = Window.partitionBy(*queue).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = (
-        ranged.groupBy(cell)
-        .agg(F.sum(_words()).alias("words"))
-        .select(*cell, F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("shift"))
+    cell, block = [*queue, "range"], [*queue, "block"]
+
+    def words_before(within: Sequence[str], by: str) -> Column:
+        earlier = Window.partitionBy(*within).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("words").over(earlier), F.lit(0))
+
+    cells = rows.groupBy(cell).agg(F.sum(_words()).alias("words"))
+    cells = cells.withColumn("block", F.floor(F.col("range") / math.isqrt(ranges)))
+    blocks = cells.groupBy(block).agg(F.sum("words").alias("words"))
+    starts = blocks.select(*block, words_before(queue, "block").alias("start"))
+    in_block = cells.withColumn("offset", words_before(block, "range"))
+    shifts = join_null_safe(in_block, starts, block, "inner").select(
+        *cell, (F.col("start") + F.col("offset")).alias("shift")
     )
     so_far = Window.partitionBy(*cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    shifted = join_null_safe(ranged, join_side(shifts, "shifts"), cell, "inner")
+    shifted = join_null_safe(rows, join_side(shifts, "shifts"), cell, "inner")
     served = F.col("shift") + F.sum(_words()).over(so_far)
     return shifted.withColumn("served", served).drop("range", "shift")
