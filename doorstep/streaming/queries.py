@@ -25,7 +25,7 @@ from doorstep.streaming.driver_sessions import DriverSessions
 from doorstep.streaming.heavy_hitters import BusiestRestaurants
 from doorstep.streaming.hygiene import DistinctEvents, ValidatedMessages
 from doorstep.streaming.order_lake import StreamedOrders
-from doorstep.streaming.replay import StartJob, TopicReplay, catch_up
+from doorstep.streaming.replay import StartJob, TopicReplay, catch_up, measure_clock_skew
 from doorstep.streaming.subscription import BatchHandler
 from doorstep.streaming.timely import UntimelyEvents
 from doorstep.streaming.warehouse_feed import to_warehouse
@@ -118,14 +118,17 @@ def stream_wall_clock_expiry(
 def stream_stitch_time_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose stages each took up to two hours, from their first timely messages."""
     orders = bounded_stitch.FinalOrders(spark, _output(spark))
-    _replay(spark, data_dir, orders.start, close_windows=True)
+    messages = read_messages(spark, data_dir)
+    # "First" goes by offset, so an order has to stay open for as long as the clock steps back.
+    replay = TopicReplay(spark, clock_skew=measure_clock_skew(messages))
+    replay.run_until_closed(messages, orders.start)
     return orders.read()
 
 
 def stream_stitch_idle_timeout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders stitched with the two-hour idle timeout measured on the broker's clock."""
     orders = bounded_stitch.StretchOrders(spark, _output(spark))
-    _replay(spark, data_dir, orders.start, close_windows=True)
+    TopicReplay(spark).run_until_closed(read_messages(spark, data_dir), orders.start)
     return orders.read()
 
 
@@ -202,7 +205,7 @@ def stream_sliding_late_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_driver_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's working sessions, with the orders picked up and delivered in them."""
     sessions = DriverSessions(spark, _output(spark))
-    _replay(spark, data_dir, sessions.start, close_windows=True)
+    TopicReplay(spark).run_until_closed(read_messages(spark, data_dir), sessions.start)
     return sessions.read()
 
 
@@ -253,8 +256,8 @@ def _catch_up(spark: SparkSession, data_dir: str, job: StartJob) -> None:
     catch_up(spark, retained_topic(spark, data_dir), job)
 
 
-def _replay(spark: SparkSession, data_dir: str, job: StartJob, close_windows: bool = False) -> None:
-    TopicReplay(spark).run(read_messages(spark, data_dir), job, close_windows)
+def _replay(spark: SparkSession, data_dir: str, job: StartJob) -> None:
+    TopicReplay(spark).run(read_messages(spark, data_dir), job)
 
 
 def _stitching(*outputs: BatchHandler, **settings: timedelta) -> StartJob:

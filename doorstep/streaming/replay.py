@@ -6,7 +6,7 @@ where they lie. For any other, :class:`TopicReplay` lays the messages out anew b
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from datetime import timedelta
 from itertools import accumulate
 
@@ -52,7 +52,12 @@ def catch_up(spark: SparkSession, topic: FolderTopic, start_job: StartJob) -> No
 class TopicReplay:
     """A private topic and checkpoint in scratch space."""
 
-    def __init__(self, spark: SparkSession, starting_position: StartingPosition = "earliest"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        starting_position: StartingPosition = "earliest",
+        clock_skew: timedelta = Subscription.clock_skew,
+    ):
         self._folder = Folder(spark, scratch_folder(spark, "replay"))
         self._topic = FolderTopic(self._folder.path_of("topic"))
         Folder(spark, self._topic.path).create()
@@ -62,6 +67,7 @@ class TopicReplay:
             self._folder.path_of("checkpoint"),
             starting_position,
             trigger_interval=timedelta(0),
+            clock_skew=clock_skew,
             idle_batches=False,
         )
 
@@ -69,64 +75,56 @@ class TopicReplay:
         """Put messages into the topic while no job is running."""
         write_parquet(messages.select(schemas.MESSAGE.names), self._topic.path, "append")
 
-    def run(
-        self,
-        messages: DataFrame,
-        start_job: StartJob,
-        close_windows: bool = False,
-        min_batches: int = MIN_BATCHES,
-    ) -> None:
+    def run(self, messages: DataFrame, start_job: StartJob, min_batches: int = MIN_BATCHES) -> None:
         """Start the job, feed it ``messages`` in batches by offset, and stop it after the last.
 
-        A further call resumes from the checkpoint. For jobs with a watermark, ``close_windows``
-        allows for as much clock skew as the messages have, so that none lags, and lets the clock
-        run out after the last one, so that open windows are emitted too.
+        A further call resumes from the checkpoint.
         """
-        spark = self.subscription.spark
-        per_batch = spark.sparkContext.defaultParallelism * MESSAGES_PER_CORE_AND_BATCH
         span = OffsetSpan.of(messages)
-        batch_count = max(min_batches, math.ceil(span.messages / per_batch))
-        batched = messages.withColumn("batch", span.ranges(batch_count))
-        subscription = self.subscription
-        if close_windows and span.messages:
-            clock = _BrokerClock.of(messages, span)
-            subscription = replace(subscription, clock_skew=clock.skew)
-            batched = union_all([batched, clock.run_out(spark, last_batch=batch_count - 1)])
+        count = self._batch_count(span.messages, min_batches)
+        self._feed(messages.withColumn("batch", span.ranges(count)), count, start_job)
+
+    def run_until_closed(self, messages: DataFrame, start_job: StartJob) -> None:
+        """Like :meth:`run` for a job with a watermark, whose open windows are emitted at the end.
+
+        Batches are cut along the broker's clock. That is offset order, except that a message with
+        a stray arrival time comes at that time, so it neither lags nor makes the others lag.
+        """
+        if not (rows := messages.count()):
+            return
+        arrival, count = F.unix_micros("received_at"), self._batch_count(rows, MIN_BATCHES)
+        shares = [(number + 1) / count for number in range(count)]
+        *bounds, last = messages.agg(F.approx_percentile(arrival, shares)).first()[0]
+        batch = F.size(F.filter(F.lit(bounds), lambda bound: bound < arrival))
+
+        # Two empty messages from long after the end: one moves the watermark, one applies it.
+        end = last + microseconds(_CLOSING_SILENCE + 2 * self.subscription.clock_skew)
+        closing = messages.sparkSession.range(count - 1, count + 1, numPartitions=1).select(
+            F.col("id").alias("batch"), F.timestamp_micros(F.lit(end)).alias("received_at")
+        )
+        self._feed(union_all([messages.withColumn("batch", batch), closing]), count + 1, start_job)
 
+    def _batch_count(self, messages: int, at_least: int) -> int:
+        cores = self.subscription.spark.sparkContext.defaultParallelism
+        return max(at_least, math.ceil(messages / (cores * MESSAGES_PER_CORE_AND_BATCH)))
+
+    def _feed(self, batched: DataFrame, batch_count: int, start_job: StartJob) -> None:
         waiting = self._folder.new_name("waiting")
         write_parquet(batched, self._folder.path_of(waiting), partition_by=["batch"])
-        with running(start_job(subscription)) as queries:
-            for batch in range(batch_count + 1):
+        with running(start_job(self.subscription)) as queries:
+            for batch in range(batch_count):
                 if self._folder.exists(f"{waiting}/batch={batch}"):
                     self._folder.move(f"{waiting}/batch={batch}", f"topic/{waiting}-{batch}")
                 for query in queries:
                     query.processAllAvailable()
 
 
-@dataclass(frozen=True)
-class _BrokerClock:
-    """What the arrival times of some messages say about the clock that stamped them."""
-
-    # In microseconds; None without messages.
-    last_arrival: int | None
-    # No message arrived more than this before one with a smaller offset.
-    skew: timedelta
-
-    @classmethod
-    def of(cls, messages: DataFrame, span: OffsetSpan) -> "_BrokerClock":
-        """From the first and last arrival in each of a fixed number of offset ranges."""
-        arrival = F.unix_micros("received_at")
-        ranges = messages.groupBy(span.ranges(_CLOCK_READINGS))
-        extremes = ranges.agg(F.min(arrival).alias("first"), F.max(arrival).alias("last"))
-        readings = sorted(extremes.collect())
-        reached = list(accumulate((reading.last for reading in readings), max))
-        steps_back = [latest - each.first for latest, each in zip(reached, readings, strict=True)]
-        skew = timedelta(seconds=1, microseconds=max(steps_back, default=0))
-        return cls(max(reached, default=None), skew)
-
-    def run_out(self, spark: SparkSession, last_batch: int) -> DataFrame:
-        """Two empty messages from long after the end: one moves the watermark, one applies it."""
-        arrival = self.last_arrival + microseconds(_CLOSING_SILENCE + 2 * self.skew)
-        return spark.range(last_batch, last_batch + 2, numPartitions=1).select(
-            F.col("id").alias("batch"), F.timestamp_micros(F.lit(arrival)).alias("received_at")
-        )
+def measure_clock_skew(messages: DataFrame) -> timedelta:
+    """A bound on how long before one with a smaller offset any of the messages arrived."""
+    arrival = F.unix_micros("received_at")
+    ranges = messages.groupBy(OffsetSpan.of(messages).ranges(_CLOCK_READINGS))
+    extremes = ranges.agg(F.min(arrival).alias("first"), F.max(arrival).alias("last"))
+    readings = sorted(extremes.collect())
+    reached = accumulate((reading.last for reading in readings), max)
+    steps_back = [latest - each.first for latest, each in zip(reached, readings, strict=True)]
+    return timedelta(seconds=1, microseconds=max(steps_back, default=0))

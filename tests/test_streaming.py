@@ -277,6 +277,24 @@ def test_the_first_messages_count_even_if_the_brokers_clock_steps_back(spark, tm
     assert tuples(orders, "order_id", "time_ordered") == [("A", next_day)]
 
 
+def test_a_replay_releases_state_as_it_goes_despite_stray_arrival_times(topic, monkeypatch):
+    cores = topic.spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(replay, "MESSAGES_PER_CORE_AND_BATCH", 12 / cores)
+    daily = [message for day in range(8) for message in lifecycle(f"day {day}", at(day * 1440))]
+    topic.send([(at(30 * 1440), None), *daily, *lifecycle("stray", at(-30 * 1440))])
+    orders, started = StretchOrders(topic.spark, topic.output), []
+
+    def job(subscription):
+        started.append(orders.start(subscription))
+        return started
+
+    messages = topic.subscription().topic.read(topic.spark)
+    replay.TopicReplay(topic.spark).run_until_closed(messages, job)
+    assert orders.read().count() == 9 and orders.lagging.count() == 0
+    released = [batch.stateOperators[0].numRowsRemoved for batch in started[0].recentProgress]
+    assert sum(released) == 9 and max(released) < 9
+
+
 def test_busiest_restaurants_are_found_with_far_fewer_counters_than_restaurants(topic):
     busiest = BusiestRestaurants(topic.spark, topic.output, min_share=0.05)
     random, truth = Random(7), Counter()
