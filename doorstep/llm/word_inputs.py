@@ -1,8 +1,9 @@
 """What a recurrent network sees of each word, and the overlapping windows in which it reads them.
 
-A word has two kinds of features: itself, and the character trigram and five-gram around each of
-its characters. Every feature has a learned embedding and a fixed *evidence*, its log-count ratio
-between the classes (Wang and Manning, ACL 2012). The evidence lets a few hundred labels suffice.
+A word has two kinds of features: itself, and two n-grams for each of its characters. One is the
+five characters around it. The other is the word up to it, which finds a stem under any ending.
+Every feature has a learned embedding and a fixed *evidence*, its log-count ratio between the
+classes (Wang and Manning, ACL 2012). The evidence lets a few hundred labels suffice.
 """
 
 from dataclasses import dataclass
@@ -37,7 +38,10 @@ class WordFeatures:
         far_left, left, own, right, far_right = (spaced[at : at + len(points)] for at in range(5))
         trigram = left << 42 | own << 21 | right
         outer = far_left * (left != _SPACE) << 22 | far_right * (right != _SPACE) << 1 | 1
-        ngrams = np.stack([trigram, trigram + outer * HASH_MULTIPLIER], axis=1)
+        terms = own * HASH_MULTIPLIER ** ranges(1, lengths).astype(np.uint64)
+        sums = np.cumsum(terms)
+        beginning = sums - np.repeat((sums - terms)[bounds_of(lengths)[:-1]], lengths)
+        ngrams = np.stack([trigram + outer * HASH_MULTIPLIER, beginning], axis=1)
         in_words = ngrams.compress(own != _SPACE, axis=0).ravel()
         return cls(word_hashes(folded), in_words, 2 * (lengths - 1))
 
