@@ -74,12 +74,15 @@ def write_archives(
     identity = F.to_json(F.struct("page_id", "url", "content"))
     records = contents.withColumn("record", F.unhex(F.md5(identity)))
 
-    headers, total_bytes = _record_headers(records, min_revisit_bytes)
+    headers, figures = _record_headers(records, min_revisit_bytes)
     pieces = F.transform(
         F.sequence(F.lit(1), F.greatest(F.length("payload"), F.lit(1)), F.lit(chunk_bytes)),
         lambda start: F.substring("payload", start, chunk_bytes),
     )
     chunks = records.select("record", F.posexplode(pieces).alias("chunk_no", "data"))
+    if figures["repeats"]:
+        # All repeats of a row would reach the one task that writes its record.
+        chunks = chunks.distinct()
     rows = chunks.unionByName(headers.withColumn("chunk_no", F.lit(_HEADER_ROW)), True)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,7 +91,7 @@ def write_archives(
             written = _write_archive(archive, own_rows, f"{date:%Y-%m-%dT%H:%M:%SZ}")
             yield pa.record_batch({"archive": [archive], "records": [written]})
 
-    archives = max(1, math.ceil(total_bytes / archive_bytes))
+    archives = math.ceil((figures["bytes"] or 1) / archive_bytes)
     ordered = (
         rows.withColumn("archive", F.pmod(F.hash("record"), archives))
         .repartitionById(archives, "archive")
@@ -164,19 +167,22 @@ def summarise_records(chunks: DataFrame) -> DataFrame:
     )
 
 
-def _record_headers(records: DataFrame, min_revisit_bytes: int) -> tuple[DataFrame, int]:
-    """``(record, header)`` for each distinct record, and the bytes that they all will take."""
+def _record_headers(records: DataFrame, min_revisit_bytes: int) -> tuple[DataFrame, dict]:
+    """``(record, header)`` for each distinct record; their ``bytes`` and number of ``repeats``."""
     described, figures = materialize_measured(
-        records.select(
+        records.groupBy(
             "record",
             "page_id",
             "url",
             "content",
             F.length("payload").alias("bytes"),
             F.unhex(F.sha1("payload")).alias("sha1"),
-        ).distinct(),
+        ).count(),
         "record-headers",
-        {"bytes": F.sum(F.col("bytes").cast("long") + _RECORD_OVERHEAD_BYTES)},
+        {
+            "bytes": F.sum(F.col("bytes").cast("long") + _RECORD_OVERHEAD_BYTES),
+            "repeats": F.count_if(F.col("count") > 1),
+        },
     )
     firsts = (
         described.where(F.col("bytes") >= min_revisit_bytes)
@@ -198,7 +204,7 @@ def _record_headers(records: DataFrame, min_revisit_bytes: int) -> tuple[DataFra
         original.alias("original"),
     )
     joined = salted_join(described, firsts, "content", spread_by="record", how="left")
-    return joined.select("record", header.alias("header")), figures["bytes"] or 0
+    return joined.select("record", header.alias("header")), figures
 
 
 def _each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -219,15 +225,14 @@ def _write_archive(uri: str, rows: Iterable[dict], date: str) -> int:
     draft, written = f"{path}.{uuid4().hex}.open", 0
     with files.open_output_stream(draft, compression=None, buffer_size=_BATCH_BYTES) as out:
         for record, own_rows in groupby(rows, itemgetter("record")):
-            distinct = (next(copies) for _, copies in groupby(own_rows, itemgetter("chunk_no")))
-            header = next(distinct)["header"]
+            header = next(own_rows)["header"]
             http_head = (
                 "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
                 f"Content-Length: {header['bytes']}\r\n\r\n"
             ).encode()
             block, block_bytes = [http_head], len(http_head)
             if not header["original"]:
-                block = chain(block, map(itemgetter("data"), distinct))
+                block = chain(block, map(itemgetter("data"), own_rows))
                 block_bytes += header["bytes"]
             warc_format.write_record(out, _fields(record, header, date), block_bytes, block)
             written += 1
