@@ -4,12 +4,16 @@ With all sets in one order, two similar sets have a shingle in common among thei
 *prefixes*. Sets of equal size and prefix pass and fail the same filters, so they form one *group*.
 Pairs of groups are filtered, and only the remaining pairs are expanded to members and verified.
 
-A family of thousands of near copies would still give millions of true pairs. Only connectivity is
-wanted, so the join runs twice. First each group meets just the most typical set under each of its
+A family of thousands of near copies still has millions of true pairs. Where only connectivity is
+wanted, the join runs twice. First each group meets just the most typical set under each of its
 prefix shingles, and sets join the *cluster* of the best one they are linked with. Then all pairs
 across clusters are joined. Pairs inside a cluster are never formed, and no other link is lost.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +32,13 @@ SIMILARITY_PERCENT = 80
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
+class Links(NamedTuple):
+    """The result of a join, in which rows with equal sets have one representative."""
+
+    pairs: DataFrame  # (doc_id, other_id, similarity) of representatives, the smaller id first
+    membership: DataFrame  # (doc_id, n_shingles, representative, n_links) of every document
+
+
 def similarity_components(
     docs: DataFrame,
     width: int = SHINGLE_WORDS,
@@ -45,19 +56,42 @@ def similarity_components(
     whole. A similarity on the threshold links. Repeated rows are one document. A row without an
     id links others, but names no component. An empty table gives an empty result.
     """
-    if width < 1 or not 0 < percent <= 100:
-        raise ValueError("width must be positive, and percent from 1 to 100")
-    spark = docs.sparkSession
-    path = f"{scratch_folder(spark, 'components')}/rows"
-    with session_settings(spark, _FREE_SHUFFLES), scratch_scope():
-        sets = materialize(shingle_sets(docs, width, percent, chunk_bytes), "shingle-sets")
-        members = materialize(_distinct_sets(sets, percent), "distinct-sets")
-        postings = materialize(_postings(_groups(members), percent), "postings")
+    results = scratch_folder(docs.sparkSession, "components")
+    with _prefix_index(docs, width, percent, chunk_bytes) as (sets, members, postings):
         clustered = materialize(_join_anchors(members, postings, percent), "clusters")
         bridges = materialize(_join_clusters(members, postings, clustered, percent), "bridges")
         components = _name_components(sets, clustered, connected_components(bridges))
-        components.write.parquet(path)
-    return read_parquet(spark, components.schema, path)
+        return _stored(components, f"{results}/rows")
+
+
+def similarity_links(
+    docs: DataFrame,
+    width: int = SHINGLE_WORDS,
+    percent: int = SIMILARITY_PERCENT,
+    chunk_bytes: int = CHUNK_BYTES,
+) -> Links:
+    """Every link behind :func:`similarity_components`, to review or rank what it would merge.
+
+    Rows with equal sets are represented by their smallest id, so copies add no pairs. ``n_links``
+    counts the other documents that one is linked with, copies included. The work grows with the
+    pairs, of which a family of near copies has quadratically many.
+
+    A null, empty or blank text represents itself and has no links. Long texts are compared whole.
+    A similarity on the threshold links. Repeated rows are one document. A set whose rows all lack
+    an id is represented by null, which comes first in a pair. An empty table gives empty results.
+    """
+    results = scratch_folder(docs.sparkSession, "links")
+    with _prefix_index(docs, width, percent, chunk_bytes) as (sets, members, postings):
+        ends = members.select("member", F.struct("member", "first_doc", "copies").alias("one"))
+        linked = lookup(_join_groups(members, postings, percent), ends, ["member"], "inner")
+        linked = lookup(linked, ends.toDF("other", "two"), ["other"], "inner")
+        linked = materialize(linked.select("one", "two", "similarity"), "linked")
+        ids = F.sort_array(F.array("one.first_doc", "two.first_doc"))
+        pairs = linked.select(ids[0].alias("doc_id"), ids[1].alias("other_id"), "similarity")
+        return Links(
+            _stored(pairs, f"{results}/pairs"),
+            _stored(_count_links(sets, members, linked), f"{results}/membership"),
+        )
 
 
 def drop_near_duplicates(
@@ -76,6 +110,24 @@ def drop_near_duplicates(
     return rows.agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*")
 
 
+@contextmanager
+def _prefix_index(
+    docs: DataFrame, width: int, percent: int, chunk_bytes: int
+) -> Iterator[tuple[DataFrame, DataFrame, DataFrame]]:
+    """The sets, the distinct ones and their postings. All working tables go when the block ends."""
+    if width < 1 or not 0 < percent <= 100:
+        raise ValueError("width must be positive, and percent from 1 to 100")
+    with session_settings(docs.sparkSession, _FREE_SHUFFLES), scratch_scope():
+        sets = materialize(shingle_sets(docs, width, percent, chunk_bytes), "shingle-sets")
+        members = materialize(_distinct_sets(sets, percent), "distinct-sets")
+        yield sets, members, materialize(_postings(_groups(members), percent), "postings")
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return read_parquet(rows.sparkSession, rows.schema, path)
+
+
 def _suffices(overlap: Column, size: str, other_size: str, percent: int) -> Column:
     """Whether the overlap is ``percent`` of the union or more, in exact integers."""
     return (100 + percent) * overlap >= percent * (F.col(size) + F.col(other_size))
@@ -160,16 +212,33 @@ def _join_clusters(
     members: DataFrame, postings: DataFrame, clustered: DataFrame, percent: int
 ) -> DataFrame:
     """Every pair ``(a, b)`` of clusters with a link between them."""
-    parts = clustered.select("member", F.struct("group", "cluster").alias("part"))
-    part_pairs = materialize(_candidate_parts(postings, clustered, percent), "group-pairs")
-    one_side = salted_join(parts, part_pairs, "part", spread_by="member")
-    both_sides = lookup(one_side, parts.toDF("other", "other_part"), ["other_part"], "inner")
-    pairs = both_sides.select(
+    pairs = _expanded(_candidate_parts(postings, clustered, percent), clustered).select(
         "member", "other", F.col("part.cluster").alias("a"), F.col("other_part.cluster").alias("b")
     )
     return _verified(pairs, members, percent).select("a", "b").distinct()
 
 
+def _join_groups(members: DataFrame, postings: DataFrame, percent: int) -> DataFrame:
+    """Every link ``(member, other, similarity)``, once. Each group is a cluster of its own."""
+    grouped = members.select("member", "group", F.col("group").alias("cluster"))
+    shared = _parts(grouped).groupBy("part").count().where(F.col("count") > 1)
+    group_pairs = _candidate_parts(postings, grouped, percent).union(shared.select("part", "part"))
+    once = (F.col("part") != F.col("other_part")) | (F.col("member") < F.col("other"))
+    pairs = _expanded(group_pairs, grouped).where(once).select("member", "other")
+    return _verified(pairs, members, percent)
+
+
+def _parts(clustered: DataFrame) -> DataFrame:
+    return clustered.select("member", F.struct("group", "cluster").alias("part"))
+
+
+def _expanded(part_pairs: DataFrame, clustered: DataFrame) -> DataFrame:
+    """The ``(part, other_part)`` pairs with each ``member`` and ``other`` of their two sides."""
+    parts, part_pairs = _parts(clustered), materialize(part_pairs, "group-pairs")
+    one_side = salted_join(parts, part_pairs, "part", spread_by="member")
+    return lookup(one_side, parts.toDF("other", "other_part"), ["other_part"], "inner")
+
+
 def _candidate_parts(postings: DataFrame, clustered: DataFrame, percent: int) -> DataFrame:
     """The pairs that pass the filters, of the *parts* that groups have in different clusters.
 
@@ -218,7 +287,7 @@ def _candidate_parts(postings: DataFrame, clustered: DataFrame, percent: int) ->
 
 
 def _verified(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs(member, other, ...)`` whose sets are linked. One ``other`` may be in many."""
+    """The linked ``pairs(member, other, ...)``, with ``similarity``. A set may be in many."""
     pairs = materialize(pairs, "pairs")
     needed = pairs.select(F.explode(F.array("member", "other")).alias("member")).distinct()
     sets = members.select("member", "size", "shared")
@@ -226,10 +295,11 @@ def _verified(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     others = sets.toDF("other", "other_size", "other_shared")
     with_other = salted_join(pairs, others, "other", spread_by="member")
     overlap = F.size(F.array_intersect("shared", "other_shared")).cast("long")
+    similarity = overlap / (F.col("size") + F.col("other_size") - overlap)
     return (
         lookup(with_other, sets, ["member"], "inner")
         .where(_suffices(overlap, "size", "other_size", percent))
-        .select(pairs.columns)
+        .select(*pairs.columns, similarity.alias("similarity"))
     )
 
 
@@ -244,8 +314,24 @@ def _name_components(sets: DataFrame, clustered: DataFrame, merged: DataFrame) -
     names = clusters.groupBy("component").agg(F.min("first_doc").alias("component_id"))
     named = lookup(clusters, names, ["component"]).select("cluster", "component_id")
     by_digest = lookup(clustered, named, ["cluster"]).select("digest", "component_id")
+    return _per_document(sets, by_digest, component_id=F.col("doc_id"))
+
+
+def _count_links(sets: DataFrame, members: DataFrame, linked: DataFrame) -> DataFrame:
+    """Each document's representative and number of links, given the ends ``one`` and ``two``."""
+    both_ways = F.array(F.struct("one.member", "two.copies"), F.struct("two.member", "one.copies"))
+    near = linked.select(F.inline(both_ways)).groupBy("member").agg(F.sum("copies").alias("near"))
+    by_digest = members.join(near, "member", "left").select(
+        "digest",
+        F.col("first_doc").alias("representative"),
+        (F.col("copies") - 1 + F.coalesce("near", F.lit(0))).alias("n_links"),
+    )
+    return _per_document(sets, by_digest, representative=F.col("doc_id"), n_links=F.lit(0))
+
 
+def _per_document(sets: DataFrame, by_digest: DataFrame, **if_alone: Column) -> DataFrame:
+    """Each document with its set's columns, or with ``if_alone`` if it could have no link."""
     size = F.col("size").alias("n_shingles")
-    alone = sets.where(F.isnull("digest")).select("doc_id", size, F.col("doc_id"))
+    alone = sets.where(F.isnull("digest")).select("doc_id", size, *if_alone.values())
     linkable = lookup(sets.where(F.isnotnull("digest")), by_digest, ["digest"])
-    return linkable.select("doc_id", size, "component_id").union(alone)
+    return linkable.select("doc_id", size, *if_alone).union(alone)

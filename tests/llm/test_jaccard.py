@@ -1,11 +1,12 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from doorstep.llm import jaccard
-from doorstep.llm.jaccard import drop_near_duplicates, similarity_components
+from doorstep.llm.jaccard import drop_near_duplicates, similarity_components, similarity_links
 from doorstep.llm.queries import jaccard_components
 from doorstep.llm.tables import read_table
 from tests.llm.corpora import (
@@ -19,20 +20,29 @@ from tests.llm.corpora import (
 )
 
 
-def all_pairs_components(texts, width=5, percent=80):
-    """Each id's set size and component, from comparing every pair."""
-    sets = {}
+def all_pairs(texts, width, percent):
+    """Each id's set, and the similarity of each linked pair, from comparing every pair."""
+    sets, links = {}, {}
     for number, text in texts.items():
         words = spaced_words(ascii_lower(text))
         starts = range(max(len(words) - width + 1, 1) if words else 0)
         sets[number] = {" ".join(words[at : at + width]) for at in starts}
-    component = {number: number for number in sets}
-    for one, other in combinations(sets, 2):
+    for one, other in combinations(sorted(sets), 2):
         common = len(sets[one] & sets[other])
-        if common and 100 * common >= percent * (len(sets[one]) + len(sets[other]) - common):
-            low, high = sorted((component[one], component[other]))
-            if low != high:
-                component = {n: low if own == high else own for n, own in component.items()}
+        union = len(sets[one]) + len(sets[other]) - common
+        if common and 100 * common >= percent * union:
+            links[one, other] = common / union
+    return sets, links
+
+
+def all_pairs_components(texts, width=5, percent=80):
+    """Each id's set size and component."""
+    sets, links = all_pairs(texts, width, percent)
+    component = {number: number for number in sets}
+    for one, other in links:
+        low, high = sorted((component[one], component[other]))
+        if low != high:
+            component = {n: low if own == high else own for n, own in component.items()}
     return {number: (number, len(sets[number]), component[number]) for number in sets}
 
 
@@ -44,20 +54,57 @@ def edited(draw, text, edits, vocabulary):
     return " ".join(words)
 
 
-@pytest.mark.parametrize(
-    ("width", "percent", "vocabulary"), [(5, 80, 5000), (2, 60, 12), (1, 75, 60)]
-)
-def test_components_equal_those_of_all_pairs(spark, width, percent, vocabulary):
-    draw = random.Random(width)
+def families(seed, vocabulary):
+    draw = random.Random(seed)
     texts = [prose(n, draw.randint(2, 120), vocabulary) for n in range(25)]
     while len(texts) < 400:
         texts.append(edited(draw, draw.choice(texts), draw.randint(0, 5), vocabulary))
     draw.shuffle(texts)
-    texts += ODD_TEXTS * 2
+    return texts + ODD_TEXTS * 2
+
+
+various_settings = pytest.mark.parametrize(
+    ("width", "percent", "vocabulary"), [(5, 80, 5000), (2, 60, 12), (1, 75, 60)]
+)
+
+
+@various_settings
+def test_components_equal_those_of_all_pairs(spark, width, percent, vocabulary):
+    texts = families(width, vocabulary)
     found = similarity_components(documents(spark, texts), width, percent, chunk_bytes=20_000)
     assert by_id(found) == all_pairs_components(dict(enumerate(texts)), width, percent)
 
 
+@various_settings
+def test_links_equal_those_of_all_pairs(spark, width, percent, vocabulary):
+    texts = families(width, vocabulary)
+    texts += [f"{prose(99, 60, vocabulary)} ending{n}" for n in range(12)]  # one prefix group
+    sets, links = all_pairs(dict(enumerate(texts)), width, percent)
+    first = {n: min(m for m in sets if sets[m] == own) if own else n for n, own in sets.items()}
+    degree = Counter(end for pair in links for end in pair)
+
+    found = similarity_links(documents(spark, texts), width, percent, chunk_bytes=20_000)
+    assert by_id(found.membership) == {n: (n, len(sets[n]), first[n], degree[n]) for n in sets}
+    assert sorted(found.pairs.collect()) == [
+        (a, b, similarity) for (a, b), similarity in links.items() if (first[a], first[b]) == (a, b)
+    ]
+
+
+def test_links_of_repeated_rows_null_ids_and_a_pair_on_the_threshold(spark):
+    words = prose(1, 104).split()
+    whole, most = " ".join(words), " ".join(words[:84])
+    rows = [(5, whole), (3, whole), (3, whole), (None, most), (8, None), (9, "")]
+    found = similarity_links(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.pairs.collect() == [(None, 3, 0.8)]
+    assert found.membership.orderBy("doc_id").collect() == [
+        (None, 80, None, 2),
+        (3, 100, 3, 2),
+        (5, 100, 3, 2),
+        (8, 0, 8, 0),
+        (9, 0, 9, 0),
+    ]
+
+
 def test_the_threshold_links_and_long_texts_count_to_their_end(spark):
     words, long = prose(1, 104).split(), prose(2, 60_000)
     texts = [" ".join(part) for part in (words, words[:84], words[21:])]
@@ -97,6 +144,7 @@ def test_a_row_that_is_repeated_very_often_is_one_document(spark):
 
 def test_no_rows(spark):
     assert similarity_components(documents(spark, [])).collect() == []
+    assert [table.collect() for table in similarity_links(documents(spark, []))] == [[], []]
 
 
 def test_the_query_equals_all_pairs(spark, medium_data):
