@@ -2,15 +2,17 @@
 
 A page is cut into chunks as soon as it is scanned, and no later step holds a whole payload. The
 writer streams a record's chunk rows into its gzip member, and the reader streams a member into
-chunk rows that carry the digest of all bytes so far. Each task handles whole archive files, through
-PyArrow's file systems.
+chunk rows that carry the digest of all bytes so far. Such rows can be filtered and written again,
+so records of any size pass through. Each task handles whole files, through PyArrow's file systems.
 """
 
+import hashlib
 import io
 import math
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
+from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
 from string import punctuation
@@ -34,14 +36,18 @@ ARCHIVE_BYTES = 16 * 2**20
 RESPONSE, REVISIT = "response", "revisit"
 
 _CHUNK_TABLE = (
-    "archive string, record_id string, chunk_no long, data binary, bytes_so_far long, "
-    "digest_so_far string, is_last boolean, fields map<string, string>, http_head binary"
+    "archive string, record_id string, record_no long, chunk_no long, data binary, "
+    "bytes_so_far long, digest_so_far string, is_last boolean, fields map<string, string>, "
+    "http_head binary"
 )
 _RECORD_OVERHEAD_BYTES = 512
 _BATCH_BYTES = 2 * 2**20
 _ROWS_AT_ONCE = 64
 _HEADER_ROW = -1
 
+# A record's fields, the size of its block, and the block piece by piece.
+_Record = tuple[dict[str, str], int, Iterable[bytes]]
+
 
 def write_archives(
     pages: DataFrame,
@@ -62,11 +68,8 @@ def write_archives(
     Each file is renamed into place when complete, and its name and content follow from the rows,
     so a retried task only replaces a file by its equal.
     """
-    folder = Folder(pages.sparkSession, path)
-    if folder.names():
-        raise FileExistsError(f"{path} is not empty")
-    folder.create()
-    uri, date = folder.uri(), (captured_at or datetime.now(UTC)).astimezone(UTC)
+    uri = _new_folder(pages.sparkSession, path)
+    date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     contents = pages.select("page_id", "url", payload.alias("payload"))
@@ -84,20 +87,24 @@ def write_archives(
         # All repeats of a row would reach the one task that writes its record.
         chunks = chunks.distinct()
     rows = chunks.unionByName(headers.withColumn("chunk_no", F.lit(_HEADER_ROW)), True)
+    archives = math.ceil((figures["bytes"] or 1) / archive_bytes)
+    return _pack(rows, partial(_page_record, date=date), uri, archives)
 
-    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, own_rows in groupby(_each_row(batches), itemgetter("archive")):
-            archive = f"{uri}/part-{number:06d}.warc.gz"
-            written = _write_archive(archive, own_rows, f"{date:%Y-%m-%dT%H:%M:%SZ}")
-            yield pa.record_batch({"archive": [archive], "records": [written]})
 
-    archives = math.ceil((figures["bytes"] or 1) / archive_bytes)
-    ordered = (
-        rows.withColumn("archive", F.pmod(F.hash("record"), archives))
-        .repartitionById(archives, "archive")
-        .sortWithinPartitions("record", "chunk_no")
-    )
-    return materialize(ordered.mapInArrow(write, "archive string, records long"), "archives")
+def write_chunks(chunks: DataFrame, path: str, archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
+    """Archive some records of :func:`read_chunks` in a new folder, and list ``(archive, records)``.
+
+    This filters or repacks archives whose records are too large for one value in Spark. The writer
+    repeats the running digest, so a missing or altered chunk fails the job. Fields are written
+    under their lower-case names, and of a repeated field only the last value. Records without an
+    id stay apart, repeated rows count once, and no rows make an empty folder. ``chunks`` are read
+    twice, first for their size.
+    """
+    uri = _new_folder(chunks.sparkSession, path)
+    [size] = chunks.agg(F.sum(F.length("data").cast("long") + _RECORD_OVERHEAD_BYTES)).first()
+    record = F.unhex(F.md5(F.to_json(F.struct("archive", "record_no")))).alias("record")
+    rows = chunks.select(record, "chunk_no", "data", "digest_so_far", "fields", "http_head")
+    return _pack(rows, _copied_record, uri, math.ceil((size or 1) / archive_bytes))
 
 
 def read_chunks(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -207,6 +214,34 @@ def _record_headers(records: DataFrame, min_revisit_bytes: int) -> tuple[DataFra
     return joined.select("record", header.alias("header")), figures
 
 
+def _new_folder(spark: SparkSession, path: str) -> str:
+    folder = Folder(spark, path)
+    if folder.names():
+        raise FileExistsError(f"{path} is not empty")
+    folder.create()
+    return folder.uri()
+
+
+def _pack(
+    rows: DataFrame, as_record: Callable[[Iterator[dict]], _Record], uri: str, archives: int
+) -> DataFrame:
+    """Deal ``rows(record, chunk_no, ...)`` into files. ``as_record`` gets one record's in order."""
+
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, own_rows in groupby(_each_row(batches), itemgetter("archive")):
+            archive = f"{uri}/part-{number:06d}.warc.gz"
+            records = (as_record(part) for _, part in groupby(own_rows, itemgetter("record")))
+            written = _write_archive(archive, records)
+            yield pa.record_batch({"archive": [archive], "records": [written]})
+
+    ordered = (
+        rows.withColumn("archive", F.pmod(F.hash("record"), archives))
+        .repartitionById(archives, "archive")
+        .sortWithinPartitions("record", "chunk_no")
+    )
+    return materialize(ordered.mapInArrow(write, "archive string, records long"), "archives")
+
+
 def _each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for start in range(0, len(batch), _ROWS_AT_ONCE):
@@ -219,27 +254,51 @@ def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{authority}{quote(path)}")
 
 
-def _write_archive(uri: str, rows: Iterable[dict], date: str) -> int:
-    """Write records from their header rows, each followed by its chunk rows. Returns how many."""
+def _write_archive(uri: str, records: Iterable[_Record]) -> int:
+    """Write one file, and return the number of its records."""
     files, path = _locate(uri)
     draft, written = f"{path}.{uuid4().hex}.open", 0
     with files.open_output_stream(draft, compression=None, buffer_size=_BATCH_BYTES) as out:
-        for record, own_rows in groupby(rows, itemgetter("record")):
-            header = next(own_rows)["header"]
-            http_head = (
-                "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
-                f"Content-Length: {header['bytes']}\r\n\r\n"
-            ).encode()
-            block, block_bytes = [http_head], len(http_head)
-            if not header["original"]:
-                block = chain(block, map(itemgetter("data"), own_rows))
-                block_bytes += header["bytes"]
-            warc_format.write_record(out, _fields(record, header, date), block_bytes, block)
-            written += 1
+        for written, record in enumerate(records, start=1):
+            warc_format.write_record(out, *record)
     files.move(draft, path)
     return written
 
 
+def _page_record(rows: Iterator[dict], date: str) -> _Record:
+    """A page's record, from its header row and the chunk rows that follow."""
+    record, header = itemgetter("record", "header")(next(rows))
+    http_head = (
+        "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
+        f"Content-Length: {header['bytes']}\r\n\r\n"
+    ).encode()
+    block, block_bytes = [http_head], len(http_head)
+    if not header["original"]:
+        block = chain(block, map(itemgetter("data"), rows))
+        block_bytes += header["bytes"]
+    return _fields(record, header, date), block_bytes, block
+
+
+def _copied_record(rows: Iterator[dict]) -> _Record:
+    """A record that was read as chunk rows, each of which has to continue its digest."""
+    first = next(rows)
+    fields = dict(first["fields"])
+
+    def block() -> Iterator[bytes]:
+        yield first["http_head"] or b""
+        digest = hashlib.sha1()
+        for number, repeats in groupby(chain([first], rows), itemgetter("chunk_no")):
+            data, expected = itemgetter("data", "digest_so_far")(next(repeats))
+            digest.update(data)
+            if warc_format.base32(digest.digest()) != expected:
+                record_id = fields.get("warc-record-id")
+                raise ValueError(f"chunk {number} doesn't continue the digest of {record_id}")
+            yield data
+
+    block_bytes = int(fields.pop("content-length"))
+    return fields, block_bytes, block()
+
+
 def _fields(record: bytes, header: dict, date: str) -> dict[str, str]:
     def urn(key: bytes) -> str:
         return f"<{UUID(bytes=key, version=3).urn}>"

@@ -20,6 +20,7 @@ class Chunk(NamedTuple):
     """A piece of a record's payload. A record without payload has one empty chunk."""
 
     record_id: str | None
+    record_no: int  # its place in the file, which tells records apart where ids fail to
     chunk_no: int
     data: bytes
     bytes_so_far: int
@@ -51,9 +52,8 @@ def write_record(
 
 def read_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[Chunk]:
     """The payloads of all records of an uncompressed stream, with their SHA-1 after each chunk."""
-    while version := stream.readline(MAX_HEAD_BYTES):
-        if not version.strip():
-            continue
+    lines = iter(lambda: stream.readline(MAX_HEAD_BYTES), b"")
+    for place, version in enumerate(filter(bytes.strip, lines)):
         if not version.startswith(b"WARC/"):
             raise MalformedArchive(f"a record starts with {version[:40]!r}")
         fields = _parse_fields(_read_head(stream, MAX_HEAD_BYTES))
@@ -73,7 +73,7 @@ def read_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[Chunk]:
                 raise MalformedArchive(f"record {record_id} is cut short")
             digest.update(data)
             so_far, is_last = base32(digest.digest()), end == payload_bytes
-            yield Chunk(record_id, number, data, end, so_far, is_last, fields, http_head)
+            yield Chunk(record_id, place, number, data, end, so_far, is_last, fields, http_head)
 
 
 def _read_head(stream: BinaryIO, most_bytes: int) -> bytes:

@@ -5,10 +5,11 @@ from hashlib import sha1
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from doorstep.llm.queries import archived_pages
 from doorstep.llm.tables import read_table
-from doorstep.llm.warc import read_chunks, summarise_records, write_archives
+from doorstep.llm.warc import read_chunks, summarise_records, write_archives, write_chunks
 from tests.llm.corpora import by_id, with_clashing_columns
 
 LONG = "é\U0001f600<p>" * 40_000
@@ -101,9 +102,48 @@ def test_foreign_archives_are_read_and_damaged_ones_named(spark, tmp_path):
         read_chunks(spark, str(tmp_path)).collect()
 
 
+def test_chosen_records_are_repacked_chunk_by_chunk(spark, archives, tmp_path):
+    def contents(chunks):
+        rows = chunks.drop("archive", "record_no").orderBy("record_id", "chunk_no")
+        return rows.collect()
+
+    wanted = "fields['warc-target-uri'] != 'http://a.example/'"
+    chunks = with_clashing_columns(read_chunks(spark, str(archives), 999).where(wanted))
+    listed = write_chunks(chunks.union(chunks), str(tmp_path), archive_bytes=200_000).collect()
+    assert sum(row.records for row in listed) == 6 and len(listed) > 1
+    copied = read_chunks(spark, str(tmp_path))
+    assert contents(copied) == contents(read_chunks(spark, str(archives)).where(wanted))
+
+
+@pytest.mark.parametrize("fault", ["first lost", "inner lost", "last lost", "altered"])
+def test_a_lost_or_altered_chunk_leaves_no_archive(spark, archives, tmp_path, fault):
+    chunks = read_chunks(spark, str(archives)).where("fields['warc-page-id'] = '6'")
+    # The damage is made up for the test.
+    damaged = {
+        "first lost": chunks.where("chunk_no != 0"),
+        "inner lost": chunks.where("chunk_no != 2"),
+        "last lost": chunks.where("NOT is_last"),
+        "altered": chunks.withColumn("data", F.overlay("data", F.lit(b"?"), 1)),
+    }[fault]
+    with pytest.raises(PythonException, match="doesn't continue the digest|a block announced as"):
+        write_chunks(damaged, str(tmp_path))
+    assert list(tmp_path.glob("*.warc.gz")) == []
+
+
+def test_records_without_an_id_are_repacked_apart(spark, tmp_path):
+    # Records made up for the test, which lack the id that the standard demands.
+    records = [f"WARC/1.0\r\nContent-Length: 3\r\n\r\n{word}\r\n\r\n" for word in ("one", "two")]
+    (tmp_path / "a.warc").write_bytes("".join(records).encode())
+    write_chunks(read_chunks(spark, str(tmp_path / "a.warc"), 2), str(tmp_path / "copy"))
+    copied = read_chunks(spark, str(tmp_path / "copy")).collect()
+    assert sorted(row.data for row in copied) == [b"one", b"two"]
+
+
 def test_no_pages(spark, tmp_path):
     assert write(pages_of(spark, []), tmp_path / "none").collect() == []
-    assert summarise_records(read_chunks(spark, str(tmp_path / "none"))).collect() == []
+    chunks = read_chunks(spark, str(tmp_path / "none"))
+    assert summarise_records(chunks).collect() == []
+    assert write_chunks(chunks, str(tmp_path / "copy")).collect() == []
 
 
 def test_the_query_returns_every_page(spark, medium_data):
