@@ -153,7 +153,7 @@ class VersionedTable:
         return Version(known.number + 1, known.files, batch or known.batch, known.notes | notes)
 
     def _having(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
-        """Files are sorted by key, so Parquet's statistics skip all outside the keys' ranges.
+        """The ``rows`` with these keys. Parquet's statistics skip the files outside their ranges.
 
         Keys of each length get a range of their own, lest a few odd ones span the whole table.
         """
@@ -178,7 +178,8 @@ class VersionedTable:
         if small:
             content = content.union(self.scan(small))
         if version.files and self.key:
-            content = content.sort(*self._partition_by, *self.key)
+            # By age first, so that settled rows end up in files that are never rewritten.
+            content = content.sort(*self._partition_by, "_version", *self.key)
         elif small or self._partition_by:
             content = content.hint("rebalance", *self._partition_by)
         untouched = dict(version.files)

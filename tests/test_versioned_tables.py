@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from doorstep import schemas
+from doorstep.session import session_settings
 from doorstep.sources import versioned
 from doorstep.sources.versioned import ConcurrentWriteError, VersionedTable
 from tests.building import frame
@@ -124,6 +125,23 @@ def test_an_upsert_reads_and_rewrites_only_the_files_around_its_keys(open_table,
     assert any(name.endswith(history.name) for name in table.version.files)
 
 
+def test_with_random_keys_the_rewritten_rows_do_not_grow_with_history(spark, open_table):
+    def upsert_batch(number):
+        """A hundred new keys, and again the hundred of the batch before."""
+        ids = spark.range(100 * number, 100 * number + 200, numPartitions=1)
+        table.upsert(ids.select(F.md5(ids.id.cast("string")), F.lit(number)).toDF("key", "value"))
+
+    table = open_table()
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "100"}):
+        for number in range(5):
+            upsert_batch(number)
+        earlier = table.version.files
+        upsert_batch(5)
+    assert table.scan(table.version.files.keys() - earlier.keys()).count() == 300
+    expected = [(number, 100) for number in range(5)] + [(5, 200)]
+    assert tuples(table.read().groupBy("value").count()) == expected
+
+
 def test_replaced_files_go_after_their_grace_period_unless_another_run_wrote_them(open_table, rows):
     open_table().overwrite(rows(("a", 1)).coalesce(1))
     table = open_table()
