@@ -21,9 +21,10 @@ from doorstep.lake.jobs import read_curated
 from doorstep.sources.layers import LakePaths
 from doorstep.sources.topic import KafkaTopic, topic_at
 from doorstep.streaming.boards import StatusBoard, VerdictBoard
-from doorstep.streaming.bounded_stitch import FinalOrders, StretchOrders
+from doorstep.streaming.bounded_stitch import StretchOrders
 from doorstep.streaming.deadlines import LateDeliveryAlerts, OrphanOrders
 from doorstep.streaming.driver_sessions import DriverSessions
+from doorstep.streaming.final_orders import FinalOrders
 from doorstep.streaming.heavy_hitters import BusiestRestaurants
 from doorstep.streaming.hygiene import DistinctEvents, ValidatedMessages
 from doorstep.streaming.order_lake import StreamedOrders

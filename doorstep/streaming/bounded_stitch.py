@@ -1,32 +1,27 @@
 """Stitching on the broker's clock instead of the wall clock, so that a replay gives equal results.
 
-Both jobs group an order's messages into session windows over ``received_at``. They run wholly in
-the JVM, only ever append, and release an order's state when its session closes. Messages that
+The job groups an order's messages into session windows over ``received_at``. It runs wholly in
+the JVM, only ever appends, and releases an order's state when its session closes. Messages that
 come after their time go to the job's ``lagging`` table.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from doorstep import schemas
-from doorstep.events.codec import is_timely, usable_events
-from doorstep.events.stitching import completed_orders, first_milestones, latest_milestones
+from doorstep.events.codec import usable_events
+from doorstep.events.stitching import completed_orders, latest_milestones
 from doorstep.functions.times import interval_text
-from doorstep.operators.ranking import first_per_group
-from doorstep.rules import IDLE_TIMEOUT, MILESTONES, TIMELY_WITHIN
+from doorstep.rules import IDLE_TIMEOUT
 from doorstep.sources.versioned import VersionedTable
 from doorstep.streaming.lagging import LaggingMessages
 from doorstep.streaming.subscription import Subscription
 
-# The longest preparation, and the longest ride, that still count as one order.
-MAX_STAGE = timedelta(hours=2)
-
-_ORDER_ID = schemas.schema(order_id=schemas.TEXT)
 _STRETCH_ORDER = schemas.schema(
-    schemas.schema(_ORDER_ID, stretch_start=schemas.TIMESTAMP),
+    schemas.schema(order_id=schemas.TEXT, stretch_start=schemas.TIMESTAMP),
     schemas.ORDER_PARTIES,
     schemas.ORDER_TIMES,
     schemas.TRIP_MEASURES,
@@ -46,56 +41,12 @@ class StretchOrders:
 
     def start(self, subscription: Subscription) -> StreamingQuery:
         messages = subscription.messages()
-        stretches = _sessions(_clocked_events(messages, subscription), self._idle_timeout)
-        milestones = stretches.agg(*latest_milestones())
+        # Every message advances the watermark, usable or not.
+        clocked = messages.withWatermark("received_at", interval_text(subscription.clock_skew))
+        stretch = F.session_window("received_at", interval_text(self._idle_timeout))
+        milestones = usable_events(clocked).groupBy("order_id", stretch).agg(*latest_milestones())
         started = milestones.withColumn("stretch_start", F.col("session_window.start"))
         orders = completed_orders(started, "stretch_start").select(_STRETCH_ORDER.names)
         return self.lagging.start_beside(
             subscription, "idle_timeout_stitch", messages, orders, self._orders.append
         )
-
-
-class FinalOrders:
-    """Orders stitched from the first timely message of each status, emitted once and never revised.
-
-    Spark's state holds only the last hours. The ids of closed orders are kept in a table, so
-    that an id which comes back days later is not emitted again.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._orders = VersionedTable(spark, f"{path}/orders", schemas.STITCHED_ORDER)
-        self._closed = VersionedTable(spark, f"{path}/closed", _ORDER_ID, _ORDER_ID.names)
-        self.lagging = LaggingMessages(spark, f"{path}/lagging")
-
-    def read(self) -> DataFrame:
-        return self._orders.read()
-
-    def start(self, subscription: Subscription) -> StreamingQuery:
-        counts = is_timely() & F.col("status").isin(*MILESTONES)
-        messages = subscription.messages()
-        events = _clocked_events(messages, subscription).where(counts)
-        # The longest wait between two messages that can still belong to one valid order.
-        longest_wait = MAX_STAGE + 2 * TIMELY_WITHIN + subscription.clock_skew
-        sessions = _sessions(events, longest_wait).agg(*first_milestones())
-        return self.lagging.start_beside(
-            subscription, "time_bounded_stitch", messages, sessions, self._close
-        )
-
-    def _close(self, sessions: DataFrame, batch: str) -> None:
-        first = first_per_group(sessions, ["order_id"], ["session_window.start"])
-        unseen = first.join(self._closed.read(keys=sessions), "order_id", "left_anti")
-        prep, ride = F.col("prep_time_min"), F.col("delivery_time_min")
-        limit = MAX_STAGE / timedelta(minutes=1)
-        plausible = prep.between(0, limit) & ride.between(0, limit)
-        self._orders.append(completed_orders(unseen).where(plausible), batch)
-        self._closed.append(sessions, batch)
-
-
-def _clocked_events(messages: DataFrame, subscription: Subscription) -> DataFrame:
-    """Usable events, with a watermark that every message advances, usable or not."""
-    delay = interval_text(subscription.clock_skew)
-    return usable_events(messages.withWatermark("received_at", delay))
-
-
-def _sessions(events: DataFrame, gap: timedelta) -> GroupedData:
-    return events.groupBy("order_id", F.session_window("received_at", interval_text(gap)))

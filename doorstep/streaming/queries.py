@@ -22,10 +22,11 @@ from doorstep.streaming import bounded_stitch, stitch
 from doorstep.streaming.boards import StatusBoard, VerdictBoard
 from doorstep.streaming.deadlines import LateDeliveryAlerts, OrphanOrders
 from doorstep.streaming.driver_sessions import DriverSessions
+from doorstep.streaming.final_orders import FinalOrders
 from doorstep.streaming.heavy_hitters import BusiestRestaurants
 from doorstep.streaming.hygiene import DistinctEvents, ValidatedMessages
 from doorstep.streaming.order_lake import StreamedOrders
-from doorstep.streaming.replay import StartJob, TopicReplay, catch_up, measure_clock_skew
+from doorstep.streaming.replay import StartJob, TopicReplay, catch_up
 from doorstep.streaming.subscription import BatchHandler
 from doorstep.streaming.timely import UntimelyEvents
 from doorstep.streaming.warehouse_feed import to_warehouse
@@ -117,11 +118,8 @@ def stream_wall_clock_expiry(
 
 def stream_stitch_time_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose stages each took up to two hours, from their first timely messages."""
-    orders = bounded_stitch.FinalOrders(spark, _output(spark))
-    messages = read_messages(spark, data_dir)
-    # "First" goes by offset, so an order has to stay open for as long as the clock steps back.
-    replay = TopicReplay(spark, clock_skew=measure_clock_skew(messages))
-    replay.run_until_closed(messages, orders.start)
+    orders = FinalOrders(spark, _output(spark))
+    _replay(spark, data_dir, orders.start)
     return orders.read()
 
 

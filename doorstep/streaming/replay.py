@@ -8,7 +8,6 @@ import math
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import timedelta
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +28,6 @@ MIN_BATCHES = 2
 BYTES_PER_CORE_AND_BATCH = 128 * 2**20
 MESSAGES_PER_CORE_AND_BATCH = 2_000_000
 
-_CLOCK_READINGS = 1024
 # Longer than any window or session stays open.
 _CLOSING_SILENCE = timedelta(days=2)
 
@@ -52,12 +50,7 @@ def catch_up(spark: SparkSession, topic: FolderTopic, start_job: StartJob) -> No
 class TopicReplay:
     """A private topic and checkpoint in scratch space."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        starting_position: StartingPosition = "earliest",
-        clock_skew: timedelta = Subscription.clock_skew,
-    ):
+    def __init__(self, spark: SparkSession, starting_position: StartingPosition = "earliest"):
         self._folder = Folder(spark, scratch_folder(spark, "replay"))
         self._topic = FolderTopic(self._folder.path_of("topic"))
         Folder(spark, self._topic.path).create()
@@ -67,7 +60,6 @@ class TopicReplay:
             self._folder.path_of("checkpoint"),
             starting_position,
             trigger_interval=timedelta(0),
-            clock_skew=clock_skew,
             idle_batches=False,
         )
 
@@ -98,7 +90,7 @@ class TopicReplay:
         batch = F.size(F.filter(F.lit(bounds), lambda bound: bound < arrival))
 
         # Two empty messages from long after the end: one moves the watermark, one applies it.
-        end = last + microseconds(_CLOSING_SILENCE + 2 * self.subscription.clock_skew)
+        end = last + microseconds(_CLOSING_SILENCE)
         closing = messages.sparkSession.range(count - 1, count + 1, numPartitions=1).select(
             F.col("id").alias("batch"), F.timestamp_micros(F.lit(end)).alias("received_at")
         )
@@ -117,14 +109,3 @@ class TopicReplay:
                     self._folder.move(f"{waiting}/batch={batch}", f"topic/{waiting}-{batch}")
                 for query in queries:
                     query.processAllAvailable()
-
-
-def measure_clock_skew(messages: DataFrame) -> timedelta:
-    """A bound on how long before one with a smaller offset any of the messages arrived."""
-    arrival = F.unix_micros("received_at")
-    ranges = messages.groupBy(OffsetSpan.of(messages).ranges(_CLOCK_READINGS))
-    extremes = ranges.agg(F.min(arrival).alias("first"), F.max(arrival).alias("last"))
-    readings = sorted(extremes.collect())
-    reached = accumulate((reading.last for reading in readings), max)
-    steps_back = [latest - each.first for latest, each in zip(reached, readings, strict=True)]
-    return timedelta(seconds=1, microseconds=max(steps_back, default=0))

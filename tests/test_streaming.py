@@ -21,9 +21,10 @@ from doorstep.sources.topic import FolderTopic, LinesTopic
 from doorstep.specs import expand, sql_spec
 from doorstep.streaming import queries, replay, stitch
 from doorstep.streaming.boards import VerdictBoard
-from doorstep.streaming.bounded_stitch import FinalOrders, StretchOrders
+from doorstep.streaming.bounded_stitch import StretchOrders
 from doorstep.streaming.deadlines import LateDeliveryAlerts, OrphanOrders
 from doorstep.streaming.driver_sessions import DriverSessions
+from doorstep.streaming.final_orders import FinalOrders
 from doorstep.streaming.heavy_hitters import BusiestRestaurants
 from doorstep.streaming.hygiene import DistinctEvents
 from doorstep.streaming.order_lake import StreamedOrders
@@ -231,7 +232,7 @@ def test_a_timed_out_stretch_is_emitted_and_leaves_the_state(topic):
     assert tuples(state.select("key.order_id")) == [("open",)]
 
 
-@pytest.mark.parametrize("job", [StretchOrders, FinalOrders, DriverSessions])
+@pytest.mark.parametrize("job", [StretchOrders, DriverSessions])
 def test_messages_behind_the_watermark_are_kept_and_counted(topic, job):
     table, lagging = job(topic.spark, topic.output), lifecycle("lagging", at(-600))
     topic.run(table.start, lifecycle("first"))
@@ -240,6 +241,29 @@ def test_messages_behind_the_watermark_are_kept_and_counted(topic, job):
     assert table.lagging.count() == 4
 
 
+def test_a_final_order_comes_at_once_and_only_once_however_far_it_lags(topic):
+    orders, split = FinalOrders(topic.spark, topic.output), lifecycle("split")
+    topic.run(orders.start, [*lifecycle("first"), *split[:3], (at(30 * 1440), None)])
+    assert tuples(orders.read(), "order_id") == [("first",)]
+
+    lagging, again = lifecycle("lagging", at(-600)), lifecycle("first", at(5000))
+    topic.run(orders.start, lagging + again + split[3:] + lifecycle("open")[:1])
+    expected = [("first", NOON), ("lagging", at(-600)), ("split", NOON)]
+    assert tuples(orders.read(), "order_id", "time_ordered") == expected
+    with_milestones = orders.progress.read().dropna("all", subset=list(MILESTONES))
+    assert tuples(with_milestones, "order_id") == [("open",)]
+
+
+def test_a_final_order_comes_once_if_the_job_fails_before_closing_it(topic, monkeypatch):
+    failing = FinalOrders(topic.spark, topic.output)
+    monkeypatch.setattr(failing.progress, "upsert", Mock(side_effect=OSError("outage")))
+    with pytest.raises(StreamingQueryException, match="outage"):
+        topic.run(failing.start, lifecycle("A") + lifecycle("B")[:3])
+    orders = FinalOrders(topic.spark, topic.output)
+    topic.run(orders.start, lifecycle("A") + lifecycle("B")[3:])
+    assert tuples(orders.read(), "order_id") == [("A",), ("B",)]
+
+
 def test_window_counts_take_in_messages_however_far_they_lag(topic):
     counts = StatusCounts(topic.spark, topic.output)
     topic.run(counts.start, lifecycle("A")[:1] + lifecycle("later", at(6000)))
