@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from doorstep.llm import warc_format
-from doorstep.llm.tables import salted_join
+from doorstep.llm.tables import HOT_KEYS, salted_join
 from doorstep.sources.files import Folder
 from doorstep.sources.scratch import materialize, materialize_measured
 
@@ -77,16 +77,19 @@ def write_archives(
     identity = F.to_json(F.struct("page_id", "url", "content"))
     records = contents.withColumn("record", F.unhex(F.md5(identity)))
 
-    headers, figures = _record_headers(records, min_revisit_bytes)
+    described, figures = _describe(records)
+    firsts = materialize(_repeated_payloads(described, min_revisit_bytes), "repeated-payloads")
     pieces = F.transform(
         F.sequence(F.lit(1), F.greatest(F.length("payload"), F.lit(1)), F.lit(chunk_bytes)),
         lambda start: F.substring("payload", start, chunk_bytes),
     )
-    chunks = records.select("record", F.posexplode(pieces).alias("chunk_no", "data"))
+    wanted = _without_bulky_revisits(records, firsts)
+    chunks = wanted.select("record", F.posexplode(pieces).alias("chunk_no", "data"))
     if figures["repeats"]:
         # All repeats of a row would reach the one task that writes its record.
         chunks = chunks.distinct()
-    rows = chunks.unionByName(headers.withColumn("chunk_no", F.lit(_HEADER_ROW)), True)
+    headers = _record_headers(described, firsts).withColumn("chunk_no", F.lit(_HEADER_ROW))
+    rows = chunks.unionByName(headers, allowMissingColumns=True)
     archives = math.ceil((figures["bytes"] or 1) / archive_bytes)
     return _pack(rows, partial(_page_record, date=date), uri, archives)
 
@@ -174,9 +177,9 @@ def summarise_records(chunks: DataFrame) -> DataFrame:
     )
 
 
-def _record_headers(records: DataFrame, min_revisit_bytes: int) -> tuple[DataFrame, dict]:
-    """``(record, header)`` for each distinct record; their ``bytes`` and number of ``repeats``."""
-    described, figures = materialize_measured(
+def _describe(records: DataFrame) -> tuple[DataFrame, dict]:
+    """Each distinct record without its payload; their ``bytes`` and number of ``repeats``."""
+    return materialize_measured(
         records.groupBy(
             "record",
             "page_id",
@@ -191,15 +194,35 @@ def _record_headers(records: DataFrame, min_revisit_bytes: int) -> tuple[DataFra
             "repeats": F.count_if(F.col("count") > 1),
         },
     )
-    firsts = (
+
+
+def _repeated_payloads(described: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """Each ``content`` that is revisited, its ``first`` record and the ``bytes`` of all copies."""
+    return (
         described.where(F.col("bytes") >= min_revisit_bytes)
         .groupBy("content")
         .agg(
             F.min(F.struct(F.isnull("page_id"), "page_id", "record", "url")).alias("first"),
             F.count("*").alias("copies"),
+            F.sum("bytes").alias("bytes"),
         )
         .where(F.col("copies") > 1)
     )
+
+
+def _without_bulky_revisits(records: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Spare the shuffle the chunks of most revisits. The writer skips those of the others.
+
+    Only the ``HOT_KEYS`` payloads whose copies weigh most are broadcast, at 48 bytes each.
+    """
+    bulkiest = firsts.orderBy(F.desc("bytes"), "content").limit(HOT_KEYS)
+    responses = bulkiest.select("content", "first.record").toDF("stored_content", "response")
+    revisits = F.expr("content = stored_content AND record != response")
+    return records.join(F.broadcast(responses), revisits, "left_anti")
+
+
+def _record_headers(described: DataFrame, firsts: DataFrame) -> DataFrame:
+    """``(record, header)``, in which a revisit names its ``original``."""
     original = F.when(
         F.col("first.record") != F.col("record"), F.struct("first.record", "first.url")
     )
@@ -210,8 +233,9 @@ def _record_headers(records: DataFrame, min_revisit_bytes: int) -> tuple[DataFra
         "sha1",
         original.alias("original"),
     )
-    joined = salted_join(described, firsts, "content", spread_by="record", how="left")
-    return joined.select("record", header.alias("header")), figures
+    originals = firsts.select("content", "first")
+    joined = salted_join(described, originals, "content", spread_by="record", how="left")
+    return joined.select("record", header.alias("header"))
 
 
 def _new_folder(spark: SparkSession, path: str) -> str:

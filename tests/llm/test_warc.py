@@ -2,11 +2,13 @@ import gzip
 from base64 import b32encode
 from datetime import UTC, datetime
 from hashlib import sha1
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from doorstep.llm import warc
 from doorstep.llm.queries import archived_pages
 from doorstep.llm.tables import read_table
 from doorstep.llm.warc import read_chunks, summarise_records, write_archives, write_chunks
@@ -89,6 +91,17 @@ def test_a_hot_payload_and_payloads_too_small_to_revisit(spark, tmp_path):
     assert dict(records.groupBy("refers_to").count().collect()) == {None: 6, "5": 1994}
 
 
+def test_the_bulkiest_revisits_stay_out_of_the_shuffle(spark, tmp_path, monkeypatch):
+    pack = Mock(wraps=warc._pack)
+    monkeypatch.setattr(warc, "_pack", pack)
+    monkeypatch.setattr(warc, "HOT_KEYS", 1)
+    write(pages_of(spark, [(n, None, "hot" if n > 2 else "rare") for n in range(100)]), tmp_path)
+    shuffled = pack.call_args.args[0].groupBy(F.col("data").cast("string")).count()
+    assert dict(shuffled.collect()) == {None: 100, "hot": 1, "rare": 3}
+    records = summarise_records(read_chunks(spark, str(tmp_path))).where("intact")
+    assert dict(records.groupBy("refers_to").count().collect()) == {None: 2, "0": 2, "3": 96}
+
+
 def test_foreign_archives_are_read_and_damaged_ones_named(spark, tmp_path):
     # A record made up for the test, with a wrong digest; later it is cut short on purpose.
     head = f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Payload-Digest: sha1:{digest(b'')}\r\n"
