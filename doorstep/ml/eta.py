@@ -82,7 +82,7 @@ def fit_forest(
     examples: DataFrame, categorical: Sequence[str] = CATEGORICAL_FEATURES
 ) -> PipelineModel:
     """The forest, fitted on the training side of ``examples``."""
-    return training_set(examples, categorical).fit(forest())
+    return training_set(examples, categorical).fit_forest(forest())
 
 
 def run_training(star: Star, folder: ModelFolder) -> Training:

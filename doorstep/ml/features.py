@@ -36,6 +36,11 @@ def encode_orders(orders: DataFrame, train: DataFrame) -> DataFrame:
     )
 
 
+def index_column(column: str) -> str:
+    """The column in which the encoder numbers a feature's categories."""
+    return f"{column}_index"
+
+
 def fit_encoder(train: DataFrame, categories: Mapping[str, Sequence[str]]) -> PipelineModel:
     """The stages that build the feature vector. They are saved as part of each model."""
     # Spark names each vector entry after its value, and a name must not be empty.
@@ -45,7 +50,7 @@ def fit_encoder(train: DataFrame, categories: Mapping[str, Sequence[str]]) -> Pi
     prepared = stages[0].transform(train)
     for column, values in categories.items():
         # The indexer numbers unknown values last, and the encoder drops the last category.
-        labels, index = [f"{column}={value}" for value in values], f"{column}_index"
+        labels, index = [f"{column}={value}" for value in values], index_column(column)
         indexer = StringIndexerModel.from_labels(labels, f"{column}{_TAGGED}", index, "keep")
         encoder = OneHotEncoder(inputCol=index, outputCol=f"{column}_one_hot")
         stages += [indexer, encoder.fit(indexer.transform(prepared))]

@@ -5,16 +5,21 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from doorstep.functions.numbers import is_finite
 from doorstep.ml.examples import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES, is_test
-from doorstep.ml.features import FEATURES, fit_encoder
+from doorstep.ml.features import FEATURES, category_counts, fit_encoder, index_column
+from doorstep.ml.large_forest import grow_forest
 
 _MIN_TASKS = 8
 _MIN_ROWS_PER_TASK = 2_000
 _MAX_ROWS_PER_TASK = 250_000
 
+# Spark ML's own forest costs rows times vector entries for each tree, and suits up to this many.
+_MAX_SMALL_FOREST_ENTRIES = 1_000_000
+
 
 class NoTrainingRows(ValueError):
     """There is nothing to learn from."""
@@ -26,6 +31,7 @@ class TrainingSet:
 
     rows: DataFrame
     encoder: PipelineModel
+    row_count: int
 
     def fit(self, estimator: Estimator) -> PipelineModel:
         encoded = self.encoder.transform(self.rows).select(FEATURES, estimator.getLabelCol())
@@ -35,6 +41,15 @@ class TrainingSet:
         finally:
             encoded.unpersist()
 
+    def fit_forest(self, forest: RandomForestRegressor) -> PipelineModel:
+        """Like :meth:`fit` for a forest whose splits may use every feature, at any size."""
+        counts = {index_column(name): n for name, n in category_counts(self.encoder).items()}
+        entries = self.row_count * (sum(counts.values()) + len(NUMERIC_FEATURES))
+        if entries <= _MAX_SMALL_FOREST_ENTRIES:
+            return self.fit(forest)
+        model = grow_forest(self.encoder.transform(self.rows), counts, NUMERIC_FEATURES, forest)
+        return PipelineModel([*self.encoder.stages, model])
+
 
 def training_set(
     examples: DataFrame, categorical: Sequence[str] = CATEGORICAL_FEATURES, label: str = LABEL
@@ -51,7 +66,7 @@ def training_set(
 
     categories = {name: sorted({each[name] for each in combinations}) for name in categorical}
     rows = repeatable_layout(train, row_count, train.columns)
-    return TrainingSet(rows, fit_encoder(train, categories))
+    return TrainingSet(rows, fit_encoder(train, categories), row_count)
 
 
 def repeatable_layout(rows: DataFrame, row_count: int, identity: Sequence[str]) -> DataFrame:
