@@ -4,9 +4,10 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +19,8 @@ from doorstep.ml.examples import (
     SEED,
     stored_examples,
 )
-from doorstep.ml.features import category_counts
+from doorstep.ml.features import category_counts, index_column
+from doorstep.ml.leaf_tables import MAX_DEPTH, LeafTables
 from doorstep.ml.metrics import PREDICTION, held_out, metrics_by_distance
 from doorstep.ml.training import training_set
 from doorstep.session import run_concurrently
@@ -113,7 +115,7 @@ def predict(
         *[F.when(wanted, F.col(each)).otherwise(0).alias(each) for each in NUMERIC_FEATURES],
     )
     prediction = F.when(F.col("wanted"), F.col(PREDICTION)).alias(name)
-    return model.transform(inputs).select("row.*", prediction)
+    return _transform(model, inputs).select("row.*", prediction)
 
 
 def feature_importance(spark: SparkSession, model: PipelineModel) -> DataFrame:
@@ -134,3 +136,19 @@ def feature_importance(spark: SparkSession, model: PipelineModel) -> DataFrame:
     ranked = sorted(shares, key=lambda feature: (-shares[feature], feature))
     columns = [ranked, [shares[feature] for feature in ranked], range(1, len(ranked) + 1)]
     return spark.createDataFrame(pa.table(columns, names=_IMPORTANCE.names), _IMPORTANCE)
+
+
+def _transform(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """The same as ``model.transform``, but a shallow forest is evaluated through its tables."""
+    *encoder, learned = model.stages
+    if not isinstance(learned, RandomForestRegressionModel) or learned.getMaxDepth() > MAX_DEPTH:
+        return model.transform(rows)
+    categories = category_counts(model)
+    tables = LeafTables(learned.toDebugString, list(categories.values()), len(NUMERIC_FEATURES))
+
+    @F.pandas_udf("double")
+    def forest_mean(*columns: pd.Series) -> pd.Series:
+        return pd.Series(tables.predict([column.to_numpy(float) for column in columns]))
+
+    prediction = forest_mean(*map(index_column, categories), *NUMERIC_FEATURES)
+    return PipelineModel(encoder).transform(rows).withColumn(PREDICTION, prediction)

@@ -70,3 +70,13 @@ def test_every_tree_draws_every_row_on_its_own():
     assert abs(np.corrcoef(counts.T) - np.eye(50)).max() < 0.04
     assert abs(np.corrcoef(counts[1:].ravel(), counts[:-1].ravel())[0, 1]) < 0.01
     assert (bagging.bootstrap_counts(np.array([7]), trees=50, seed=42) == counts[7]).all()
+
+
+def test_predictions_need_no_tree_walk_and_equal_spark_mls_to_the_last_bit(spark, monkeypatch):
+    train = training.training_set(trips(spark, 1000, distances=20), CATEGORICAL)
+    model = train.fit(eta.forest(trees=20))
+    # Every second distance lies exactly on a threshold, and the rare vehicles are unseen.
+    rows = trips(spark, 1000, distances=40, rare_vehicles=50)
+    expected = sorted(tuples(model.transform(rows), "order_id", "predicted_min"))
+    monkeypatch.setattr(type(model.stages[-1]), "transform", Mock(side_effect=AssertionError))
+    assert sorted(tuples(eta.predict(model, rows), "order_id", "predicted_min")) == expected
