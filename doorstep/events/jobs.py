@@ -67,7 +67,10 @@ def republish_orders(curated: DataFrame, output: str) -> DataFrame:
     return identify(curated.sparkSession.read.text(path))
 
 
-def write_lifecycle_lines(curated: DataFrame, path: str) -> None:
-    """Replace ``path`` with the orders' messages, in files small enough for micro-batches."""
-    lines = encode_lifecycles(curated).select("value")
-    lines.write.mode("overwrite").option("maxRecordsPerFile", _LINES_PER_FILE).text(path)
+def write_lifecycle_lines(curated: DataFrame, path: str, compression: str = "gzip") -> None:
+    """Replace ``path`` with the orders' messages, in files small enough for micro-batches.
+
+    An order's four lines are nearly alike, so the text is compressed, unless told ``none``.
+    """
+    writer = encode_lifecycles(curated).select("value").write.mode("overwrite")
+    writer.option("maxRecordsPerFile", _LINES_PER_FILE).text(path, compression)

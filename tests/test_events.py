@@ -1,3 +1,4 @@
+import gzip
 import json
 
 import pytest
@@ -8,8 +9,19 @@ from doorstep.events import jobs, queries
 from doorstep.events.codec import decode, usable_events
 from doorstep.events.stitching import stitch_orders
 from doorstep.lake.sandbox import curated_orders
+from doorstep.sources.topic import LinesTopic
 from doorstep.streaming.queries import events_quarantine
-from tests.building import NOON, at, lifecycle, messages, numbered, payload, write_data_folder
+from tests.building import (
+    NOON,
+    at,
+    curated,
+    lifecycle,
+    messages,
+    numbered,
+    payload,
+    raw_order,
+    write_data_folder,
+)
 from tests.comparing import assert_same_table, records, tuples
 
 
@@ -93,3 +105,14 @@ def test_a_repeated_backfill_adds_no_rows(spark, tmp_path):
     for _ in range(2):
         orders = jobs.backfill_orders(topic, str(tmp_path))
     assert tuples(orders, "order_id", "city") == [("A", "Port Velmora"), ("B", None)]
+
+
+def test_lifecycle_lines_take_a_fraction_of_their_length_on_disk(spark, tmp_path):
+    orders = curated(spark, *[raw_order(f"O{number}", city="Škoda") for number in range(200)])
+    jobs.write_lifecycle_lines(orders, str(tmp_path / "lines"))
+    stored = [file.read_bytes() for file in (tmp_path / "lines").glob("part-*")]
+    text = b"".join(map(gzip.decompress, stored))
+    assert sum(map(len, stored)) < len(text) / 5
+    read = tuples(LinesTopic(str(tmp_path / "lines")).read(spark), "value")
+    assert len(read) == 800
+    assert sorted(value for (value,) in read) == sorted(text.decode().splitlines())
