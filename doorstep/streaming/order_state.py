@@ -6,7 +6,6 @@ package and the package needn't be installed on executors.
 
 import sys
 from collections.abc import Iterable, Iterator
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -34,13 +33,20 @@ _NEWS = pa.schema(
 )
 
 # An order's messages lie minutes apart, so several of Spark's small batches are folded together.
-_BATCHES_PER_FOLD = 32
+# Folding needs many times the memory of its input.
+_BYTES_PER_FOLD = 2 * 2**20
 
 
 def combine_news(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Before the shuffle, fold nearby news into one row per order."""
-    waiting = iter(batches)
-    while nearby := list(islice(waiting, _BATCHES_PER_FOLD)):
+    nearby, size = [], 0
+    for batch in batches:
+        nearby.append(batch)
+        size += batch.nbytes
+        if size >= _BYTES_PER_FOLD:
+            yield from _fold(pa.Table.from_batches(nearby)).to_batches()
+            nearby, size = [], 0
+    if nearby:
         yield from _fold(pa.Table.from_batches(nearby)).to_batches()
 
 

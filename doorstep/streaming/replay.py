@@ -43,6 +43,7 @@ def catch_up(spark: SparkSession, topic: FolderTopic, start_job: StartJob) -> No
         scratch_folder(spark, "checkpoint"),
         "earliest",
         trigger_interval=None,
+        expected_messages=topic.read(spark).count(),
     )
     await_all(start_job(subscription))
 

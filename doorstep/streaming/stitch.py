@@ -3,6 +3,7 @@
 If a correction changes an order that was already emitted, the order comes again in its new version.
 """
 
+import math
 from dataclasses import replace
 from datetime import timedelta
 
@@ -19,6 +20,7 @@ from doorstep.functions.text import names_that_apply
 from doorstep.functions.times import shifted
 from doorstep.functions.trips import trip_measures
 from doorstep.rules import IDLE_TIMEOUT, MILESTONES
+from doorstep.session import session_settings
 from doorstep.sources.files import Folder
 from doorstep.streaming import order_state
 from doorstep.streaming.subscription import BatchHandler, Subscription
@@ -29,6 +31,11 @@ _JOB = "stitch"
 # one call into Python, which costs far more than an order's update.
 BLOCKS_PER_PARTITION = 16
 
+# A Python worker may be handed all blocks of a partition at once, so partitions are kept small.
+MESSAGES_PER_PARTITION = 500_000
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def start_stitching(
     subscription: Subscription, *outputs: BatchHandler, idle_timeout: timedelta = IDLE_TIMEOUT
@@ -37,10 +44,12 @@ def start_stitching(
     if subscription.trigger_interval is None:
         # Pending timeouts always ask for one more batch, so a catch-up run would never end.
         subscription = replace(subscription, idle_batches=False)
-    partitions = int(subscription.spark.conf.get("spark.sql.shuffle.partitions"))
+    needed = math.ceil(subscription.expected_messages / MESSAGES_PER_PARTITION)
+    partitions = max(int(subscription.spark.conf.get(_PARTITIONS)), needed)
     blocks = subscription.settled(_JOB, "blocks", partitions * BLOCKS_PER_PARTITION)
     orders = order_versions(subscription.messages(), blocks, idle_timeout)
-    return subscription.for_each_batch(_JOB, orders, "update", *outputs)
+    with session_settings(subscription.spark, {_PARTITIONS: str(partitions)}):
+        return subscription.for_each_batch(_JOB, orders, "update", *outputs)
 
 
 def order_versions(

@@ -48,6 +48,8 @@ class Subscription:
     clock_skew: timedelta = timedelta(minutes=1)
     # Whether batches also run without new messages, to close windows and expire state.
     idle_batches: bool = True
+    # How many messages a backlog will bring at once, so that state can be spread thinly enough.
+    expected_messages: int = 0
 
     def __post_init__(self) -> None:
         if self.starting_position not in get_args(StartingPosition):

@@ -95,3 +95,10 @@ def test_each_order_ends_in_its_last_version_in_any_order_and_batches(sent, batc
         versions += block.receive(0, *events[first : first + batch_size])
     assert len(set(versions)) == len(versions)
     assert sorted({version[0]: version for version in versions}.values()) == expected
+
+
+def test_combining_holds_only_a_few_megabytes_of_news_at_a_time():
+    news = [as_news(f"O{number:0999}", "placed", 1, number) for number in range(1000)]
+    waiting = iter([pa.RecordBatch.from_pylist(news, NEWS)] * 40)
+    next(combine_news(waiting))
+    assert len(list(waiting)) >= 36

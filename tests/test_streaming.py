@@ -341,3 +341,31 @@ def test_few_restaurants_are_counted_exactly(spark, awkward_data):
     del truth[None]
     expected = [(*counted, truth.total()) for counted in truth.items()]
     assert_same_rows(tuples(queries.approx_busiest_restaurants(spark, awkward_data)), expected)
+
+
+@pytest.fixture
+def backlog(tmp_path, monkeypatch) -> str:
+    """A data folder whose messages fill five state partitions; one comes every minute."""
+    monkeypatch.setattr(stitch, "MESSAGES_PER_PARTITION", 8)
+    sent = [(at(minute), payload(f"O{minute}", "placed", at(minute))) for minute in range(40)]
+    return write_data_folder(tmp_path / "data", order_messages=numbered(sent))
+
+
+@pytest.fixture
+def state_layouts(monkeypatch) -> list[tuple[int, int]]:
+    """The partitions and blocks that each stitching job asks for when it starts."""
+    layouts, start = [], Subscription.for_each_batch
+
+    def recording(subscription, job, *arguments):
+        partitions = int(subscription.spark.conf.get("spark.sql.shuffle.partitions"))
+        layouts.append((partitions, subscription.settled(job, "blocks", 0)))
+        return start(subscription, job, *arguments)
+
+    monkeypatch.setattr(Subscription, "for_each_batch", recording)
+    return layouts
+
+
+def test_catching_up_spreads_the_state_by_the_size_of_the_backlog(topic, backlog, state_layouts):
+    queries.stream_stitch_to_lake(topic.spark, backlog)
+    assert state_layouts == [(5, 80)]
+    assert topic.spark.conf.get("spark.sql.shuffle.partitions") == "2"
