@@ -79,8 +79,8 @@ def advance_block(
 def unpack_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The orders in rows of stored state."""
     for batch in batches:
-        for block in batch["orders"].to_pylist():
-            yield from _unpack(block).to_batches()
+        for block in batch["orders"]:
+            yield from _unpack(block.as_py()).to_batches()
 
 
 def _fold(news: pa.Table) -> pa.Table:
@@ -94,10 +94,11 @@ def _fold(news: pa.Table) -> pa.Table:
 
 def _pack(orders: pa.Table) -> bytes:
     packed = pa.BufferOutputStream()
-    with pa.ipc.new_stream(packed, orders.schema) as writer:
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(packed, orders.schema, options=options) as writer:
         writer.write_table(orders)
     return packed.getvalue().to_pybytes()
 
 
 def _unpack(packed: bytes) -> pa.Table:
-    return pa.ipc.open_stream(packed).read_all()
+    return pa.ipc.open_stream(packed, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()

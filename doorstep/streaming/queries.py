@@ -74,8 +74,9 @@ def stream_stitch_restart(
     spark: SparkSession, data_dir: str, stop_at: datetime = _RESTART
 ) -> DataFrame:
     """The orders of a stitching job that stops and restarts, with the run that completed each."""
-    before, after = _split_by_arrival(read_messages(spark, data_dir), stop_at)
-    orders, replay = _order_table(spark), TopicReplay(spark)
+    messages = read_messages(spark, data_dir)
+    before, after = _split_by_arrival(messages, stop_at)
+    orders, replay = _order_table(spark), TopicReplay(spark, expected_messages=messages.count())
     job = _stitching(orders.upsert)
     replay.run(before, job, min_batches=1)
     first_run = orders.read().select("order_id", F.lit(1).alias("completed_in_run"))
@@ -105,8 +106,9 @@ def stream_wall_clock_expiry(
     Every message resets its order's idle clock, and the others run on through the restart. An
     order is gone once ``idle_timeout`` of processing time has passed on its clock.
     """
-    before, after = _split_by_arrival(read_messages(spark, data_dir), stop_at)
-    replay = TopicReplay(spark)
+    messages = read_messages(spark, data_dir)
+    before, after = _split_by_arrival(messages, stop_at)
+    replay = TopicReplay(spark, expected_messages=messages.count())
     job = _stitching(_order_table(spark).upsert, idle_timeout=idle_timeout)
     replay.run(before, job, min_batches=1)
     run_no = F.when(F.col("last_seen_at") < datetime.now(UTC), 1).otherwise(2)

@@ -51,7 +51,13 @@ def catch_up(spark: SparkSession, topic: FolderTopic, start_job: StartJob) -> No
 class TopicReplay:
     """A private topic and checkpoint in scratch space."""
 
-    def __init__(self, spark: SparkSession, starting_position: StartingPosition = "earliest"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        starting_position: StartingPosition = "earliest",
+        expected_messages: int = 0,
+    ):
+        """State is laid out in the first run, so ``expected_messages`` should cover all runs."""
         self._folder = Folder(spark, scratch_folder(spark, "replay"))
         self._topic = FolderTopic(self._folder.path_of("topic"))
         Folder(spark, self._topic.path).create()
@@ -62,6 +68,7 @@ class TopicReplay:
             starting_position,
             trigger_interval=timedelta(0),
             idle_batches=False,
+            expected_messages=expected_messages,
         )
 
     def publish(self, messages: DataFrame) -> None:

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from doorstep.rules import LIFECYCLE, MILESTONES
-from doorstep.streaming.order_state import UNKNOWN, advance_block, combine_news
+from doorstep.streaming.order_state import UNKNOWN, advance_block, combine_news, unpack_blocks
 
 TIMEOUT_MS = 100
 
@@ -102,3 +102,16 @@ def test_combining_holds_only_a_few_megabytes_of_news_at_a_time():
     waiting = iter([pa.RecordBatch.from_pylist(news, NEWS)] * 40)
     next(combine_news(waiting))
     assert len(list(waiting)) >= 36
+
+
+def test_state_is_stored_compressed_and_plain_state_is_still_read():
+    block = Block()
+    block.receive(0, *[(f"O{n}", status, 1, n) for n in range(1000) for status in MILESTONES[:2]])
+    orders = pa.Table.from_batches(unpack_blocks([pa.record_batch({"orders": block.get})]))
+    assert len(orders) == 1000 and len(block.get[0]) < orders.nbytes / 3
+
+    plain = pa.BufferOutputStream()
+    with pa.ipc.new_stream(plain, orders.schema) as writer:
+        writer.write_table(orders)
+    block.update((plain.getvalue().to_pybytes(),))
+    assert block.receive(1, ("O7", "delivered", 2, 1000)) == [("O7", "from 7", 1, 1, 2)]

@@ -369,3 +369,9 @@ def test_catching_up_spreads_the_state_by_the_size_of_the_backlog(topic, backlog
     queries.stream_stitch_to_lake(topic.spark, backlog)
     assert state_layouts == [(5, 80)]
     assert topic.spark.conf.get("spark.sql.shuffle.partitions") == "2"
+
+
+def test_a_job_that_will_restart_lays_out_its_state_for_all_runs(topic, backlog, state_layouts):
+    held = queries.stream_wall_clock_expiry(topic.spark, backlog, at(4).replace(tzinfo=UTC))
+    assert state_layouts == [(5, 80)] * 2
+    assert Counter(tuples(held, "clock_set_in_run")) == {(1,): 4, (2,): 36}
