@@ -81,6 +81,8 @@ class TopicReplay:
         A further call resumes from the checkpoint.
         """
         span = OffsetSpan.of(messages)
+        if span.messages > self.subscription.expected_messages:
+            self.subscription = replace(self.subscription, expected_messages=span.messages)
         count = self._batch_count(span.messages, min_batches)
         self._feed(messages.withColumn("batch", span.ranges(count)), count, start_job)
 

@@ -375,3 +375,8 @@ def test_a_job_that_will_restart_lays_out_its_state_for_all_runs(topic, backlog,
     held = queries.stream_wall_clock_expiry(topic.spark, backlog, at(4).replace(tzinfo=UTC))
     assert state_layouts == [(5, 80)] * 2
     assert Counter(tuples(held, "clock_set_in_run")) == {(1,): 4, (2,): 36}
+
+
+def test_a_replay_spreads_the_state_by_the_messages_that_it_feeds(topic, backlog, state_layouts):
+    queries.stream_stitch_from_latest(topic.spark, backlog, at(8).replace(tzinfo=UTC))
+    assert state_layouts == [(4, 64)]
