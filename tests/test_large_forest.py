@@ -1,5 +1,6 @@
 """The forest for large training sets is held to Spark ML's own, on made-up trips."""
 
+from functools import partial
 from random import Random
 from unittest.mock import Mock
 
@@ -8,8 +9,10 @@ import pytest
 from pyspark.ml.regression import RandomForestRegressor
 
 from doorstep.ml import bagging, eta, training
+from doorstep.ml.experiments import outlier_cut_effect
 from doorstep.ml.features import category_counts
-from tests.comparing import tuples
+from tests.building import fact, small_star
+from tests.comparing import records, tuples
 
 TRIP = (
     "order_id string, distance_km double, driver_age int, driver_rating double,"
@@ -80,3 +83,28 @@ def test_predictions_need_no_tree_walk_and_equal_spark_mls_to_the_last_bit(spark
     expected = sorted(tuples(model.transform(rows), "order_id", "predicted_min"))
     monkeypatch.setattr(type(model.stages[-1]), "transform", Mock(side_effect=AssertionError))
     assert sorted(tuples(eta.predict(model, rows), "order_id", "predicted_min")) == expected
+
+
+@pytest.fixture
+def few_large_trees(always_large, monkeypatch):
+    """Every forest takes the way of large training sets; Spark ML's learner is out of reach."""
+    monkeypatch.setattr(eta, "forest", partial(eta.forest, trees=8))
+    monkeypatch.setattr(RandomForestRegressor, "fit", Mock(side_effect=AssertionError))
+
+
+def star_of_trips(spark, minutes_per_km: float = 3.0):
+    """One driver's trips, every twentieth with a distance of thousands of kilometres."""
+    facts = []
+    for number in range(400):
+        km = number / 20
+        recorded = km if number % 20 else 9000 + km
+        minutes = 5.1 + minutes_per_km * km
+        facts.append(fact(f"O{number}", distance_km=recorded, delivery_time_min=minutes))
+    return small_star(spark, fact_order=facts)
+
+
+def test_large_forests_grow_side_by_side_with_and_without_outliers(spark, few_large_trees):
+    variants = {row["variant"]: row for row in records(outlier_cut_effect(star_of_trips(spark)))}
+    for name, rows in (("cut", 380), ("uncut", 400)):
+        assert variants[name]["train_rows"] + variants[name]["test_rows"] == rows
+        assert variants[name]["mae"] < 0.3 * variants[name]["baseline_mae"]
