@@ -9,6 +9,7 @@ import pytest
 from pyspark.ml.regression import RandomForestRegressor
 
 from doorstep.ml import bagging, eta, training
+from doorstep.ml.examples import star_examples
 from doorstep.ml.experiments import outlier_cut_effect
 from doorstep.ml.features import category_counts
 from tests.building import fact, small_star
@@ -108,3 +109,8 @@ def test_large_forests_grow_side_by_side_with_and_without_outliers(spark, few_la
     for name, rows in (("cut", 380), ("uncut", 400)):
         assert variants[name]["train_rows"] + variants[name]["test_rows"] == rows
         assert variants[name]["mae"] < 0.3 * variants[name]["baseline_mae"]
+
+
+def test_rounding_noise_makes_no_feature_important(spark, few_large_trees):
+    model = eta.fit_forest(star_examples(star_of_trips(spark, minutes_per_km=0)))
+    assert tuples(eta.feature_importance(spark, model), "importance") == [(0.25,)] * 4
