@@ -6,13 +6,13 @@ from unittest.mock import Mock
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 
-from doorstep.ml import bagging, eta, training
+from doorstep.ml import bagging, eta, queries, training
 from doorstep.ml.examples import star_examples
 from doorstep.ml.experiments import outlier_cut_effect
 from doorstep.ml.features import category_counts
-from tests.building import fact, small_star
+from tests.building import NOON, fact, numbered, payload, raw_order, small_star, write_data_folder
 from tests.comparing import records, tuples
 
 TRIP = (
@@ -114,3 +114,16 @@ def test_large_forests_grow_side_by_side_with_and_without_outliers(spark, few_la
 def test_rounding_noise_makes_no_feature_important(spark, few_large_trees):
     model = eta.fit_forest(star_examples(star_of_trips(spark, minutes_per_km=0)))
     assert tuples(eta.feature_importance(spark, model), "importance") == [(0.25,)] * 4
+
+
+def test_a_stream_is_scored_from_the_tables(spark, tmp_path, few_large_trees, monkeypatch):
+    monkeypatch.setattr(RandomForestRegressionModel, "transform", Mock(side_effect=AssertionError))
+    sent = [(NOON, payload(driver, "picked", NOON, driver_id=driver)) for driver in ("D", "new")]
+    data = write_data_folder(
+        tmp_path,
+        dim_driver=[raw_order(None, driver_id="D") | {"driver_key": 1}],
+        fact_order=[fact(f"O{number}") for number in range(50)],
+        order_messages=numbered(sent),
+    )
+    scored = tuples(queries.stream_eta_scoring(spark, data), "driver_id", "predicted_min")
+    assert dict(scored) == {"D": 30.0, "new": None}
