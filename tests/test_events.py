@@ -116,3 +116,8 @@ def test_lifecycle_lines_take_a_fraction_of_their_length_on_disk(spark, tmp_path
     read = tuples(LinesTopic(str(tmp_path / "lines")).read(spark), "value")
     assert len(read) == 800
     assert sorted(value for (value,) in read) == sorted(text.decode().splitlines())
+
+
+def test_republished_messages_are_read_back_from_compressed_files(republished):
+    files = republished.inputFiles()
+    assert files and all(file.endswith(".txt.gz") for file in files)
