@@ -1,5 +1,6 @@
 """The forest for large training sets is held to Spark ML's own, on made-up trips."""
 
+from dataclasses import replace
 from functools import partial
 from random import Random
 from unittest.mock import Mock
@@ -13,7 +14,7 @@ from doorstep.ml.examples import star_examples
 from doorstep.ml.experiments import outlier_cut_effect
 from doorstep.ml.features import category_counts
 from tests.building import NOON, fact, numbered, payload, raw_order, small_star, write_data_folder
-from tests.comparing import records, tuples
+from tests.comparing import assert_same_rows, records, tuples
 
 TRIP = (
     "order_id string, distance_km double, driver_age int, driver_rating double,"
@@ -127,3 +128,11 @@ def test_a_stream_is_scored_from_the_tables(spark, tmp_path, few_large_trees, mo
     )
     scored = tuples(queries.stream_eta_scoring(spark, data), "driver_id", "predicted_min")
     assert dict(scored) == {"D": 30.0, "new": None}
+
+
+def test_metrics_do_not_depend_on_how_the_rows_are_spread(spark, tmp_path, few_large_trees):
+    star = star_of_trips(spark)
+    scattered = replace(star, fact_order=star.fact_order.repartition(5))
+    first = eta.run_training(star, eta.ModelFolder(str(tmp_path / "first")))
+    second = eta.run_training(scattered, eta.ModelFolder(str(tmp_path / "second")))
+    assert_same_rows(tuples(first.metrics), tuples(second.metrics))
