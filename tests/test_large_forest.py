@@ -136,3 +136,13 @@ def test_metrics_do_not_depend_on_how_the_rows_are_spread(spark, tmp_path, few_l
     first = eta.run_training(star, eta.ModelFolder(str(tmp_path / "first")))
     second = eta.run_training(scattered, eta.ModelFolder(str(tmp_path / "second")))
     assert_same_rows(tuples(first.metrics), tuples(second.metrics))
+
+
+def test_a_reloaded_large_forest_predicts_the_same_and_scores_unseen_vehicles(
+    spark, tmp_path, few_large_trees
+):
+    model, folder = eta.fit_forest(trips(spark, 500, distances=100)), eta.ModelFolder(str(tmp_path))
+    folder.save(model)
+    rows = trips(spark, 100, distances=100, rare_vehicles=10)
+    reloaded = sorted(tuples(folder.load().transform(rows), "order_id", "predicted_min"))
+    assert [minutes for _order, minutes in reloaded] == predictions(model, rows)[0].tolist()
