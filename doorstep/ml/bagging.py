@@ -19,11 +19,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SUMS = ("draws", "labels", "squares")
 HISTOGRAM_SCHEMA = "node long, feature long, bin long, draws double, labels double, squares double"
 SUMMARY_SCHEMA = "feature long, value double, rows long"
+CELL_SCHEMA = "bins array<int>, row_numbers array<long>, labels array<double>, sums array<double>"
 
 _SUMMARY_VALUES = 512
 _ROWS_PER_STEP = 1024
 _BINS_IN_MEMORY = 256
 
+# A cell with fewer rows is cheap to draw again, and its sums would take far more room than they do.
+_MIN_SUMMED_ROWS = 32
+
 
 def even_cuts(counts: np.ndarray, parts: int) -> np.ndarray:
     """The last position of each of up to ``parts`` runs that share ``counts`` about equally."""
@@ -56,12 +60,37 @@ def bootstrap_counts(row_numbers: np.ndarray, trees: int, seed: int) -> np.ndarr
     return _POISSON_QUANTILES.take(bits.view(np.uint16)[:, :trees])
 
 
+def fold_cells(
+    trees: int, seed: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One row per cell: a run of rows with equal bins, which take one path through any tree.
+
+    An input row is its bins, its number and its label. A crowded cell keeps only each tree's
+    :data:`SUMS`, so its later cost doesn't depend on its rows. Any other cell keeps its rows.
+    """
+    for batch in filter(len, batches):
+        *columns, row_numbers, labels = (column.to_numpy() for column in batch.columns)
+        bins = np.column_stack(columns)
+        starts = np.flatnonzero(np.r_[True, (bins[1:] != bins[:-1]).any(axis=1)])
+        sizes = np.diff(starts, append=len(bins))
+        crowded = sizes >= _MIN_SUMMED_ROWS
+        summed = np.repeat(crowded, sizes)
+        sums = _drawn_sums(row_numbers[summed], labels[summed], sizes[crowded], trees, seed)
+        cells = [
+            _lists(bins[starts], np.full(len(starts), len(columns))),
+            _lists(row_numbers[~summed], sizes * ~crowded),
+            _lists(labels[~summed], sizes * ~crowded),
+            _lists(sums, len(SUMS) * trees * crowded),
+        ]
+        yield pa.record_batch(cells, ["bins", "row_numbers", "labels", "sums"])
+
+
 def histograms(
     trees: int, seed: int, levels: Sequence[np.ndarray], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The :data:`SUMS` per feature and bin, for all nodes just below the finished ``levels``.
 
-    A row is its bins, its number and its label. A level holds, for each node, a feature and the
+    The rows are those of :func:`fold_cells`. A level holds, for each node, a feature and the
     first and last of its bins that go left. Node ``n`` has the children ``2n`` and ``2n + 1``.
     """
     width = trees << len(levels)
@@ -82,15 +111,33 @@ def histograms(
         yield _drained(totals)
 
 
-def _cell_sums(rows: pa.RecordBatch, trees: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Neighbours with equal bins take one path through a tree, so their draws are added first."""
-    *bins, row_numbers, labels = (column.to_numpy() for column in rows.columns)
-    cells = np.column_stack(bins)
-    starts = np.flatnonzero(np.r_[True, (cells[1:] != cells[:-1]).any(axis=1)])
-    counts = bootstrap_counts(row_numbers, trees, seed).astype(float)
-    powers = np.stack([np.ones_like(labels), labels, labels**2])
-    sums = [powers[:, a:b] @ counts[a:b] for a, b in pairwise([*starts.tolist(), len(rows)])]
-    return cells[starts], np.array(sums).swapaxes(0, 1)
+def _cell_sums(cells: pa.RecordBatch, trees: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The cells' bins, and their :data:`SUMS` by cell and tree, whether stored or drawn now."""
+    bins, row_numbers, labels, stored = (column.flatten().to_numpy() for column in cells.columns)
+    sizes = cells["labels"].value_lengths().to_numpy()
+    sums = _drawn_sums(row_numbers, labels, sizes, trees, seed)
+    sums[sizes == 0] = stored.reshape(-1, len(SUMS), trees)
+    return bins.reshape(len(cells), -1), sums.swapaxes(0, 1)
+
+
+def _drawn_sums(
+    row_numbers: np.ndarray, labels: np.ndarray, sizes: np.ndarray, trees: int, seed: int
+) -> np.ndarray:
+    """Every tree's :data:`SUMS` for each of the consecutive runs of ``sizes`` rows."""
+    sums = np.zeros((len(sizes), len(SUMS), trees))
+    run_of_row = np.repeat(np.arange(len(sizes)), sizes)
+    for start in range(0, len(labels), _ROWS_PER_STEP):
+        step = slice(start, start + _ROWS_PER_STEP)
+        counts = bootstrap_counts(row_numbers[step], trees, seed).astype(float)
+        powers = np.stack([np.ones(len(counts)), labels[step], labels[step] ** 2])
+        runs, firsts = np.unique(run_of_row[step], return_index=True)
+        for run, (a, b) in zip(runs.tolist(), pairwise([*firsts.tolist(), len(counts)])):
+            sums[run] += powers[:, a:b] @ counts[a:b]
+    return sums
+
+
+def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.r_[0, np.cumsum(lengths)], values.ravel())
 
 
 def _nodes_reached(cells: np.ndarray, trees: int, levels: Sequence[np.ndarray]) -> np.ndarray:

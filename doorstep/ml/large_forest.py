@@ -1,9 +1,9 @@
 """A regression forest for many rows or categories, grown level by level from grouped sums.
 
 Spark ML stores a bootstrap count for every row and tree, and visits every one-hot entry for each.
-Here the counts are derived when needed, and a row adds only to its own category. The method is the
-same: each tree draws its own sample of the rows, and splits at the quantile or category that
-removes most variance. The result is an ordinary Spark ML model.
+Here the counts of rows with equal bins are added up once, and add only to their own category. The
+method is the same: each tree draws its own sample of the rows, and splits at the quantile or
+category that removes most variance. The result is an ordinary Spark ML model.
 """
 
 import json
@@ -58,14 +58,16 @@ def grow_forest(
         cores = rows.sparkSession.sparkContext.defaultParallelism
         tasks = max(cores * _TASKS_PER_CORE, row_count // _MAX_ROWS_PER_TASK)
         # Similar rows meet in a task; the row number spreads a crowd of equal ones over several.
+        # One hash sorts faster than several columns, and a collision only cuts cells into pieces.
         binned = (
             numbered.withColumns(bins)
             .repartitionByRange(tasks, *numeric, *categorical, "row_no")
-            .sortWithinPartitions(*numeric, *categorical)
+            .sortWithinPartitions(F.xxhash64(*numeric, *categorical))
             .select(*categorical, *numeric, "row_no", "label")
         )
-        with _cached(binned):
-            levels = list(_grow_levels(binned, len(categorical), settings))
+        fold = partial(bagging.fold_cells, settings.getNumTrees(), settings.getSeed())
+        with _cached(binned.mapInArrow(fold, bagging.CELL_SCHEMA)) as cells:
+            levels = list(_grow_levels(cells, len(categorical), settings))
 
     widths = list(categorical.values())
     nodes = [
@@ -108,13 +110,13 @@ def _bin_of(column: str, thresholds: Sequence[float], first: int = 0) -> str:
 
 
 def _grow_levels(
-    binned: DataFrame, categorical: int, settings: RandomForestRegressor
+    cells: DataFrame, categorical: int, settings: RandomForestRegressor
 ) -> Iterator[dict[int, Row]]:
-    """Each level's best splits by node. One pass over the rows serves all trees."""
+    """Each level's best splits by node. One pass over the cells serves all trees."""
     trees, routes = settings.getNumTrees(), []
     for depth in range(settings.getMaxDepth()):
         add_up = partial(bagging.histograms, trees, settings.getSeed(), tuple(routes))
-        histograms = binned.mapInArrow(add_up, bagging.HISTOGRAM_SCHEMA)
+        histograms = cells.mapInArrow(add_up, bagging.HISTOGRAM_SCHEMA)
         best = _best_splits(histograms, F.col("feature") < categorical).collect()
         yield {split.node: split for split in best}
 

@@ -6,10 +6,11 @@ from random import Random
 from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 
-from doorstep.ml import bagging, eta, queries, training
+from doorstep.ml import bagging, eta, large_forest, queries, training
 from doorstep.ml.examples import star_examples
 from doorstep.ml.experiments import outlier_cut_effect
 from doorstep.ml.features import category_counts
@@ -146,3 +147,54 @@ def test_a_reloaded_large_forest_predicts_the_same_and_scores_unseen_vehicles(
     rows = trips(spark, 100, distances=100, rare_vehicles=10)
     reloaded = sorted(tuples(folder.load().transform(rows), "order_id", "predicted_min"))
     assert [minutes for _order, minutes in reloaded] == predictions(model, rows)[0].tolist()
+
+
+def test_folded_cells_give_the_sums_of_their_rows_and_crowded_ones_keep_no_rows():
+    bins = np.repeat(np.arange(6, dtype=np.int32), [1, 5000, 31, 32, 2, 2500])
+    numbers, labels = np.arange(len(bins)), np.random.default_rng(4).normal(30, 9, len(bins))
+    rows = pa.record_batch([bins, numbers, labels], ["bin", "row_no", "label"])
+    batches = [rows[:0], rows[:1], rows[1:3000], rows[3000:]]
+    cells = list(bagging.fold_cells(8, 42, batches))
+    assert sum(len(batch["labels"].flatten()) for batch in cells) == 1 + 31 + 2
+
+    counts = bagging.bootstrap_counts(numbers, trees=8, seed=42)
+    expected = [
+        [labels[bins == each] ** power @ counts[bins == each] for power in range(3)]
+        for each in range(6)
+    ]
+    found = np.zeros_like(expected)
+    for row in pa.Table.from_batches(bagging.histograms(8, 42, (), cells)).to_pylist():
+        found[row["bin"], :, row["node"]] += [row[name] for name in bagging.SUMS]
+    assert found == pytest.approx(np.array(expected), rel=1e-12)
+
+
+@pytest.fixture(scope="module")
+def crowded_data(tmp_path_factory) -> str:
+    """Thousands of trips over four distances, one beyond the cut, at three minutes a kilometre."""
+    facts = [
+        fact(f"O{number}", distance_km=km, delivery_time_min=3 * km)
+        for number, km in enumerate([2.0, 7.0, 15.0, 90.0] * 2000)
+    ]
+    drivers = [raw_order(None, driver_id="D") | {"driver_key": 1}]
+    folder = tmp_path_factory.mktemp("crowded")
+    return write_data_folder(folder, dim_driver=drivers, fact_order=facts)
+
+
+@pytest.fixture
+def rows_per_level(few_large_trees, monkeypatch) -> list[int]:
+    """For each forest that is fitted, how many rows one of its levels reads."""
+    counts, grow_levels = [], large_forest._grow_levels
+
+    def counted(rows, *arguments):
+        counts.append(rows.count())
+        return grow_levels(rows, *arguments)
+
+    monkeypatch.setattr(large_forest, "_grow_levels", counted)
+    return counts
+
+
+def test_neither_variant_reads_every_trip_again_for_each_level(spark, crowded_data, rows_per_level):
+    variants = records(queries.eta_outlier_cut_effect(spark, crowded_data))
+    found = {row["variant"]: (row["train_rows"] + row["test_rows"], row["mae"]) for row in variants}
+    assert found == {"cut": (6000, 0), "uncut": (8000, 0)}
+    assert len(rows_per_level) == 2 and max(rows_per_level) < 500
