@@ -198,3 +198,9 @@ def test_neither_variant_reads_every_trip_again_for_each_level(spark, crowded_da
     found = {row["variant"]: (row["train_rows"] + row["test_rows"], row["mae"]) for row in variants}
     assert found == {"cut": (6000, 0), "uncut": (8000, 0)}
     assert len(rows_per_level) == 2 and max(rows_per_level) < 500
+
+
+def test_importances_come_from_summed_trips(spark, crowded_data, rows_per_level):
+    shares = tuples(queries.eta_feature_importance(spark, crowded_data), "feature", "importance")
+    assert {feature: share for feature, share in shares if share} == {"distance_km": 1}
+    assert max(rows_per_level) < 500
