@@ -66,6 +66,17 @@ def usable_events(messages: DataFrame) -> DataFrame:
     return decode(messages).where("usable").select(schemas.EVENT.names)
 
 
+def events_with_status(messages: DataFrame, status: str) -> DataFrame:
+    """The usable events of one lifecycle status.
+
+    JSON can spell a letter only as itself or as a Unicode escape. A message that holds neither the
+    word nor such an escape can't have the status, and is spared the parser.
+    """
+    text = F.col("value")
+    candidates = messages.where(text.contains(status) | text.contains("\\u"))
+    return usable_events(candidates).where(F.col("status") == status)
+
+
 def has_lifecycle_status() -> Column:
     return F.col("status").isin(*LIFECYCLE).eqNullSafe(True)
 

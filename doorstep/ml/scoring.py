@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from doorstep import schemas
-from doorstep.events.codec import usable_events
+from doorstep.events.codec import events_with_status
 from doorstep.functions.trips import rule_of_thumb_minutes, trip_distance_km
 from doorstep.ml.eta import ModelFolder, predict
 from doorstep.ml.examples import LABEL, has_features, is_within_reach
@@ -66,7 +66,7 @@ def start_live_scoring(
     """Append one prediction per pick-up message, from its points and the driver dimension."""
     model = folder.load()
     profiles = first_per_group(drivers, ["driver_id"], [F.desc("driver_key")])
-    pick_ups = usable_events(subscription.messages()).where(F.col("status") == "picked")
+    pick_ups = events_with_status(subscription.messages(), "picked")
     trips = pick_ups.join(materialize(profiles, "drivers"), "driver_id", "left").withColumns(
         {"time_picked": F.col("event_time"), "distance_km": trip_distance_km()}
     )

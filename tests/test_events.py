@@ -1,11 +1,12 @@
 import gzip
 import json
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from doorstep import schemas
-from doorstep.events import jobs, queries
+from doorstep.events import codec, jobs, queries
 from doorstep.events.codec import decode, usable_events
 from doorstep.events.stitching import stitch_orders
 from doorstep.lake.sandbox import curated_orders
@@ -121,3 +122,18 @@ def test_lifecycle_lines_take_a_fraction_of_their_length_on_disk(spark, tmp_path
 def test_republished_messages_are_read_back_from_compressed_files(republished):
     files = republished.inputFiles()
     assert files and all(file.endswith(".txt.gz") for file in files)
+
+
+def test_only_messages_that_can_spell_a_status_are_parsed_for_it(spark, monkeypatch):
+    # Escaped and corrupted on purpose for the test.
+    escaped = payload("B", "picked", NOON).replace("picked", "p\\u0069cked")
+    cut_off = payload("C", "picked", NOON)[:-1]
+    odd = [escaped, cut_off, payload("picked", "placed", NOON), None]
+    topic = messages(spark, [*lifecycle("A"), *[(NOON, value) for value in odd]])
+    expected = tuples(usable_events(topic).where("status = 'picked'"))
+
+    monkeypatch.setattr(codec, "decode", parser := Mock(wraps=decode))
+    picked = codec.events_with_status(topic, "picked")
+    assert tuples(picked) == expected
+    assert tuples(picked, "order_id") == [("A",), ("B",)]
+    assert parser.call_args.args[0].count() == 4
