@@ -204,3 +204,9 @@ def test_importances_come_from_summed_trips(spark, crowded_data, rows_per_level)
     shares = tuples(queries.eta_feature_importance(spark, crowded_data), "feature", "importance")
     assert {feature: share for feature, share in shares if share} == {"distance_km": 1}
     assert max(rows_per_level) < 500
+
+
+def test_every_distance_band_is_learned_from_summed_trips(spark, crowded_data, rows_per_level):
+    errors = tuples(queries.eta_model_metrics(spark, crowded_data), "segment", "mae")
+    assert dict(errors) == {"all": 0, "short": 0, "medium": 0, "long": 0}
+    assert max(rows_per_level) < 500
