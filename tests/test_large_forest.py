@@ -210,3 +210,9 @@ def test_every_distance_band_is_learned_from_summed_trips(spark, crowded_data, r
     errors = tuples(queries.eta_model_metrics(spark, crowded_data), "segment", "mae")
     assert dict(errors) == {"all": 0, "short": 0, "medium": 0, "long": 0}
     assert max(rows_per_level) < 500
+
+
+def test_held_out_trips_are_predicted_from_summed_trips(spark, crowded_data, rows_per_level):
+    held_out = tuples(queries.eta_train_model(spark, crowded_data), "distance_km", "predicted_min")
+    assert set(held_out) == {(2, 6), (7, 21), (15, 45)}
+    assert max(rows_per_level) < 500
